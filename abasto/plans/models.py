@@ -1,0 +1,235 @@
+"""Predictions for planning. Each model reports its error on rows that it did not learn from."""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Sequence
+from datetime import date
+from typing import NamedTuple
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from abasto.functions.rules import APPROVAL_CHAINS
+from abasto.functions.sqltext import literal
+from abasto.operators.lookups import lookup_join, union_all
+from abasto.plans import prepare
+from abasto.plans.postings import receipt_spans
+from abasto.plans.stock import with_criticality
+from abasto.session import materialize, scratch_folder
+from abasto.sources.store import VersionedFolder, run_together, write_dataset, write_json
+
+log = logging.getLogger(__name__)
+
+# How many lines a supplier needs before its own record outweighs that of its currency.
+_PRIOR_LINES = 2
+# Scores are ranked in this many steps to measure how well they separate the labels.
+_SCORE_STEPS = 10_000
+
+
+class Predictions(NamedTuple):
+    """The predicted rows and the model's held-out quality; a measure is None without test rows."""
+
+    rows: DataFrame
+    quality: dict[str, float | None]
+
+    def publish(self, output: str) -> DataFrame:
+        """Write the rows and ``quality.json`` as one version, and return the rows as read back."""
+        spark = self.rows.sparkSession
+        with VersionedFolder(spark, output).new_version() as path:
+            write_json(spark, f"{path}/quality.json", self.quality)
+            return write_dataset(self.rows, f"{path}/predictions")
+
+
+def lead_times(po_lines: DataFrame, postings: DataFrame, cutoff: date) -> Predictions:
+    """Days to the first receipt for orders from ``cutoff`` on, learned from those before it.
+
+    Lead times scale rather than add, so the model is linear in their logarithm. Its main input is
+    the supplier's record, which for a new supplier falls back on the currency: imports take longer.
+    """
+    lines = lookup_join(
+        prepare.live_order_lines(po_lines).where("po_date IS NOT NULL"),
+        receipt_spans(postings),
+        "order_ref",
+    ).selectExpr(
+        *prepare.ORDER_KEY,
+        *("supplier", "currency", "release_strategy", "ordered_qty", "net_price"),
+        f"po_date < {literal(cutoff)} AS is_past",
+        "IF(first_receipt >= po_date, datediff(first_receipt, po_date), NULL) AS lead_days",
+    )
+    lines = materialize(lines, "lead-times").selectExpr("*", "IF(is_past, log1p(lead_days), NULL) AS y")
+    past = lines.where("y IS NOT NULL")
+    mean, median, longest = (
+        value or 0 for value in past.selectExpr("avg(y)", "median(lead_days)", "max(y)").first()
+    )
+
+    for key in ("currency", "supplier"):
+        record = past.groupBy(key).agg(F.expr(f"sum(y) AS {key}_sum"), F.expr(f"count(y) AS {key}_n"))
+        lines = lookup_join(lines, record, key)
+
+    def shrunk(key: str, prior: str) -> str:
+        # A past line is taken out of its own record, which would otherwise look too reliable.
+        return f"""(coalesce({key}_sum - coalesce(y, 0), 0) + {_PRIOR_LINES} * {prior})
+            / (coalesce({key}_n - int(y IS NOT NULL), 0) + {_PRIOR_LINES})"""
+
+    features = [
+        shrunk("supplier", shrunk("currency", f"{mean}D")),
+        "material IS NULL",
+        *(f"release_strategy <=> {strategy}" for strategy in APPROVAL_CHAINS),
+        _magnitude("net_price"),
+        _magnitude("ordered_qty"),
+    ]
+    estimate = _least_squares(lines.where("y IS NOT NULL"), features, "y")
+    days = F.expm1(F.greatest(F.lit(0.0), F.least(estimate, F.lit(float(longest)))))
+    rows = lines.where("NOT is_past").select(
+        *prepare.ORDER_KEY, "lead_days", days.alias("predicted_days")
+    )
+    errors = rows.selectExpr(
+        "avg(abs(predicted_days - lead_days)) AS model_mae",
+        f"avg(abs({median}D - lead_days)) AS baseline_mae",
+    )
+    return _reported("Lead times", rows, errors.first().asDict())
+
+
+def demand_forecast(requisitions: DataFrame, year: int, history_years: int = 2) -> Predictions:
+    """Requested lines per material in each quarter of ``year``, from the years just before it.
+
+    Most materials are asked for so rarely that their own average misleads. How far to trust it is
+    learned across all materials, by predicting each past quarter from the remaining ones.
+    """
+    n_past = 4 * history_years
+    start = date(year - history_years, 1, 1)
+    quarters = ", ".join(f"count_if(quarter_no = {n})" for n in range(n_past + 4))
+    series = materialize(
+        prepare.requisition_lines(requisitions)
+        .where("material IS NOT NULL AND req_deleted = ''")
+        .selectExpr("material", f"(year(req_date) - {start.year}) * 4 + quarter(req_date) - 1 AS quarter_no")
+        .groupBy("material")
+        .agg(F.expr(f"array({quarters}) AS counts"))
+        .selectExpr("*", f"slice(counts, 1, {n_past}) AS past")
+        .where("array_max(past) > 0")
+        .selectExpr(
+            "*",
+            "aggregate(past, 0D, (sum, n) -> sum + n) AS summed",
+            "aggregate(past, 0D, (sum, n) -> sum + log1p(n)) AS summed_logs",
+            f"{n_past} AS n_quarters",
+        ),
+        "demand",
+    )
+    one_left_out = series.selectExpr("*", "explode(past) AS n").selectExpr(
+        "log1p(n) AS y",
+        "summed - n AS summed",
+        "summed_logs - log1p(n) AS summed_logs",
+        "n_quarters - 1 AS n_quarters",
+    )
+    features = ["log1p(summed / n_quarters)", "summed_logs / n_quarters", "ln(summed / n_quarters)"]
+    estimate = _least_squares(one_left_out.where("summed > 0"), features, "y")
+    forecast = (
+        series.withColumn("forecast_lines", F.greatest(F.lit(0.0), F.expm1(estimate)))
+        .selectExpr("*", f"explode(sequence({n_past}, {n_past + 3})) AS quarter_no")
+        .selectExpr(
+            "material",
+            f"add_months({literal(start)}, 3 * quarter_no) AS quarter_start",
+            "counts[quarter_no] AS actual_lines",
+            "forecast_lines",
+            "counts[quarter_no - 4] AS year_before",
+        )
+    )
+    errors = forecast.selectExpr(
+        "avg(pow(log1p(forecast_lines) - log1p(actual_lines), 2)) AS model_msle",
+        "avg(pow(log1p(year_before) - log1p(actual_lines), 2)) AS baseline_msle",
+    )
+    return _reported("Demand forecast", forecast.drop("year_before"), errors.first().asDict())
+
+
+def criticality_scores(
+    idle_stock: DataFrame, critical_parts: DataFrame, folds: int = 3
+) -> Predictions:
+    """How much each idle material resembles the listed critical spares, from 0 to 1.
+
+    Materials are dealt into ``folds``, and each fold is scored by a logistic regression trained on
+    the others, so a material's own listing never supports its score.
+    """
+    materials = with_criticality(prepare.first_per_code(idle_stock, "material"), critical_parts)
+    described = materials.selectExpr(
+        "material",
+        "is_critical",
+        f"int(pmod(xxhash64(material), {folds})) AS fold",
+        r"""array_union(
+            regexp_extract_all(upper(coalesce(description, '')), r'\p{L}+', 0),
+            array(concat_ws('=', 'unit', unit), concat_ws('=', 'currency', currency))
+        ) AS terms""",
+        f"{_magnitude('stock_value')} / 4 AS value",
+        f"{_magnitude('stock_qty')} / 4 AS quantity",
+    )
+    described = materialize(described, "criticality")
+    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=1 << 14).transform(described)
+    assembler = VectorAssembler(inputCols=["hashed", "value", "quantity"], outputCol="features")
+    examples = assembler.transform(hashed).selectExpr(
+        "material", "is_critical", "fold", "double(is_critical) AS label", "features"
+    )
+    examples = examples.withMetadata("features", {})
+    sizes = described.groupBy("fold", "is_critical").count().collect()
+
+    def score(fold: int) -> DataFrame:
+        held_out = examples.where(f"fold = {fold}")
+        critical, other = (
+            sum(n for f, label, n in sizes if f != fold and label == wanted) for wanted in (True, False)
+        )
+        if not (critical and other):
+            chance = F.lit((critical + 1) / (critical + other + 2))
+        else:
+            model = _logistic_regression(examples.where(f"fold <> {fold}"), critical + other)
+            held_out = model.transform(held_out)
+            chance = vector_to_array(F.col("probability"))[1]
+        return held_out.select("material", "is_critical", chance.alias("score"))
+
+    scored = run_together(idle_stock.sparkSession, score, {str(fold): fold for fold in range(folds)})
+    rows = union_all(scored.values())
+    return _reported("Criticality", rows, {"held_out_auc": _auc(rows)})
+
+
+def _least_squares(training: DataFrame, features: Sequence[str], label: str) -> Column:
+    """Fit SQL ``features`` in one pass, and return the model as a plain expression."""
+    if training.isEmpty():
+        return F.lit(0.0)
+    terms = [f"double({feature})" for feature in features]
+    vector = array_to_vector(F.expr(f"array({', '.join(terms)})")).alias("features")
+    learner = LinearRegression(labelCol=label, solver="normal", regParam=1e-4)
+    model = learner.fit(training.select(label, vector))
+    products = (f"{float(weight)}D * {term}" for weight, term in zip(model.coefficients, terms))
+    return F.expr(" + ".join([f"{model.intercept}D", *products]))
+
+
+def _logistic_regression(training: DataFrame, n_rows: int) -> LogisticRegressionModel:
+    learner = LogisticRegression(regParam=1 / n_rows, standardization=False, maxIter=30, tol=1e-3)
+    # A fresh model refers to its session, which Spark 4.1 cannot send to executors once it has
+    # observed any metrics. A model that was saved and loaded does not.
+    path = scratch_folder(training.sparkSession, "criticality-model")
+    learner.fit(training).save(path)
+    return LogisticRegressionModel.load(path)
+
+
+def _auc(scored: DataFrame) -> float | None:
+    """The chance that a critical material outscores another one, ties counting half."""
+    steps = scored.groupBy(F.expr(f"floor(score * {_SCORE_STEPS})")).agg(
+        F.expr("count_if(is_critical)"), F.expr("count_if(NOT is_critical)")
+    )
+    wins = n_critical = n_other = 0
+    for _, critical, other in sorted(steps.collect()):
+        wins += critical * (n_other + other / 2)
+        n_critical, n_other = n_critical + critical, n_other + other
+    return wins / (n_critical * n_other) if n_critical and n_other else None
+
+
+def _magnitude(amount: str) -> str:
+    return f"log1p(abs(coalesce({amount}, 0)))"
+
+
+def _reported(subject: str, rows: DataFrame, quality: dict[str, float | None]) -> Predictions:
+    log.info("%s: %s", subject, quality)
+    return Predictions(rows, quality)
