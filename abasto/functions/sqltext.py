@@ -6,6 +6,7 @@ dozens, which is what keeps planning a 60-column report quick.
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from decimal import Decimal
 
@@ -18,7 +19,8 @@ def quoted(name: str) -> str:
 def literal(value: str | int | Decimal | date | list | tuple) -> str:
     """A Python value as a SQL literal; lists and tuples become arrays."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # Braces are escaped too, or Spark would take "${name}" for a variable.
+        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     if isinstance(value, (list, tuple)):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from abasto.extracts import CRITICAL_PARTS, EXTRACT_NAMES, EXTRACTS, STOCK
+from abasto.operators.checks import require_columns
 from abasto.sources.store import run_together
 
 # Order means nothing in these extracts, so they carry no src_row.
@@ -43,3 +44,11 @@ def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The nine extracts with the columns and types they really have, for jobs that check them."""
     paths = {name: table_path(folder, name) for name in EXTRACT_NAMES}
     return run_together(spark, lambda path: spark.read.parquet(path), paths)
+
+
+def read_requesters(spark: SparkSession, path: str) -> DataFrame:
+    """The list of known requesters, from Parquet or from a ``.csv`` file with a header."""
+    is_csv = path.lower().endswith(".csv")
+    known = spark.read.csv(path, header=True) if is_csv else spark.read.parquet(path)
+    require_columns(known, ["user_id", "list_pos"], path)
+    return known.selectExpr("user_id", "bigint(list_pos) AS list_pos")

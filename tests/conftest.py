@@ -6,8 +6,8 @@ from pathlib import Path
 import pytest
 
 from abasto.session import build_session
-
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward import awkward_tables
+from tests.support import settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +32,41 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward(spark, tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def awkward_as_filed(spark, tmp_path_factory) -> str:
+    """The awkward tables as a workbook or CSV file holds them: empty text is an empty cell."""
+    tables = {
+        name: [{column: None if value == "" else value for column, value in row.items()} for row in rows]
+        for name, rows in awkward_tables().items()
+    }
+    return write_folder(tmp_path_factory.mktemp("filed"), tables)
+
+
+@pytest.fixture(scope="session")
+def empty(spark, tmp_path_factory) -> str:
+    return write_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def folder(request) -> str:
+    """Runs a test on the sample tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps Spark from merging the partitions of a small shuffle into one."""
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

@@ -9,17 +9,22 @@ from datetime import date, datetime
 from decimal import Decimal
 from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from abasto.extracts import EXTRACT_NAMES
+from abasto.plans.report import REPORT_HEADERS
 from abasto.queries import sql
+from abasto.sources import store
 from abasto.sources.tables import SCHEMAS
+from tests import brute_force
 
 AS_OF = date(2024, 1, 1)
 
@@ -81,28 +86,81 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+@cache
+def corrections(folder: str) -> dict[str, str | None]:
+    """Each upper-cased requester in the folder's tables and its brute-force match, if any."""
+    connection = duckdb.connect()
+    master = connection.sql(f"FROM '{folder}/requester_master.parquet' ORDER BY list_pos")
+    known = [row[0] for row in master.fetchall()]
+    files = [f"{folder}/{name}.parquet" for name in ("requisitions", "po_lines", "postings")]
+    typed = connection.sql(f"SELECT DISTINCT requester FROM read_parquet({files})").fetchall()
+    names = {name.upper() for (name,) in typed if name is not None}
+    return {name: brute_force.correction(name, known) for name in names}
+
+
 def stated(folder: str, name: str, then: str = "SELECT * FROM t") -> list[tuple]:
-    """The rows of a named SQL statement, optionally queried further as ``t``."""
-    return database(folder).sql(f"WITH t AS ({sql.statement(name)}) {then}").fetchall()
+    """The rows of a named SQL statement, optionally queried further as ``t``.
 
+    ``then`` can also use what the statement builds on, and ``corrected`` for the requesters.
+    """
+    if "corrected" in then:
+        matches = corrections(folder)
+        names = [list(matches), [match or name for name, match in matches.items()]]
+        columns = [pa.array(values, pa.string()) for values in names]
+        corrected = pa.table(columns, ["requester", "requester_corrected"])
+        database(folder).register("corrected", corrected)
+    return database(folder).sql(f"{sql.with_clause(name)}, t AS (FROM {name}) {then}").fetchall()
 
-def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
+
+def expected_report(folder: str) -> list[tuple]:
+    """The procurement report by SQL and brute force."""
+    columns = ", ".join(REPORT_HEADERS)
+    return stated(folder, "report_lines", f"SELECT {columns} FROM t LEFT JOIN corrected USING (requester)")
+
+
+def assert_matches_sql(
+    result: DataFrame, folder: str, name: str, extra_columns: bool = False
+) -> None:
     """Same column names, types and rows as the named SQL statement."""
     expected = database(folder).sql(sql.statement(name))
+    if extra_columns:
+        result = result.select(expected.columns)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result.collect(), expected.fetchall())
 
 
-def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(
+    actual: Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = 1e-11
+) -> None:
     """Equal as multisets; floats may differ by the order in which they were added up."""
+
+    def same(a, b) -> bool:
+        both_floats = isinstance(a, float) and isinstance(b, float)
+        return math.isclose(a, b, rel_tol=tolerance, abs_tol=1e-9) if both_floats else a == b
+
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
-        if len(got) != len(wanted) or not all(map(_same_value, got, wanted)):
+        if len(got) != len(wanted) or not all(map(same, got, wanted)):
             assert got == wanted
     assert len(actual) == len(expected)
 
 
+@contextmanager
+def stopped_at(folder_name: str) -> Iterator[None]:
+    """Expect the block to die with data written under a folder so named but not marked complete."""
+    write_json = store.write_json
+
+    def write_or_die(spark: SparkSession, path: str, content: Mapping) -> None:
+        if f"/{folder_name}" in path:
+            raise OSError("simulated stop")
+        write_json(spark, path, content)
+
+    with patch.object(store, "write_json", write_or_die):
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
     """Session settings for the length of a block."""
@@ -127,11 +185,6 @@ _SPARK_TYPES = {
 }
 
 
-def _same_value(a, b) -> bool:
-    both_floats = isinstance(a, float) and isinstance(b, float)
-    return math.isclose(a, b, rel_tol=1e-11, abs_tol=1e-9) if both_floats else a == b
-
-
 def _input_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     numbered = "src_row" in SCHEMAS[name]
     rows = ({"src_row": n, **row} if numbered else row for n, row in enumerate(rows, 1))

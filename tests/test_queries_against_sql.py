@@ -12,3 +12,14 @@ STATED_QUERIES = [name for name in all_queries() if name in sql.names()]
 @pytest.mark.parametrize("name", STATED_QUERIES)
 def test_query_matches_its_sql(spark, folder, name):
     assert_matches_sql(all_queries()[name](spark, folder), folder, name)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_query_copes_with_empty_tables(spark, empty, name):
+    result = all_queries()[name](spark, empty)
+    if name in STATED_QUERIES:
+        assert_matches_sql(result, empty, name)
+    elif name == "publish_tables":
+        assert [row.n_rows for row in result.collect()] == [0] * 12
+    else:
+        assert result.collect() == []
