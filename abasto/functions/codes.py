@@ -14,12 +14,17 @@ _NUMERIC_CODE = literal(r"\A(?:0(?=[0-9]))*+([0-9]++)(?:\.0++)?\z")
 def normalize_code(column: str) -> Column:
     """One spelling per code: ``000123`` and ``123.0`` give ``123``; blank and ``nan`` give null."""
     code = quoted(column)
-    return F.expr(f"IF({code} IN ('', 'nan'), NULL, regexp_replace({code}, {_NUMERIC_CODE}, '$1'))")
+    return F.expr(f"IF({code} IN ('', 'nan'), NULL, {_unpadded(code)})")
+
+
+def is_numeric_code(column: str) -> Column:
+    """Whether the code is a number in any of its spellings."""
+    return F.expr(f"{quoted(column)} RLIKE {_NUMERIC_CODE}")
 
 
 def numeric_code(column: str) -> Column:
     """The normalized code if it is a number; remarks such as ``Unknown`` give null."""
-    return F.expr(f"nullif(regexp_extract({quoted(column)}, {_NUMERIC_CODE}, 1), '')")
+    return F.when(is_numeric_code(column), F.expr(_unpadded(quoted(column))))
 
 
 def hash_key(*columns: str) -> Column:
@@ -46,3 +51,8 @@ def order_ref(item: str = "po_item") -> Column:
     """
     item_text = f"coalesce(CAST({quoted(item)} AS string), '')"
     return F.expr(f"concat(po_no, '/', {item_text}, '/', coalesce(material, ''))")
+
+
+def _unpadded(code: str) -> str:
+    may_be_padded = f"{code} LIKE '0%' OR {code} LIKE '%.%'"
+    return f"IF({may_be_padded}, regexp_replace({code}, {_NUMERIC_CODE}, '$1'), {code})"

@@ -79,9 +79,7 @@ def _with_pages(rows: DataFrame, column: str, known: DataFrame, n_pages: int) ->
         .groupBy(F.expr(f"pmod(hash(user_id), {n_pages}) AS page"))
         .agg(F.expr("array_sort(collect_list(struct(list_pos, user_id))) AS entries"))
     )
-    spellings = spread(rows.select(column).distinct().dropna(), column)
-    return (
-        spellings.withColumn("page", F.expr(f"explode(sequence(0, {n_pages - 1}))"))
-        .join(pages, "page")
-        .select(column, "entries.user_id", "entries.list_pos")
-    )
+    page_numbers = F.expr(f"explode(sequence(0, {n_pages - 1}))")
+    spellings = rows.select(column).dropna().distinct().withColumn("page", page_numbers)
+    paged = spread(spellings, column, "page").join(pages, "page")
+    return paged.select(column, "entries.user_id", "entries.list_pos")

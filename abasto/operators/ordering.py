@@ -1,8 +1,8 @@
 """Row numbers, running sums, neighbours and medians for groups of any size.
 
-A plain window sorts each group in one task. Here rows are range-partitioned by group and order,
-which cuts a hot group into consecutive slices. Windows run per slice, and a small table carries
-counts, sums and edge values across the cuts.
+A plain window sorts each group in one task. Here rows are sorted across the cluster by group and
+order and cut into slices of bounded length, so a hot group becomes many slices. Windows run per
+slice, and a small table carries counts, sums and edge values across the cuts.
 """
 
 from __future__ import annotations
@@ -15,21 +15,21 @@ from pyspark.sql import functions as F
 from abasto.operators.lookups import lookup_join
 from abasto.session import checkpoint
 
-# monotonically_increasing_id counts the rows of a partition in this many low bits.
-_ROW_BITS = 33
+SLICE_ROWS = 1 << 16
+
+# monotonically_increasing_id sets this many numbers aside for each partition.
+_PLACES_PER_PARTITION = 1 << 33
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], position: str) -> DataFrame:
     """Sort all rows and number them from 1. Partitions stay in that order, ready to be written."""
-    sliced = _sliced(rows, order)
+    sliced = _sliced(rows, order, _PLACES_PER_PARTITION)
+    # One row per partition, which bounds both the window and the broadcast.
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sliced.groupBy("_slice").count()
-    offsets = offsets.select("_slice", F.sum("count").over(earlier).alias("_offset"))
-    return (
-        sliced.join(F.broadcast(offsets), "_slice", "left")
-        .withColumn(position, F.expr(f"coalesce(_offset, 0) + _place % {1 << _ROW_BITS} + 1"))
-        .drop("_slice", "_place", "_offset")
-    )
+    offsets = sliced.groupBy("_slice").agg(F.sum(F.count("*")).over(earlier).alias("_offset"))
+    number = F.expr(f"coalesce(_offset, 0) + _place % {_PLACES_PER_PARTITION} + 1")
+    numbered = sliced.join(F.broadcast(offsets), "_slice", "left").withColumn(position, number)
+    return numbered.drop("_slice", "_place", "_offset")
 
 
 def scan_in_order(
@@ -49,7 +49,7 @@ def scan_in_order(
     ``previous`` and ``following`` to its value in the neighbouring row. Without keys the whole
     table is one group.
     """
-    sliced = _sliced(rows, [*keys, *order])
+    sliced = _sliced(rows, [*keys, *order], SLICE_ROWS)
     in_slice = Window.partitionBy("_slice", *keys).orderBy("_place")
     up_to_row = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     slices = Window.partitionBy(*keys).orderBy("_slice")
@@ -74,12 +74,20 @@ def scan_in_order(
             at_cut = shift("_place").over(in_slice).isNull()
             added[name] = F.when(at_cut, across_cut).otherwise(shift(column).over(in_slice))
 
-    # Only groups that were cut need anything carried: at most two rows per partition.
+    # Only groups that were cut need anything carried: at most two per slice.
     n_slices = F.count("*").over(Window.partitionBy(*keys)).alias("_n_slices")
-    carries = sliced.groupBy("_slice", *keys).agg(n_slices, *carried).where("_n_slices > 1")
-    joined = lookup_join(sliced, F.broadcast(carries), "_slice", *keys, null_safe=True)
-    helpers = [column for column in carries.columns if column not in keys]
-    return joined.withColumns(added).drop("_place", *helpers)
+    extent = F.expr("min(_place) AS _from"), F.expr("max(_place) AS _to")
+    carries = (
+        sliced.groupBy("_slice", *keys)
+        .agg(n_slices, *extent, *carried)
+        .where("_n_slices > 1")
+        .withColumnRenamed("_slice", "_cut_slice")
+        .drop(*keys)
+    )
+    joined = sliced.join(
+        carries, F.expr("_slice = _cut_slice AND _place BETWEEN _from AND _to"), "left"
+    )
+    return joined.withColumns(added).drop("_slice", "_place", *carries.columns)
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, median: str) -> DataFrame:
@@ -96,11 +104,8 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, median: str)
     )
 
 
-def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Sorted rows with their partition and place, stored so that all readers see the same cuts."""
+def _sliced(rows: DataFrame, order: Sequence[Column | str], slice_rows: int) -> DataFrame:
+    """Sorted rows with their place and slice, stored so that all readers see the same cuts."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(
-        in_order.selectExpr(
-            "*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"
-        )
-    )
+    placed = checkpoint(in_order.selectExpr("*", "monotonically_increasing_id() AS _place"))
+    return placed.selectExpr("*", f"_place div {slice_rows} AS _slice")

@@ -47,8 +47,10 @@ def _short_links(names: DataFrame, threshold: int) -> DataFrame:
     short = names.where(f"length(name) <= {_SHORT}")
     variants = map_rows(short, subsequences, "common string, a string")
     hubs = variants.groupBy("common").agg(F.expr("min_by(a, struct(length(a), a)) AS b"))
+    # Spark's size estimate does not see the expansion, and must not talk it into a broadcast.
+    joined = lookup_join(variants, hubs.hint("merge"), "common")
     is_near = f"200 * length(common) > {threshold} * (length(a) + length(b))"
-    return lookup_join(variants, hubs, "common").where(f"a <> b AND {is_near}").select("a", "b")
+    return joined.where(f"a <> b AND {is_near}").select("a", "b")
 
 
 def _long_links(names: DataFrame, threshold: int, tile_size: int) -> DataFrame:
@@ -83,7 +85,9 @@ def _long_links(names: DataFrame, threshold: int, tile_size: int) -> DataFrame:
     return map_rows(in_order, link_tiles, "a string, b string")
 
 
-def _spanning_links(longer: Iterable[str], partners: Iterable[str], threshold: int) -> Iterator[tuple]:
+def _spanning_links(
+    longer: Iterable[str], partners: Iterable[str], threshold: int
+) -> Iterator[tuple]:
     """Near pairs, except those already connected. Shared letters rule most pairs out cheaply."""
     connected = DisjointSets()
     candidates = [(name, len(name), _letters(name)) for name in partners]

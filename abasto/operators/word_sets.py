@@ -42,7 +42,9 @@ def similar_texts(
         [
             shared.selectExpr("set_id AS a", "set_id AS b", "1D AS similarity"),
             _less_one_word(sets.where(f"n < {large}"), at_least),
-            _large_pairs(sets.where(f"n >= {math.ceil(large * at_least)}"), at_least, large, tile_size),
+            _large_pairs(
+                sets.where(f"n >= {math.ceil(large * at_least)}"), at_least, large, tile_size
+            ),
         ]
     )
     return (
@@ -77,7 +79,10 @@ def _large_pairs(sets: DataFrame, at_least: Fraction, large: int, tile_size: int
     of_both = at_least / (1 + at_least)
     must_share = f"IF(is_smaller, {_times('n', 2 * of_both)}, {_times('n', at_least)})"
     prefixes = rarest_first.selectExpr("*", "explode(array(true, false)) AS is_smaller").selectExpr(
-        "set_id", "n", "is_smaller", f"posexplode(slice(words, 1, n - {must_share} + 1)) AS (at, word)"
+        "set_id",
+        "n",
+        "is_smaller",
+        f"posexplode(slice(words, 1, n - {must_share} + 1)) AS (at, word)",
     )
     tiles = into_tiles(prefixes, "word", "set_id", "is_smaller", tile_size)
 
@@ -116,4 +121,5 @@ def _set_id(words: str) -> str:
 
 def _times(count: str, factor: Fraction) -> str:
     """``count`` times ``factor``, rounded up, in integers."""
-    return f"int((({count}) * {factor.numerator}L + {factor.denominator - 1}) div {factor.denominator})"
+    numerator, denominator = factor.as_integer_ratio()
+    return f"int((({count}) * {numerator}L + {denominator - 1}) div {denominator})"

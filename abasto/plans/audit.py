@@ -46,7 +46,9 @@ class ReportAudit:
         """Count the lines as they pass ``stage``; at the first stage, count null keys too."""
         metrics = ["count(*) AS n_rows"]
         if not self._stages:
-            metrics += [f"count_if({column} IS NULL) AS {key}" for key, column in _JOIN_KEYS.items()]
+            metrics += [
+                f"count_if({column} IS NULL) AS {key}" for key, column in _JOIN_KEYS.items()
+            ]
         self._stages[stage] = Observation()
         return lines.observe(self._stages[stage], *map(F.expr, metrics))
 

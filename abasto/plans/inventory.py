@@ -124,6 +124,27 @@ def critical_stockouts(
     )
 
 
+def single_source_spares(
+    critical_parts: DataFrame, po_lines: DataFrame, stock: DataFrame, fx_rates: DataFrame
+) -> DataFrame:
+    """Critical spares that were ordered more than once and always from the same supplier."""
+    return (
+        pricing.order_values(po_lines, fx_rates)
+        .where("supplier IS NOT NULL")
+        .groupBy("material")
+        .agg(
+            F.expr("IF(min(supplier) = max(supplier), min(supplier), NULL) AS supplier"),
+            F.expr("count(DISTINCT po_no) AS n_orders"),
+            total("spend_usd").alias("spend_usd"),
+            F.expr("max(po_date) AS last_po_date"),
+        )
+        .where("supplier IS NOT NULL AND n_orders > 1")
+        .join(critical_materials(critical_parts), "material", "left_semi")
+        .join(free_stock(stock), "material", "left")
+        .withColumn("free_qty", F.zeroifnull("free_qty"))
+    )
+
+
 def orders_for_idle_stock(
     po_lines: DataFrame,
     fx_rates: DataFrame,

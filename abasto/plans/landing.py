@@ -82,10 +82,7 @@ class Scan(NamedTuple):
 
 
 def scan_files(uploads: DataFrame, file_format: str, quarantine: str) -> Scan:
-    """Read the uploads of one format: ``xlsx`` as raw sheet rows, or ``csv`` as typed postings.
-
-    For files in folders, make ``uploads`` with :func:`abasto.sources.files.read_uploads`.
-    """
+    """Read the uploads of one format: ``xlsx`` as raw sheet rows, or ``csv`` as typed postings."""
     if file_format == "xlsx":
         decoded = materialize(workbooks.decode_workbooks(uploads), "sheet-rows")
         rows, rejected = workbooks.readable_rows(decoded), workbooks.unreadable_files(decoded)
@@ -102,11 +99,31 @@ def scan_files(uploads: DataFrame, file_format: str, quarantine: str) -> Scan:
     return Scan(rows, rejected)
 
 
+def scan_folder(
+    spark: SparkSession, path: str, kind: str, file_format: str, quarantine: str
+) -> Scan:
+    """As :func:`scan_files`, for a folder of files that hold the extract ``kind``."""
+    return scan_files(read_uploads(spark, {kind: path}), file_format, quarantine)
+
+
+def resent_uploads(uploads: DataFrame) -> DataFrame:
+    """Files with the kind and bytes of an earlier one. They land again, and stock counts twice."""
+    hashed = uploads.selectExpr(
+        "file_id", "batch_id", "kind", "file_name", "sha2(payload, 256) AS digest"
+    )
+    files = materialize(hashed, "upload-digests")
+    originals = files.groupBy("kind", "digest").agg(F.expr("min(file_id) AS first_file_id"))
+    compared = lookup_join(files, originals, "kind", "digest")
+    return compared.where("file_id > first_file_id").drop("digest")
+
+
 def upload_completeness(uploads: DataFrame) -> DataFrame:
     """Per hand-in, which workbooks are missing and when it became complete. Opens no file."""
     per_kind = uploads.groupBy("batch_id", "kind").agg(
         F.expr("count(*) AS n_files"),
-        F.expr(f"min(uploaded_at) FILTER (WHERE {workbooks.IS_WORKBOOK} AND {_IS_KNOWN_KIND}) AS at"),
+        F.expr(
+            f"min(uploaded_at) FILTER (WHERE {workbooks.IS_WORKBOOK} AND {_IS_KNOWN_KIND}) AS at"
+        ),
     )
     present = "collect_set(kind) FILTER (WHERE at IS NOT NULL)"
     return per_kind.groupBy("batch_id").agg(
@@ -133,7 +150,7 @@ def _decoded_datasets(uploads: DataFrame) -> dict[str, DataFrame]:
     """Decode each workbook once, stored by extract so that every table reads only its own rows."""
     decoded = workbooks.decode_workbooks(uploads)
     decoded = decoded.selectExpr("*", f"IF({_IS_KNOWN_KIND}, kind, 'other') AS extract")
-    decoded = materialize(decoded, "sheet-rows", "extract")
+    decoded = materialize(decoded.hint("rebalance", "extract"), "sheet-rows", "extract")
     manifest = _manifest(uploads, decoded)
     failed = manifest.where("status <> 'landed'")
     return {

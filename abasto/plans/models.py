@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -18,10 +19,10 @@ from abasto.functions.rules import APPROVAL_CHAINS
 from abasto.functions.sqltext import literal
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.plans import prepare
-from abasto.plans.postings import receipt_spans
+from abasto.plans.postings import milestones
 from abasto.plans.stock import with_criticality
-from abasto.session import materialize, scratch_folder
-from abasto.sources.store import VersionedFolder, run_together, write_dataset, write_json
+from abasto.session import materialize, run_together, scratch_folder
+from abasto.sources.store import VersionedFolder, write_dataset, write_json
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def lead_times(po_lines: DataFrame, postings: DataFrame, cutoff: date) -> Predic
     """
     lines = lookup_join(
         prepare.live_order_lines(po_lines).where("po_date IS NOT NULL"),
-        receipt_spans(postings),
+        milestones(postings),
         "order_ref",
     ).selectExpr(
         *prepare.ORDER_KEY,
@@ -61,14 +62,17 @@ def lead_times(po_lines: DataFrame, postings: DataFrame, cutoff: date) -> Predic
         f"po_date < {literal(cutoff)} AS is_past",
         "IF(first_receipt >= po_date, datediff(first_receipt, po_date), NULL) AS lead_days",
     )
-    lines = materialize(lines, "lead-times").selectExpr("*", "IF(is_past, log1p(lead_days), NULL) AS y")
+    lines = materialize(lines, "lead-times")
+    lines = lines.selectExpr("*", "IF(is_past, log1p(lead_days), NULL) AS y")
     past = lines.where("y IS NOT NULL")
     mean, median, longest = (
         value or 0 for value in past.selectExpr("avg(y)", "median(lead_days)", "max(y)").first()
     )
 
     for key in ("currency", "supplier"):
-        record = past.groupBy(key).agg(F.expr(f"sum(y) AS {key}_sum"), F.expr(f"count(y) AS {key}_n"))
+        record = past.groupBy(key).agg(
+            F.expr(f"sum(y) AS {key}_sum"), F.expr(f"count(y) AS {key}_n")
+        )
         lines = lookup_join(lines, record, key)
 
     def shrunk(key: str, prior: str) -> str:
@@ -107,7 +111,9 @@ def demand_forecast(requisitions: DataFrame, year: int, history_years: int = 2)
     series = materialize(
         prepare.requisition_lines(requisitions)
         .where("material IS NOT NULL AND req_deleted = ''")
-        .selectExpr("material", f"(year(req_date) - {start.year}) * 4 + quarter(req_date) - 1 AS quarter_no")
+        .selectExpr(
+            "material", f"(year(req_date) - {start.year}) * 4 + quarter(req_date) - 1 AS quarter_no"
+        )
         .groupBy("material")
         .agg(F.expr(f"array({quarters}) AS counts"))
         .selectExpr("*", f"slice(counts, 1, {n_past}) AS past")
@@ -167,7 +173,8 @@ def criticality_scores(
         f"{_magnitude('stock_qty')} / 4 AS quantity",
     )
     described = materialize(described, "criticality")
-    hashed = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=1 << 14).transform(described)
+    hasher = HashingTF(inputCol="terms", outputCol="hashed", numFeatures=1 << 14)
+    hashed = hasher.transform(described)
     assembler = VectorAssembler(inputCols=["hashed", "value", "quantity"], outputCol="features")
     examples = assembler.transform(hashed).selectExpr(
         "material", "is_critical", "fold", "double(is_critical) AS label", "features"
@@ -178,7 +185,8 @@ def criticality_scores(
     def score(fold: int) -> DataFrame:
         held_out = examples.where(f"fold = {fold}")
         critical, other = (
-            sum(n for f, label, n in sizes if f != fold and label == wanted) for wanted in (True, False)
+            sum(n for f, label, n in sizes if f != fold and label == wanted)
+            for wanted in (True, False)
         )
         if not (critical and other):
             chance = F.lit((critical + 1) / (critical + other + 2))
@@ -188,8 +196,8 @@ def criticality_scores(
             chance = vector_to_array(F.col("probability"))[1]
         return held_out.select("material", "is_critical", chance.alias("score"))
 
-    scored = run_together(idle_stock.sparkSession, score, {str(fold): fold for fold in range(folds)})
-    rows = union_all(scored.values())
+    scorers = (partial(score, fold) for fold in range(folds))
+    rows = union_all(run_together(idle_stock.sparkSession, *scorers))
     return _reported("Criticality", rows, {"held_out_auc": _auc(rows)})
 
 

@@ -62,7 +62,7 @@ def document_state(documents: DataFrame, *aggregates: Column) -> DataFrame:
 
 def charges(postings: DataFrame) -> DataFrame:
     """Which order line each posting charges to which work order, and when."""
-    charged = _with_numeric_work_order(postings).where("work_order IS NOT NULL")
+    charged = prepare.keyed(postings.where(codes.is_numeric_code("work_order")))
     return charged.select("work_order", "order_ref", "posting_date", "src_row")
 
 
@@ -82,22 +82,24 @@ def work_order_links(latest_charges: DataFrame, work_orders: DataFrame) -> DataF
     return latest_charge(described, "order_ref").drop("posting_date", "src_row")
 
 
-def receipt_spans(postings: DataFrame) -> DataFrame:
-    """Per order line, its first and last receipt and whether any posting has an invoice."""
+def milestones(postings: DataFrame) -> DataFrame:
+    """Per order line, its first approval, its first and last receipt, and its first invoice."""
     return (
         prepare.keyed(postings.where("po_no IS NOT NULL"))
         .groupBy("order_ref")
         .agg(
+            F.expr("min(approval_date) AS first_approval"),
             F.expr("min(receipt_date) AS first_receipt"),
             F.expr("max(receipt_date) AS last_receipt"),
-            F.expr("count(invoice_date) > 0 AS invoiced"),
+            F.expr("min(invoice_date) AS first_invoice"),
         )
     )
 
 
 def sorted_by_recency(postings: DataFrame) -> DataFrame:
-    """All postings grouped by ``po_key``, newest first, numbered by ``sort_pos``."""
-    rows = prepare.with_published_keys(prepare.normalized(postings))
+    """All postings as they are stored, grouped by ``po_key``, newest first, with ``sort_pos``."""
+    keyed = prepare.normalized(postings.selectExpr("struct(*) AS stored", *prepare.ORDER_KEY))
+    rows = prepare.with_published_keys(keyed).select("stored.*", "po_key")
     order = [F.asc_nulls_last("po_key"), F.desc_nulls_last("posting_date"), "src_row"]
     return number_rows(rows, order, "sort_pos")
 
@@ -141,7 +143,12 @@ def with_maintenance_facts(
     A lookup with a repeated key is left out and named in ``skipped``; ``strict`` stops instead.
     """
     lookups = [
-        Lookup("work_orders", prepare.normalized(work_orders), "work_order", ["work_center", "equipment"]),
+        Lookup(
+            "work_orders",
+            prepare.normalized(work_orders),
+            "work_order",
+            ["work_center", "equipment"],
+        ),
         Lookup("movements", prepare.normalized(movements), "material", ["last_movement"]),
     ]
     rows = _with_numeric_work_order(postings).select("src_row", *prepare.CODE_COLUMNS)

@@ -10,7 +10,7 @@ import logging
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from abasto.extracts import CRITICAL_PARTS, EXTRACT_NAMES, IDLE_STOCK
 from abasto.functions.sqltext import literal
@@ -21,7 +21,7 @@ from abasto.plans import postings, prepare, report, requesters, stock
 from abasto.plans.audit import ReportAudit
 from abasto.plans.landing import LandingArea
 from abasto.plans.report import Extracts, ReportSettings
-from abasto.session import materialize
+from abasto.session import materialize, run_together
 from abasto.sources import csv_files, sheets
 from abasto.sources.files import read_uploads
 from abasto.sources.store import VersionedFolder, write_datasets, write_json
@@ -79,13 +79,16 @@ def side_tables(
     """The eleven prepared tables that go out with the report."""
 
     def purchasing(rows: DataFrame) -> DataFrame:
-        corrected = requesters.with_corrected_requester(rows.drop("order_ref"), matches)
-        return prepare.with_published_keys(corrected)
+        spelled = rows.drop("order_ref").selectExpr(
+            "struct(*) AS row", "upper(requester) AS requester"
+        )
+        corrected = requesters.with_corrected_requester(spelled, matches)
+        return prepare.with_published_keys(corrected.select("row.*", "requester_corrected"))
 
     # The names under which readers know these tables.
     return {
         "ME5A": purchasing(prepare.requisition_lines(extracts["requisitions"])),
-        "ZMM621_fechaAprobacion": purchasing(prepare.keyed(extracts["postings"])),
+        "ZMM621_fechaAprobacion": purchasing(prepare.normalized(extracts["postings"])),
         "IW38": prepare.normalized(extracts["work_orders"]),
         "ME2N_OC": purchasing(prepare.order_lines(extracts["po_lines"])),
         "ZMB52": stock.stock_by_material(extracts["stock"]),
@@ -100,6 +103,13 @@ def side_tables(
     }
 
 
+def stage_row_counts(spark: SparkSession, output: str) -> DataFrame:
+    """The lines that the current run under ``output`` counted at each stage; all should agree."""
+    path = f"{VersionedFolder(spark, output).current()}/audit.json"
+    audit = spark.read.json(path, "stage_rows map<string, bigint>", multiLine=True)
+    return audit.selectExpr("explode(stage_rows) AS (stage, n_rows)")
+
+
 def dataset_sizes(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each dataset."""
     return union_all(
@@ -152,20 +162,37 @@ def _write_report(
     spark = requester_master.sparkSession
     report.validate_inputs(extracts, requester_master)
     audit = ReportAudit()
-    audit.check_keys(extracts, strict)
 
+    def write() -> dict[str, DataFrame]:
+        datasets = _datasets(extracts, requester_master, settings, with_side_tables, audit)
+        return write_datasets(spark, datasets, path)
+
+    if strict:
+        audit.check_keys(extracts, strict=True)
+        written = write()
+    else:
+        written, _ = run_together(spark, write, lambda: audit.check_keys(extracts, strict=False))
+    write_json(spark, f"{path}/audit.json", {"as_of": str(settings.as_of), **audit.findings()})
+    return written
+
+
+def _datasets(
+    extracts: Extracts,
+    requester_master: DataFrame,
+    settings: ReportSettings,
+    with_side_tables: bool,
+    audit: ReportAudit,
+) -> dict[str, DataFrame]:
     named_in = ("requisitions", "po_lines", "postings") if with_side_tables else ("requisitions",)
     matches = requesters.requester_matches(
         [extracts[name] for name in named_in], requester_master, settings.match_threshold
     )
-    datasets = {}
+    others = {}
     if with_side_tables:
         matches = materialize(matches, "requester-matches")
-        datasets = side_tables(extracts, matches, settings)
-    rows = report.report_columns(report.enriched_lines(extracts, matches, settings, audit.observe))
-    written = write_datasets(spark, {REPORT: rows, **datasets}, path)
-    write_json(spark, f"{path}/audit.json", {"as_of": str(settings.as_of), **audit.findings()})
-    return written
+        others = side_tables(extracts, matches, settings)
+    lines = report.enriched_lines(extracts, matches, settings, audit.observe)
+    return {REPORT: report.report_columns(lines), **others}
 
 
 def _publish_idle_report(datasets: Mapping[str, DataFrame], output: str) -> DataFrame:

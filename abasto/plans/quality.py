@@ -107,11 +107,15 @@ def lookup_coverage(requisitions: DataFrame, lookups: Tables) -> DataFrame:
     Both sides are counted per key and the counts multiplied, so the fan-out is measured without
     ever being produced.
     """
-    key_of = {name: "order_ref" if "po_no" in t.columns else "material" for name, t in lookups.items()}
+    key_of = {
+        name: "order_ref" if "po_no" in t.columns else "material" for name, t in lookups.items()
+    }
 
     def tally(name: str, table: DataFrame) -> DataFrame:
         rows = prepare.keyed(table) if key_of[name] == "order_ref" else prepare.normalized(table)
-        return rows.selectExpr(f"'{key_of[name]}' AS key_name", f"{key_of[name]} AS key", _named(name))
+        return rows.selectExpr(
+            f"'{key_of[name]}' AS key_name", f"{key_of[name]} AS key", _named(name)
+        )
 
     lines = prepare.requisition_lines(requisitions).unpivot(
         [], sorted(set(key_of.values())), "key_name", "key"

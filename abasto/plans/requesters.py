@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from abasto.functions.sqltext import literal
 from abasto.operators import fuzzy
 from abasto.operators.fuzzy import DEFAULT_THRESHOLD
-from abasto.operators.lookups import union_all
+from abasto.operators.lookups import lookup_join, union_all
 from abasto.session import materialize
 
 
@@ -41,11 +42,41 @@ def corrected_requesters(
     """
     matches = requester_matches(tables.values(), requester_master, threshold)
     rows = union_all(
-        table.selectExpr(f"{literal(name)} AS table_name", "src_row", "upper(requester) AS requester")
+        table.selectExpr(
+            f"{literal(name)} AS table_name", "src_row", "upper(requester) AS requester"
+        )
         for name, table in tables.items()
     )
     return fuzzy.apply_matches(rows, "requester", materialize(matches, "requester-matches"))
 
 
+def ambiguous_corrections(
+    tables: Iterable[DataFrame],
+    requester_master: DataFrame,
+    threshold: float = DEFAULT_THRESHOLD,
+    margin: float = 5.0,
+) -> DataFrame:
+    """Misspellings whose correction beat another known requester by less than ``margin`` points.
+
+    These are the corrections that may charge a purchase to the wrong person.
+    """
+    scores = requester_scores(tables, requester_master).where(F.col("score") > threshold - margin)
+    ranking = Window.partitionBy("requester").orderBy(F.desc("score"), "list_pos")
+    return (
+        lookup_join(scores, requester_master.select("user_id", "list_pos"), "user_id")
+        .withColumn("place", F.row_number().over(ranking))
+        .where("place <= 2")
+        .groupBy("requester")
+        .agg(
+            F.expr("max(user_id) FILTER (WHERE place = 1) AS requester_corrected"),
+            F.expr("max(score) AS score"),
+            F.expr("max(user_id) FILTER (WHERE place = 2) AS runner_up"),
+            F.expr("max(score) FILTER (WHERE place = 2) AS runner_up_score"),
+        )
+        .where("requester <> requester_corrected")
+        .where((F.col("score") > threshold) & (F.expr("score - runner_up_score") < margin))
+    )
+
+
 def _spellings(tables: Iterable[DataFrame]) -> DataFrame:
     return union_all(table.selectExpr("upper(requester) AS requester") for table in tables)

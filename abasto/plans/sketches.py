@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.functions import codes
-from abasto.operators.lookups import lookup_join
+from abasto.operators.lookups import lookup_join, union_all
 from abasto.plans import prepare
 from abasto.plans.postings import documents
 
@@ -34,8 +34,9 @@ def active_keys(postings: DataFrame) -> DataFrame:
         )
     )
     periods = "array(date_format(month, 'yyyy-MM'), date_format(month, 'yyyy'), 'all')"
+    even_if_empty = postings.sparkSession.sql("SELECT 'all' AS period_label, 0L AS n_postings")
     return (
-        months.selectExpr("*", f"explode({periods}) AS period_label")
+        union_all([months.selectExpr("*", f"explode({periods}) AS period_label"), even_if_empty])
         .groupBy("period_label")
         .agg(
             F.expr("sum(n_postings) AS n_postings"),

@@ -12,7 +12,7 @@ from abasto.functions.measures import days_since, quotient, total
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.operators.ordering import exact_median, scan_in_order
 from abasto.plans import prepare
-from abasto.plans.postings import charges, latest_charge, receipt_spans
+from abasto.plans.postings import charges, latest_charge, milestones
 from abasto.plans.pricing import order_values
 from abasto.plans.stock import with_criticality
 
@@ -50,7 +50,7 @@ def monthly_spend(po_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 def supplier_scorecard(po_lines: DataFrame, postings: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Per supplier: orders, undelivered lines, spend, and days from order to first receipt."""
-    lines = lookup_join(order_values(po_lines, fx_rates), receipt_spans(postings), "order_ref")
+    lines = lookup_join(order_values(po_lines, fx_rates), milestones(postings), "order_ref")
     return (
         lines.withColumn("lead_days", F.datediff("first_receipt", "po_date"))
         .groupBy("supplier")
@@ -71,7 +71,7 @@ def received_not_invoiced(
     po_lines: DataFrame, postings: DataFrame, fx_rates: DataFrame, as_of: date
 ) -> DataFrame:
     """Order lines with a receipt and no invoice at all, which need an accrual at closing."""
-    waiting = receipt_spans(postings).where("first_receipt IS NOT NULL AND NOT invoiced")
+    waiting = milestones(postings).where("first_receipt IS NOT NULL AND first_invoice IS NULL")
     return (
         order_values(po_lines, fx_rates)
         .join(waiting, "order_ref")

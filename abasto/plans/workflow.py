@@ -13,6 +13,7 @@ from abasto.functions.sqltext import literal
 from abasto.operators.lookups import union_all
 from abasto.operators.ordering import scan_in_order
 from abasto.plans import lines, prepare, pricing, requesters
+from abasto.plans.postings import milestones
 
 
 def approval_queue(
@@ -151,3 +152,30 @@ def repeated_requests(
         .where(f"gap_days <= {int(within_days)}")
         .drop("previous_date")
     )
+
+
+def sequence_exceptions(
+    requisitions: DataFrame, po_lines: DataFrame, postings: DataFrame
+) -> DataFrame:
+    """Live order lines on which a step came before the one that should have led to it.
+
+    Each is a wrong date or a control that was bypassed, such as goods taken in before approval.
+    """
+    steps = {
+        "ordered_before_request": ("po_date", "first_request"),
+        "approved_before_order": ("first_approval", "po_date"),
+        "received_before_order": ("first_receipt", "po_date"),
+        "received_before_approval": ("first_receipt", "first_approval"),
+        "invoiced_before_receipt": ("first_invoice", "first_receipt"),
+    }
+    gaps = ", ".join(f"'{name}', datediff({due}, {step})" for name, (step, due) in steps.items())
+    requested = prepare.requisition_lines(requisitions).groupBy("order_ref")
+    return (
+        prepare.live_order_lines(po_lines)
+        .join(requested.agg(F.expr("min(req_date) AS first_request")), "order_ref", "left")
+        .join(milestones(postings), "order_ref", "left")
+        .selectExpr(
+            *prepare.ORDER_KEY, "supplier", f"stack({len(steps)}, {gaps}) AS (finding, days_early)"
+        )
+        .where("days_early > 0")
+    )

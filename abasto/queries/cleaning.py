@@ -40,6 +40,12 @@ def fuzzy_correct(
     return requesters.corrected_requesters(tables, known, threshold)
 
 
+def ambiguous_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Requester corrections that were a close call between two known requesters."""
+    tables = read_tables(spark, folder, *_PURCHASING).values()
+    return requesters.ambiguous_corrections(tables, read_table(spark, folder, "requester_master"))
+
+
 def requisition_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One labelled row per requested item."""
     lines = prepare.requisition_lines(read_table(spark, folder, "requisitions"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.extracts import MOVEMENTS, POSTINGS, REQUISITIONS
+from abasto.extracts import MOVEMENTS, POSTINGS, REQUISITIONS, Layout
 from abasto.plans import landing
 from abasto.session import scratch_folder
 from abasto.sources import sheets
@@ -31,6 +32,11 @@ def upload_completeness(spark: SparkSession, folder: str) -> DataFrame:
     return landing.upload_completeness(read_table(spark, folder, "uploads"))
 
 
+def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Files that were sent before, byte for byte, and would be counted twice."""
+    return landing.resent_uploads(read_table(spark, folder, "uploads"))
+
+
 def xlsx_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The raw rows of every workbook's first tab; unreadable files are listed in ``output``."""
     uploads = read_table(spark, folder, "uploads")
@@ -51,7 +57,8 @@ def standardize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 def required_columns(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
     """The required headers that each sheet lacks."""
-    return sheets.check_sheets(read_table(spark, folder, "sheet_rows"), strict=strict).drop("n_rows")
+    checked = sheets.check_sheets(read_table(spark, folder, "sheet_rows"), strict=strict)
+    return checked.drop("n_rows")
 
 
 def typed_requisition_sheets(
@@ -64,9 +71,12 @@ def typed_requisition_sheets(
     return sheets.typed_rows(sheet_rows, REQUISITIONS)
 
 
-def promote_header(spark: SparkSession, folder: str) -> DataFrame:
+def promote_header(
+    spark: SparkSession, folder: str, layout: Layout = MOVEMENTS.layout
+) -> DataFrame:
     """Movement sheets as typed rows, unwrapped from their banner."""
-    return sheets.typed_rows(read_table(spark, folder, "sheet_rows"), MOVEMENTS)
+    sheet_rows = read_table(spark, folder, "sheet_rows")
+    return sheets.typed_rows(sheet_rows, replace(MOVEMENTS, layout=layout))
 
 
 def cast_failures(spark: SparkSession, folder: str) -> DataFrame:

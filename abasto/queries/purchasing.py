@@ -88,7 +88,7 @@ def procurement_funnel(spark: SparkSession, folder: str) -> DataFrame:
 def daily_request_backlog(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """How many items waited for an order on each day before ``as_of``, over three calendar years."""
+    """How many items waited for an order on each day of the three years up to ``as_of``."""
     last_day = as_of - timedelta(days=1)
     return workflow.daily_request_backlog(
         **read_tables(spark, folder, "requisitions", "po_lines"),
@@ -103,6 +103,12 @@ def repeated_requests(spark: SparkSession, folder: str) -> DataFrame:
     return workflow.repeated_requests(**tables)
 
 
+def sequence_exceptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines whose request, order, approval, receipt and invoice came out of turn."""
+    tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
+    return workflow.sequence_exceptions(**tables)
+
+
 def order_lines_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge the follow-up order sheets into the stored order lines."""
     book = order_changes.OrderBook(spark, output or scratch_folder(spark, "order-book"))

@@ -6,6 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from abasto.functions.write_down import STANDARD_POLICY, WriteDownPolicy
 from abasto.plans import postings, publishing, report
 from abasto.plans.report import ReportSettings
 from abasto.queries import DEFAULT_AS_OF
@@ -67,6 +68,15 @@ def publish_tables(
     return publishing.dataset_sizes(written)
 
 
+def stage_row_counts(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Run the report and show its lines at five stages, which would expose a join that fans out."""
+    output = output or scratch_folder(spark, "report")
+    procurement_report(spark, folder, as_of, output)
+    return publishing.stage_row_counts(spark, output)
+
+
 def report_csv_export(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
 ) -> DataFrame:
@@ -80,13 +90,18 @@ def report_csv_export(
 
 
 def idle_stock_report(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    output: str | None = None,
+    policy: WriteDownPolicy = STANDARD_POLICY,
 ) -> DataFrame:
     """Age the idle stock and work out its write-down and remaining balance."""
     return publishing.publish_idle_stock(
         **read_tables(spark, folder, "idle_stock", "critical_parts"),
         as_of=as_of,
         output=output or scratch_folder(spark, "idle-stock"),
+        policy=policy,
     )
 
 

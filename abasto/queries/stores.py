@@ -34,6 +34,12 @@ def critical_stockouts(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.critical_stockouts(**tables)
 
 
+def single_source_spares(spark: SparkSession, folder: str) -> DataFrame:
+    """Critical spares that depend on one supplier, with the stock that would bridge a failure."""
+    tables = read_tables(spark, folder, "critical_parts", "po_lines", "stock", "fx_rates")
+    return inventory.single_source_spares(**tables)
+
+
 def orders_for_idle_stock(
     spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -31,7 +31,8 @@ def split_records(uploads: DataFrame, extract: Extract) -> DataFrame:
     lines are no records.
     """
     files = uploads.where(f"kind = {literal(extract.name)} AND {IS_CSV}")
-    text = rf"concat(trim(LEADING '{_BYTE_ORDER_MARK}' FROM make_valid_utf8(string(payload))), '\n')"
+    decoded = "make_valid_utf8(string(payload))"
+    text = rf"concat(trim(LEADING '{_BYTE_ORDER_MARK}' FROM {decoded}), '\n')"
     records = f"regexp_extract_all({text}, {literal(_RECORD)})"
     fields = f"regexp_extract_all(concat(record, ','), {literal(f'({_FIELD}),')})"
     unquoted = """IF(field LIKE '"%"',
@@ -39,7 +40,9 @@ def split_records(uploads: DataFrame, extract: Extract) -> DataFrame:
     return (
         spread(files.select("file_id", "payload"), "file_id")
         .selectExpr("file_id", f"posexplode({records}) AS (index, line)")
-        .selectExpr("file_id", "index + 1L AS record_no", r"trim(TRAILING '\r' FROM line) AS record")
+        .selectExpr(
+            "file_id", "index + 1L AS record_no", r"trim(TRAILING '\r' FROM line) AS record"
+        )
         .where("record_no > 1 AND record <> ''")
         .selectExpr("*", f"transform({fields}, field -> {unquoted}) AS fields")
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from abasto.functions.sqltext import quoted
-from abasto.operators.dedupe import last_per_key
 from abasto.operators.lookups import union_all
 from abasto.sources.store import VersionedFolder
 
@@ -41,6 +40,10 @@ class KeyedTable:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
         return self._merged(*map(self._load, paths.values()))
 
+    def snapshot(self) -> DataFrame:
+        """The last snapshot alone: cheaper to read, and right for columns that never change."""
+        return self._load(self._snapshots.current())
+
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which must be unique by key.
 
@@ -73,11 +76,15 @@ class KeyedTable:
         self._schema = rows.schema
         return rows
 
-    def _merged(self, snapshot: DataFrame, *changes: DataFrame) -> DataFrame:
-        if not changes:
-            return snapshot
-        stacked = union_all(rows.withColumn("_turn", F.lit(n)) for n, rows in enumerate(changes))
-        newest = last_per_key(stacked, [self.key], ["_turn"]) if len(changes) > 1 else stacked
-        replaced = stacked.selectExpr(f"{quoted(self.key)} AS _replaced")
-        kept = snapshot.join(replaced, F.expr(f"{quoted(self.key)} <=> _replaced"), "left_anti")
-        return kept.unionByName(newest.drop("_turn"))
+    def _merged(self, *layers: DataFrame) -> DataFrame:
+        """The rows that no later layer replaces. Only the keys of the changes are aggregated."""
+        if len(layers) == 1:
+            return layers[0]
+        numbered = [rows.withColumn("_turn", F.lit(turn)) for turn, rows in enumerate(layers)]
+        last_turns = (
+            union_all(numbered[1:])
+            .groupBy(F.expr(f"{quoted(self.key)} AS _changed_key"))
+            .agg(F.expr("max(_turn) AS _last_turn"))
+        )
+        is_replaced = F.expr(f"{quoted(self.key)} <=> _changed_key AND _turn < _last_turn")
+        return union_all(numbered).join(last_turns, is_replaced, "left_anti").drop("_turn")

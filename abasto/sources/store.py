@@ -10,17 +10,15 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from typing import Any, TypeVar
+from functools import partial
+from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
+from abasto.session import run_together
 
 _MARKER = "_COMPLETE"
 
@@ -83,8 +81,8 @@ def write_datasets(
     spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
     """Write each dataset to ``<folder>/<name>``, all at once, and return them as read back."""
-    targets = {name: (rows, f"{folder}/{name}") for name, rows in datasets.items()}
-    return run_together(spark, lambda target: write_dataset(*target), targets)
+    writes = (partial(write_dataset, rows, f"{folder}/{name}") for name, rows in datasets.items())
+    return dict(zip(datasets, run_together(spark, *writes)))
 
 
 def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> None:
@@ -97,18 +95,6 @@ def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> No
         stream.close()
 
 
-def run_together(
-    spark: SparkSession, action: Callable[[Item], Result], items: Mapping[str, Item]
-) -> dict[str, Result]:
-    """Submit independent Spark actions side by side, so small ones do not leave cores idle."""
-    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
-        running = {
-            name: pool.submit(inheritable_thread_target(spark)(action), item)
-            for name, item in items.items()
-        }
-        return {name: future.result() for name, future in running.items()}
-
-
 def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.extracts import CRITICAL_PARTS, EXTRACT_NAMES, EXTRACTS, STOCK
-from abasto.operators.checks import require_columns
-from abasto.sources.store import run_together
+from abasto.extracts import CRITICAL_PARTS, EXTRACT_NAMES, EXTRACTS, HEADER_ALIASES, STOCK, Extract
+from abasto.functions.sqltext import quoted
+from abasto.operators.casting import cast_columns
+from abasto.operators.checks import MissingColumnsError, require_columns
+from abasto.session import run_together
 
 # Order means nothing in these extracts, so they carry no src_row.
 UNORDERED = (STOCK, CRITICAL_PARTS)
@@ -31,19 +35,22 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table under its declared schema, which spares a job to discover it."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """One table with its declared columns. A missing column is an error, not a column of nulls."""
+    table = spark.read.parquet(table_path(folder, name))
+    columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
+    require_columns(table, columns, name)
+    return table if table.columns == columns else table.selectExpr(*columns)
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Several tables by name, ready to be passed on as keyword arguments."""
-    return {name: read_table(spark, folder, name) for name in names}
+    reads = (partial(read_table, spark, folder, name) for name in names)
+    return dict(zip(names, run_together(spark, *reads)))
 
 
 def read_extracts(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine extracts with the columns and types they really have, for jobs that check them."""
-    paths = {name: table_path(folder, name) for name in EXTRACT_NAMES}
-    return run_together(spark, lambda path: spark.read.parquet(path), paths)
+    """The nine extracts by name."""
+    return read_tables(spark, folder, *EXTRACT_NAMES)
 
 
 def read_requesters(spark: SparkSession, path: str) -> DataFrame:
@@ -52,3 +59,26 @@ def read_requesters(spark: SparkSession, path: str) -> DataFrame:
     known = spark.read.csv(path, header=True) if is_csv else spark.read.parquet(path)
     require_columns(known, ["user_id", "list_pos"], path)
     return known.selectExpr("user_id", "bigint(list_pos) AS list_pos")
+
+
+def standardize_columns(table: DataFrame, extract: Extract) -> DataFrame:
+    """An extract from a table that still has the ERP's headers and whatever types a reader guessed.
+
+    Header aliases are accepted, ids read as floats become whole, and junk becomes null. Other
+    columns are dropped, except for ``src_row``.
+    """
+    aliases = HEADER_ALIASES if extract.uses_aliases else {}
+    found = {aliases.get(column, column): column for column in reversed(table.columns)}
+    if missing := [header for header in extract.headers if header not in found]:
+        raise MissingColumnsError(f"{extract.name} lacks the headers {missing}")
+    types = dict(table.dtypes)
+
+    def text(column: str) -> str:
+        if types[column] in ("float", "double"):
+            # Printed directly, the code 10000031 would read 1.0000031E7.
+            return f"format_number(nanvl({quoted(column)}, NULL), '0.{'#' * 12}')"
+        return f"string({quoted(column)})"
+
+    order = ["src_row"] if "src_row" in types else []
+    cells = (f"{text(found[field.header])} AS {field.name}" for field in extract.fields)
+    return cast_columns(table.selectExpr(*order, *cells), extract.types)

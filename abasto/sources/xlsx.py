@@ -29,14 +29,14 @@ def first_tab_rows(payload: bytes) -> list[tuple[int, list[str | None]]]:
         tab = workbook.find("{*}sheets/{*}sheet")
         (tab_id,) = (value for name, value in tab.items() if name.endswith("}id"))
 
-        rows, number, row_tag = [], 0, reader.namespace + "row"
+        rows, number, row_tag = {}, 0, reader.namespace + "row"
         for _, element in iterparse(archive.open(parts[tab_id])):
             if element.tag == row_tag:
                 number = int(element.get("r", number + 1))
                 if cells := reader.row(element):
-                    rows.append((number, cells))
+                    rows[number] = cells
                 element.clear()
-        return rows
+        return list(rows.items())
 
 
 @dataclass

@@ -44,7 +44,8 @@ class RequisitionAlerts:
 
     def start(self, requisitions: DataFrame, every: str | None = None) -> StreamingQuery:
         requests = prepare.normalized(requisitions.where(rules.req_deleted() == ""))
-        alerts = lookup_join(requests, materialize(self._facts, "stock-facts"), "material").selectExpr(
+        facts = materialize(self._facts, "stock-facts")
+        alerts = lookup_join(requests, facts, "material").selectExpr(
             "src_row",
             "req_no",
             "material",

@@ -38,7 +38,8 @@ class PostingStatus:
 
     def start(self, postings: DataFrame, every: str | None = None) -> StreamingQuery:
         rows = prepare.keyed(postings.where("po_no IS NOT NULL")).selectExpr(
-            "order_ref", *prepare.ORDER_KEY, "src_row", "posting_date", "invoice_date", "receipt_date"
+            *("order_ref", *prepare.ORDER_KEY, "src_row"),
+            *("posting_date", "invoice_date", "receipt_date"),
         )
         totals = F.expr("max(receipt_date) AS last_receipt"), F.expr("count(*) AS n_postings")
         status = latest_per_key(rows, ["order_ref"], "posting_date", *totals).select(

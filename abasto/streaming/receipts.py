@@ -69,6 +69,8 @@ class OrderReceipts:
         return (
             orders.selectExpr("*", f"explode({periods}) AS period")
             .join(receipts, ["order_ref", "period"])
-            .selectExpr("order_row", "posting_row", "po_no", "supplier", "receipt_day - day AS lead_days")
+            .selectExpr(
+                "order_row", "posting_row", "po_no", "supplier", "receipt_day - day AS lead_days"
+            )
             .where(f"lead_days BETWEEN 0 AND {self.max_days}")
         )

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.plans import lines, postings, report, requesters
 from abasto.plans.report import Extracts, ReportSettings
+from abasto.session import materialize, run_together
 from abasto.sources.keyed_table import KeyedTable
-from abasto.sources.store import run_together
 from abasto.sources.tables import SCHEMAS
 from abasto.streaming import runner
 
@@ -38,7 +38,9 @@ class LiveReport:
         report.validate_inputs({**self.extracts, "postings": posting_stream}, self.requester_master)
         if self._report.version() < 0:
             matches = requesters.requester_matches(
-                [self.extracts["requisitions"]], self.requester_master, self.settings.match_threshold
+                [self.extracts["requisitions"]],
+                self.requester_master,
+                self.settings.match_threshold,
             )
             self._store(report.enriched_lines(self.extracts, matches, self.settings), version=0)
         return runner.start(runner.for_each_batch(posting_stream, self.apply), self.output, every)
@@ -48,28 +50,33 @@ class LiveReport:
         if batch_no > 0:
             documents = _with_stored_rivals(documents, self._documents, batch_no)
             charges = _with_stored_rivals(charges, self._charges, batch_no)
-        updates = {
-            "documents": (self._documents, postings.document_state(documents)),
-            "charges": (self._charges, postings.latest_charge(charges, "work_order")),
-        }
-        run_together(self.spark, lambda update: update[0].upsert(update[1], batch_no), updates)
-
-        # The stored charges name the order lines that may just have lost their work order.
-        affected = union_all(rows.select("order_ref") for rows in (postings.documents(batch), charges))
-        self._refresh(affected.distinct(), version=batch_no + 1)
+        # The stored charges name the order lines that may be about to lose their work order.
+        affected = union_all(
+            rows.select("order_ref") for rows in (postings.documents(batch), charges)
+        )
+        order_refs, _, _ = run_together(
+            self.spark,
+            lambda: materialize(affected.distinct(), "affected-lines"),
+            lambda: self._documents.upsert(postings.document_state(documents), batch_no),
+            lambda: self._charges.upsert(postings.latest_charge(charges, "work_order"), batch_no),
+        )
+        self._refresh(order_refs, version=batch_no + 1)
 
     def read(self) -> DataFrame:
         return report.report_columns(self._report.read())
 
     def _refresh(self, order_refs: DataFrame, version: int) -> None:
-        state = self._documents.read().join(order_refs, "order_ref", "left_semi")
-        charges = self._charges.read().join(order_refs, "order_ref", "left_semi")
-        posted = lines.posted_facts(
-            state, postings.work_order_links(charges, self.extracts["work_orders"])
+        """With few ``order_refs``, Spark broadcasts them and the stored tables are only scanned."""
+        stale_lines, state, charges = (
+            rows.join(order_refs, "order_ref", "left_semi")
+            for rows in (self._report.snapshot(), self._documents.read(), self._charges.read())
+        )
+        links = postings.work_order_links(charges, self.extracts["work_orders"])
+        posted = lines.posted_facts(state, links)
+        joined = lookup_join(
+            stale_lines.drop(*posted.drop("order_ref").columns), posted, "order_ref"
         )
-        stale = [column for column in posted.columns if column != "order_ref"]
-        joined = lookup_join(self._report.read().drop(*stale), posted, "order_ref")
-        self._store(report.with_statuses(joined.where("has_posting"), self.settings.as_of), version)
+        self._store(report.with_statuses(joined, self.settings.as_of), version)
 
     def _store(self, rows: DataFrame, version: int) -> None:
         self._report.upsert(rows.selectExpr("order_ref", *report.REPORT_HEADERS), version)

@@ -52,7 +52,9 @@ def backfill(
 
     A backfill that was stopped picks up where it was when it is run again with the same output.
     """
-    streams = (_replay(spark, folder, name, f"{job.output}/staged/{name}", batches) for name in names)
+    streams = (
+        _replay(spark, folder, name, f"{job.output}/staged/{name}", batches) for name in names
+    )
     job.start(*streams).awaitTermination()
     return job.read()
 

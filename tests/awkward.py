@@ -27,7 +27,11 @@ _TEXTS = ["", " ", "a", "A", " é ", 'say "hi", \\"x\\', "two\nlines", "dos\r\ne
 _BY_TYPE = {
     "string": _TEXTS,
     "date": _DATES,
-    "timestamp_ntz": [datetime(2023, 9, 3), datetime(2023, 9, 2, 23, 59, 59), datetime(2021, 1, 1, 12)],
+    "timestamp_ntz": [
+        datetime(2023, 9, 3),
+        datetime(2023, 9, 2, 23, 59, 59),
+        datetime(2021, 1, 1, 12),
+    ],
     "decimal(18,2)": ["0", "0.01", "0.05", "-0.05", "370", "1234.55", "99999999999.99"],
     "decimal(18,3)": ["0", "0", "-1", "0.001", "2", "7.5", "40"],
     "decimal(18,6)": ["0", "2", "3.7", "0.912345"],
@@ -44,7 +48,17 @@ _BY_COLUMN = {
     "po_item": [10, 10, 310, 0],
     "req_po_item": [10, 10, 310, 0],
     "requester": [
-        *("alopezr", "ALOEPZR", "BDIAX", "CRUIZ", "ñandu(t)", "ing bdiaz", "noche de turno", "", " "),
+        *(
+            "alopezr",
+            "ALOEPZR",
+            "BDIAX",
+            "CRUIZ",
+            "ñandu(t)",
+            "ing bdiaz",
+            "noche de turno",
+            "",
+            " ",
+        ),
         *("ZZZZZZ", "ZZZZZY", "ZZZZYY", "strauß", "STRAUSS", "STRAUS", "taller de obras civiles"),
         "taller de obra civil",
     ],
@@ -72,7 +86,9 @@ _SIZES = {"requisitions": 500, "postings": 500, "po_lines": 300, "critical_parts
 def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Rows for every input table. The workbooks hold exactly the rows of the nine extracts."""
     rng = random.Random(seed)
-    tables = {extract.name: _rows(rng, extract, _SIZES.get(extract.name, 45)) for extract in EXTRACTS}
+    tables = {
+        extract.name: _rows(rng, extract, _SIZES.get(extract.name, 45)) for extract in EXTRACTS
+    }
     return {
         **tables,
         "requester_master": [

@@ -7,7 +7,7 @@ import pytest
 
 from abasto.session import build_session
 from tests.awkward import awkward_tables
-from tests.support import settings, write_folder
+from tests.support import database, settings, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,7 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
+    database.cache_clear()
 
 
 @pytest.fixture(scope="session")
@@ -48,7 +49,10 @@ def awkward(spark, tmp_path_factory) -> str:
 def awkward_as_filed(spark, tmp_path_factory) -> str:
     """The awkward tables as a workbook or CSV file holds them: empty text is an empty cell."""
     tables = {
-        name: [{column: None if value == "" else value for column, value in row.items()} for row in rows]
+        name: [
+            {column: None if value == "" else value for column, value in row.items()}
+            for row in rows
+        ]
         for name, rows in awkward_tables().items()
     }
     return write_folder(tmp_path_factory.mktemp("filed"), tables)

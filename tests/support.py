@@ -68,6 +68,11 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return in_order(tuple(row) for row in (rows.select(*columns) if columns else rows).collect())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan; the final one if ``rows`` has been collected."""
+    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def sortable(value):
         if isinstance(value, (list, tuple)):
@@ -115,7 +120,9 @@ def stated(folder: str, name: str, then: str = "SELECT * FROM t") -> list[tuple]
 def expected_report(folder: str) -> list[tuple]:
     """The procurement report by SQL and brute force."""
     columns = ", ".join(REPORT_HEADERS)
-    return stated(folder, "report_lines", f"SELECT {columns} FROM t LEFT JOIN corrected USING (requester)")
+    return stated(
+        folder, "report_lines", f"SELECT {columns} FROM t LEFT JOIN corrected USING (requester)"
+    )
 
 
 def assert_matches_sql(

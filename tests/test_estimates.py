@@ -32,8 +32,10 @@ def test_active_keys_are_within_five_percent(spark, folder):
     exact = stated(
         folder,
         "clean_postings",
-        """SELECT period, count(*), count(DISTINCT po_no), count(DISTINCT material), count(DISTINCT work_order)
-           FROM t, unnest([strftime(posting_date, '%Y-%m'), strftime(posting_date, '%Y'), 'all']) p(period)
+        """SELECT period, count(*), count(DISTINCT po_no), count(DISTINCT material),
+               count(DISTINCT work_order)
+           FROM t, unnest([strftime(posting_date, '%Y-%m'), strftime(posting_date, '%Y'), 'all'])
+               AS periods(period)
            WHERE posting_date NOT NULL GROUP BY period ORDER BY period""",
     )
     estimated = rows_of(data_quality.approx_active_keys(spark, folder))
@@ -47,12 +49,17 @@ def test_dominant_keys_are_all_listed_and_rare_ones_are_not(spark, folder):
         folder,
         "clean_postings",
         """SELECT name, value, count(*)
-           FROM (UNPIVOT (SELECT po_no::VARCHAR AS po_no, material, work_order FROM t) ON COLUMNS(*))
+           FROM (
+               UNPIVOT (SELECT po_no::VARCHAR AS po_no, material, work_order FROM t) ON COLUMNS(*)
+           )
            GROUP BY ALL""",
     )
     exact = {(name, value): n for name, value, n in counts}
     n_postings = read_table(spark, folder, "postings").count()
-    listed = {(name, value): n for name, value, n in data_quality.dominant_posting_keys(spark, folder).collect()}
+    listed = {
+        (name, value): n
+        for name, value, n in data_quality.dominant_posting_keys(spark, folder).collect()
+    }
     assert listed.keys() >= {key for key, n in exact.items() if n >= 0.005 * n_postings}
     for key, n in listed.items():
         assert abs(n - exact[key]) <= 0.0025 * n_postings <= exact[key]
@@ -64,10 +71,13 @@ def test_receipt_percentiles_are_within_one_percent_of_rank(spark, folder):
         "received_orders",
         """SELECT supplier, list_sort(list(receipt_date - po_date))
            FROM order_lines o JOIN clean_postings p
-               ON o.po_no = p.po_no AND (o.material, o.po_item) IS NOT DISTINCT FROM (p.material, p.po_item)
+               ON o.po_no = p.po_no
+               AND (o.material, o.po_item) IS NOT DISTINCT FROM (p.material, p.po_item)
            WHERE receipt_date - po_date NOT NULL GROUP BY supplier""",
     )
-    estimated = {row[0]: row[1:] for row in purchasing.approx_receipt_percentiles(spark, folder).collect()}
+    estimated = {
+        row[0]: row[1:] for row in purchasing.approx_receipt_percentiles(spark, folder).collect()
+    }
     assert len(estimated) == len(days)
     for supplier, values in days:
         n, *quantiles = estimated[supplier]
@@ -108,9 +118,12 @@ def test_lead_time_model_never_sees_the_receipts_it_predicts(spark, sample):
     past_orders = po_lines.where("po_date < '2023-01-01'")
 
     def predicted(receipts):
-        return models.lead_times(po_lines, receipts, date(2023, 1, 1)).rows.drop("lead_days").collect()
+        rows = models.lead_times(po_lines, receipts, date(2023, 1, 1)).rows
+        return rows.drop("lead_days").collect()
 
-    assert_same_rows(predicted(postings), predicted(postings.join(past_orders, "po_no", "left_semi")), 1e-6)
+    assert_same_rows(
+        predicted(postings), predicted(postings.join(past_orders, "po_no", "left_semi")), 1e-6
+    )
 
 
 def test_demand_forecast_beats_repeating_last_year(spark, folder, large, tmp_path):
@@ -132,7 +145,9 @@ def test_demand_forecast_beats_repeating_last_year(spark, folder, large, tmp_pat
 
     errors = {
         "model_msle": error(lambda row: row.forecast_lines),
-        "baseline_msle": error(lambda row: lines.get((row.material, row.quarter_start.replace(2022)), 0)),
+        "baseline_msle": error(
+            lambda row: lines.get((row.material, row.quarter_start.replace(2022)), 0)
+        ),
     }
     assert reported_quality(spark, tmp_path) == pytest.approx(errors)
     if folder == large:
@@ -146,7 +161,9 @@ def test_demand_forecast_never_sees_the_year_it_predicts(spark, sample):
     def forecast(rows):
         return models.demand_forecast(rows, 2023).rows.drop("actual_lines").collect()
 
-    assert_same_rows(forecast(requisitions), forecast(requisitions.withColumn("req_date", moved)), 1e-6)
+    assert_same_rows(
+        forecast(requisitions), forecast(requisitions.withColumn("req_date", moved)), 1e-6
+    )
 
 
 def test_criticality_scores_separate_the_labels(spark, folder, large, tmp_path):
@@ -156,7 +173,11 @@ def test_criticality_scores_separate_the_labels(spark, folder, large, tmp_path):
     assert all(0 <= row.score <= 1 for row in rows)
 
     others = sorted(row.score for row in rows if not row.is_critical)
-    ranks = (bisect_left(others, row.score) + bisect_right(others, row.score) for row in rows if row.is_critical)
+    ranks = (
+        bisect_left(others, row.score) + bisect_right(others, row.score)
+        for row in rows
+        if row.is_critical
+    )
     auc = mean(ranks) / (2 * len(others))
     assert reported_quality(spark, tmp_path) == pytest.approx({"held_out_auc": auc}, abs=0.005)
     if folder == large:
@@ -164,18 +185,26 @@ def test_criticality_scores_separate_the_labels(spark, folder, large, tmp_path):
 
 
 def test_a_material_s_own_listing_does_not_move_its_score(spark):
-    described = ({"material": str(n), "description": "PUMP" if n % 3 else "BOLT"} for n in range(1, 40))
+    described = (
+        {"material": str(n), "description": "PUMP" if n % 3 else "BOLT"} for n in range(1, 40)
+    )
     idle_stock = table(spark, "idle_stock", *described)
 
     def score_of_first(*listed):
         critical_parts = table(spark, "critical_parts", *({"material": str(n)} for n in listed))
-        return models.criticality_scores(idle_stock, critical_parts).rows.where("material = '1'").first().score
+        scores = models.criticality_scores(idle_stock, critical_parts).rows
+        return scores.where("material = '1'").first().score
 
     assert score_of_first(*range(2, 15)) == pytest.approx(score_of_first(*range(1, 15)))
 
 
 def test_models_cope_with_a_single_past_row(spark):
-    po_lines = table(spark, "po_lines", {"po_no": 1, "po_date": "2022-05-01"}, {"po_no": 2, "po_date": "2023-05-01"})
+    po_lines = table(
+        spark,
+        "po_lines",
+        {"po_no": 1, "po_date": "2022-05-01"},
+        {"po_no": 2, "po_date": "2023-05-01"},
+    )
     postings = table(spark, "postings", {"po_no": 1, "receipt_date": "2022-05-11"})
     (row,) = models.lead_times(po_lines, postings, date(2023, 1, 1)).rows.collect()
     assert row.predicted_days == pytest.approx(10)

@@ -12,15 +12,14 @@ from hypothesis import strategies as st
 
 from abasto.extracts import MOVEMENTS, POSTINGS, STOCK, Layout
 from abasto.operators.checks import MissingColumnsError
-from abasto.plans.landing import scan_files
+from abasto.plans.landing import scan_files, scan_folder
 from abasto.queries import ingestion
 from abasto.sources import csv_files, sheets
-from abasto.sources.files import read_uploads
 from abasto.sources.store import read_published
-from abasto.sources.tables import read_table
+from abasto.sources.tables import read_table, standardize_columns
 from abasto.sources.xlsx import first_tab_rows
 from tests.support import assert_same_rows, database, frame, rows_of, stated, table
-from tests.workbook import laid_out, package, upload, workbook
+from tests.workbook import laid_out, package, workbook
 
 texts = st.text('ab ,"\\\n\r\t#é🔧', max_size=8)
 
@@ -47,7 +46,8 @@ def test_cells_of_every_kind_are_shown_as_text():
         '<c t="d"><v>2023-05-01T08:30:00Z</v></c>': "2023-05-01 08:30:00",
         '<c s="3"><v>4.500012345E9</v></c>': "4.500012345E9",
     }
-    assert first_tab_rows(package(f"<row>{''.join(cells)}</row>", shared)) == [(1, list(cells.values()))]
+    payload = package(f"<row>{''.join(cells)}</row>", shared)
+    assert first_tab_rows(payload) == [(1, list(cells.values()))]
 
 
 def test_rows_and_cells_keep_their_place():
@@ -69,13 +69,21 @@ def test_text_survives_a_workbook(cells, inline):
 def test_a_folder_of_workbooks_is_scanned_and_damage_is_reported(spark, tmp_path, caplog):
     whole = workbook({1: ["x"], 4: [None, 2]})
     # The cut-off and the malformed workbook are made up for the test.
-    files = {"a.xlsx": whole, "b.XLSX": whole, "c.xlsx": whole[:300], "d.xlsx": package("<row>"), "e.txt": whole}
+    files = {
+        "a.xlsx": whole,
+        "b.XLSX": whole,
+        "c.xlsx": whole[:300],
+        "d.xlsx": package("<row>"),
+        "e.txt": whole,
+    }
     (tmp_path / "in").mkdir()
     for name, payload in files.items():
         (tmp_path / "in" / name).write_bytes(payload)
-    scan = scan_files(read_uploads(spark, {"stock": tmp_path / "in"}), "xlsx", str(tmp_path / "out"))
+    scan = scan_folder(spark, str(tmp_path / "in"), "stock", "xlsx", str(tmp_path / "out"))
     assert rows_of(scan.rows) == [
-        (file_id, "stock", number, cells) for file_id in (1, 2) for number, cells in [(1, ["x"]), (4, [None, "2"])]
+        (file_id, "stock", number, cells)
+        for file_id in (1, 2)
+        for number, cells in [(1, ["x"]), (4, [None, "2"])]
     ]
     assert rows_of(scan.rejected, "file_id") == [(3,), (4,)]
     assert "2 workbooks could not be read" in caplog.text
@@ -98,11 +106,15 @@ def test_unknown_file_format_is_refused(spark, tmp_path):
 
 
 def test_records_are_split_as_the_csv_module_splits_them(spark, folder):
-    files = database(folder).sql("SELECT file_id, payload FROM uploads WHERE lower(file_name) LIKE '%.csv'")
+    files = database(folder).sql(
+        "SELECT file_id, payload FROM uploads WHERE lower(file_name) LIKE '%.csv'"
+    )
     expected = [
         (file_id, number, fields)
         for file_id, payload in files.fetchall()
-        for number, fields in enumerate(csv.reader(io.StringIO(payload.decode("utf-8-sig"), newline="")), 1)
+        for number, fields in enumerate(
+            csv.reader(io.StringIO(payload.decode("utf-8-sig"), newline="")), 1
+        )
         if number > 1 and fields
     ]
     records = csv_files.split_records(read_table(spark, folder, "uploads"), POSTINGS)
@@ -111,8 +123,11 @@ def test_records_are_split_as_the_csv_module_splits_them(spark, folder):
 
 def test_postings_come_back_from_csv_unchanged(spark, awkward, awkward_as_filed, tmp_path):
     scanned = ingestion.csv_scan(spark, awkward, str(tmp_path)).drop("file_id")
-    assert_same_rows(scanned.collect(), read_table(spark, awkward_as_filed, "postings").drop("src_row").collect())
-    assert rows_of(read_published(spark, tmp_path, "rejected"), "n_fields", "record") == [(2, "too,few")]
+    assert_same_rows(
+        scanned.collect(), read_table(spark, awkward_as_filed, "postings").drop("src_row").collect()
+    )
+    rejected = read_published(spark, tmp_path, "rejected")
+    assert rows_of(rejected, "n_fields", "record") == [(2, "too,few")]
 
 
 def test_a_folder_of_csv_files_with_stray_quotes_and_long_fields(spark, tmp_path):
@@ -121,9 +136,10 @@ def test_a_folder_of_csv_files_with_stray_quotes_and_long_fields(spark, tmp_path
     (tmp_path / "in" / "p.csv").write_bytes(
         f'header\r\n\r\n1.0,DISCO 7",x,,"{long_text}",2023-05-01,,,,,"",2.005, z'.encode() + b"\xff"
     )
-    scan = scan_files(read_uploads(spark, {"postings": tmp_path / "in"}), "csv", str(tmp_path / "out"))
+    scan = scan_folder(spark, str(tmp_path / "in"), "postings", "csv", str(tmp_path / "out"))
     (row,) = scan.rows.collect()
-    assert (row.po_no, row.material, row.po_item, row.requester) == (1, 'DISCO 7"', None, 'x"' * 100_000)
+    assert (row.po_no, row.material, row.po_item) == (1, 'DISCO 7"', None)
+    assert row.requester == 'x"' * 100_000
     assert (row.entered_at, row.req_net_value) == (datetime(2023, 5, 1), Decimal("2.01"))
     assert (row.payment_terms, row.asset_no) == (None, " z\N{REPLACEMENT CHARACTER}")
 
@@ -133,11 +149,16 @@ def test_a_folder_of_csv_files_with_stray_quotes_and_long_fields(spark, tmp_path
 def test_text_survives_csv(spark, tmp_path_factory, rows):
     path, schema = str(tmp_path_factory.mktemp("csv") / "out"), "a string, b string"
     csv_files.write_csv(frame(spark, schema, rows), path)
-    assert_same_rows(csv_files.read_csv(spark, path, schema).collect(), [(a or None, b or None) for a, b in rows])
+    assert_same_rows(
+        csv_files.read_csv(spark, path, schema).collect(), [(a or None, b or None) for a, b in rows]
+    )
 
 
 def sheet(file_id, kind, rows):
-    return [{"file_id": file_id, "kind": kind, "sheet_row": n, "cells": cells} for n, cells in rows.items()]
+    return [
+        {"file_id": file_id, "kind": kind, "sheet_row": n, "cells": cells}
+        for n, cells in rows.items()
+    ]
 
 
 def test_the_banner_layout_is_a_parameter(spark):
@@ -149,8 +170,11 @@ def test_the_banner_layout_is_a_parameter(spark):
 
 def test_strict_check_names_the_missing_headers(spark):
     whole = sheet(1, "stock", laid_out(STOCK, []))
-    assert rows_of(sheets.check_sheets(table(spark, "sheet_rows", *whole), strict=True), "accepted") == [(True,)]
-    lacking = table(spark, "sheet_rows", *whole, *sheet(2, "stock", {1: ["Material", "Libre utilización"]}))
+    checked = sheets.check_sheets(table(spark, "sheet_rows", *whole), strict=True)
+    assert rows_of(checked, "accepted") == [(True,)]
+    lacking = table(
+        spark, "sheet_rows", *whole, *sheet(2, "stock", {1: ["Material", "Libre utilización"]})
+    )
     with pytest.raises(MissingColumnsError, match=r"sheet 2 \(stock\).*Valor libre util\."):
         sheets.check_sheets(lacking, strict=True)
 
@@ -160,10 +184,44 @@ def test_incomplete_requisition_sheets_are_set_aside(spark, awkward, tmp_path):
     rejected = "SELECT file_id, missing FROM t WHERE kind = 'requisitions' AND NOT accepted"
     expected = stated(awkward, "required_columns", rejected)
     assert expected
-    assert_same_rows(rows_of(read_published(spark, tmp_path, "rejected_sheets"), "file_id", "missing"), expected)
+    assert_same_rows(
+        rows_of(read_published(spark, tmp_path, "rejected_sheets"), "file_id", "missing"), expected
+    )
 
 
 def test_filling_takes_its_types_as_a_parameter_and_reports_failures(spark, awkward, caplog):
     filled = ingestion.fill_and_cast(spark, awkward, {"po_item": "double", "asset_no": "string"})
     assert filled.dtypes[2:] == [("po_item", "double"), ("asset_no", "string")]
     assert "postings.po_item are no double" in caplog.text and "asset_no" not in caplog.text
+
+
+def test_a_table_with_erp_headers_and_guessed_types_becomes_an_extract(spark):
+    cells = dict.fromkeys(POSTINGS.headers, "NULL") | {
+        "Nro Pedido": "4500012345D",
+        "Material": "10000031D",
+        "Pos. Pedido": "double('NaN')",
+        "Fecha contable": "TIMESTAMP_NTZ '2023-05-01 10:00:00'",
+        "Fecha de registro.1": "'Unknown'",
+        "Valor net. Solped": "12.345D",
+        "Numero de orden": "41",
+        "Centro": "1",
+    }
+    del cells["Orden de mantenimiento"]
+    labelled = spark.range(1).selectExpr(*(f"{cell} AS `{name}`" for name, cell in cells.items()))
+    row = standardize_columns(labelled, POSTINGS).first().asDict()
+    assert list(row) == POSTINGS.columns
+    assert {column: value for column, value in row.items() if value is not None} == {
+        "po_no": 4500012345,
+        "material": "10000031",
+        "work_order": "41",
+        "posting_date": date(2023, 5, 1),
+        "req_net_value": Decimal("12.35"),
+    }
+    with pytest.raises(MissingColumnsError, match="Material"):
+        standardize_columns(labelled.drop("Material"), POSTINGS)
+
+
+def test_a_stored_table_that_lacks_a_column_is_refused(spark, tmp_path):
+    table(spark, "stock").drop("free_qty").write.parquet(f"{tmp_path}/stock.parquet")
+    with pytest.raises(MissingColumnsError, match="stock lacks the columns free_qty"):
+        read_table(spark, str(tmp_path), "stock")

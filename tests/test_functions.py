@@ -31,7 +31,13 @@ def test_literals_and_names_survive_being_written_as_sql(spark):
 
 
 def test_codes_get_one_spelling(spark):
-    changed = [("000123", "123"), ("123.00", "123"), ("000", "0"), ("0.0", "0"), ("0" + "9" * 40, "9" * 40)]
+    changed = [
+        ("000123", "123"),
+        ("123.00", "123"),
+        ("000", "0"),
+        ("0.0", "0"),
+        ("0" + "9" * 40, "9" * 40),
+    ]
     missing = [("", None), ("nan", None), (None, None)]
     kept = [(code, code) for code in ("100", "A-001", "12.5", "0123 ", "012.", "01\n", "NaN", "0٧")]
     assert_gives(spark, codes.normalize_code("code"), "code string", changed + missing + kept)
@@ -40,7 +46,8 @@ def test_codes_get_one_spelling(spark):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.text("00019.A ", max_size=6), min_size=50, max_size=50))
 def test_normalizing_twice_changes_nothing(spark, spellings):
-    once = frame(spark, "raw string", zip(spellings)).withColumn("once", codes.normalize_code("raw"))
+    raw = frame(spark, "raw string", zip(spellings))
+    once = raw.withColumn("once", codes.normalize_code("raw"))
     for row in once.withColumn("twice", codes.normalize_code("once")).collect():
         assert row.once == row.twice
 
@@ -51,7 +58,14 @@ def test_only_numbers_count_as_work_orders(spark):
 
 
 def test_keys_keep_their_parts_apart(spark):
-    lines = [(1, "12", 310), (1, "123", 10), (1, None, 10), (1, "10", None), (1, "10/", None), (None, "1", 1)]
+    lines = [
+        (1, "12", 310),
+        (1, "123", 10),
+        (1, None, 10),
+        (1, "10", None),
+        (1, "10/", None),
+        (None, "1", 1),
+    ]
     rows = frame(spark, "po_no bigint, material string, po_item int", lines)
     hashed, short = zip(*rows.select(codes.po_key(), codes.order_ref()).collect())
     assert hashed[2] == hashlib.sha256(b'["1",null,"10"]').hexdigest()
@@ -66,7 +80,17 @@ def test_keys_keep_their_parts_apart(spark):
             "bigint",
             {"1": 1, " 12.7 ": 12, "-12.7": -12, "4.500012345E9": 4500012345, "+.5": 0, "5.": 5,
              "0." + "9" * 30: 0, "9223372036854775807": 2**63 - 1, "1E-999999999": 0},
-            ["Unknown", "nan", "1,250.00", "9223372036854775808", "1E999999999", "1\t", "٣", "1d", "."],
+            [
+                "Unknown",
+                "nan",
+                "1,250.00",
+                "9223372036854775808",
+                "1E999999999",
+                "1\t",
+                "٣",
+                "1d",
+                ".",
+            ],
         ),
         ("int", {"2147483647.9": 2**31 - 1, "1e2": 100}, ["2147483648", "3E9"]),
         (
@@ -81,7 +105,10 @@ def test_keys_keep_their_parts_apart(spark):
         ),
         (
             "timestamp_ntz",
-            {"2023-09-03": datetime(2023, 9, 3), "2023-05-01 10:02:03": datetime(2023, 5, 1, 10, 2, 3)},
+            {
+                "2023-09-03": datetime(2023, 9, 3),
+                "2023-05-01 10:02:03": datetime(2023, 5, 1, 10, 2, 3),
+            },
             ["2023-05-01T10:02:03", "2023-05-01 10:02"],
         ),
         ("string", {" nan ": " nan "}, [""]),
@@ -110,7 +137,11 @@ def test_delivery_status(spark):
 
 
 def test_accounting_status(spark):
-    cases = [(None, "2023-01-01", "SIN OC"), (1, None, "CON OC NO CONTAB"), (1, "2023-01-01", "CONTABILIZADO")]
+    cases = [
+        (None, "2023-01-01", "SIN OC"),
+        (1, None, "CON OC NO CONTAB"),
+        (1, "2023-01-01", "CONTABILIZADO"),
+    ]
     assert_gives(spark, rules.accounting_status(), "po_no int, posting_date date", cases)
 
 
@@ -170,7 +201,12 @@ def test_delays_count_only_for_open_lines(spark):
 
 
 def test_cents_round_half_away_from_zero(spark):
-    cases = [("0.05", 2, Decimal("0.03")), ("-0.05", 2, Decimal("-0.03")), (370, "3.7", 100), (1, 0, None)]
+    cases = [
+        ("0.05", 2, Decimal("0.03")),
+        ("-0.05", 2, Decimal("-0.03")),
+        (370, "3.7", 100),
+        (1, 0, None),
+    ]
     schema = "price decimal(18,2), fx_rate decimal(18,6)"
     assert_gives(spark, measures.in_dollars_and_cents("price"), schema, cases)
 

@@ -1,7 +1,5 @@
 """Landing workbooks, and merging follow-up sheets into stored order lines."""
 
-import pytest
-
 from abasto.extracts import EXTRACTS, STOCK
 from abasto.plans.landing import LandingArea
 from abasto.plans.order_changes import OrderBook
@@ -21,7 +19,8 @@ def test_workbooks_land_as_the_rows_they_were_made_from(spark, awkward, awkward_
     area = LandingArea(spark, tmp_path)
     n_rows = dict(manifest.groupBy("kind").sum("n_rows").collect())
     for extract in EXTRACTS:
-        original = [row[1:] for row in rows_of(read_table(spark, awkward_as_filed, extract.name))]
+        filed = read_table(spark, awkward_as_filed, extract.name).select(extract.columns)
+        original = [tuple(row) for row in filed.dropna(how="all").collect()]
         assert [row[1:] for row in rows_of(area.extracts()[extract.name])] == original
         assert n_rows[extract.name] == len(original)
 
@@ -48,7 +47,8 @@ def test_each_file_lands_once_however_often_a_load_is_stopped_or_repeated(spark,
     assert rows_of(area.table(STOCK), "file_id") == [(1,)]
     for _ in range(2):
         area.land(table(spark, "uploads", *files))
-    assert rows_of(area.table(STOCK), "file_id") == rows_of(area.manifest(), "file_id") == [(1,), (2,)]
+    assert rows_of(area.table(STOCK), "file_id") == [(1,), (2,)]
+    assert rows_of(area.manifest(), "file_id") == [(1,), (2,)]
 
 
 def test_only_new_files_of_a_folder_are_landed(spark, tmp_path):
@@ -72,5 +72,7 @@ def test_order_sheets_can_be_merged_late_twice_and_after_a_stop(spark, awkward,
     book.start(po_lines)
     book.merge(sheet_rows.where("file_id < 50"))
     assert_matches_sql(book.read(), awkward, "order_lines_upsert")
-    assert {row.po_no for row in read_published(spark, book.quarantine, "rejected_rows").collect()} == {None}
+    assert {
+        row.po_no for row in read_published(spark, book.quarantine, "rejected_rows").collect()
+    } == {None}
     assert not read_published(spark, book.quarantine, "rejected_sheets").isEmpty()

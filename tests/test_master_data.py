@@ -15,12 +15,23 @@ from tests.support import assert_same_rows, corrections, frame, stated
 
 def test_long_chains_and_hubs_are_resolved_across_tasks(spark):
     chain = random.Random(3).sample(range(100), 100)
-    links = [*zip(chain, chain[1:]), *((299, n) for n in range(200, 299)), (400, 400), (401, 402), (402, 401)]
+    links = [
+        *zip(chain, chain[1:]),
+        *((299, n) for n in range(200, 299)),
+        (400, 400),
+        (401, 402),
+        (402, 401),
+    ]
     nodes = sorted({node for link in links for node in link} | {500})
     result = with_components(
-        frame(spark, "node int", zip(nodes)), "node", frame(spark, "a int, b int", links), "root", local_links=1
+        frame(spark, "node int", zip(nodes)),
+        "node",
+        frame(spark, "a int, b int", links),
+        "root",
+        local_links=1,
     )
-    assert dict(result.collect()) == {n: min(g) for n, g in brute_force.groups(nodes, links).items()}
+    expected = {node: min(group) for node, group in brute_force.groups(nodes, links).items()}
+    assert dict(result.collect()) == expected
 
 
 def variants(rng: random.Random, alphabet: list[str], sizes: list[int]) -> list[list[str]]:
@@ -38,9 +49,13 @@ def variants(rng: random.Random, alphabet: list[str], sizes: list[int]) -> list[
 
 @pytest.mark.parametrize(("threshold", "tile_size"), [(80, 2000), (80, 4), (65, 2000), (90, 2000)])
 def test_spelling_links_connect_what_all_near_pairs_would(spark, threshold, tile_size):
-    letters = variants(random.Random(threshold + tile_size), list("ABCDEFGÑ🔧 "), [*range(1, 20), 40, 70])
+    letters = variants(
+        random.Random(threshold + tile_size), list("ABCDEFGÑ🔧 "), [*range(1, 20), 40, 70]
+    )
     names = sorted({"".join(name) for name in letters})
-    links = spelling_links(frame(spark, "name string", zip([*names, None])), "name", threshold, tile_size).collect()
+    links = spelling_links(
+        frame(spark, "name string", zip([*names, None])), "name", threshold, tile_size
+    ).collect()
     assert all(brute_force.ratio(a, b) > threshold for a, b in links)
     near = brute_force.near_pairs(names, threshold)
     assert brute_force.groups(names, links) == brute_force.groups(names, near)
@@ -56,10 +71,15 @@ def test_many_variants_of_one_name_need_few_links(spark):
 @pytest.mark.parametrize(("threshold", "tile_size"), [("0.8", 2000), ("0.8", 2), ("0.5", 2000)])
 def test_similar_texts_are_all_found(spark, threshold, tile_size):
     vocabulary = [f"w{n}" for n in range(150)] + ["común"] * 30
-    word_lists = variants(random.Random(tile_size), vocabulary, [*range(1, 16), *range(6, 13), 30, 90])
+    word_lists = variants(
+        random.Random(tile_size), vocabulary, [*range(1, 16), *range(6, 13), 30, 90]
+    )
     texts = [" ".join(words) for words in word_lists]
-    texts += ["\n".join(reversed(words)).upper() for words in word_lists[::4]] + [None, " ", texts[9]]
-    pairs = similar_texts(frame(spark, "text string", zip(texts)), "text", float(threshold), tile_size)
+    texts += ["\n".join(reversed(words)).upper() for words in word_lists[::4]]
+    texts += [None, " ", texts[9]]
+    pairs = similar_texts(
+        frame(spark, "text string", zip(texts)), "text", float(threshold), tile_size
+    )
     assert_same_rows(pairs.collect(), brute_force.similar_pairs(texts, threshold))
 
 
@@ -70,9 +90,13 @@ def test_similar_descriptions(spark, folder):
 
 
 def test_material_families(spark, folder):
-    uses = stated(folder, "clean_requisitions", "SELECT material, description FROM t WHERE material NOT NULL")
+    uses = stated(
+        folder, "clean_requisitions", "SELECT material, description FROM t WHERE material NOT NULL"
+    )
     some_material = {description: material for material, description in uses}
-    links = [(material, some_material[description]) for material, description in uses if description]
+    links = [
+        (material, some_material[description]) for material, description in uses if description
+    ]
     families = brute_force.groups(dict(uses), links)
     expected = [(material, min(family), len(family)) for material, family in families.items()]
     assert_same_rows(data_quality.material_families(spark, folder).collect(), expected)

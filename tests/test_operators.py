@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from abasto.operators import checks
 from abasto.operators.casting import cast_columns, count_cast_failures
 from abasto.operators.dedupe import distinct_rows, first_per_key, last_per_key, latest_per_key
-from abasto.operators.lookups import Lookup, combine_lookups, guarded_join, lookup_join, membership_flag
+from abasto.operators.lookups import (
+    Lookup,
+    combine_lookups,
+    guarded_join,
+    lookup_join,
+    membership_flag,
+)
 from abasto.operators.ordering import exact_median, number_rows, scan_in_order
 from abasto.operators.tiles import into_tiles
 from tests.support import frame, rows_of
@@ -32,7 +38,8 @@ def history(spark):
 
 def test_latest_row_is_kept_whole_and_ties_go_to_the_earlier_row(history):
     latest = latest_per_key(history, ["key"], "day", F.count("*").alias("n"))
-    assert rows_of(latest, "key", "src_row", "note", "n") == [(None, 5, "first", 2), ("a", 3, None, 4)]
+    expected = [(None, 5, "first", 2), ("a", 3, None, 4)]
+    assert rows_of(latest, "key", "src_row", "note", "n") == expected
 
 
 def test_first_and_last_row_per_key(history):
@@ -74,8 +81,18 @@ def test_repeated_members_add_no_rows(spark, left):
 @pytest.mark.parametrize(
     ("schema", "rows", "error", "cause"),
     [
-        ("code string, label string", [("7", "a"), ("7", "a")], checks.RepeatedKeyError, "not unique"),
-        ("code int, label string", [(7, "a")], checks.KeyMismatchError, "is int but must be string"),
+        (
+            "code string, label string",
+            [("7", "a"), ("7", "a")],
+            checks.RepeatedKeyError,
+            "not unique",
+        ),
+        (
+            "code int, label string",
+            [(7, "a")],
+            checks.KeyMismatchError,
+            "is int but must be string",
+        ),
         ("other string, label string", [("7", "a")], checks.KeyMismatchError, "is absent"),
     ],
 )
@@ -91,7 +108,10 @@ def test_unsafe_lookup_stops_or_is_skipped(spark, left, schema, rows, error, cau
 def test_guarded_lookups_chain_and_warn_of_null_keys(spark, left, caplog):
     parents = frame(spark, "code string, parent int", [("7", 70), (None, 1), (None, 2)])
     names = frame(spark, "parent int, name string", [(70, "seventy")])
-    lookups = [Lookup("parents", parents, "code", ["parent"]), Lookup("names", names, "parent", ["name"])]
+    lookups = [
+        Lookup("parents", parents, "code", ["parent"]),
+        Lookup("names", names, "parent", ["name"]),
+    ]
     joined, skipped = guarded_join(left, lookups)
     assert rows_of(joined, "id", "name") == [(1, "seventy"), (2, None), (3, None), (4, None)]
     assert skipped == {}
@@ -129,8 +149,9 @@ def hot_groups(spark, many_partitions):
     return frame(spark, "key string, turn int, amount int", rows).repartition(4)
 
 
-@pytest.mark.parametrize("keys", [["key"], []])
-def test_scan_in_order_equals_a_plain_window(hot_groups, keys):
+@pytest.mark.parametrize(("keys", "slice_rows"), [(["key"], 1), (["key"], 16), ([], 1 << 16)])
+def test_scan_in_order_equals_a_plain_window(hot_groups, monkeypatch, keys, slice_rows):
+    monkeypatch.setattr("abasto.operators.ordering.SLICE_ROWS", slice_rows)
     scanned = scan_in_order(
         hot_groups,
         keys,
@@ -148,7 +169,8 @@ def test_scan_in_order_equals_a_plain_window(hot_groups, keys):
 def test_numbered_rows_come_out_in_order(hot_groups):
     numbered = number_rows(hot_groups, ["turn"], "position")
     assert numbered.rdd.getNumPartitions() > 1
-    assert [(row.turn, row.position) for row in numbered.collect()] == [(n, n + 1) for n in range(600)]
+    places = [(row.turn, row.position) for row in numbered.collect()]
+    assert places == [(n, n + 1) for n in range(600)]
 
 
 def test_exact_median(hot_groups):
@@ -161,7 +183,10 @@ def test_exact_median(hot_groups):
 
 def test_every_pair_meets_in_exactly_one_small_tile(spark):
     entries = [("hot", n, n < 40) for n in range(100)] + [("lonely", 1, True)]
-    tiles = into_tiles(frame(spark, "key string, id int, is_left boolean", entries), "key", "id", "is_left", 10)
-    pairs = tiles.where("is_left").join(tiles.where("NOT is_left").withColumnRenamed("id", "other"), "tile")
+    tiles = into_tiles(
+        frame(spark, "key string, id int, is_left boolean", entries), "key", "id", "is_left", 10
+    )
+    others = tiles.where("NOT is_left").withColumnRenamed("id", "other")
+    pairs = tiles.where("is_left").join(others, "tile")
     assert rows_of(pairs, "id", "other") == [(a, b) for a in range(40) for b in range(40, 100)]
     assert max(row["count"] for row in tiles.groupBy("tile").count().collect()) < 40

@@ -1,17 +1,21 @@
 """Every query that SQL can state gives what the SQL gives."""
 
+import re
+
 import pytest
 
 from abasto.queries import sql
 from abasto.queries.catalog import all_queries
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 STATED_QUERIES = [name for name in all_queries() if name in sql.names()]
 
 
 @pytest.mark.parametrize("name", STATED_QUERIES)
 def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(all_queries()[name](spark, folder), folder, name)
+    result = all_queries()[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
+    assert_matches_sql(result, folder, name)
 
 
 @pytest.mark.parametrize("name", all_queries())
@@ -21,5 +25,7 @@ def test_query_copes_with_empty_tables(spark, empty, name):
         assert_matches_sql(result, empty, name)
     elif name == "publish_tables":
         assert [row.n_rows for row in result.collect()] == [0] * 12
+    elif name == "approx_active_keys":
+        assert result.collect() == [("all", 0, 0, 0, 0)]
     else:
         assert result.collect() == []

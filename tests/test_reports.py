@@ -69,7 +69,14 @@ def test_two_lines_worked_out_by_hand(spark):
         ],
         po_lines=[
             {**old, "po_date": "2023-01-05", "net_price": 100, "ordered_qty": 10, "open_qty": 0},
-            {**new, "po_date": "2023-02-05", "net_price": 240, "ordered_qty": 5, "open_qty": 0, "currency": "PEN"},
+            {
+                **new,
+                "po_date": "2023-02-05",
+                "net_price": 240,
+                "ordered_qty": 5,
+                "open_qty": 0,
+                "currency": "PEN",
+            },
         ],
         postings=[
             {**old, "posting_date": "2023-03-01", "receipt_date": "2023-02-20", "work_order": "41"},
@@ -81,7 +88,15 @@ def test_two_lines_worked_out_by_hand(spark):
         fx_rates=[{"rate_year": 2023, "rate_month": 2, "pen_per_usd": 4}],
     )
     report = procurement_report(tables, known_requesters(spark), SETTINGS)
-    shown = ("req_no", "receipt_date", "receipt_status", "accounting_status", "equipment", "price_usd", "pickup_cost")
+    shown = (
+        "req_no",
+        "receipt_date",
+        "receipt_status",
+        "accounting_status",
+        "equipment",
+        "price_usd",
+        "pickup_cost",
+    )
     assert rows_of(report, *shown) == [
         (1, None, "ACEPTADO", "CONTABILIZADO", "PUMP", 100, 48),
         (2, None, "SIN HES/EM", "CON OC NO CONTAB", None, 60, 48),
@@ -101,12 +116,18 @@ def test_bad_inputs_are_named_before_any_work(spark):
 
 def test_strict_mode_stops_on_a_repeated_key_and_writes_nothing(spark, tmp_path):
     tables = extracts(spark, movements=[{"material": "7"}, {"material": "07"}])
-    with pytest.raises(checks.RepeatedKeyError, match=r"movements has 1 repeated keys \(material\)"):
-        publishing.publish_report(tables, known_requesters(spark), SETTINGS, str(tmp_path), strict=True)
+    with pytest.raises(
+        checks.RepeatedKeyError, match=r"movements has 1 repeated keys \(material\)"
+    ):
+        publishing.publish_report(
+            tables, known_requesters(spark), SETTINGS, str(tmp_path), strict=True
+        )
     assert list(tmp_path.iterdir()) == []
 
 
-def test_report_from_workbooks_equals_the_report_from_tables(spark, awkward, awkward_as_filed, tmp_path):
+def test_report_from_workbooks_equals_the_report_from_tables(
+    spark, awkward, awkward_as_filed, tmp_path
+):
     report = reports.procurement_report_from_workbooks(spark, awkward, output=str(tmp_path))
     assert_same_rows(report.collect(), expected_report(awkward_as_filed))
     assert len(list(current(spark, tmp_path).glob("*/_SUCCESS"))) == 12
@@ -130,10 +151,14 @@ def test_twelve_datasets_are_published_once_after_a_stop(spark, awkward, tmp_pat
         "MCBE": "clean_movements",
     }
     for dataset, statement in reduced.items():
-        assert_matches_sql(read_published(spark, tmp_path, dataset), awkward, statement, extra_columns=True)
+        assert_matches_sql(
+            read_published(spark, tmp_path, dataset), awkward, statement, extra_columns=True
+        )
         assert sizes.pop(dataset) == len(stated(awkward, statement))
     whole = {"ZMM621_fechaAprobacion": "postings", "criticos": "critical_parts"}
-    assert sizes == {dataset: read_table(spark, awkward, name).count() for dataset, name in whole.items()}
+    assert sizes == {
+        dataset: read_table(spark, awkward, name).count() for dataset, name in whole.items()
+    }
 
     expected = stated(
         awkward,
@@ -149,7 +174,9 @@ def test_twelve_datasets_are_published_once_after_a_stop(spark, awkward, tmp_pat
 
 def test_csv_export_loses_no_text(spark, awkward, tmp_path):
     read_back = reports.report_csv_export(spark, awkward, output=str(tmp_path))
-    expected = [[None if value == "" else value for value in row] for row in expected_report(awkward)]
+    expected = [
+        [None if value == "" else value for value in row] for row in expected_report(awkward)
+    ]
     assert_same_rows(read_back.collect(), expected)
 
     descriptions = []
@@ -165,9 +192,12 @@ def test_csv_export_loses_no_text(spark, awkward, tmp_path):
 def test_idle_report_takes_its_date_and_records_surplus_rows(spark, awkward, tmp_path):
     rows = reports.idle_stock_report(spark, awkward, date(2030, 1, 1), str(tmp_path)).collect()
     assert min(row.idle_days for row in rows if row.last_movement) > 720
-    assert all(row.deduction + row.balance == row.stock_value for row in rows if row.deduction is not None)
+    assert all(
+        row.deduction + row.balance == row.stock_value for row in rows if row.deduction is not None
+    )
     surplus = len(rows) - len({row.material for row in rows} - {None})
-    assert json.loads((current(spark, tmp_path) / "audit.json").read_text()) == {"surplus_rows": surplus}
+    audit = json.loads((current(spark, tmp_path) / "audit.json").read_text())
+    assert audit == {"surplus_rows": surplus}
 
 
 def test_sorted_export_reads_in_order_file_by_file(spark, folder, tmp_path, many_partitions):

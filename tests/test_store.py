@@ -39,7 +39,14 @@ def test_upserts_replace_whole_rows_across_snapshots(spark, tmp_path):
         return KeyedTable(spark, str(tmp_path), "key", max_changes=2)
 
     states, expected = [], {}
-    for rows in [{"a": 1, None: 1}, {"b": 2, None: 2}, {"b": None}, {"a": 4}, {}, {"c": 6, None: 6}]:
+    for rows in [
+        {"a": 1, None: 1},
+        {"b": 2, None: 2},
+        {"b": None},
+        {"a": 4},
+        {},
+        {"c": 6, None: 6},
+    ]:
         opened().upsert(frame(spark, "key string, value int", rows.items()))
         states.append(expected := {**expected, **rows})
         assert sorted(opened().read().collect(), key=str) == sorted(

@@ -41,7 +41,8 @@ def rough_run(spark, tmp_path):
 
         def catch_up():
             job = new_job(str(output))
-            job.start(*(read_stream(spark, tmp_path / name, name) for name in names)).awaitTermination()
+            streams = (read_stream(spark, tmp_path / name, name) for name in names)
+            job.start(*streams).awaitTermination()
             return job
 
         for part in range(3):
@@ -71,25 +72,36 @@ def test_posting_status(spark, awkward, rough_run):
 def test_daily_postings(spark, awkward, rough_run, stop_at):
     job = rough_run(lambda output: DailyPostings(spark, output), "postings", stop_at=stop_at)
     assert_matches_sql(job.read(), awkward, "stream_daily_postings")
-    assert rows_of(job.quarantine()) == rows_of(read_table(spark, awkward, "postings").where("entered_at IS NULL"))
+    undated = read_table(spark, awkward, "postings").where("entered_at IS NULL")
+    assert rows_of(job.quarantine()) == rows_of(undated)
 
 
 def test_live_report(spark, awkward, rough_run):
-    inputs = read_extracts(spark, awkward), read_table(spark, awkward, "requester_master"), ReportSettings(AS_OF)
+    known = read_table(spark, awkward, "requester_master")
+    inputs = read_extracts(spark, awkward), known, ReportSettings(AS_OF)
     job = rough_run(lambda output: LiveReport(*inputs, output), "postings", stop_at="report")
     assert_same_rows(job.read().collect(), expected_report(awkward))
 
 
 def test_live_report_backfill(spark, sample):
-    assert_same_rows(backfills.stream_procurement_report(spark, sample).collect(), expected_report(sample))
+    assert_same_rows(
+        backfills.stream_procurement_report(spark, sample).collect(), expected_report(sample)
+    )
 
 
 @pytest.mark.parametrize(("next_order", "expected"), [(2, [None, "41", None]), (None, [None] * 3)])
 def test_a_line_loses_its_work_order_to_a_later_posting(spark, tmp_path, next_order, expected):
     tables = extracts(spark, requisitions=[{"req_no": n, "po_no": n} for n in (1, 2, 3)])
-    job = LiveReport(tables, known_requesters(spark), ReportSettings(AS_OF), str(tmp_path / "output"))
+    job = LiveReport(
+        tables, known_requesters(spark), ReportSettings(AS_OF), str(tmp_path / "output")
+    )
     for n, po_no in enumerate([1, next_order], 1):
-        posting = {"src_row": n, "po_no": po_no, "work_order": "41", "posting_date": f"2023-01-0{n}"}
+        posting = {
+            "src_row": n,
+            "po_no": po_no,
+            "work_order": "41",
+            "posting_date": f"2023-01-0{n}",
+        }
         write_table(tmp_path / "postings" / f"{n}.parquet", "postings", [posting])
         job.start(read_stream(spark, tmp_path / "postings", "postings")).awaitTermination()
     assert [row[1] for row in rows_of(job.read(), "req_no", "work_order")] == expected
@@ -100,7 +112,12 @@ def test_a_line_loses_its_work_order_to_a_later_posting(spark, tmp_path, next_or
 def test_workbook_intake(spark, rough_run):
     job = rough_run(lambda output: WorkbookIntake(spark, output), "uploads", stop_at="accounts")
     accounts = rows_of(job.read(), "batch_id", "n_files", "n_landed", "n_kinds", "ready")
-    assert accounts == [(1, 9, 9, 9, True), (2, 10, 9, 9, True), (3, 4, 0, 0, False), (4, 1, 0, 0, False)]
+    assert accounts == [
+        (1, 9, 9, 9, True),
+        (2, 10, 9, 9, True),
+        (3, 4, 0, 0, False),
+        (4, 1, 0, 0, False),
+    ]
     uploads = awkward_tables()["uploads"]
     for batch_id, last_upload in rows_of(job.read(), "batch_id", "last_upload"):
         assert last_upload == max(u["uploaded_at"] for u in uploads if u["batch_id"] == batch_id)
@@ -110,12 +127,16 @@ def test_workbook_intake(spark, rough_run):
 
 def test_requisition_alerts(spark, awkward, rough_run):
     static = read_tables(spark, awkward, "stock", "idle_stock", "critical_parts")
-    job = rough_run(lambda output: RequisitionAlerts(**static, as_of=AS_OF, output=output), "requisitions")
+    job = rough_run(
+        lambda output: RequisitionAlerts(**static, as_of=AS_OF, output=output), "requisitions"
+    )
     assert_matches_sql(job.read(), awkward, "stream_requisition_alerts")
 
 
 def test_order_receipts(spark, awkward, rough_run):
-    job = rough_run(lambda output: OrderReceipts(spark, output), "po_lines", "postings", stop_at="batches")
+    job = rough_run(
+        lambda output: OrderReceipts(spark, output), "po_lines", "postings", stop_at="batches"
+    )
     assert_matches_sql(job.read(), awkward, "stream_order_receipts")
 
 

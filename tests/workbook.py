@@ -37,7 +37,8 @@ def package(sheet_data: str, shared_items: str = "", settings: str = "") -> byte
     parts = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
         "xl/workbook.xml": f"""<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{settings}<sheets>
-            <sheet name="Data" sheetId="2" r:id="rId2"/><sheet name="Decoy" sheetId="1" r:id="rId1"/>
+            <sheet name="Data" sheetId="2" r:id="rId2"/>
+            <sheet name="Decoy" sheetId="1" r:id="rId1"/>
             </sheets></workbook>""",
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
