@@ -12,7 +12,7 @@ from itertools import islice
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.lookups import lookup_join
+from abasto.operators.lookups import lookup_join, membership_flag, union_all
 from abasto.operators.python_rows import map_rows
 from abasto.session import materialize
 
@@ -42,14 +42,20 @@ def with_components(
 ) -> DataFrame:
     """Add ``component``: the smallest node that ``links`` (columns ``a``, ``b``) lead to.
 
-    Before the distributed passes, tasks shorten the chains within each run of ``local_links``
-    links, in the way that a partial aggregation would.
+    Between passes, tasks shorten the chains within each run of ``local_links`` links, in the way
+    that a partial aggregation would. Components that are done are set aside, so one long chain
+    does not keep all the others in the loop.
     """
     edges = links.where("a <> b").selectExpr("greatest(a, b) AS child", "least(a, b) AS parent")
-    edges = materialize(_contracted(edges.distinct(), local_links), "components")
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    joined = lookup_join(rows, edges.toDF(node, component), node)
+    stars = []
+    while True:
+        edges = materialize(_contracted(edges.distinct(), local_links), "components")
+        if _unsettled_children(edges).isEmpty():
+            break
+        done, edges = _split_off_stars(edges)
+        stars.append(done)
+        edges = _small_star(_large_star(edges))
+    joined = lookup_join(rows, union_all([*stars, edges]).toDF(node, component), node)
     return joined.withColumn(component, F.coalesce(component, node))
 
 
@@ -75,17 +81,24 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Keep each child's smallest parent, and make its other parents children of that one."""
     compared = lookup_join(edges, _smallest_parents(edges), "child")
-    return compared.selectExpr(
-        "IF(parent = smallest, child, parent) AS child", "smallest AS parent"
-    ).distinct()
+    child = "IF(parent = smallest, child, parent)"
+    return compared.selectExpr(f"{child} AS child", "smallest AS parent")
 
 
 def _smallest_parents(edges: DataFrame) -> DataFrame:
     return edges.groupBy("child").agg(F.expr("min(parent) AS smallest"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether no child has a second parent or children of its own."""
-    ends = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    unsettled = F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled")
-    return ends.groupBy("node").agg(unsettled).where("unsettled").isEmpty()
+def _unsettled_children(edges: DataFrame) -> DataFrame:
+    """The children that have a second parent or children of their own."""
+    ends = edges.selectExpr("stack(2, child, true, parent, false) AS (child, has_parent)")
+    unsettled = F.expr("bool_or(has_parent) AND count(*) > 1 AS unsettled")
+    return ends.groupBy("child").agg(unsettled).where("unsettled")
+
+
+def _split_off_stars(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The edges of components that are a root with its leaves and no more, and all other edges."""
+    unsettled = lookup_join(edges, _unsettled_children(edges), "child").where("unsettled")
+    busy_nodes = unsettled.selectExpr("explode(array(child, parent)) AS parent")
+    marked = materialize(membership_flag(edges, busy_nodes, "parent", "busy"), "components")
+    return marked.where("NOT busy").drop("busy"), marked.where("busy").drop("busy")

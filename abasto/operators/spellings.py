@@ -7,9 +7,10 @@ thousand variants of one name need a thousand links, not half a million.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import combinations, groupby
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from abasto.operators.components import DisjointSets
 from abasto.operators.lookups import lookup_join
 from abasto.operators.python_rows import map_rows
 from abasto.operators.tiles import TILE_SIZE, into_tiles
+from abasto.session import spread
 
 # Up to this length a name has at most a few hundred subsequences that could make it near another.
 _SHORT = 12
@@ -44,7 +46,7 @@ def _short_links(names: DataFrame, threshold: int) -> DataFrame:
             for size in range(threshold * len(name) // (200 - threshold) + 1, len(name) + 1):
                 yield from (("".join(kept), name) for kept in set(combinations(name, size)))
 
-    short = names.where(f"length(name) <= {_SHORT}")
+    short = spread(names.where(f"length(name) <= {_SHORT}"), "name")
     variants = map_rows(short, subsequences, "common string, a string")
     hubs = variants.groupBy("common").agg(F.expr("min_by(a, struct(length(a), a)) AS b"))
     # Spark's size estimate does not see the expansion, and must not talk it into a broadcast.
@@ -63,48 +65,60 @@ def _long_links(names: DataFrame, threshold: int, tile_size: int) -> DataFrame:
     width = min(length // -(-length * slack // 100) for length in range(_SHORT + 1, _SHORT + 101))
     n_pieces = f"(length(name) * {slack} + 99) div 100"
 
-    def pieces(rows: DataFrame, starts: str, is_cut: bool) -> DataFrame:
+    def pieces(rows: DataFrame, starts: str) -> DataFrame:
         found = f"array_distinct(transform({starts}, at -> substr(name, int(at), {width})))"
-        return rows.selectExpr(f"explode({found}) AS piece", f"{is_cut} AS is_cut", "name")
-
-    long = names.where(f"length(name) > {_SHORT}")
-    partners = names.where(f"length(name) * {200 - threshold} > {threshold * (_SHORT + 1)}")
-    entries = pieces(long, f"sequence(1, {n_pieces} * {width}, {width})", True).union(
-        pieces(partners, f"sequence(1, length(name) - {width - 1})", False)
-    )
+        return rows.selectExpr(f"explode({found}) AS piece", "name")
 
     def link_tiles(rows: Iterator[tuple]) -> Iterator[tuple]:
+        linker = _Linker(threshold)
         for _, tile in groupby(rows, key=lambda row: row[:2]):
             sides = {True: [], False: []}
-            for _, _, is_cut, name in tile:
-                sides[is_cut].append(name)
-            yield from _spanning_links(sides[True], sides[False], threshold)
-
-    tiles = into_tiles(entries, "piece", "name", "is_cut", tile_size)
-    in_order = tiles.select("piece", "tile", "is_cut", "name").sortWithinPartitions("piece", "tile")
-    return map_rows(in_order, link_tiles, "a string, b string")
-
-
-def _spanning_links(
-    longer: Iterable[str], partners: Iterable[str], threshold: int
-) -> Iterator[tuple]:
-    """Near pairs, except those already connected. Shared letters rule most pairs out cheaply."""
-    connected = DisjointSets()
-    candidates = [(name, len(name), _letters(name)) for name in partners]
-    for a in longer:
-        size, letters = len(a), _letters(a)
-        for b, other_size, other_letters in candidates:
-            differing = (letters ^ other_letters).bit_count()
-            if other_size <= size and 100 * differing < (100 - threshold) * (size + other_size):
-                if connected.find(a) != connected.find(b) and whole_score(a, b) > threshold:
-                    connected.union(a, b)
+            for _, _, is_left, name in tile:
+                sides[is_left].append(name)
+            yield from linker.links(sides[True], sides[False])
+
+    long = names.where(f"length(name) > {_SHORT}")
+    partners = names.where(f"length(name) * {200 - threshold} > {threshold * (_SHORT + 1)}")
+    tiles = into_tiles(
+        pieces(long, f"sequence(1, {n_pieces} * {width}, {width})"),
+        pieces(partners, f"sequence(1, length(name) - {width - 1})"),
+        "piece",
+        tile_size,
+    )
+    tiles = tiles.select("piece", "tile", "is_left", "name").sortWithinPartitions("piece", "tile")
+    return map_rows(tiles, link_tiles, "a string, b string")
+
+
+class _Linker:
+    """Compares the tiles of one task, skipping names that it has already connected."""
+
+    def __init__(self, threshold: int) -> None:
+        self.threshold = threshold
+        self._numbers: dict[str, int] = {}
+        self._connected = DisjointSets()
+
+    def links(self, longer: list[str], partners: list[str]) -> Iterator[tuple[str, str]]:
+        if not partners:
+            return
+        sizes = np.array([len(name) for name in partners])
+        letters = np.array([_letter_counts(name) for name in partners])
+        clusters = np.array([self._cluster(name) for name in partners])
+        for a in longer:
+            # Each edit changes one count by one, which rules most pairs out cheaply.
+            edits = np.abs(letters - _letter_counts(a)).sum(axis=1)
+            possible = (sizes <= len(a)) & (100 * edits < (100 - self.threshold) * (sizes + len(a)))
+            for index in np.flatnonzero(possible & (clusters != self._cluster(a))).tolist():
+                b = partners[index]
+                ends = self._cluster(a), self._cluster(b)
+                if ends[0] != ends[1] and whole_score(a, b) > self.threshold:
+                    self._connected.union(*ends)
                     yield a, b
+                clusters[index] = self._cluster(b)
+
+    def _cluster(self, name: str) -> int:
+        return self._connected.find(self._numbers.setdefault(name, len(self._numbers)))
 
 
-def _letters(name: str) -> int:
-    """A bit mask in which adding or removing one letter flips exactly one bit."""
-    mask, seen = 0, {}
-    for letter in name:
-        seen[letter] = count = seen.get(letter, 0) + 1
-        mask ^= 1 << (ord(letter) + 67 * count) % 509
-    return mask
+def _letter_counts(name: str) -> np.ndarray:
+    code_points = np.frombuffer(name.encode("utf-32-le"), np.int32)
+    return np.bincount(code_points % 32, minlength=32).astype(np.int32)

@@ -1,6 +1,7 @@
 """Splitting of many-to-many matches.
 
-Spark finds skew by input size, so it overlooks a key with few rows but very many comparisons.
+Spark finds skew by input size, so it overlooks a key with few rows but very many pairs. Here each
+key's pairs are laid out as a grid and cut into tiles of about ``tile_size`` rows per side.
 """
 
 from __future__ import annotations
@@ -8,29 +9,42 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.lookups import lookup_join
-from abasto.session import spread
+from abasto.operators.lookups import lookup_join, union_all
+from abasto.session import materialize, spread
 
-TILE_SIZE = 2_000
+TILE_SIZE = 1_000
 
 
 def into_tiles(
-    entries: DataFrame, key: str, member: str, is_left: str, tile_size: int = TILE_SIZE
+    left: DataFrame, right: DataFrame, key: str, tile_size: int = TILE_SIZE
 ) -> DataFrame:
-    """Add ``tile`` such that every left and right entry of a key meet in exactly one tile.
+    """The rows of both sides, told apart by ``is_left``, partitioned by ``key`` and ``tile``.
 
-    A tile holds about ``tile_size`` members per side, and the result is partitioned by key and
-    tile. Keys that have entries on one side only drop out.
+    Every left and right row of a key meet in exactly one tile. Keys on one side only drop out.
     """
-    grids = entries.groupBy(key).agg(
-        F.expr(f"ceil(count_if({is_left}) / {tile_size}) AS _height"),
-        F.expr(f"ceil(count_if(NOT {is_left}) / {tile_size}) AS _width"),
+    sides = left.selectExpr("*", "true AS is_left"), right.selectExpr("*", "false AS is_left")
+    rows = materialize(union_all(sides), "tiles")
+    grids = rows.groupBy(key).agg(
+        F.expr(f"ceil(count_if(is_left) / {tile_size}) AS _height"),
+        F.expr(f"ceil(count_if(NOT is_left) / {tile_size}) AS _width"),
     )
-    row = f"pmod(xxhash64({member}), _height)"
-    column = f"pmod(xxhash64({member}), _width)"
-    tiles = f"""IF({is_left},
+    row, column = "pmod(_hash, _height)", "pmod(_hash, _width)"
+    tiles = f"""IF(is_left,
         sequence({row} * _width, ({row} + 1) * _width - 1),
         sequence({column}, _height * _width - 1, _width))"""
-    placed = lookup_join(entries, grids, key).where("_height > 0 AND _width > 0")
-    tiled = placed.selectExpr("*", f"explode({tiles}) AS tile").drop("_height", "_width")
+    tiled = (
+        lookup_join(rows.selectExpr("*", "xxhash64(*) AS _hash"), grids, key)
+        .where("_height > 0 AND _width > 0")
+        .selectExpr("* EXCEPT (_hash, _height, _width)", f"explode({tiles}) AS tile")
+    )
     return spread(tiled, key, "tile")
+
+
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_size: int = TILE_SIZE
+) -> DataFrame:
+    """An inner join of sides that share only ``key``, with a crowded key's pairs on many tasks."""
+    tiles = into_tiles(left, right, key, tile_size)
+    left_tiles = tiles.where("is_left").select("tile", *left.columns)
+    right_tiles = tiles.where("NOT is_left").select("tile", *right.columns)
+    return left_tiles.join(right_tiles.hint("merge"), [key, "tile"]).drop("tile")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.operators.tiles import TILE_SIZE, into_tiles
+from abasto.operators.tiles import TILE_SIZE, tiled_join
 from abasto.session import materialize
 
 
@@ -42,15 +42,12 @@ def similar_texts(
         [
             shared.selectExpr("set_id AS a", "set_id AS b", "1D AS similarity"),
             _less_one_word(sets.where(f"n < {large}"), at_least),
-            _large_pairs(
-                sets.where(f"n >= {math.ceil(large * at_least)}"), at_least, large, tile_size
-            ),
+            _large_pairs(sets, at_least, large, tile_size),
         ]
     )
+    halves = set_pairs.join(texts.selectExpr("set_id AS a", "text AS text_a"), "a")
     return (
-        set_pairs.join(texts.selectExpr("set_id AS a", "text AS text_a"), "a")
-        .repartition("text_a")
-        .join(texts.selectExpr("set_id AS b", "text AS text_b"), "b")
+        tiled_join(halves, texts.selectExpr("set_id AS b", "text AS text_b"), "b", tile_size)
         .where("a <> b OR text_a < text_b")
         .selectExpr(
             f"least(text_a, text_b) AS {column}_a",
@@ -69,54 +66,67 @@ def _less_one_word(sets: DataFrame, at_least: Fraction) -> DataFrame:
 
 
 def _large_pairs(sets: DataFrame, at_least: Fraction, large: int, tile_size: int) -> DataFrame:
+    """The similar pairs whose larger set has at least ``large`` words."""
+    sets = sets.where(f"n >= {math.ceil(large * at_least)}")
+    pairs = _candidates(sets, at_least, large, tile_size)
+    for side in ("a", "b"):
+        words = sets.selectExpr(f"set_id AS {side}", f"words AS words_{side}")
+        pairs = lookup_join(pairs, words, side)
+    return (
+        pairs.selectExpr(
+            "a",
+            "b",
+            "size(array_intersect(words_a, words_b)) AS shared",
+            "size(words_a) + size(words_b) - shared AS either",
+        )
+        .where(f"shared >= {_times('either', at_least)}")
+        .selectExpr("a", "b", "shared / either AS similarity")
+    )
+
+
+def _candidates(sets: DataFrame, at_least: Fraction, large: int, tile_size: int) -> DataFrame:
+    """Pairs that share a rare word and pass two bounds, so that few false ones leave the join.
+
+    Each word flips one bit of a set's mask, so masks differ in no more bits than sets in words.
+    """
     occurrences = sets.selectExpr("set_id", "n", "explode(words) AS word")
     rarest_first = (
         lookup_join(occurrences, occurrences.groupBy("word").count(), "word")
         .groupBy("set_id", "n")
-        .agg(F.expr("sort_array(collect_list(struct(count, word))).word AS words"))
-    )
-    # As the smaller of a pair, a set has fewer words to spare and needs a shorter prefix.
-    of_both = at_least / (1 + at_least)
-    must_share = f"IF(is_smaller, {_times('n', 2 * of_both)}, {_times('n', at_least)})"
-    prefixes = rarest_first.selectExpr("*", "explode(array(true, false)) AS is_smaller").selectExpr(
-        "set_id",
-        "n",
-        "is_smaller",
-        f"posexplode(slice(words, 1, n - {must_share} + 1)) AS (at, word)",
+        .agg(
+            F.expr("sort_array(collect_list(struct(count, word))).word AS words"),
+            F.expr("bit_xor(shiftleft(1L, hash(word) & 63)) AS mask"),
+        )
     )
-    tiles = into_tiles(prefixes, "word", "set_id", "is_smaller", tile_size)
 
-    def side(condition: str, name: str) -> DataFrame:
-        return tiles.where(condition).selectExpr(
-            "word", "tile", f"set_id AS {name}", f"n AS n_{name}", f"n - at AS rest_{name}"
+    def prefixes(side: str, share: Fraction) -> DataFrame:
+        """Enough of the rarest words that any ``share`` of the set includes one."""
+        prefix = f"slice(words, 1, n - {_times('n', share)} + 1)"
+        return rarest_first.selectExpr("*", f"posexplode({prefix}) AS (at, word)").selectExpr(
+            "word",
+            f"set_id AS {side}",
+            f"n AS n_{side}",
+            f"n - at AS rest_{side}",
+            f"mask AS mask_{side}",
         )
 
-    candidates = (
-        side("is_smaller", "a")
-        .join(side(f"NOT is_smaller AND n >= {large}", "b"), ["word", "tile"])
+    # The smaller set of a pair has fewer words to spare, and so needs a shorter prefix.
+    of_both = at_least / (1 + at_least)
+    smaller, larger = prefixes("a", 2 * of_both), prefixes("b", at_least).where(f"n_b >= {large}")
+    must_share = _times("n_a + n_b", of_both)
+    return (
+        tiled_join(smaller, larger, "word", tile_size)
+        .where(f"bit_count(mask_a ^ mask_b) <= n_a + n_b - 2 * {must_share}")
+        .where(f"least(rest_a, rest_b) >= {must_share}")
         .where("n_a < n_b OR (n_a = n_b AND a < b)")
-        .where(f"least(rest_a, rest_b) >= {_times('n_a + n_b', of_both)}")
         .select("a", "b")
         .distinct()
     )
-    for name in ("a", "b"):
-        candidates = lookup_join(
-            candidates, sets.selectExpr(f"set_id AS {name}", f"words AS words_{name}"), name
-        )
-    return (
-        candidates.selectExpr(
-            "a",
-            "b",
-            "size(array_intersect(words_a, words_b)) AS shared",
-            "size(words_a) + size(words_b) - shared AS either",
-        )
-        .where(f"shared >= {_times('either', at_least)}")
-        .selectExpr("a", "b", "shared / either AS similarity")
-    )
 
 
 def _set_id(words: str) -> str:
-    return f"unhex(sha2(array_join({words}, ' '), 256))"
+    """128 bits that stand for a sorted array of words."""
+    return f"unhex(left(sha2(array_join({words}, ' '), 256), 32))"
 
 
 def _times(count: str, factor: Fraction) -> str:

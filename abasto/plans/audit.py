@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from abasto.plans import quality
+from abasto.plans.report import JOINED_STAGE
 
 log = logging.getLogger(__name__)
 
@@ -43,9 +44,9 @@ class ReportAudit:
             log.warning("%s; the first row of each counts", failure)
 
     def observe(self, lines: DataFrame, stage: str) -> DataFrame:
-        """Count the lines as they pass ``stage``; at the first stage, count null keys too."""
+        """Count the lines as they pass ``stage``; once all is joined, count null keys too."""
         metrics = ["count(*) AS n_rows"]
-        if not self._stages:
+        if stage == JOINED_STAGE:
             metrics += [
                 f"count_if({column} IS NULL) AS {key}" for key, column in _JOIN_KEYS.items()
             ]
@@ -58,8 +59,7 @@ class ReportAudit:
         has_lines = self._guards["requisitions"]["n_rows"] > 0
         nothing = dict.fromkeys(["n_rows", *_JOIN_KEYS], 0)
         seen = {stage: o.get if has_lines else nothing for stage, o in self._stages.items()}
-        first_stage = next(iter(seen.values()))
-        null_keys = {key: first_stage[key] for key in _JOIN_KEYS}
+        null_keys = {key: seen[JOINED_STAGE][key] for key in _JOIN_KEYS}
         if any(null_keys.values()):
             log.warning("Lines without a join key: %s", null_keys)
         return {

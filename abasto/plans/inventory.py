@@ -170,8 +170,9 @@ def pickup_costs(
 ) -> DataFrame:
     """Requisition lines with the value of the stock that waits to be picked up."""
     ordered = lines.ordered_lines(requisitions, po_lines)
-    stocked = lookup_join(ordered, free_stock(stock), "material")
-    return lines.with_pickup_cost(stocked, pricing.latest_unit_prices(ordered, fx_rates))
+    priced = lines.with_unit_price(ordered, pricing.latest_unit_prices(ordered, fx_rates))
+    stocked = lookup_join(priced, free_stock(stock), "material")
+    return stocked.withColumn("pickup_cost", rules.pickup_cost())
 
 
 def pickup_exposure(costs: DataFrame) -> DataFrame:

@@ -127,7 +127,6 @@ def committed_lines(
     return with_commitment(lookup_join(lines, free_stock(stock), "material"))
 
 
-def with_pickup_cost(lines: DataFrame, unit_prices: DataFrame) -> DataFrame:
-    """Add the unit price of each line's description and the value of stock awaiting pickup."""
-    priced = lookup_join(lines, unit_prices.select("description", "unit_price_usd"), "description")
-    return priced.withColumn("pickup_cost", rules.pickup_cost())
+def with_unit_price(lines: DataFrame, unit_prices: DataFrame) -> DataFrame:
+    """Add the latest unit price of each line's description, which may be another material's."""
+    return lookup_join(lines, unit_prices.select("description", "unit_price_usd"), "description")

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from abasto.extracts import EXTRACTS
+from abasto.functions import rules
 from abasto.functions.write_down import STANDARD_POLICY, WriteDownPolicy
 from abasto.operators import checks
 from abasto.operators.fuzzy import DEFAULT_THRESHOLD
@@ -79,6 +80,9 @@ REPORT_HEADERS = {
     "critical_flag": "Material Critico?",
 }
 
+# The stage at which all lookups are done.
+JOINED_STAGE = "before_rules"
+
 _JOIN_KEYS = {*prepare.ORDER_KEY, *prepare.CODE_COLUMNS, "req_po_item"}
 
 Extracts = Mapping[str, DataFrame]
@@ -128,8 +132,8 @@ def enriched_lines(
 ) -> DataFrame:
     """Requisition lines with all facts and rules, before the report picks its columns.
 
-    Lookups that share a key are merged first, so the wide lines are shuffled at most once per key.
-    ``observe`` sees the lines at five named stages.
+    Lookups that share a key are merged first, so the lines are shuffled at most once per key, and
+    the lookups that widen them most come last. ``observe`` sees the lines at five named stages.
     """
     po_lines, fx_rates = extracts["po_lines"], extracts["fx_rates"]
     base = prepare.requisition_lines(extracts["requisitions"])
@@ -141,17 +145,18 @@ def enriched_lines(
     unit_prices = pricing.latest_unit_prices(lines.with_order_facts(base, po_lines), fx_rates)
     by_material = [extracts[n] for n in ("stock", "movements", "idle_stock", "critical_parts")]
     return (
-        base.transform(lines.with_order_facts, po_lines, posted)
+        base.transform(observe, "before_unit_prices")
+        .transform(lines.with_unit_price, unit_prices)
+        .transform(observe, "after_unit_prices")
         .transform(lines.with_stock_facts, *by_material, settings.as_of, settings.policy)
-        .transform(observe, "before_rules")
-        .transform(with_statuses, settings.as_of)
+        .transform(lines.with_order_facts, po_lines, posted)
         .transform(observe, "before_rates")
         .transform(pricing.with_dollar_price, fx_rates)
         .transform(observe, "after_rates")
         .transform(requesters.with_corrected_requester, matches)
-        .transform(observe, "before_unit_prices")
-        .transform(lines.with_pickup_cost, unit_prices)
-        .transform(observe, "after_unit_prices")
+        .transform(observe, JOINED_STAGE)
+        .transform(with_statuses, settings.as_of)
+        .withColumn("pickup_cost", rules.pickup_cost())
         .transform(prepare.with_published_keys)
     )
 

@@ -19,12 +19,7 @@ def names() -> list[str]:
 
 
 def statement(name: str) -> str:
-    """One self-contained statement."""
-    return f"{with_clause(name)}\nSELECT * FROM {name}"
-
-
-def with_clause(name: str) -> str:
-    """The statement and all that it builds on, as common table expressions."""
+    """One self-contained statement, with what it builds on as common table expressions."""
     steps: dict[str, str] = {}
 
     def add(step: str) -> None:
@@ -36,4 +31,5 @@ def with_clause(name: str) -> str:
         steps.setdefault(step, text)
 
     add(name)
-    return "WITH " + ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    tables = ",\n".join(f"{step} AS (\n{text})" for step, text in steps.items())
+    return f"WITH {tables}\nSELECT * FROM {name}"

@@ -1,6 +1,6 @@
--- The procurement report, less the corrected requester, which SQL does not state well.
--- uses: composite_keys work_order_bridge line_stock_facts line_delays pickup_cost
-SELECT po_key, req_key, l.line_type, requester, work_center, receipt_status, invoice_date,
+-- uses: composite_keys work_order_bridge line_stock_facts line_delays pickup_cost corrections
+SELECT po_key, req_key, l.line_type, requester,
+    coalesce(user_id, requester) AS requester_corrected, work_center, receipt_status, invoice_date,
     invoice_status, posting_date, accounting_status, receipt_date, material, asset_no,
     requested_qty, unit, req_no, req_item, ordered_qty, open_qty, po_no, po_item,
     req_release_indicator, work_order, payment_terms, req_net_value, location_name, object_name,
@@ -20,3 +20,4 @@ JOIN commitment_type USING (src_row)
 JOIN line_delays USING (src_row)
 JOIN price_in_usd USING (src_row)
 JOIN pickup_cost p USING (src_row)
+LEFT JOIN corrections USING (requester)

@@ -120,8 +120,7 @@ def cast_failures(sheet_rows: DataFrame, extracts: Sequence[Extract] = EXTRACTS)
     failed = " ".join(f"WHEN '{t}' THEN {parsing.fails_to_parse('cell', t)}" for t in types)
     accepted = _positions(sheet_rows, extracts).where("array_min(positions) >= 0")
     return (
-        sheet_rows.where(_is_data(extracts))
-        .join(accepted, list(SHEET))
+        lookup_join(sheet_rows.where(_is_data(extracts)), accepted, *SHEET)
         .selectExpr(*SHEET, "sheet_row", f"inline({_by_kind(extracts, typed_cells)})")
         .where("cell <> ''")
         .withColumn("failed_row", F.expr(f"IF(CASE type {failed} END, sheet_row, NULL)"))

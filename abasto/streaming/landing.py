@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from abasto.operators.lookups import membership_flag
 from abasto.plans.landing import LandingArea, hand_in_accounts
 from abasto.sources.keyed_table import KeyedTable
 from abasto.streaming import runner
@@ -19,13 +20,14 @@ class WorkbookIntake:
         self._accounts = KeyedTable(spark, f"{output}/accounts", "batch_id")
 
     def start(self, uploads: DataFrame, every: str | None = None) -> StreamingQuery:
-        return runner.start(runner.for_each_batch(uploads, self.apply), self.output, every)
-
-    def apply(self, uploads: DataFrame, batch_no: int) -> None:
-        self.area.land(uploads)
-        hand_ins = uploads.select("batch_id").distinct()
-        files = self.area.manifest().join(hand_ins, "batch_id", "left_semi")
-        self._accounts.upsert(hand_in_accounts(files), batch_no)
+        """Run on a stream of uploads."""
+        return runner.start(runner.for_each_batch(uploads, self._apply), self.output, every)
 
     def read(self) -> DataFrame:
+        """One row per hand-in so far."""
         return self._accounts.read()
+
+    def _apply(self, uploads: DataFrame, batch_no: int) -> None:
+        self.area.land(uploads)
+        files = membership_flag(self.area.manifest(), uploads, "batch_id", "has_news")
+        self._accounts.upsert(hand_in_accounts(files.where("has_news")), batch_no)

@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from abasto.extracts import EXTRACT_NAMES
-from abasto.plans.report import REPORT_HEADERS
 from abasto.queries import sql
 from abasto.sources import store
 from abasto.sources.tables import SCHEMAS
@@ -103,26 +102,10 @@ def corrections(folder: str) -> dict[str, str | None]:
     return {name: brute_force.correction(name, known) for name in names}
 
 
-def stated(folder: str, name: str, then: str = "SELECT * FROM t") -> list[tuple]:
-    """The rows of a named SQL statement, optionally queried further as ``t``.
-
-    ``then`` can also use what the statement builds on, and ``corrected`` for the requesters.
-    """
-    if "corrected" in then:
-        matches = corrections(folder)
-        names = [list(matches), [match or name for name, match in matches.items()]]
-        columns = [pa.array(values, pa.string()) for values in names]
-        corrected = pa.table(columns, ["requester", "requester_corrected"])
-        database(folder).register("corrected", corrected)
-    return database(folder).sql(f"{sql.with_clause(name)}, t AS (FROM {name}) {then}").fetchall()
-
-
-def expected_report(folder: str) -> list[tuple]:
-    """The procurement report by SQL and brute force."""
-    columns = ", ".join(REPORT_HEADERS)
-    return stated(
-        folder, "report_lines", f"SELECT {columns} FROM t LEFT JOIN corrected USING (requester)"
-    )
+def stated(folder: str, name: str, *columns: str) -> list[tuple]:
+    """The rows of a named SQL statement, or just some of its columns."""
+    rows = database(folder).sql(sql.statement(name))
+    return (rows.select(", ".join(columns)) if columns else rows).fetchall()
 
 
 def assert_matches_sql(

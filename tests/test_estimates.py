@@ -5,7 +5,7 @@ import math
 from bisect import bisect_left, bisect_right
 from datetime import date
 from pathlib import Path
-from statistics import mean
+from statistics import mean, median
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,15 +29,7 @@ def folder(request) -> str:
 
 
 def test_active_keys_are_within_five_percent(spark, folder):
-    exact = stated(
-        folder,
-        "clean_postings",
-        """SELECT period, count(*), count(DISTINCT po_no), count(DISTINCT material),
-               count(DISTINCT work_order)
-           FROM t, unnest([strftime(posting_date, '%Y-%m'), strftime(posting_date, '%Y'), 'all'])
-               AS periods(period)
-           WHERE posting_date NOT NULL GROUP BY period ORDER BY period""",
-    )
+    exact = sorted(stated(folder, "exact_active_keys"))
     estimated = rows_of(data_quality.approx_active_keys(spark, folder))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     for estimate, truth in zip(estimated, exact):
@@ -45,16 +37,7 @@ def test_active_keys_are_within_five_percent(spark, folder):
 
 
 def test_dominant_keys_are_all_listed_and_rare_ones_are_not(spark, folder):
-    counts = stated(
-        folder,
-        "clean_postings",
-        """SELECT name, value, count(*)
-           FROM (
-               UNPIVOT (SELECT po_no::VARCHAR AS po_no, material, work_order FROM t) ON COLUMNS(*)
-           )
-           GROUP BY ALL""",
-    )
-    exact = {(name, value): n for name, value, n in counts}
+    exact = {(name, value): n for name, value, n in stated(folder, "posting_key_counts")}
     n_postings = read_table(spark, folder, "postings").count()
     listed = {
         (name, value): n
@@ -66,15 +49,7 @@ def test_dominant_keys_are_all_listed_and_rare_ones_are_not(spark, folder):
 
 
 def test_receipt_percentiles_are_within_one_percent_of_rank(spark, folder):
-    days = stated(
-        folder,
-        "received_orders",
-        """SELECT supplier, list_sort(list(receipt_date - po_date))
-           FROM order_lines o JOIN clean_postings p
-               ON o.po_no = p.po_no
-               AND (o.material, o.po_item) IS NOT DISTINCT FROM (p.material, p.po_item)
-           WHERE receipt_date - po_date NOT NULL GROUP BY supplier""",
-    )
+    days = stated(folder, "receipt_days")
     estimated = {
         row[0]: row[1:] for row in purchasing.approx_receipt_percentiles(spark, folder).collect()
     }
@@ -92,21 +67,17 @@ def reported_quality(spark, output) -> dict:
     return json.loads(Path(VersionedFolder(spark, output).current(), "quality.json").read_text())
 
 
-LEAD_DAYS = "if(first_receipt >= po_date, first_receipt - po_date, NULL)"
-
-
 def test_lead_time_model_beats_the_median(spark, folder, large, tmp_path):
     rows = predictions.lead_time_model(spark, folder, output=str(tmp_path)).collect()
-    new_lines = f"SELECT po_no, material, po_item, {LEAD_DAYS} FROM t WHERE po_date >= '2023-01-01'"
-    assert_same_rows([row[:4] for row in rows], stated(folder, "received_orders", new_lines))
+    lines = stated(folder, "lead_days")
+    assert_same_rows([row[:4] for row in rows], [line for is_new, *line in lines if is_new])
     assert all(0 <= row.predicted_days < math.inf for row in rows)
 
-    past = f"SELECT median({LEAD_DAYS}) FROM t WHERE po_date < '2023-01-01'"
-    [(median,)] = stated(folder, "received_orders", past)
+    usual = median(days for is_new, *_, days in lines if not is_new and days is not None)
     timed = [row for row in rows if row.lead_days is not None]
     errors = {
         "model_mae": mean(abs(row.predicted_days - row.lead_days) for row in timed),
-        "baseline_mae": mean(abs(median - row.lead_days) for row in timed),
+        "baseline_mae": mean(abs(usual - row.lead_days) for row in timed),
     }
     assert reported_quality(spark, tmp_path) == pytest.approx(errors)
     if folder == large:
@@ -127,13 +98,7 @@ def test_lead_time_model_never_sees_the_receipts_it_predicts(spark, sample):
 
 
 def test_demand_forecast_beats_repeating_last_year(spark, folder, large, tmp_path):
-    counts = stated(
-        folder,
-        "requisition_lines",
-        """SELECT material, date_trunc('quarter', req_date)::DATE, count(*) FROM t
-           WHERE material NOT NULL AND req_date NOT NULL AND req_deleted = '' GROUP BY ALL""",
-    )
-    lines = {(material, quarter): n for material, quarter, n in counts}
+    lines = {(material, quarter): n for material, quarter, n in stated(folder, "quarterly_demand")}
     known = {material for material, quarter in lines if quarter.year in (2021, 2022)}
     wanted = [(material, date(2023, month, 1)) for material in known for month in (1, 4, 7, 10)]
     rows = predictions.material_demand_forecast(spark, folder, output=str(tmp_path)).collect()

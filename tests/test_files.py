@@ -181,8 +181,12 @@ def test_strict_check_names_the_missing_headers(spark):
 
 def test_incomplete_requisition_sheets_are_set_aside(spark, awkward, tmp_path):
     ingestion.typed_requisition_sheets(spark, awkward, str(tmp_path))
-    rejected = "SELECT file_id, missing FROM t WHERE kind = 'requisitions' AND NOT accepted"
-    expected = stated(awkward, "required_columns", rejected)
+    checked = stated(awkward, "required_columns", "kind", "file_id", "missing")
+    expected = [
+        (file_id, missing)
+        for kind, file_id, missing in checked
+        if kind == "requisitions" and missing
+    ]
     assert expected
     assert_same_rows(
         rows_of(read_published(spark, tmp_path, "rejected_sheets"), "file_id", "missing"), expected

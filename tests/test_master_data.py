@@ -84,15 +84,14 @@ def test_similar_texts_are_all_found(spark, threshold, tile_size):
 
 
 def test_similar_descriptions(spark, folder):
-    texts = [row[0] for row in stated(folder, "clean_requisitions", "SELECT description FROM t")]
+    texts = [row[0] for row in stated(folder, "clean_requisitions", "description")]
     pairs = data_quality.similar_descriptions(spark, folder)
     assert_same_rows(pairs.collect(), brute_force.similar_pairs(texts))
 
 
 def test_material_families(spark, folder):
-    uses = stated(
-        folder, "clean_requisitions", "SELECT material, description FROM t WHERE material NOT NULL"
-    )
+    rows = stated(folder, "clean_requisitions", "material", "description")
+    uses = [row for row in rows if row[0] is not None]
     some_material = {description: material for material, description in uses}
     links = [
         (material, some_material[description]) for material, description in uses if description
@@ -103,8 +102,8 @@ def test_material_families(spark, folder):
 
 
 def test_unknown_requester_clusters(spark, folder):
-    typed = stated(folder, "clean_requisitions", "SELECT requester FROM t WHERE requester <> ''")
-    n_rows = Counter(name for (name,) in typed if corrections(folder)[name] is None)
+    typed = stated(folder, "clean_requisitions", "requester")
+    n_rows = Counter(name for (name,) in typed if name and corrections(folder)[name] is None)
     expected = [
         (name, n_rows[name], min(cluster, key=lambda other: (-n_rows[other], other)), len(cluster))
         for name, cluster in brute_force.groups(n_rows, brute_force.near_pairs(n_rows)).items()

@@ -19,7 +19,7 @@ from abasto.operators.lookups import (
     membership_flag,
 )
 from abasto.operators.ordering import exact_median, number_rows, scan_in_order
-from abasto.operators.tiles import into_tiles
+from abasto.operators.tiles import into_tiles, tiled_join
 from tests.support import frame, rows_of
 
 
@@ -182,11 +182,8 @@ def test_exact_median(hot_groups):
 
 
 def test_every_pair_meets_in_exactly_one_small_tile(spark):
-    entries = [("hot", n, n < 40) for n in range(100)] + [("lonely", 1, True)]
-    tiles = into_tiles(
-        frame(spark, "key string, id int, is_left boolean", entries), "key", "id", "is_left", 10
-    )
-    others = tiles.where("NOT is_left").withColumnRenamed("id", "other")
-    pairs = tiles.where("is_left").join(others, "tile")
-    assert rows_of(pairs, "id", "other") == [(a, b) for a in range(40) for b in range(40, 100)]
-    assert max(row["count"] for row in tiles.groupBy("tile").count().collect()) < 40
+    left = frame(spark, "key string, a int", [("lonely", 0), *(("hot", n) for n in range(40))])
+    right = frame(spark, "key string, b int", [(None, 0), *(("hot", n) for n in range(60))])
+    assert rows_of(tiled_join(left, right, "key", 10)) == rows_of(left.join(right, "key"))
+    sizes = into_tiles(left, right, "key", 10).groupBy("tile").count().collect()
+    assert max(size for _, size in sizes) < 40

@@ -1,4 +1,4 @@
-"""The procurement report, what is published with it, and the analyses that use corrected names."""
+"""The two reports, and what is published with them."""
 
 import csv
 import json
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from abasto.operators import checks
 from abasto.plans import publishing
 from abasto.plans.report import REPORT_HEADERS, ReportSettings, procurement_report
-from abasto.queries import purchasing, reports
+from abasto.queries import reports
 from abasto.sources.store import VersionedFolder, read_published
 from abasto.sources.tables import read_extracts, read_table
 from tests.support import (
@@ -20,7 +20,6 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     database,
-    expected_report,
     extracts,
     known_requesters,
     rows_of,
@@ -35,14 +34,13 @@ def current(spark, output) -> Path:
     return Path(VersionedFolder(spark, output).current())
 
 
-def test_report_and_its_audit(spark, folder, tmp_path, caplog):
-    rows = reports.procurement_report(spark, folder, output=str(tmp_path)).collect()
-    assert_same_rows(rows, expected_report(folder))
+def test_a_run_records_its_findings(spark, awkward, tmp_path, caplog):
+    rows = reports.procurement_report(spark, awkward, output=str(tmp_path)).collect()
     audit = json.loads((current(spark, tmp_path) / "audit.json").read_text())
     assert list(audit["stage_rows"].values()) == [len(rows)] * 5
     assert audit["null_join_keys"]["po_key"] == sum(row.po_key is None for row in rows)
     repeated = {name: guard["n_repeated"] for name, guard in audit["keys"].items()}
-    assert repeated == dict(stated(folder, "lookup_guards", "SELECT table_name, n_repeated FROM t"))
+    assert repeated == dict(stated(awkward, "lookup_guards", "table_name", "n_repeated"))
     assert "repeated keys (po_no, material, po_item)" in caplog.text
 
 
@@ -56,7 +54,7 @@ def test_row_order_padding_and_case_do_not_matter(spark, awkward):
 
     tables = {name: respelled(table) for name, table in read_extracts(spark, awkward).items()}
     report = procurement_report(tables, read_table(spark, awkward, "requester_master"), SETTINGS)
-    assert_same_rows(report.collect(), expected_report(awkward))
+    assert_matches_sql(report, awkward, "procurement_report")
 
 
 def test_two_lines_worked_out_by_hand(spark):
@@ -129,7 +127,7 @@ def test_report_from_workbooks_equals_the_report_from_tables(
     spark, awkward, awkward_as_filed, tmp_path
 ):
     report = reports.procurement_report_from_workbooks(spark, awkward, output=str(tmp_path))
-    assert_same_rows(report.collect(), expected_report(awkward_as_filed))
+    assert_matches_sql(report, awkward_as_filed, "procurement_report")
     assert len(list(current(spark, tmp_path).glob("*/_SUCCESS"))) == 12
 
 
@@ -139,7 +137,7 @@ def test_twelve_datasets_are_published_once_after_a_stop(spark, awkward, tmp_pat
     sizes = dict(reports.publish_tables(spark, awkward, output=str(tmp_path)).collect())
 
     reduced = {
-        "Result": "report_lines",
+        "Result": "procurement_report",
         "ME5A": "requisition_lines",
         "ME2N_OC": "order_lines",
         "ZMB52": "stock_by_material",
@@ -160,25 +158,18 @@ def test_twelve_datasets_are_published_once_after_a_stop(spark, awkward, tmp_pat
         dataset: read_table(spark, awkward, name).count() for dataset, name in whole.items()
     }
 
-    expected = stated(
-        awkward,
-        "composite_keys",
-        """SELECT src_row, po_key, requester_corrected
-           FROM t JOIN postings p USING (src_row)
-           LEFT JOIN corrected c ON c.requester = upper(replace(p.requester, 'ß', 'SS'))
-           WHERE table_name = 'postings'""",
-    )
     postings = read_published(spark, tmp_path, "ZMM621_fechaAprobacion")
-    assert_same_rows(rows_of(postings, "src_row", "po_key", "requester_corrected"), expected)
+    for statement, column in [
+        ("composite_keys", "po_key"),
+        ("fuzzy_correct", "requester_corrected"),
+    ]:
+        rows = stated(awkward, statement, "table_name", "src_row", column)
+        expected = [row[1:] for row in rows if row[0] == "postings"]
+        assert_same_rows(rows_of(postings, "src_row", column), expected)
 
 
-def test_csv_export_loses_no_text(spark, awkward, tmp_path):
+def test_other_programs_can_read_the_csv_export(spark, awkward, tmp_path):
     read_back = reports.report_csv_export(spark, awkward, output=str(tmp_path))
-    expected = [
-        [None if value == "" else value for value in row] for row in expected_report(awkward)
-    ]
-    assert_same_rows(read_back.collect(), expected)
-
     descriptions = []
     for file in current(spark, tmp_path).glob("*.csv"):
         with file.open(encoding="utf-8", newline="") as text:
@@ -207,31 +198,3 @@ def test_sorted_export_reads_in_order_file_by_file(spark, folder, tmp_path, many
     positions = [n for file in files for n in pq.read_table(file)["sort_pos"].to_pylist()]
     assert len(files) > 1 and positions == list(range(1, result.count() + 1))
     assert set(database(folder).sql("FROM postings").columns) < set(pq.read_schema(files[0]).names)
-
-
-def test_requester_commitments(spark, folder):
-    expected = stated(
-        folder,
-        "report_lines",
-        """SELECT requester_corrected, commitment, count(*), count(DISTINCT requester),
-               count(*) - count(price_usd), coalesce(sum(price_usd), 0), min(req_date),
-               avg(po_creation_days)
-           FROM t LEFT JOIN corrected USING (requester) WHERE commitment <> '' GROUP BY ALL""",
-    )
-    assert_same_rows(purchasing.requester_commitments(spark, folder).collect(), expected)
-
-
-def test_repeated_requests(spark, folder):
-    expected = stated(
-        folder,
-        "requisition_lines",
-        """SELECT requester_corrected, material, req_no, min(req_date), lag(req_no) OVER w,
-               min(req_date) - lag(min(req_date)) OVER w AS gap
-           FROM t JOIN corrected USING (requester)
-           WHERE req_deleted = '' AND req_no NOT NULL AND req_date NOT NULL AND material NOT NULL
-           GROUP BY requester_corrected, material, req_no
-           WINDOW w AS (PARTITION BY requester_corrected, material ORDER BY min(req_date), req_no)
-           QUALIFY gap <= 7""",
-    )
-    assert expected
-    assert_same_rows(purchasing.repeated_requests(spark, folder).collect(), expected)

@@ -73,16 +73,3 @@ def test_every_row_gets_the_correction_of_its_spelling(spark, folder):
         match = corrections(folder).get(name)
         expected.append((table_name, src_row, name, match or name, match is not None))
     assert_same_rows(cleaning.fuzzy_correct(spark, folder).collect(), expected)
-
-
-def test_close_calls_between_two_known_requesters(spark, folder):
-    in_list_order = "SELECT user_id FROM requester_master ORDER BY list_pos"
-    master = database(folder).sql(in_list_order).fetchall()
-    expected = []
-    for name, match in corrections(folder).items():
-        scores = [(user_id, float(brute_force.score(name, user_id))) for (user_id,) in master]
-        best, second, *_ = sorted(scores, key=lambda scored: -scored[1])
-        if match not in (None, name) and best[1] - second[1] < 5:
-            expected.append((name, *best, *second))
-    assert expected
-    assert_same_rows(cleaning.ambiguous_corrections(spark, folder).collect(), expected)

@@ -18,8 +18,6 @@ from tests.awkward import awkward_tables
 from tests.support import (
     AS_OF,
     assert_matches_sql,
-    assert_same_rows,
-    expected_report,
     extracts,
     known_requesters,
     rows_of,
@@ -80,13 +78,7 @@ def test_live_report(spark, awkward, rough_run):
     known = read_table(spark, awkward, "requester_master")
     inputs = read_extracts(spark, awkward), known, ReportSettings(AS_OF)
     job = rough_run(lambda output: LiveReport(*inputs, output), "postings", stop_at="report")
-    assert_same_rows(job.read().collect(), expected_report(awkward))
-
-
-def test_live_report_backfill(spark, sample):
-    assert_same_rows(
-        backfills.stream_procurement_report(spark, sample).collect(), expected_report(sample)
-    )
+    assert_matches_sql(job.read(), awkward, "procurement_report")
 
 
 @pytest.mark.parametrize(("next_order", "expected"), [(2, [None, "41", None]), (None, [None] * 3)])
