@@ -85,8 +85,11 @@ def _long_links(names: DataFrame, threshold: int, tile_size: int) -> DataFrame:
         "piece",
         tile_size,
     )
-    tiles = tiles.select("piece", "tile", "is_left", "name").sortWithinPartitions("piece", "tile")
-    return map_rows(tiles, link_tiles, "a string, b string")
+    # Which links are kept depends on the order, so it is total: a repeated task keeps the same.
+    order = ["piece", "tile", "is_left", "name"]
+    return map_rows(
+        tiles.select(order).sortWithinPartitions(order), link_tiles, "a string, b string"
+    )
 
 
 class _Linker:

@@ -155,13 +155,9 @@ def orders_for_idle_stock(
     """Undelivered orders for materials that already lie idle: candidates for cancelling."""
     idle = material_facts(idle_stock, critical_parts, as_of).where(f"idle_status = '{IDLE}'")
     orders = pricing.order_values(po_lines, fx_rates).where("open_qty > 0")
-    return (
-        lookup_join(orders, idle, "material")
-        .where("idle_days IS NOT NULL")
-        .selectExpr(
-            *prepare.ORDER_KEY,
-            *("supplier", "po_date", "open_qty", "open_usd", "idle_days", "stock_qty"),
-        )
+    for_idle = lookup_join(orders, idle, "material").where("idle_days IS NOT NULL")
+    return for_idle.selectExpr(
+        *prepare.ORDER_KEY, "supplier", "po_date", "open_qty", "open_usd", "idle_days", "stock_qty"
     )
 
 

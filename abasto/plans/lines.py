@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from abasto.functions import rules, write_down
 from abasto.functions.write_down import STANDARD_POLICY, WriteDownPolicy
 from abasto.operators.lookups import lookup_join
 from abasto.plans import prepare
-from abasto.plans.postings import document_state, documents
+from abasto.plans.postings import DOCUMENT_FACTS, document_state, documents
 from abasto.plans.stock import free_stock, last_movements, material_facts
 
 ORDER_FACTS = (
@@ -26,6 +27,17 @@ ORDER_FACTS = (
     "net_price",
     "currency",
 )
+STOCK_FACTS = (
+    "free_qty",
+    "last_issue",
+    "last_consumption",
+    "last_movement",
+    "idle_days",
+    "idle_status",
+    "stock_value",
+    "stock_qty",
+    "critical_flag",
+)
 
 
 def with_order_facts(
@@ -64,9 +76,11 @@ def with_document_status(lines: DataFrame) -> DataFrame:
     return labelled.withColumn("accounting_status", rules.accounting_status())
 
 
-def documented_lines(requisitions: DataFrame, postings: DataFrame) -> DataFrame:
-    """Requisition lines with their receipt, invoice and accounting status."""
-    posted = posted_facts(document_state(documents(postings)))
+def documented_lines(
+    requisitions: DataFrame, postings: DataFrame, facts: Sequence[str] = DOCUMENT_FACTS
+) -> DataFrame:
+    """Requisition lines with their three document statuses and ``facts`` of the latest posting."""
+    posted = posted_facts(document_state(documents(postings, facts)))
     return with_document_status(
         lookup_join(prepare.requisition_lines(requisitions), posted, "order_ref")
     )
@@ -115,9 +129,7 @@ def committed_lines(
 
     Without ``stock`` no line awaits pickup, which makes no difference to the open ones.
     """
-    approvals = documents(postings).selectExpr(
-        "order_ref", "src_row", "posting_date", "approval_date", "last_receipt"
-    )
+    approvals = documents(postings, ["posting_date", "approval_date"])
     posted = document_state(approvals).selectExpr(
         "order_ref", "approval_date", "true AS has_posting"
     )

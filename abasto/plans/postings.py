@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,10 +45,10 @@ def latest_per_work_order(postings: DataFrame) -> DataFrame:
     return latest_per_key(_with_numeric_work_order(postings), ["work_order"], "posting_date")
 
 
-def documents(postings: DataFrame) -> DataFrame:
-    """The part of each posting that :func:`document_state` needs."""
+def documents(postings: DataFrame, facts: Sequence[str] = DOCUMENT_FACTS) -> DataFrame:
+    """Postings as input for :func:`document_state`, which carries ``facts`` along as a whole."""
     return prepare.keyed(postings.where("po_no IS NOT NULL")).selectExpr(
-        "order_ref", "src_row", *DOCUMENT_FACTS, "receipt_date AS last_receipt"
+        "order_ref", "src_row", *facts, "receipt_date AS last_receipt"
     )
 
 

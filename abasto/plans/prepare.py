@@ -21,9 +21,9 @@ def normalized(extract: DataFrame) -> DataFrame:
 
 def keyed(extract: DataFrame) -> DataFrame:
     """Requisitions, orders or postings: normalized, requester in upper case, with ``order_ref``."""
-    return normalized(extract).withColumns(
-        {"requester": F.upper("requester"), "order_ref": codes.order_ref(_order_item(extract))}
-    )
+    columns = {"requester": F.upper("requester")} if "requester" in extract.columns else {}
+    columns["order_ref"] = codes.order_ref(_order_item(extract))
+    return normalized(extract).withColumns(columns)
 
 
 def with_published_keys(rows: DataFrame) -> DataFrame:

@@ -107,36 +107,19 @@ def lookup_coverage(requisitions: DataFrame, lookups: Tables) -> DataFrame:
     Both sides are counted per key and the counts multiplied, so the fan-out is measured without
     ever being produced.
     """
-    key_of = {
-        name: "order_ref" if "po_no" in t.columns else "material" for name, t in lookups.items()
-    }
-
-    def tally(name: str, table: DataFrame) -> DataFrame:
-        rows = prepare.keyed(table) if key_of[name] == "order_ref" else prepare.normalized(table)
-        return rows.selectExpr(
-            f"'{key_of[name]}' AS key_name", f"{key_of[name]} AS key", _named(name)
-        )
-
-    lines = prepare.requisition_lines(requisitions).unpivot(
-        [], sorted(set(key_of.values())), "key_name", "key"
-    )
-    matches = ", ".join(
-        f"""named_struct('table_name', {literal(name)}, 'joined_on', '{key}',
-                         'matches', count_if(key IS NOT NULL AND table_name = {literal(name)}))"""
-        for name, key in key_of.items()
-    )
-    per_key = (
-        union_all([lines, *(tally(name, table) for name, table in lookups.items())])
-        .groupBy("key_name", "key")
-        .agg(F.expr("count_if(table_name IS NULL) AS lines"), F.expr(f"array({matches}) AS tables"))
-        .selectExpr("key_name", "key", "lines", "inline(tables)")
-        .where("lines > 0 AND joined_on = key_name")
-    )
+    lines = prepare.requisition_lines(requisitions)
+    by_key: dict[str, dict[str, DataFrame]] = {}
+    for name, table in lookups.items():
+        if "po_no" in table.columns:
+            by_key.setdefault("order_ref", {})[name] = prepare.keyed(table)
+        else:
+            by_key.setdefault("material", {})[name] = prepare.normalized(table)
+    per_key = [_matches_per_key(lines, key, tables) for key, tables in by_key.items()]
     even_if_empty = requisitions.sparkSession.sql(
         f"SELECT explode({literal(list(lookups))}) AS table_name, 0L AS lines, 0L AS matches"
     )
     return (
-        union_all([per_key, even_if_empty])
+        union_all([*per_key, even_if_empty])
         .groupBy("table_name")
         .agg(
             F.expr("sum(lines) AS n_lines"),
@@ -230,6 +213,29 @@ def _named(table_name: str) -> str:
     return f"{literal(table_name)} AS table_name"
 
 
+def _matches_per_key(lines: DataFrame, key: str, lookups: Tables) -> DataFrame:
+    """Per key of the lines and per lookup: how many ``lines``, and how many ``matches``."""
+    stacked = union_all(
+        [
+            lines.select(key),
+            *(table.selectExpr(key, _named(name)) for name, table in lookups.items()),
+        ]
+    )
+    counts = (
+        f"{literal(name)}, count({key}) FILTER (WHERE table_name = {literal(name)})"
+        for name in lookups
+    )
+    return (
+        stacked.groupBy(key)
+        .agg(
+            F.expr("count_if(table_name IS NULL) AS lines"),
+            F.expr(f"map({', '.join(counts)}) AS counts"),
+        )
+        .where("lines > 0")
+        .selectExpr(f"{key} AS key", "lines", "explode(counts) AS (table_name, matches)")
+    )
+
+
 def _guarded_rows(extract: Extract, table: DataFrame) -> DataFrame:
     rows = prepare.normalized(table)
     # The idle list is only ever used without its exact copies.

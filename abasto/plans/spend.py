@@ -15,6 +15,7 @@ from abasto.plans import prepare
 from abasto.plans.postings import charges, latest_charge, milestones
 from abasto.plans.pricing import order_values
 from abasto.plans.stock import with_criticality
+from abasto.session import checkpoint
 
 
 def monthly_spend(po_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -167,6 +168,7 @@ def top_equipment_spend(costs: DataFrame, top: int = 10) -> DataFrame:
             total("goods_usd + services_usd").alias("spend_usd"),
         )
     )
+    machines = checkpoint(machines)
     # With the filter on the rank, Spark keeps each task's top rows before it shuffles.
     by_spend = Window.partitionBy("work_center").orderBy(F.desc("spend_usd"), "equipment")
     leaders = machines.withColumn("spend_rank", F.row_number().over(by_spend))

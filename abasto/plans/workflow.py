@@ -43,8 +43,9 @@ def procurement_funnel(requisitions: DataFrame, postings: DataFrame) -> DataFram
         "n_invoiced": f"invoice_status = '{rules.INVOICED}'",
         "n_posted": f"accounting_status = '{rules.POSTED}'",
     }
+    dates = ["posting_date", "approval_date", "invoice_date"]
     return (
-        lines.documented_lines(requisitions, postings)
+        lines.documented_lines(requisitions, postings, dates)
         .groupBy(F.expr("trunc(req_date, 'month') AS req_month"), "line_type")
         .agg(
             F.expr("count(*) AS n_lines"),

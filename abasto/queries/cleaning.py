@@ -70,18 +70,22 @@ def distinct_postings(spark: SparkSession, folder: str) -> DataFrame:
 
 def latest_posting(spark: SparkSession, folder: str) -> DataFrame:
     """The latest posting of each order line, and whether it is invoiced."""
-    latest = postings.latest_posting(read_table(spark, folder, "postings"))
-    return latest.selectExpr(*ORDER_KEY, "src_row", *postings.DOCUMENT_FACTS, "invoice_status")
+    rows = _postings(spark, folder, *ORDER_KEY, "src_row", *postings.DOCUMENT_FACTS)
+    return postings.latest_posting(rows).drop("order_ref")
 
 
 def latest_receipt(spark: SparkSession, folder: str) -> DataFrame:
     """The latest receipt of each order line, and whether there was one."""
-    latest = postings.latest_receipt(read_table(spark, folder, "postings"))
     dates = ("receipt_date", "posting_date", "invoice_date")
-    return latest.selectExpr(*ORDER_KEY, "src_row", *dates, "receipt_status")
+    rows = _postings(spark, folder, *ORDER_KEY, "src_row", *dates)
+    return postings.latest_receipt(rows).drop("order_ref")
 
 
 def latest_per_work_order(spark: SparkSession, folder: str) -> DataFrame:
     """The latest posting charged to each work order."""
-    latest = postings.latest_per_work_order(read_table(spark, folder, "postings"))
-    return latest.selectExpr("work_order", "src_row", *ORDER_KEY, "posting_date")
+    rows = _postings(spark, folder, "work_order", "src_row", *ORDER_KEY, "posting_date")
+    return postings.latest_per_work_order(rows).drop("order_ref")
+
+
+def _postings(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    return read_table(spark, folder, "postings").selectExpr(*columns)

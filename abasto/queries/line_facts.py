@@ -46,10 +46,7 @@ def line_stock_facts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_
         prepare.requisition_lines(read_table(spark, folder, "requisitions")),
         **read_tables(spark, folder, "stock", "movements", "idle_stock", "critical_parts"),
         as_of=as_of,
-    ).selectExpr(
-        *("src_row", "free_qty", "last_issue", "last_consumption", "last_movement"),
-        *("idle_days", "idle_status", "stock_value", "stock_qty", "critical_flag"),
-    )
+    ).selectExpr("src_row", *lines.STOCK_FACTS)
 
 
 def pending_approver(spark: SparkSession, folder: str) -> DataFrame:

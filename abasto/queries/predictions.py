@@ -9,7 +9,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.plans import models
+from abasto.models.criticality import score_criticality
+from abasto.models.demand import forecast_demand
+from abasto.models.lead_time import predict_lead_times
 from abasto.queries import DEFAULT_AS_OF
 from abasto.session import scratch_folder
 from abasto.sources.tables import read_table, read_tables
@@ -20,7 +22,7 @@ def lead_time_model(
 ) -> DataFrame:
     """How many days each new order line will take to its first receipt."""
     tables = read_tables(spark, folder, "po_lines", "postings")
-    predictions = models.lead_times(**tables, cutoff=date(_last_year(as_of), 1, 1))
+    predictions = predict_lead_times(**tables, cutoff=date(_last_year(as_of), 1, 1))
     return predictions.publish(output or scratch_folder(spark, "lead-times"))
 
 
@@ -29,14 +31,14 @@ def material_demand_forecast(
 ) -> DataFrame:
     """How often each material will be requested per quarter, from the two years before."""
     requisitions = read_table(spark, folder, "requisitions")
-    predictions = models.demand_forecast(requisitions, _last_year(as_of))
+    predictions = forecast_demand(requisitions, _last_year(as_of))
     return predictions.publish(output or scratch_folder(spark, "demand"))
 
 
 def criticality_model(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """How much each idle material resembles the listed critical spares."""
     tables = read_tables(spark, folder, "idle_stock", "critical_parts")
-    predictions = models.criticality_scores(**tables)
+    predictions = score_criticality(**tables)
     return predictions.publish(output or scratch_folder(spark, "criticality"))
 
 

@@ -80,7 +80,7 @@ def typed_rows(sheet_rows: DataFrame, extract: Extract) -> DataFrame:
     Junk becomes null and the row stays; :func:`cast_failures` tells where that happens.
     """
     own_rows = _of_kinds(sheet_rows, [extract])
-    accepted = _positions(own_rows, [extract]).where("array_min(positions) >= 0")
+    accepted = _complete_positions(own_rows, [extract])
     data = own_rows.where(_is_data([extract])).join(accepted, list(SHEET))
     return cast_columns(_cell_text(data, extract).drop("positions"), extract.types)
 
@@ -118,18 +118,21 @@ def cast_failures(sheet_rows: DataFrame, extracts: Sequence[Extract] = EXTRACTS)
 
     types = sorted({field.type for extract in extracts for field in extract.fields} - {"string"})
     failed = " ".join(f"WHEN '{t}' THEN {parsing.fails_to_parse('cell', t)}" for t in types)
-    accepted = _positions(sheet_rows, extracts).where("array_min(positions) >= 0")
+    of_junk = "FILTER (WHERE junk IS NOT NULL)"
+    accepted = _complete_positions(sheet_rows, extracts)
     return (
         lookup_join(sheet_rows.where(_is_data(extracts)), accepted, *SHEET)
         .selectExpr(*SHEET, "sheet_row", f"inline({_by_kind(extracts, typed_cells)})")
         .where("cell <> ''")
-        .withColumn("failed_row", F.expr(f"IF(CASE type {failed} END, sheet_row, NULL)"))
+        # Counting first keeps the many good cells out of the sort that picking a text needs.
+        .groupBy(*SHEET, "column_name", F.expr(f"IF(CASE type {failed} END, cell, NULL) AS junk"))
+        .agg(F.expr("count(*) AS n"), F.expr("min(sheet_row) AS sheet_row"))
         .groupBy(*SHEET, "column_name")
         .agg(
-            F.expr("count(*) AS n_values"),
-            F.expr("count(failed_row) AS n_failed"),
-            F.expr("min(failed_row) AS first_row"),
-            F.expr("min_by(cell, failed_row) AS first_cell"),
+            F.expr("sum(n) AS n_values"),
+            F.expr(f"sum(n) {of_junk} AS n_failed"),
+            F.expr(f"min(sheet_row) {of_junk} AS first_row"),
+            F.expr(f"min_by(junk, sheet_row) {of_junk} AS first_cell"),
         )
         .where("n_failed > 0")
     )
@@ -192,6 +195,13 @@ def _positions(sheet_rows: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
     return _header_rows(sheet_rows, extracts).selectExpr(*SHEET, f"{positions} AS positions")
 
 
+def _complete_positions(sheet_rows: DataFrame, extracts: Sequence[Extract]) -> DataFrame:
+    """The positions of the sheets that have all their headers."""
+    # A plain filter would be pushed down, and redo the work on the header once for every field.
+    complete = "explode(filter(array(positions), found -> array_min(found) >= 0))"
+    return _positions(sheet_rows, extracts).selectExpr(*SHEET, f"{complete} AS positions")
+
+
 def _cell_text(data: DataFrame, extract: Extract) -> DataFrame:
     cells = [f"get(cells, positions[{i}]) AS {name}" for i, name in enumerate(extract.columns)]
     return data.selectExpr("file_id", "sheet_row", "positions", *cells)

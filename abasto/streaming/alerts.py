@@ -43,6 +43,7 @@ class RequisitionAlerts:
         )
 
     def start(self, requisitions: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Run on a stream of requisitions; deleted ones raise no alert."""
         requests = prepare.normalized(requisitions.where(rules.req_deleted() == ""))
         facts = materialize(self._facts, "stock-facts")
         alerts = lookup_join(requests, facts, "material").selectExpr(
@@ -61,4 +62,5 @@ class RequisitionAlerts:
         return runner.start(writer.option("path", f"{self.output}/alerts"), self.output, every)
 
     def read(self) -> DataFrame:
+        """All alerts so far."""
         return self._facts.sparkSession.read.schema(_SCHEMA).parquet(f"{self.output}/alerts")

@@ -13,11 +13,14 @@ from abasto.extracts import POSTINGS
 from abasto.functions import codes, rules
 from abasto.operators.dedupe import latest_per_key
 from abasto.plans import prepare
+from abasto.session import run_together
 from abasto.sources.keyed_table import KeyedTable
 from abasto.sources.store import VersionedFolder, write_dataset
+from abasto.sources.tables import SCHEMAS
 from abasto.streaming import runner
 
-_COUNTED_DATES = {
+# Each daily count, and the date that a posting needs in order to add to it.
+_DAILY_COUNTS = {
     "n_postings": "entered_at",
     "n_receipts": "receipt_date",
     "n_invoices": "invoice_date",
@@ -37,75 +40,83 @@ class PostingStatus:
         self._table = KeyedTable(spark, f"{output}/status", "order_ref")
 
     def start(self, postings: DataFrame, every: str | None = None) -> StreamingQuery:
-        rows = prepare.keyed(postings.where("po_no IS NOT NULL")).selectExpr(
-            *("order_ref", *prepare.ORDER_KEY, "src_row"),
-            *("posting_date", "invoice_date", "receipt_date"),
-        )
+        """Run on a stream of postings; those without an order number are ignored."""
+        kept = ("order_ref", *prepare.ORDER_KEY, "src_row", "posting_date", "invoice_date")
+        rows = prepare.keyed(postings.where("po_no IS NOT NULL")).selectExpr(*kept, "receipt_date")
         totals = F.expr("max(receipt_date) AS last_receipt"), F.expr("count(*) AS n_postings")
         status = latest_per_key(rows, ["order_ref"], "posting_date", *totals).select(
-            *rows.drop("receipt_date").columns,
+            *kept,
             rules.invoice_status().alias("invoice_status"),
             "last_receipt",
             rules.receipt_status("last_receipt").alias("receipt_status"),
             "n_postings",
         )
-        return runner.start(runner.for_each_batch(status, self.apply), self.output, every)
+        return runner.start(runner.for_each_batch(status, self._apply), self.output, every)
+
+    def read(self) -> DataFrame:
+        """One row per order line so far."""
+        return self._table.read().drop("order_ref")
 
-    def apply(self, changed: DataFrame, batch_no: int) -> None:
+    def _apply(self, changed: DataFrame, batch_no: int) -> None:
         if batch_no > self._table.version():
             self._table.upsert(changed, batch_no)
         else:
             # The state of a repeated batch is only committed once all its rows have been read.
             changed.write.format("noop").mode("append").save()
 
-    def read(self) -> DataFrame:
-        return self._table.read().drop("order_ref")
-
 
 class DailyPostings:
     """Counts distinct postings, receipts, invoices and ledger entries per day of entry.
 
     A copy may come at any time, so fingerprints are kept for good. They go to a table instead of
     Spark's deduplication state, which would grow without end and send all copies of a posting to
-    one task. A batch is checked only against the range of days that it spans.
+    one task. A batch is checked only against the range of days that it spans, and its fingerprints
+    and the new counts are committed together.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
+        self.spark = spark
         self.output = output
         self._batches = VersionedFolder(spark, f"{output}/batches")
-        self._counts = KeyedTable(spark, f"{output}/counts", "entry_date")
 
     def start(self, postings: DataFrame, every: str | None = None) -> StreamingQuery:
-        return runner.start(runner.for_each_batch(postings, self.apply), self.output, every)
-
-    def apply(self, postings: DataFrame, batch_no: int) -> None:
-        if batch_no in self._batches.versions():
-            return
-        with self._batches.new_version(batch_no) as path:
-            postings.where("entered_at IS NULL").write.parquet(f"{path}/quarantine")
-            counts = write_dataset(self._unseen(postings), f"{path}/seen").drop("fingerprint")
-            if batch_no > 0:
-                stored = self._counts.read(before=batch_no)
-                counts = counts.unionByName(stored.join(counts, "entry_date", "left_semi"))
-            sums = (F.expr(f"sum({name}) AS {name}") for name in _COUNTED_DATES)
-            self._counts.upsert(counts.groupBy("entry_date").agg(*sums), batch_no)
+        """Run on a stream of postings."""
+        return runner.start(runner.for_each_batch(postings, self._apply), self.output, every)
 
     def read(self) -> DataFrame:
-        return self._counts.read()
+        """One row per day so far."""
+        schema = ", ".join(["entry_date date", *(f"{name} bigint" for name in _DAILY_COUNTS)])
+        return self.spark.read.schema(schema).parquet(f"{self._batches.current()}/counts")
 
     def quarantine(self) -> DataFrame:
         """The postings that have no entry time."""
-        return self._batches.read_all("quarantine", f"src_row bigint, {POSTINGS.schema}")
+        return self._batches.read_all("quarantine", SCHEMAS["postings"])
 
-    def _unseen(self, postings: DataFrame) -> DataFrame:
-        entries = postings.where("entered_at IS NOT NULL").select(
+    def _apply(self, postings: DataFrame, batch_no: int) -> None:
+        if batch_no in self._batches.versions():
+            return
+        with self._batches.new_version(batch_no) as path:
+            run_together(
+                self.spark,
+                lambda: postings.where("entered_at IS NULL").write.parquet(f"{path}/quarantine"),
+                lambda: self._count(postings.where("entered_at IS NOT NULL"), path, batch_no == 0),
+            )
+
+    def _count(self, postings: DataFrame, path: str, is_first: bool) -> None:
+        entries = postings.select(
             F.expr("date(entered_at) AS entry_date"),
             F.unhex(codes.hash_key(*POSTINGS.columns)).alias("fingerprint"),
-            *(F.expr(f"bigint({at} IS NOT NULL) AS {name}") for name, at in _COUNTED_DATES.items()),
+            *(F.expr(f"bigint({at} IS NOT NULL) AS {name}") for name, at in _DAILY_COUNTS.items()),
         )
-        if not self._batches.versions():
-            return entries.distinct()
+        unseen = entries.distinct() if is_first else self._unseen(entries)
+        counts = write_dataset(unseen, f"{path}/seen").drop("fingerprint")
+        if not is_first:
+            counts = counts.unionByName(self.read())
+        sums = (F.expr(f"sum({name}) AS {name}") for name in _DAILY_COUNTS)
+        counts.groupBy("entry_date").agg(*sums).write.parquet(f"{path}/counts")
+
+    def _unseen(self, entries: DataFrame) -> DataFrame:
         first, last = entries.agg(F.min("entry_date"), F.max("entry_date")).first()
         seen = self._batches.read_all("seen", entries.schema)
-        seen = seen.where(F.col("entry_date").between(first, last))
-        return entries.distinct().join(seen, "fingerprint", "left_anti")
+        same_days = seen.where(F.col("entry_date").between(first, last))
+        return entries.distinct().join(same_days, "fingerprint", "left_anti")

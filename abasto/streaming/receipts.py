@@ -31,6 +31,7 @@ class OrderReceipts:
     def start(
         self, po_lines: DataFrame, postings: DataFrame, every: str | None = None
     ) -> StreamingQuery:
+        """Run on a stream of order rows and a stream of postings."""
         orders = prepare.keyed(po_lines.dropna(subset=["po_no", "po_date"])).selectExpr(
             "order_ref", "unix_date(po_date) AS day", "src_row AS order_row", "po_no", "supplier"
         )
@@ -38,9 +39,13 @@ class OrderReceipts:
             "order_ref", "unix_date(receipt_date) AS day", "src_row AS posting_row"
         )
         events = union_all([orders, receipts])
-        return runner.start(runner.for_each_batch(events, self.apply), self.output, every)
+        return runner.start(runner.for_each_batch(events, self._apply), self.output, every)
 
-    def apply(self, events: DataFrame, batch_no: int) -> None:
+    def read(self) -> DataFrame:
+        """All pairs so far."""
+        return self._batches.read_all("matches", _SCHEMA)
+
+    def _apply(self, events: DataFrame, batch_no: int) -> None:
         if batch_no in self._batches.versions():
             return
         with self._batches.new_version(batch_no) as path:
@@ -52,9 +57,6 @@ class OrderReceipts:
             matches = self._matches(new, old.union(new)).union(self._matches(old, new))
             matches.write.parquet(f"{path}/matches")
 
-    def read(self) -> DataFrame:
-        return self._batches.read_all("matches", _SCHEMA)
-
     def _matches(self, orders: DataFrame, receipts: DataFrame) -> DataFrame:
         """Joining on periods as well keeps an old order from meeting its line's every receipt."""
 

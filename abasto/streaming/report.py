@@ -26,7 +26,8 @@ class LiveReport:
         self, extracts: Extracts, requester_master: DataFrame, settings: ReportSettings, output: str
     ) -> None:
         self.spark = spark = requester_master.sparkSession
-        self.extracts = {**extracts, "postings": spark.read.schema(SCHEMAS["postings"]).parquet()}
+        no_postings = spark.createDataFrame([], SCHEMAS["postings"]).limit(0)
+        self.extracts = {**extracts, "postings": no_postings}
         self.requester_master = requester_master
         self.settings = settings
         self.output = output
@@ -35,6 +36,7 @@ class LiveReport:
         self._charges = KeyedTable(spark, f"{output}/charges", "work_order")
 
     def start(self, posting_stream: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Write the starting report, unless an earlier run has, and run on a stream of postings."""
         report.validate_inputs({**self.extracts, "postings": posting_stream}, self.requester_master)
         if self._report.version() < 0:
             matches = requesters.requester_matches(
@@ -43,17 +45,20 @@ class LiveReport:
                 self.settings.match_threshold,
             )
             self._store(report.enriched_lines(self.extracts, matches, self.settings), version=0)
-        return runner.start(runner.for_each_batch(posting_stream, self.apply), self.output, every)
+        return runner.start(runner.for_each_batch(posting_stream, self._apply), self.output, every)
 
-    def apply(self, batch: DataFrame, batch_no: int) -> None:
-        documents, charges = postings.documents(batch), postings.charges(batch)
+    def read(self) -> DataFrame:
+        """The report over all postings so far."""
+        return report.report_columns(self._report.read())
+
+    def _apply(self, batch: DataFrame, batch_no: int) -> None:
+        arrived = documents = postings.documents(batch)
+        charges = postings.charges(batch)
         if batch_no > 0:
             documents = _with_stored_rivals(documents, self._documents, batch_no)
             charges = _with_stored_rivals(charges, self._charges, batch_no)
         # The stored charges name the order lines that may be about to lose their work order.
-        affected = union_all(
-            rows.select("order_ref") for rows in (postings.documents(batch), charges)
-        )
+        affected = union_all(rows.select("order_ref") for rows in (arrived, charges))
         order_refs, _, _ = run_together(
             self.spark,
             lambda: materialize(affected.distinct(), "affected-lines"),
@@ -62,9 +67,6 @@ class LiveReport:
         )
         self._refresh(order_refs, version=batch_no + 1)
 
-    def read(self) -> DataFrame:
-        return report.report_columns(self._report.read())
-
     def _refresh(self, order_refs: DataFrame, version: int) -> None:
         """With few ``order_refs``, Spark broadcasts them and the stored tables are only scanned."""
         stale_lines, state, charges = (

@@ -22,6 +22,8 @@ _DATES = [
     *(AS_OF - timedelta(days) for days in (-9, 0, 119, 120, 179, 180, 186, 360, 361, 720, 721)),
     date(2020, 2, 29),
     date(2023, 9, 3),
+    date(202, 5, 1),
+    date(9999, 12, 31),
 ]
 _TEXTS = ["", " ", "a", "A", " é ", 'say "hi", \\"x\\', "two\nlines", "dos\r\nend\r", "🔧", "ｚ"]
 _BY_TYPE = {
@@ -39,7 +41,7 @@ _BY_TYPE = {
 _BY_COLUMN = {
     "material": [
         *("7", "007", "7.0", "7", "12", "123", "0", "000", "100", "A-1", "a-1", "7 ", "7.5", "7\n"),
-        *("", "nan", None, 'q"\\', "٧", "9" * 30, "10/7"),
+        *("", "nan", None, 'q"\\', "٧", "9" * 30, "10/7", "🔧", "ｚ"),
     ],
     "work_order": ["41", "0041", "42.00", *map(str, range(43, 70)), "Unknown", "CC-1", "", "nan"],
     "req_no": range(1, 60),

@@ -6,6 +6,7 @@ import pytest
 
 from abasto.cli import main
 from abasto.extracts import REQUISITIONS, STOCK
+from abasto.plans.landing import LandingArea
 from abasto.queries.catalog import all_queries
 from abasto.sources.store import read_published
 from tests.support import assert_matches_sql, rows_of
@@ -57,3 +58,10 @@ def test_report_from_folders_of_workbooks(spark, tmp_path, caplog):
     (landing,) = tmp_path.glob("out/*/landing.json")
     assert len(json.loads(landing.read_text())["extracts_without_file"]) == 7
     assert "No workbook landed for critical_parts" in caplog.text
+
+
+def test_landing_a_folder_twice_lands_its_files_once(spark, tmp_path):
+    (tmp_path / "s.xlsx").write_bytes(workbook(laid_out(STOCK, [{"material": 7}])))
+    for _ in range(2):
+        assert main(["land", f"--stock={tmp_path}/*.xlsx", f"--output={tmp_path}/out"]) == 0
+    assert rows_of(LandingArea(spark, f"{tmp_path}/out").table(STOCK), "material") == [("7",)]

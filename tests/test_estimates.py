@@ -10,7 +10,9 @@ from statistics import mean, median
 import pytest
 from pyspark.sql import functions as F
 
-from abasto.plans import models
+from abasto.models.criticality import score_criticality
+from abasto.models.demand import forecast_demand
+from abasto.models.lead_time import predict_lead_times
 from abasto.queries import data_quality, predictions, purchasing
 from abasto.sources.store import VersionedFolder
 from abasto.sources.tables import read_table, read_tables
@@ -89,7 +91,7 @@ def test_lead_time_model_never_sees_the_receipts_it_predicts(spark, sample):
     past_orders = po_lines.where("po_date < '2023-01-01'")
 
     def predicted(receipts):
-        rows = models.lead_times(po_lines, receipts, date(2023, 1, 1)).rows
+        rows = predict_lead_times(po_lines, receipts, date(2023, 1, 1)).rows
         return rows.drop("lead_days").collect()
 
     assert_same_rows(
@@ -124,7 +126,7 @@ def test_demand_forecast_never_sees_the_year_it_predicts(spark, sample):
     moved = F.expr("IF(year(req_date) = 2023, DATE '2030-01-01', req_date)")
 
     def forecast(rows):
-        return models.demand_forecast(rows, 2023).rows.drop("actual_lines").collect()
+        return forecast_demand(rows, 2023).rows.drop("actual_lines").collect()
 
     assert_same_rows(
         forecast(requisitions), forecast(requisitions.withColumn("req_date", moved)), 1e-6
@@ -133,7 +135,7 @@ def test_demand_forecast_never_sees_the_year_it_predicts(spark, sample):
 
 def test_criticality_scores_separate_the_labels(spark, folder, large, tmp_path):
     rows = predictions.criticality_model(spark, folder, str(tmp_path)).collect()
-    labels = stated(folder, "first_idle_rows", "SELECT material, computed_type = 'CRITICO' FROM t")
+    labels = stated(folder, "first_idle_rows", "material", "computed_type = 'CRITICO'")
     assert_same_rows([row[:2] for row in rows], labels)
     assert all(0 <= row.score <= 1 for row in rows)
 
@@ -157,7 +159,7 @@ def test_a_material_s_own_listing_does_not_move_its_score(spark):
 
     def score_of_first(*listed):
         critical_parts = table(spark, "critical_parts", *({"material": str(n)} for n in listed))
-        scores = models.criticality_scores(idle_stock, critical_parts).rows
+        scores = score_criticality(idle_stock, critical_parts).rows
         return scores.where("material = '1'").first().score
 
     assert score_of_first(*range(2, 15)) == pytest.approx(score_of_first(*range(1, 15)))
@@ -171,7 +173,7 @@ def test_models_cope_with_a_single_past_row(spark):
         {"po_no": 2, "po_date": "2023-05-01"},
     )
     postings = table(spark, "postings", {"po_no": 1, "receipt_date": "2022-05-11"})
-    (row,) = models.lead_times(po_lines, postings, date(2023, 1, 1)).rows.collect()
+    (row,) = predict_lead_times(po_lines, postings, date(2023, 1, 1)).rows.collect()
     assert row.predicted_days == pytest.approx(10)
     requisitions = table(spark, "requisitions", {"material": "7", "req_date": "2022-05-01"})
-    assert models.demand_forecast(requisitions, 2023).rows.count() == 4
+    assert forecast_demand(requisitions, 2023).rows.count() == 4

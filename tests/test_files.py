@@ -145,7 +145,7 @@ def test_a_folder_of_csv_files_with_stray_quotes_and_long_fields(spark, tmp_path
 
 
 @settings(max_examples=4, database=None, deadline=None)
-@given(rows=st.lists(st.tuples(texts, texts), min_size=100, max_size=100))
+@given(rows=st.lists(st.tuples(texts, texts | st.text(max_size=4)), min_size=100, max_size=100))
 def test_text_survives_csv(spark, tmp_path_factory, rows):
     path, schema = str(tmp_path_factory.mktemp("csv") / "out"), "a string, b string"
     csv_files.write_csv(frame(spark, schema, rows), path)

@@ -66,6 +66,8 @@ def test_many_variants_of_one_name_need_few_links(spark):
     links = spelling_links(frame(spark, "name string", zip(names)), "name").collect()
     assert len(brute_force.groups(names, links)[names[0]]) == 300
     assert len(links) < 15 * 300
+    in_reverse = frame(spark, "name string", zip(reversed(names)))
+    assert_same_rows(spelling_links(in_reverse, "name").collect(), links)
 
 
 @pytest.mark.parametrize(("threshold", "tile_size"), [("0.8", 2000), ("0.8", 2), ("0.5", 2000)])

@@ -66,9 +66,8 @@ def test_posting_status(spark, awkward, rough_run):
     assert_matches_sql(job.read(), awkward, "stream_latest_posting")
 
 
-@pytest.mark.parametrize("stop_at", ["counts", "batches"])
-def test_daily_postings(spark, awkward, rough_run, stop_at):
-    job = rough_run(lambda output: DailyPostings(spark, output), "postings", stop_at=stop_at)
+def test_daily_postings(spark, awkward, rough_run):
+    job = rough_run(lambda output: DailyPostings(spark, output), "postings", stop_at="batches")
     assert_matches_sql(job.read(), awkward, "stream_daily_postings")
     undated = read_table(spark, awkward, "postings").where("entered_at IS NULL")
     assert rows_of(job.quarantine()) == rows_of(undated)
@@ -138,3 +137,11 @@ def test_a_backfill_runs_in_several_batches_and_resumes(spark, awkward, tmp_path
     result = backfills.stream_latest_posting(spark, awkward, str(tmp_path))
     assert_matches_sql(result, awkward, "stream_latest_posting")
     assert len(list((tmp_path / "progress" / "commits").glob("[0-9]"))) == 3
+
+
+def test_a_table_of_many_files_is_streamed_in_place(spark, awkward, tmp_path):
+    postings = read_table(spark, awkward, "postings")
+    postings.repartition(5).write.parquet(f"{tmp_path}/postings.parquet")
+    result = backfills.stream_daily_postings(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_matches_sql(result, awkward, "stream_daily_postings")
+    assert not (tmp_path / "output" / "staged").exists()
