@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abasto.extracts import EXTRACT_NAMES, EXTRACTS, POSTINGS, Extract
+from abasto.extracts import EXTRACT_NAMES, EXTRACTS, Extract
 from abasto.functions.sqltext import literal
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.session import materialize
-from abasto.sources import csv_files, sheets, workbooks
+from abasto.sources import sheets, workbooks
 from abasto.sources.files import read_uploads
-from abasto.sources.store import VersionedFolder, publish_dataset, write_datasets
-
-log = logging.getLogger(__name__)
+from abasto.sources.store import VersionedFolder, write_datasets
 
 _IS_KNOWN_KIND = f"array_contains({literal(EXTRACT_NAMES)}, kind)"
 _MANIFEST = (
@@ -74,38 +70,6 @@ class LandingArea:
         return {row.kind for row in kinds.collect()}
 
 
-class Scan(NamedTuple):
-    """What could be read, and the stored table of what could not."""
-
-    rows: DataFrame
-    rejected: DataFrame
-
-
-def scan_files(uploads: DataFrame, file_format: str, quarantine: str) -> Scan:
-    """Read the uploads of one format: ``xlsx`` as raw sheet rows, or ``csv`` as typed postings."""
-    if file_format == "xlsx":
-        decoded = materialize(workbooks.decode_workbooks(uploads), "sheet-rows")
-        rows, rejected = workbooks.readable_rows(decoded), workbooks.unreadable_files(decoded)
-    elif file_format == "csv":
-        records = csv_files.split_records(uploads, POSTINGS)
-        rows = csv_files.typed_records(records, POSTINGS)
-        rejected = csv_files.broken_records(records, POSTINGS)
-    else:
-        raise ValueError(f"Unknown file format {file_format!r}; use 'xlsx' or 'csv'")
-    rejected = publish_dataset(rejected, quarantine, "rejected")
-    if count := rejected.count():
-        unit = "workbooks" if file_format == "xlsx" else "CSV records"
-        log.warning("%d %s could not be read; they are listed under %s", count, unit, quarantine)
-    return Scan(rows, rejected)
-
-
-def scan_folder(
-    spark: SparkSession, path: str, kind: str, file_format: str, quarantine: str
-) -> Scan:
-    """As :func:`scan_files`, for a folder of files that hold the extract ``kind``."""
-    return scan_files(read_uploads(spark, {kind: path}), file_format, quarantine)
-
-
 def resent_uploads(uploads: DataFrame) -> DataFrame:
     """Files with the kind and bytes of an earlier one. They land again, and stock counts twice."""
     hashed = uploads.selectExpr(
@@ -119,11 +83,9 @@ def resent_uploads(uploads: DataFrame) -> DataFrame:
 
 def upload_completeness(uploads: DataFrame) -> DataFrame:
     """Per hand-in, which workbooks are missing and when it became complete. Opens no file."""
+    counts = f"{workbooks.IS_WORKBOOK} AND {_IS_KNOWN_KIND}"
     per_kind = uploads.groupBy("batch_id", "kind").agg(
-        F.expr("count(*) AS n_files"),
-        F.expr(
-            f"min(uploaded_at) FILTER (WHERE {workbooks.IS_WORKBOOK} AND {_IS_KNOWN_KIND}) AS at"
-        ),
+        F.expr("count(*) AS n_files"), F.expr(f"min(uploaded_at) FILTER (WHERE {counts}) AS at")
     )
     present = "collect_set(kind) FILTER (WHERE at IS NOT NULL)"
     return per_kind.groupBy("batch_id").agg(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from abasto.extracts import MOVEMENTS, POSTINGS, REQUISITIONS, Layout
 from abasto.plans import landing
 from abasto.session import scratch_folder
-from abasto.sources import sheets
+from abasto.sources import scans, sheets
 from abasto.sources.store import publish_dataset
 from abasto.sources.tables import read_table
 
@@ -40,13 +40,13 @@ def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
 def xlsx_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The raw rows of every workbook's first tab; unreadable files are listed in ``output``."""
     uploads = read_table(spark, folder, "uploads")
-    return landing.scan_files(uploads, "xlsx", output or scratch_folder(spark, "scan")).rows
+    return scans.scan_files(uploads, "xlsx", output or scratch_folder(spark, "scan")).rows
 
 
 def csv_scan(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """The postings that came as CSV, typed; broken records are kept in ``output``."""
     uploads = read_table(spark, folder, "uploads")
-    scan = landing.scan_files(uploads, "csv", output or scratch_folder(spark, "scan"))
+    scan = scans.scan_files(uploads, "csv", output or scratch_folder(spark, "scan"))
     return scan.rows.drop("record_no")
 
 

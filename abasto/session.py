@@ -18,6 +18,13 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Where a lookup's partitions are measured to be this small, the wide side is not sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Streaming state has a row per order line, too many for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording a Python call site per column expression dominates the planning of wide tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The report alone generates more classes than the default of 100, which evict one another.

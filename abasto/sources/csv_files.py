@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from abasto.extracts import Extract
@@ -37,12 +38,11 @@ def split_records(uploads: DataFrame, extract: Extract) -> DataFrame:
     fields = f"regexp_extract_all(concat(record, ','), {literal(f'({_FIELD}),')})"
     unquoted = """IF(field LIKE '"%"',
         replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    record = r"trim(TRAILING '\r' FROM line)"
     return (
-        spread(files.select("file_id", "payload"), "file_id")
-        .selectExpr("file_id", f"posexplode({records}) AS (index, line)")
-        .selectExpr(
-            "file_id", "index + 1L AS record_no", r"trim(TRAILING '\r' FROM line) AS record"
-        )
+        spread(files.select("file_id", "file_name", "payload"), "file_id")
+        .selectExpr("file_id", "file_name", f"posexplode({records}) AS (index, line)")
+        .selectExpr("file_id", "file_name", "index + 1L AS record_no", f"{record} AS record")
         .where("record_no > 1 AND record <> ''")
         .selectExpr("*", f"transform({fields}, field -> {unquoted}) AS fields")
     )
@@ -57,7 +57,7 @@ def typed_records(records: DataFrame, extract: Extract) -> DataFrame:
 
 def broken_records(records: DataFrame, extract: Extract) -> DataFrame:
     """The records with too few or too many fields, as they were written."""
-    counted = records.selectExpr("file_id", "record_no", "size(fields) AS n_fields", "record")
+    counted = records.withColumn("n_fields", F.size("fields")).drop("fields")
     return counted.where(f"n_fields <> {len(extract.fields)}")
 
 

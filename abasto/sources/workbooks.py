@@ -15,9 +15,9 @@ IS_WORKBOOK = r"file_name RLIKE r'(?i)\.xlsx\z'"
 
 def decode_workbooks(uploads: DataFrame) -> DataFrame:
     """The rows of each workbook's first tab; a damaged file gives one row with its ``error``."""
-    workbooks = spread(uploads.where(IS_WORKBOOK).select("file_id", "kind", "payload"), "file_id")
+    workbooks = uploads.where(IS_WORKBOOK).select("file_id", "kind", "file_name", "payload")
     schema = "file_id bigint, kind string, sheet_row bigint, cells array<string>, error string"
-    return map_rows(workbooks, _decode, schema)
+    return map_rows(spread(workbooks, "file_id"), _decode, schema)
 
 
 def readable_rows(decoded: DataFrame) -> DataFrame:
@@ -31,13 +31,13 @@ def unreadable_files(decoded: DataFrame) -> DataFrame:
 
 
 def _decode(workbooks: Iterator[tuple]) -> Iterator[tuple]:
-    for file_id, kind, payload in workbooks:
+    for file_id, kind, file_name, payload in workbooks:
         try:
             rows = first_tab_rows(payload)
         except MemoryError:
             raise
         except Exception as error:
             # Damage shows as a zip, zlib, XML, lookup or value error, depending on where it lies.
-            yield file_id, kind, None, None, f"{type(error).__name__}: {error}"
+            yield file_id, kind, None, None, f"{file_name}: {type(error).__name__}: {error}"
         else:
             yield from ((file_id, kind, number, cells, None) for number, cells in rows)

@@ -13,7 +13,7 @@ from abasto.extracts import POSTINGS
 from abasto.functions import codes, rules
 from abasto.operators.dedupe import latest_per_key
 from abasto.plans import prepare
-from abasto.session import run_together
+from abasto.session import checkpoint, run_together
 from abasto.sources.keyed_table import KeyedTable
 from abasto.sources.store import VersionedFolder, write_dataset
 from abasto.sources.tables import SCHEMAS
@@ -119,4 +119,7 @@ class DailyPostings:
         first, last = entries.agg(F.min("entry_date"), F.max("entry_date")).first()
         seen = self._batches.read_all("seen", entries.schema)
         same_days = seen.where(F.col("entry_date").between(first, last))
-        return entries.distinct().join(same_days, "fingerprint", "left_anti")
+        # Finding the copies first lets a small batch be broadcast, so the history is only scanned.
+        distinct = checkpoint(entries.distinct())
+        copies = same_days.join(distinct, "fingerprint", "left_semi")
+        return distinct.join(copies, "fingerprint", "left_anti")

@@ -108,16 +108,22 @@ def stated(folder: str, name: str, *columns: str) -> list[tuple]:
     return (rows.select(", ".join(columns)) if columns else rows).fetchall()
 
 
+def stated_types(folder: str, name: str) -> list[tuple[str, str]]:
+    """The columns of a named SQL statement, with their types as Spark calls them."""
+    rows = database(folder).sql(sql.statement(name))
+    types = (_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in rows.types)
+    return list(zip(rows.columns, types))
+
+
 def assert_matches_sql(
     result: DataFrame, folder: str, name: str, extra_columns: bool = False
 ) -> None:
     """Same column names, types and rows as the named SQL statement."""
-    expected = database(folder).sql(sql.statement(name))
+    types = stated_types(folder, name)
     if extra_columns:
-        result = result.select(expected.columns)
-    types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types))
-    assert_same_rows(result.collect(), expected.fetchall())
+        result = result.select([column for column, _ in types])
+    assert result.dtypes == types
+    assert_same_rows(result.collect(), stated(folder, name))
 
 
 def assert_same_rows(

@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 
 from abasto.extracts import MOVEMENTS, POSTINGS, STOCK, Layout
 from abasto.operators.checks import MissingColumnsError
-from abasto.plans.landing import scan_files, scan_folder
 from abasto.queries import ingestion
 from abasto.sources import csv_files, sheets
+from abasto.sources.scans import scan_files, scan_folder
 from abasto.sources.store import read_published
 from abasto.sources.tables import read_table, standardize_columns
 from abasto.sources.xlsx import first_tab_rows
@@ -79,13 +79,14 @@ def test_a_folder_of_workbooks_is_scanned_and_damage_is_reported(spark, tmp_path
     (tmp_path / "in").mkdir()
     for name, payload in files.items():
         (tmp_path / "in" / name).write_bytes(payload)
-    scan = scan_folder(spark, str(tmp_path / "in"), "stock", "xlsx", str(tmp_path / "out"))
+    scan = scan_folder(spark, str(tmp_path / "in"), STOCK, "xlsx", str(tmp_path / "out"))
     assert rows_of(scan.rows) == [
         (file_id, "stock", number, cells)
         for file_id in (1, 2)
         for number, cells in [(1, ["x"]), (4, [None, "2"])]
     ]
     assert rows_of(scan.rejected, "file_id") == [(3,), (4,)]
+    assert "c.xlsx: BadZipFile" in rows_of(scan.rejected)[0][1]
     assert "2 workbooks could not be read" in caplog.text
 
 
@@ -136,7 +137,7 @@ def test_a_folder_of_csv_files_with_stray_quotes_and_long_fields(spark, tmp_path
     (tmp_path / "in" / "p.csv").write_bytes(
         f'header\r\n\r\n1.0,DISCO 7",x,,"{long_text}",2023-05-01,,,,,"",2.005, z'.encode() + b"\xff"
     )
-    scan = scan_folder(spark, str(tmp_path / "in"), "postings", "csv", str(tmp_path / "out"))
+    scan = scan_folder(spark, str(tmp_path / "in"), POSTINGS, "csv", str(tmp_path / "out"))
     (row,) = scan.rows.collect()
     assert (row.po_no, row.material, row.po_item) == (1, 'DISCO 7"', None)
     assert row.requester == 'x"' * 100_000

@@ -1,31 +1,47 @@
-"""Every query that SQL can state gives what the SQL gives."""
+"""Every query that SQL can state gives what the SQL gives, and every query copes with no rows."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from abasto.queries import sql
 from abasto.queries.catalog import all_queries
-from tests.support import assert_matches_sql, plan_of
+from tests.support import assert_same_rows, plan_of, stated, stated_types
 
 STATED_QUERIES = [name for name in all_queries() if name in sql.names()]
+OTHER_QUERIES = [name for name in all_queries() if name not in STATED_QUERIES]
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark, sample, awkward, empty):
+    """Runs the selected queries a few at a time; one by one they would leave most cores idle."""
+    folders = {"sample": sample, "awkward": awkward, "empty": empty}
+
+    def run(name, tables):
+        result = all_queries()[name](spark, folders[tables])
+        return result.dtypes, plan_of(result), result.collect()
+
+    selected = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(params["name"], params["tables"]): pool.submit(run, **params) for params in selected}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED_QUERIES)
-def test_query_matches_its_sql(spark, folder, name):
-    result = all_queries()[name](spark, folder)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(result))
-    assert_matches_sql(result, folder, name)
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_query_copes_with_empty_tables(spark, empty, name):
-    result = all_queries()[name](spark, empty)
-    if name in STATED_QUERIES:
-        assert_matches_sql(result, empty, name)
-    elif name == "publish_tables":
-        assert [row.n_rows for row in result.collect()] == [0] * 12
-    elif name == "approx_active_keys":
-        assert result.collect() == [("all", 0, 0, 0, 0)]
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+def test_query_matches_its_sql(runs, name, tables, request):
+    folder = request.getfixturevalue(tables)
+    types, plan, rows = runs[name, tables].result()
+    assert types == stated_types(folder, name)
+    assert_same_rows(rows, stated(folder, name))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
+
+
+@pytest.mark.parametrize("name", OTHER_QUERIES)
+@pytest.mark.parametrize("tables", ["empty"])
+def test_query_without_sql_copes_with_no_rows(runs, name, tables):
+    _, _, rows = runs[name, tables].result()
+    assert rows == ([("all", 0, 0, 0, 0)] if name == "approx_active_keys" else [])

@@ -2,7 +2,7 @@
 
 import csv
 import json
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -182,7 +182,8 @@ def test_other_programs_can_read_the_csv_export(spark, awkward, tmp_path):
 
 def test_idle_report_takes_its_date_and_records_surplus_rows(spark, awkward, tmp_path):
     rows = reports.idle_stock_report(spark, awkward, date(2030, 1, 1), str(tmp_path)).collect()
-    assert min(row.idle_days for row in rows if row.last_movement) > 720
+    dated = [row for row in rows if row.last_movement]
+    assert {row.last_movement + timedelta(row.idle_days) for row in dated} == {date(2030, 1, 1)}
     assert all(
         row.deduction + row.balance == row.stock_value for row in rows if row.deduction is not None
     )
