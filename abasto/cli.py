@@ -70,8 +70,10 @@ def _parser() -> argparse.ArgumentParser:
 
 def _list_queries(arguments: argparse.Namespace) -> None:
     """List the ready-made queries."""
-    for name, query in all_queries().items():
-        print(f"{name:35}{inspect.getdoc(query).splitlines()[0]}")
+    purposes = {
+        name: inspect.getdoc(query).splitlines()[0] for name, query in all_queries().items()
+    }
+    sys.stdout.write("".join(f"{name:35}{purpose}\n" for name, purpose in purposes.items()))
 
 
 def _run_query(arguments: argparse.Namespace) -> None:

@@ -91,14 +91,16 @@ def scan_in_order(
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, median: str) -> DataFrame:
-    """The median of the non-null ``value`` per group, without holding a group in memory."""
-    ranked = scan_in_order(
-        rows.select(*keys, value).dropna(subset=[value]), keys, [value], position="_rank"
-    )
-    sizes = ranked.groupBy(*keys).agg(F.expr("count(*) AS _size"))
+    """The median of the non-null ``value`` per group, without holding a group in memory.
+
+    Equal values are counted first, because a sort cannot share them out among tasks.
+    """
+    counts = rows.dropna(subset=[value]).groupBy(*keys, value).agg(F.expr("count(*) AS _n"))
+    ranked = scan_in_order(counts, keys, [value], running={"_at_most": "_n"})
+    sizes = ranked.groupBy(*keys).agg(F.expr("sum(_n) AS _size"))
     return (
         lookup_join(ranked, sizes, *keys, null_safe=True)
-        .where("2 * _rank BETWEEN _size AND _size + 2")
+        .where("_size BETWEEN 2 * (_at_most - _n) AND 2 * _at_most")
         .groupBy(*keys)
         .agg(F.avg(value).alias(median))
     )

@@ -7,6 +7,7 @@ thousand variants of one name need a thousand links, not half a million.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import combinations, groupby
 
@@ -61,9 +62,11 @@ def _long_links(names: DataFrame, threshold: int, tile_size: int) -> DataFrame:
     This is the pigeonhole filter of Li et al., 2011. Names that meet on a piece are compared within
     bounded tiles, which hand on only the links that connect something new.
     """
-    slack = 2 * (100 - threshold)
-    width = min(length // -(-length * slack // 100) for length in range(_SHORT + 1, _SHORT + 101))
-    n_pieces = f"(length(name) * {slack} + 99) div 100"
+    edit_percent = 2 * (100 - threshold)
+    n_pieces = f"ceil(length(name) * {edit_percent} / 100)"
+    # The widest pieces that fit into a name of any length; the rounding repeats after 100.
+    lengths = range(_SHORT + 1, _SHORT + 101)
+    width = min(length // math.ceil(length * edit_percent / 100) for length in lengths)
 
     def pieces(rows: DataFrame, starts: str) -> DataFrame:
         found = f"array_distinct(transform({starts}, at -> substr(name, int(at), {width})))"

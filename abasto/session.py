@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
+    # Beyond 2000 partitions Spark otherwise reports average block sizes, which hide a hot one.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Where a lookup's partitions are measured to be this small, the wide side is not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Streaming state has a row per order line, too many for the heap.

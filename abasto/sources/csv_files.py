@@ -39,13 +39,14 @@ def split_records(uploads: DataFrame, extract: Extract) -> DataFrame:
     unquoted = """IF(field LIKE '"%"',
         replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     record = r"trim(TRAILING '\r' FROM line)"
-    return (
-        spread(files.select("file_id", "file_name", "payload"), "file_id")
-        .selectExpr("file_id", "file_name", f"posexplode({records}) AS (index, line)")
+    lines = (
+        files.selectExpr("file_id", "file_name", f"posexplode({records}) AS (index, line)")
         .selectExpr("file_id", "file_name", "index + 1L AS record_no", f"{record} AS record")
         .where("record_no > 1 AND record <> ''")
-        .selectExpr("*", f"transform({fields}, field -> {unquoted}) AS fields")
     )
+    # One file may hold much of the data, so its records are shared out before the costly part.
+    shared_out = spread(lines, "file_id", "record_no")
+    return shared_out.selectExpr("*", f"transform({fields}, field -> {unquoted}) AS fields")
 
 
 def typed_records(records: DataFrame, extract: Extract) -> DataFrame:

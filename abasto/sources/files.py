@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from abasto.extracts import EXTRACT_NAMES
 from abasto.operators.lookups import union_all
 from abasto.operators.ordering import number_rows
+from abasto.session import materialize
 
 
 def read_uploads(
@@ -37,15 +38,14 @@ def read_uploads(
     if earlier is not None:
         listing = listing.join(earlier, identity, "left_anti")
         last_file, last_batch = earlier.agg(F.max("file_id"), F.max("batch_id")).first()
-    return (
-        number_rows(listing, ["uploaded_at", "file_name", "kind"], "file_no")
-        .join(files.drop("uploaded_at"), identity)
-        .selectExpr(
-            f"file_no + {last_file or 0} AS file_id",
-            f"bigint({(last_batch or 0) + 1}) AS batch_id",
-            "kind",
-            "file_name",
-            "uploaded_at",
-            "payload",
-        )
+    # Stored, the listing has a known size, which usually spares shuffling the files to meet it.
+    numbered = number_rows(listing, ["uploaded_at", "file_name", "kind"], "file_no")
+    joined = files.drop("uploaded_at").join(materialize(numbered, "file-listing"), identity)
+    return joined.selectExpr(
+        f"file_no + {last_file or 0} AS file_id",
+        f"bigint({(last_batch or 0) + 1}) AS batch_id",
+        "kind",
+        "file_name",
+        "uploaded_at",
+        "payload",
     )

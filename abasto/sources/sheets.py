@@ -145,6 +145,7 @@ def in_sheet_order(typed: DataFrame) -> DataFrame:
 
 
 def _by_kind(extracts: Sequence[Extract], expression: Callable[[Extract], object]) -> str:
+    """SQL that gives each row the ``expression`` of the extract that its ``kind`` names."""
     otherwise = expression(_UNKNOWN_KIND)
     branches = [
         f"WHEN {literal(extract.name)} THEN {expression(extract)}"
@@ -163,6 +164,7 @@ def _is_header(extracts: Sequence[Extract]) -> str:
 
 
 def _is_data(extracts: Sequence[Extract]) -> str:
+    """SQL for a row below the banner and header that has some text outside the ignored columns."""
     first_row = _by_kind(extracts, lambda extract: extract.layout.first_data_row)
     first_cell = _by_kind(extracts, lambda extract: extract.layout.ignored_columns + 1)
     return f"sheet_row >= {first_row} AND array_max(slice(cells, {first_cell}, size(cells))) > ''"
@@ -183,9 +185,8 @@ def _with_headers(header_rows: DataFrame, extracts: Sequence[Extract]) -> DataFr
         (raw, i) -> IF({repeats} = 0, raw, concat(raw, '.', {repeats})))"""
     standard = f"""transform({numbered},
         name -> IF({uses_aliases}, CASE name {aliases} ELSE name END, name))"""
-    return header_rows.selectExpr("*", f"{raw} AS raw_headers").selectExpr(
-        "*", f"{standard} AS headers"
-    )
+    named = header_rows.selectExpr("*", f"{raw} AS raw_headers")
+    return named.selectExpr("*", f"{standard} AS headers")
 
 
 def _positions(sheet_rows: DataFrame, extracts: Sequence[Extract]) -> DataFrame:

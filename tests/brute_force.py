@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import io
 import re
+import zipfile
 from collections.abc import Iterable, Sequence
+from datetime import datetime, timedelta
 from fractions import Fraction
 from functools import cache
 from itertools import combinations
+from xml.dom import minidom
 
 
 def words(text: str) -> list[str]:
@@ -87,3 +91,40 @@ def similar_pairs(texts: Iterable[str | None], threshold: str = "0.8") -> list[t
         if shared and shared >= at_least * either:
             pairs.append((a, b, shared / either))
     return pairs
+
+
+def first_tab(payload: bytes) -> dict[int, list[str | None]] | None:
+    """The rows of a plain workbook of up to 26 columns, or None if it is no zip file."""
+    if not zipfile.is_zipfile(io.BytesIO(payload)):
+        return None
+    archive = zipfile.ZipFile(io.BytesIO(payload))
+
+    def elements(part: str, tag: str) -> list:
+        name = "xl/" + part.removeprefix("/xl/")
+        stored = name in archive.namelist()
+        return minidom.parseString(archive.read(name)).getElementsByTagName(tag) if stored else []
+
+    def text(node, tag: str) -> str:
+        return "".join(t.data for found in node.getElementsByTagName(tag) for t in found.childNodes)
+
+    shared = [text(item, "t") for item in elements("sharedStrings.xml", "si")]
+    styles = elements("styles.xml", "cellXfs")[0].getElementsByTagName("xf")
+
+    def value(cell) -> str:
+        kind, stored = cell.getAttribute("t"), text(cell, "v") or text(cell, "t")
+        number_format = styles[int(cell.getAttribute("s") or 0)].getAttribute("numFmtId")
+        if kind in ("s", "b"):
+            return (shared if kind == "s" else ["False", "True"])[int(stored)]
+        if stored and not kind and number_format in ("14", "22", "164"):
+            moment = datetime(1899, 12, 30) + timedelta(float(stored), 0.5)
+            return str(moment)[:19].replace(" 00:00:00", "")
+        return stored
+
+    links = elements("_rels/workbook.xml.rels", "Relationship")
+    targets = {link.getAttribute("Id"): link.getAttribute("Target") for link in links}
+    rows = {}
+    for row in elements(targets[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "row"):
+        cells = {ord(cell.getAttribute("r")[0]) - 65: value(cell) for cell in row.childNodes}
+        if filled := [index for index, cell in cells.items() if cell]:
+            rows[int(row.getAttribute("r"))] = [cells.get(n) or None for n in range(max(filled) + 1)]
+    return rows

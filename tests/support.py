@@ -194,6 +194,8 @@ def _arrow(schema: str, rows: Iterable[Mapping]) -> pa.Table:
     def typed(column: str, value):
         if value is not None and pa.types.is_decimal(types[column]):
             return Decimal(str(value))
+        if isinstance(value, str) and pa.types.is_integer(types[column]):
+            return int(value)
         if isinstance(value, str) and pa.types.is_date(types[column]):
             return date.fromisoformat(value)
         if isinstance(value, str) and pa.types.is_timestamp(types[column]):

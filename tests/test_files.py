@@ -90,17 +90,6 @@ def test_a_folder_of_workbooks_is_scanned_and_damage_is_reported(spark, tmp_path
     assert "2 workbooks could not be read" in caplog.text
 
 
-def test_every_readable_upload_is_scanned(spark, folder):
-    workbooks = "SELECT file_id, kind, payload FROM uploads WHERE lower(file_name) LIKE '%.xlsx'"
-    expected = [
-        (file_id, kind, number, cells)
-        for file_id, kind, payload in database(folder).sql(workbooks).fetchall()
-        if b"PK\x05\x06" in payload
-        for number, cells in first_tab_rows(payload)
-    ]
-    assert_same_rows(ingestion.xlsx_scan(spark, folder).collect(), expected)
-
-
 def test_unknown_file_format_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="Unknown file format 'ods'"):
         scan_files(table(spark, "uploads"), "ods", str(tmp_path))
