@@ -1,7 +1,8 @@
 """Requested lines per material and quarter.
 
 Most materials are asked for so rarely that their own average misleads. How far to trust it is
-learned across all materials, by predicting each past quarter from the remaining ones.
+learned across all materials, by predicting each past quarter from the remaining ones. Two years are
+too few to tell a material's season from chance, so its four quarters get the same forecast.
 """
 
 from __future__ import annotations

@@ -22,18 +22,23 @@ def lookup_join(
 ) -> DataFrame:
     """Add the other columns of ``lookup``, which holds at most one row per key.
 
-    Null keys match nothing unless ``null_safe`` is set.
+    Null keys match nothing unless ``null_safe`` is set. They are common, since services have no
+    material and new requests no order, so rows that have ``src_row`` are salted with it and do not
+    pile up in one partition.
 
     There is no broadcast hint: Spark broadcasts the lookup if it measures it to be small, and
-    otherwise splits the partitions of hot and null keys. It only splits a join whose sides both
-    come straight out of a shuffle, which a freshly aggregated lookup does not if it is joined with
+    otherwise splits the partitions of hot keys. It only splits a join whose sides both come
+    straight out of a shuffle, which a freshly aggregated lookup does not if it is joined with
     ``=``. Comparing with ``<=>`` gives it a shuffle of its own. For the same reason, put lookups
     that share a key through :func:`combine_lookups` instead of joining them one after another.
     """
     renamed = {key: f"_lookup_key_{index}" for index, key in enumerate(keys)}
     terms = [f"{quoted(key)} <=> {alias}" for key, alias in renamed.items()]
     if not null_safe:
-        terms += [f"{quoted(key)} IS NOT NULL" for key in keys]
+        has_key = " AND ".join(f"{quoted(key)} IS NOT NULL" for key in keys)
+        terms.append(has_key)
+        if "src_row" in rows.columns:
+            terms.append(f"IF({has_key}, 0, hash(src_row)) = int(_lookup_key_0 IS NULL)")
     joined = rows.join(lookup.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), "left")
     return joined.drop(*renamed.values())
 

@@ -125,6 +125,6 @@ def first_tab(payload: bytes) -> dict[int, list[str | None]] | None:
     rows = {}
     for row in elements(targets[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "row"):
         cells = {ord(cell.getAttribute("r")[0]) - 65: value(cell) for cell in row.childNodes}
-        if filled := [index for index, cell in cells.items() if cell]:
-            rows[int(row.getAttribute("r"))] = [cells.get(n) or None for n in range(max(filled) + 1)]
+        if width := max((index + 1 for index, cell in cells.items() if cell), default=0):
+            rows[int(row.getAttribute("r"))] = [cells.get(n) or None for n in range(width)]
     return rows

@@ -1,4 +1,7 @@
-"""Name scores and corrections, against a brute-force scorer in exact fractions."""
+"""Name scores and corrections, against a brute-force scorer in exact fractions.
+
+All user ids and spellings are made up for the tests.
+"""
 
 import pytest
 from hypothesis import given, settings

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from abasto.operators import fuzzy, ordering
+from abasto.operators.lookups import lookup_join
 from abasto.plans import postings, report
 from abasto.queries import cleaning, line_facts
 from abasto.sources.tables import read_extracts, read_table
@@ -30,12 +31,21 @@ def with_hot_values(table, **values):
     return table.withColumns({c: F.when(is_hot, v).otherwise(F.col(c)) for c, v in values.items()})
 
 
-@pytest.mark.parametrize("po_no", [4400000017, None])
-def test_every_lookup_of_the_report_splits_a_hot_key(spark, sample, po_no):
+def test_lines_without_a_key_are_spread_even_without_adaptive_execution(spark):
+    rows = spark.range(8000).selectExpr("id AS src_row", "IF(id % 10 = 0, id, NULL) AS key")
+    lookup = spark.range(8000).selectExpr("nullif(id, 1) AS key", "true AS found")
+    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, unaided):
+        by_task = lookup_join(rows, lookup, "key").groupBy(F.spark_partition_id())
+        _, sizes, found = zip(*by_task.agg(F.count("*"), F.count("found")).collect())
+    assert (sum(sizes), sum(found)) == (8000, 800) and max(sizes) < 1200
+
+
+def test_every_lookup_of_the_report_splits_a_hot_key(spark, sample):
     tables = read_extracts(spark, sample)
     tables["requisitions"] = with_hot_values(
         tables["requisitions"],
-        po_no=po_no,
+        po_no=4400000017,
         material="700017",
         req_po_item=10,
         description="x",
