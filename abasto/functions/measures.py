@@ -12,6 +12,8 @@ from abasto.functions.sqltext import literal, quoted
 # The column of the monthly rates that holds each currency's units per US dollar.
 RATE_COLUMNS = {"PEN": "pen_per_usd", "EUR": "eur_per_usd"}
 
+_DAY_MICROS = 24 * 60 * 60 * 1_000_000
+
 
 def total(amount: str, scale: int = 2) -> Column:
     """The exact sum of a decimal SQL expression, 0 for a group without values."""
@@ -23,6 +25,13 @@ def days_since(column: str, as_of: date) -> Column:
     return F.expr(f"datediff({literal(as_of)}, {quoted(column)})")
 
 
+def elapsed_days(start: str, end: str) -> Column:
+    """Whole 24-hour days between two dates or zoneless times, rounded down; may be negative."""
+    instants = (f"CAST({quoted(column)} AS timestamp_ntz)" for column in (start, end))
+    micros = f"timestampdiff(MICROSECOND, {', '.join(instants)})"
+    return F.expr(f"int(({micros} - pmod({micros}, {_DAY_MICROS})) div {_DAY_MICROS})")
+
+
 def exchange_rate() -> Column:
     """Units of ``currency`` per dollar. A currency without a rate column counts as dollars."""
     branches = " ".join(f"WHEN '{code}' THEN {column}" for code, column in RATE_COLUMNS.items())

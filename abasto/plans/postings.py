@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from abasto.extracts import WORK_ORDERS
 from abasto.functions import codes, rules
+from abasto.functions.measures import elapsed_days
 from abasto.operators.dedupe import latest_per_key
 from abasto.operators.lookups import Lookup, guarded_join, lookup_join, membership_flag, union_all
 from abasto.operators.ordering import number_rows, scan_in_order
@@ -163,11 +164,10 @@ def entry_lag(postings: DataFrame) -> DataFrame:
     """Per accounting month, how many postings were keyed in how many whole days late or early."""
     histogram = (
         postings.where("posting_date IS NOT NULL AND entered_at IS NOT NULL")
-        .selectExpr(
-            "trunc(posting_date, 'month') AS posting_month",
-            "datediff(date(entered_at), posting_date) AS lag_days",
+        .groupBy(
+            F.trunc("posting_date", "month").alias("posting_month"),
+            elapsed_days("posting_date", "entered_at").alias("lag_days"),
         )
-        .groupBy("posting_month", "lag_days")
         .agg(F.expr("count(*) AS n_postings"))
     )
     # A month has one row per distinct lag, so the calendar bounds these windows.

@@ -6,7 +6,7 @@ SELECT src_row, material, declared_type, computed_type,
         ELSE 'unknown_label'
     END AS conflict,
     currency, stock_value, deduction,
-    CASE WHEN computed_type = 'NO CRITICO' THEN stock_value * CASE
+    CASE WHEN computed_type = 'NO CRITICO' THEN stock_value::DECIMAL(30,2) * CASE
         WHEN idle_days > 720 THEN 1 WHEN idle_days > 360 THEN 0.6 WHEN idle_days >= 180 THEN 0.5
         ELSE 0
     END END::DECIMAL(20,3) AS deduction_by_list

@@ -3,7 +3,7 @@ SELECT *, deduction - lag(deduction) OVER (PARTITION BY currency ORDER BY as_of)
 FROM (
     SELECT as_of, currency,
         count(*) FILTER (as_of - last_movement >= 180 AND computed_type = 'NO CRITICO') AS n_idle,
-        coalesce(sum(stock_value * CASE
+        coalesce(sum(stock_value::DECIMAL(30,2) * CASE
             WHEN as_of - last_movement > 720 THEN 1
             WHEN as_of - last_movement > 360 THEN 0.6
             WHEN as_of - last_movement >= 180 THEN 0.5

@@ -52,7 +52,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="abasto-")
     if not in_use:
@@ -82,8 +82,11 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are small in bytes but costly to process."""
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions), *keys)
+    tasks = spark.sparkContext.defaultParallelism
+    if not _is_single_machine(spark):
+        # A cluster may still be growing, and loses less work with shorter tasks.
+        tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(tasks, *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
@@ -91,3 +94,7 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

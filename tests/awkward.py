@@ -36,7 +36,7 @@ _BY_TYPE = {
     ],
     "decimal(18,2)": ["0", "0.01", "0.05", "-0.05", "370", "1234.55", "99999999999.99"],
     "decimal(18,3)": ["0", "0", "-1", "0.001", "2", "7.5", "40"],
-    "decimal(18,6)": ["0", "2", "3.7", "0.912345"],
+    "decimal(18,6)": ["0", "2", "-3", "3.7", "0.912345"],
 }
 _BY_COLUMN = {
     "material": [

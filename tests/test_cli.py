@@ -1,6 +1,8 @@
 """The command line, from arguments to written output."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
@@ -21,6 +23,11 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name for name, purpose in listed if purpose.endswith(".")] == list(all_queries())
 
 
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listing, re.MULTILINE) == list(all_queries())
+
+
 def test_a_query_s_result_is_written(spark, awkward, tmp_path):
     assert main(["run", "stock_by_material", "--tables", awkward, "--output", str(tmp_path)]) == 0
     written = read_published(spark, tmp_path, "stock_by_material")

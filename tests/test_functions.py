@@ -200,6 +200,17 @@ def test_delays_count_only_for_open_lines(spark):
     assert_gives(spark, rules.approval_days(as_of), schema, approval)
 
 
+def test_elapsed_days_round_down_and_ignore_daylight_saving(spark):
+    start = "2023-09-02 12:00:00"
+    cases = [
+        (start, "2023-09-02 11:59:59.999999", -1),
+        (start, "2023-09-03 11:59:59", 0),
+        (start, "2023-09-03 12:00:00", 1),
+        (start, None, None),
+    ]
+    assert_gives(spark, measures.elapsed_days("a", "b"), "a timestamp_ntz, b timestamp_ntz", cases)
+
+
 def test_cents_round_half_away_from_zero(spark):
     cases = [
         ("0.05", 2, Decimal("0.03")),
