@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
@@ -11,15 +12,24 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SESSION_DEFAULTS = {
+log = logging.getLogger(__name__)
+
+# Settings that Spark only accepts when a session starts.
+STARTUP_SETTINGS = {
+    # Beyond 2000 partitions Spark otherwise reports average block sizes, which hide a hot one.
+    "spark.shuffle.accurateBlockSkewedFactor": "2",
+    # Recording a Python call site per column expression dominates the planning of wide tables.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The report alone generates more classes than the default of 100, which evict one another.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+}
+
+TUNING = {
     # Lookups count on adaptive execution to measure their sides and to split hot keys.
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
-    # Beyond 2000 partitions Spark otherwise reports average block sizes, which hide a hot one.
-    "spark.shuffle.accurateBlockSkewedFactor": "2",
     # Where a lookup's partitions are measured to be this small, the wide side is not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Streaming state has a row per order line, too many for the heap.
@@ -27,20 +37,26 @@ SESSION_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording a Python call site per column expression dominates the planning of wide tables.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The report alone generates more classes than the default of 100, which evict one another.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; without ``master`` the one given to spark-submit applies."""
+    """Start a tuned session; without ``master`` the one given to spark-submit applies."""
     builder = SparkSession.builder.appName("abasto")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(conf or {})}).getOrCreate()
+    return tune(builder.config(map={**STARTUP_SETTINGS, **(conf or {})}).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Apply ``TUNING`` to a running session, except where its owner has chosen a value."""
+    for key, value in TUNING.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    for switch in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
+        if spark.conf.get(switch).lower() != "true":
+            log.warning("%s is off, so a hot join key will be left to one task", switch)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

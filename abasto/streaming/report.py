@@ -19,14 +19,16 @@ class LiveReport:
 
     Earlier postings are never read again. What still matters of them is kept in two tables: the
     latest documents per order line and the latest charge per work order. ``extracts`` holds the
-    other eight extracts, which are taken to stand still.
+    other eight extracts. They and the settings are taken to stand still; when they change, start
+    again with a new ``output``.
     """
 
     def __init__(
         self, extracts: Extracts, requester_master: DataFrame, settings: ReportSettings, output: str
     ) -> None:
         self.spark = spark = requester_master.sparkSession
-        no_postings = spark.createDataFrame([], SCHEMAS["postings"]).limit(0)
+        # The filter lets the optimizer see that the table is empty and drop its part of the plan.
+        no_postings = spark.createDataFrame([], SCHEMAS["postings"]).where("false")
         self.extracts = {**extracts, "postings": no_postings}
         self.requester_master = requester_master
         self.settings = settings
@@ -75,9 +77,8 @@ class LiveReport:
         )
         links = postings.work_order_links(charges, self.extracts["work_orders"])
         posted = lines.posted_facts(state, links)
-        joined = lookup_join(
-            stale_lines.drop(*posted.drop("order_ref").columns), posted, "order_ref"
-        )
+        outdated = [column for column in posted.columns if column != "order_ref"]
+        joined = lookup_join(stale_lines.drop(*outdated), posted, "order_ref")
         self._store(report.with_statuses(joined, self.settings.as_of), version)
 
     def _store(self, rows: DataFrame, version: int) -> None:

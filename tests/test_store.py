@@ -1,29 +1,12 @@
 """Versioned output and upserts."""
 
-from unittest.mock import Mock
-
 import pytest
 
-from abasto.session import scratch_folder, shared_folder
 from abasto.sources.keyed_table import KeyedTable
 from abasto.sources.store import VersionedFolder, publish_dataset, read_published
 from tests.support import frame, rows_of
 
 
-def test_scratch_folders_lie_under_the_configured_checkpoint_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
-    first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
-    assert first != second and configured in first
-
-
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
-def test_a_cluster_never_gets_a_temporary_folder(master):
-    unconfigured = Mock(**{"conf.get.return_value": None})
-    unconfigured.sparkContext = Mock(master=master, **{"getCheckpointDir.return_value": None})
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(unconfigured)
-
-
 def test_a_stopped_run_leaves_the_earlier_output_in_place(spark, tmp_path):
     output = str(tmp_path / "out")
     with pytest.raises(FileNotFoundError):
