@@ -30,7 +30,7 @@ class OrderBook:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.quarantine = f"{root}/quarantine"
+        self._quarantine = VersionedFolder(spark, f"{root}/quarantine")
         self._table = KeyedTable(spark, f"{root}/order_lines", "order_ref")
 
     def start(self, po_lines: DataFrame) -> None:
@@ -50,7 +50,7 @@ class OrderBook:
             "rejected_sheets": sheets.rejected_sheets(sheet_rows, [PO_LINES]),
             "rejected_rows": typed.where("po_no IS NULL"),
         }
-        with VersionedFolder(self.spark, self.quarantine).new_version() as path:
+        with self._quarantine.new_version() as path:
             write_datasets(self.spark, rejected, path)
 
         stored = self._table.read().selectExpr(
@@ -68,6 +68,16 @@ class OrderBook:
         """The order lines, each with the file that last changed it and what happened to it."""
         return self._table.read().drop("order_ref", "sheet_row")
 
+    def rejected_sheets(self) -> DataFrame:
+        """The sheets of all merges that lacked a header, and which."""
+        schema = "file_id bigint, missing array<string>, n_rows bigint"
+        return self._quarantine.read_all("rejected_sheets", schema).distinct()
+
+    def rejected_rows(self) -> DataFrame:
+        """The rows of all merges that had no order number."""
+        schema = f"file_id bigint, sheet_row bigint, {PO_LINES.schema}"
+        return self._quarantine.read_all("rejected_rows", schema).distinct()
+
 
 def order_line_history(po_lines: DataFrame, sheet_rows: DataFrame) -> DataFrame:
     """A version per order line each time its approval, deletion, delivery or price changed."""

@@ -11,7 +11,7 @@ from abasto.extracts import WORK_ORDERS
 from abasto.functions import codes, rules
 from abasto.functions.measures import elapsed_days
 from abasto.operators.dedupe import latest_per_key
-from abasto.operators.lookups import Lookup, guarded_join, lookup_join, membership_flag, union_all
+from abasto.operators.lookups import Lookup, guarded_join, lookup_join
 from abasto.operators.ordering import number_rows, scan_in_order
 from abasto.plans import prepare
 
@@ -107,35 +107,39 @@ def sorted_by_recency(postings: DataFrame) -> DataFrame:
     return number_rows(rows, order, "sort_pos")
 
 
-def line_posting_history(requisitions: DataFrame, postings: DataFrame) -> DataFrame:
+def line_posting_history(
+    requisitions: DataFrame, postings: DataFrame, page_rows: int = 10_000
+) -> DataFrame:
     """Every posting behind each requested item, numbered in time; an empty row if it has none.
 
-    Postings are numbered per order line, before lines that share one multiply them. Matched and
-    unmatched lines are joined separately because Spark cannot split a hot key on the right side of
-    an outer join, which is where a blanket order's postings would be.
+    Postings are numbered per order line, before lines that share one multiply them. They meet the
+    lines in pages of ``page_rows``, which shares out a blanket order's history among tasks.
     """
-    lines = prepare.requisition_lines(requisitions).selectExpr("src_row AS line_row", "order_ref")
-    entries = documents(postings).selectExpr(
-        "order_ref", "src_row AS posting_row", "posting_date", "receipt_date", "invoice_date"
-    )
+    dates = ("posting_date", "receipt_date", "invoice_date")
+    entries = documents(postings).selectExpr("order_ref", "src_row AS posting_row", *dates)
     numbered = scan_in_order(
         entries,
         ["order_ref"],
         [F.asc_nulls_last("posting_date"), "posting_row"],
         position="seq",
         previous={"previous_date": "posting_date"},
+    ).withColumn("page", F.expr(f"(seq - 1) div {page_rows}"))
+
+    last_pages = entries.groupBy("order_ref").agg(F.expr(f"(count(*) - 1) div {page_rows} AS last_page"))
+    # A line without postings gets a page of its own, so those without an order are spread too.
+    pages = "coalesce(sequence(0L, last_page), array(xxhash64(src_row)))"
+    return (
+        lookup_join(prepare.requisition_lines(requisitions), last_pages, "order_ref")
+        .selectExpr("src_row AS line_row", "order_ref", f"explode({pages}) AS page")
+        .join(numbered, ["order_ref", "page"], "left")
+        .selectExpr(
+            "line_row",
+            "posting_row",
+            "seq",
+            *dates,
+            "datediff(posting_date, previous_date) AS days_since_previous",
+        )
     )
-    history = lines.join(numbered, "order_ref").selectExpr(
-        "line_row",
-        "posting_row",
-        "seq",
-        "posting_date",
-        "receipt_date",
-        "invoice_date",
-        "datediff(posting_date, previous_date) AS days_since_previous",
-    )
-    unposted = membership_flag(lines, entries, "order_ref", "posted").where("NOT posted")
-    return union_all([history, unposted.select("line_row")])
 
 
 def with_maintenance_facts(

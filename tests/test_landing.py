@@ -4,9 +4,8 @@ from abasto.extracts import EXTRACTS, STOCK
 from abasto.plans.landing import LandingArea
 from abasto.plans.order_changes import OrderBook
 from abasto.queries import ingestion
-from abasto.sources.store import read_published
 from abasto.sources.tables import read_table
-from tests.support import assert_matches_sql, rows_of, stopped_at, table
+from tests.support import assert_matches_sql, rows_of, stated, stopped_at, table
 from tests.workbook import laid_out, upload, workbook
 
 
@@ -72,7 +71,10 @@ def test_order_sheets_can_be_merged_late_twice_and_after_a_stop(spark, awkward,
     book.start(po_lines)
     book.merge(sheet_rows.where("file_id < 50"))
     assert_matches_sql(book.read(), awkward, "order_lines_upsert")
-    assert {
-        row.po_no for row in read_published(spark, book.quarantine, "rejected_rows").collect()
-    } == {None}
-    assert not read_published(spark, book.quarantine, "rejected_sheets").isEmpty()
+
+    records = stated(awkward, "sheet_records", "kind", "v['po_no']", "file_id", "sheet_row")
+    unnumbered = [row[2:] for row in records if row[:2] == ("po_lines", None)]
+    assert rows_of(book.rejected_rows(), "file_id", "sheet_row") == sorted(unnumbered) != []
+    sheets = stated(awkward, "required_columns", "kind", "accepted", "file_id")
+    incomplete = [row[2:] for row in sheets if row[:2] == ("po_lines", False)]
+    assert rows_of(book.rejected_sheets(), "file_id") == sorted(incomplete) != []

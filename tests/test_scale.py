@@ -1,6 +1,7 @@
 """The plans that the queries would get on tables too large to broadcast, with one hot key."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,6 +24,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
 }
+UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def with_hot_values(table, **values):
@@ -34,8 +36,7 @@ def with_hot_values(table, **values):
 def test_lines_without_a_key_are_spread_even_without_adaptive_execution(spark):
     rows = spark.range(8000).selectExpr("id AS src_row", "IF(id % 10 = 0, id, NULL) AS key")
     lookup = spark.range(8000).selectExpr("nullif(id, 1) AS key", "true AS found")
-    unaided = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    with settings(spark, unaided):
+    with settings(spark, UNAIDED):
         by_task = lookup_join(rows, lookup, "key").groupBy(F.spark_partition_id())
         _, sizes, found = zip(*by_task.agg(F.count("*"), F.count("found")).collect())
     assert (sum(sizes), sum(found)) == (8000, 800) and max(sizes) < 1200
@@ -68,10 +69,13 @@ def test_a_blanket_order_s_history_is_split(spark, sample):
     hot = with_hot_values(
         read_table(spark, sample, "postings"), po_no=4400000017, material="700017", po_item=10
     )
-    with settings(spark, AS_IF_LARGE):
-        history = postings.line_posting_history(read_table(spark, sample, "requisitions"), hot)
-        history.collect()
-    assert re.search(r"Join\(skew=true\) \[order_ref#.*Inner", plan_of(history))
+    requisitions = read_table(spark, sample, "requisitions")
+    expected = postings.line_posting_history(requisitions, hot).collect()
+    with settings(spark, UNAIDED):
+        history = postings.line_posting_history(requisitions, hot, page_rows=100)
+        rows = history.select(F.spark_partition_id(), "*").collect()
+    assert_same_rows([row[1:] for row in rows], expected)
+    assert max(Counter(row[0] for row in rows).values()) < len(rows) / 5
 
 
 def test_a_single_group_is_scanned_by_many_tasks(spark, many_partitions, monkeypatch):
