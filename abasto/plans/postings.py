@@ -125,7 +125,8 @@ def line_posting_history(
         previous={"previous_date": "posting_date"},
     ).withColumn("page", F.expr(f"(seq - 1) div {page_rows}"))
 
-    last_pages = entries.groupBy("order_ref").agg(F.expr(f"(count(*) - 1) div {page_rows} AS last_page"))
+    last_page = F.expr(f"(count(*) - 1) div {page_rows} AS last_page")
+    last_pages = entries.groupBy("order_ref").agg(last_page)
     # A line without postings gets a page of its own, so those without an order are spread too.
     pages = "coalesce(sequence(0L, last_page), array(xxhash64(src_row)))"
     return (

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -12,7 +13,7 @@ from abasto.functions.measures import days_since, quotient, total
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.operators.ordering import exact_median, scan_in_order
 from abasto.plans import prepare
-from abasto.plans.postings import charges, latest_charge, milestones
+from abasto.plans.postings import charges, documents, latest_charge, milestones
 from abasto.plans.pricing import order_values
 from abasto.plans.stock import with_criticality
 from abasto.session import checkpoint
@@ -68,6 +69,34 @@ def supplier_scorecard(po_lines: DataFrame, postings: DataFrame, fx_rates: DataF
     )
 
 
+def receipt_percentiles(
+    postings: DataFrame, po_lines: DataFrame, percents: Sequence[int] = (50, 90, 99)
+) -> DataFrame:
+    """Per supplier, the days after the order by which each of ``percents`` of receipts arrived.
+
+    Day counts take few distinct values, so a histogram is as small as a sketch and has no error.
+    Receipts are counted per day before the join, which takes the weight out of a blanket order.
+    """
+    receipts = documents(postings).groupBy("order_ref", "receipt_date").count()
+    orders = prepare.order_lines(po_lines).select("order_ref", "supplier", "po_date")
+    supplier = Window.partitionBy("supplier")
+    histogram = (
+        receipts.join(orders, "order_ref")
+        .withColumn("days", F.datediff("receipt_date", "po_date"))
+        .where("days IS NOT NULL")
+        .groupBy("supplier", "days")
+        .agg(
+            F.sum(F.sum("count")).over(supplier.orderBy("days")).alias("arrived"),
+            F.sum(F.sum("count")).over(supplier).alias("n_receipts"),
+        )
+    )
+    reached = (
+        F.expr(f"min(days) FILTER (WHERE 100 * arrived >= {p} * n_receipts) AS p{p}_days")
+        for p in map(int, percents)
+    )
+    return histogram.groupBy("supplier", "n_receipts").agg(*reached)
+
+
 def received_not_invoiced(
     po_lines: DataFrame, postings: DataFrame, fx_rates: DataFrame, as_of: date
 ) -> DataFrame:

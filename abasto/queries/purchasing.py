@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.plans import order_changes, pricing, sketches, spend, workflow
+from abasto.plans import order_changes, pricing, spend, workflow
 from abasto.plans.prepare import ORDER_KEY
 from abasto.queries import DEFAULT_AS_OF
 from abasto.session import scratch_folder
@@ -32,8 +32,8 @@ def supplier_scorecard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_receipt_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Per supplier, estimated days until half, nine tenths and nearly all receipts arrive."""
-    return sketches.receipt_percentiles(**read_tables(spark, folder, "postings", "po_lines"))
+    """Per supplier, the days until half, nine tenths and nearly all receipts arrive."""
+    return spend.receipt_percentiles(**read_tables(spark, folder, "postings", "po_lines"))
 
 
 def received_not_invoiced(
