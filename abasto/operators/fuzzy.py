@@ -20,6 +20,8 @@ from abasto.session import spread
 
 DEFAULT_THRESHOLD = 80.0
 NAMES_PER_PAGE = 200
+# A list of up to this many pages is broadcast. A longer one has enough pages to be joined on them.
+MAX_BROADCAST_PAGES = 500
 
 
 def score_names(rows: DataFrame, column: str, known: DataFrame) -> DataFrame:
@@ -79,6 +81,8 @@ def _with_pages(rows: DataFrame, column: str, known: DataFrame, n_pages: int) ->
         .groupBy(F.expr(f"pmod(hash(user_id), {n_pages}) AS page"))
         .agg(F.expr("array_sort(collect_list(struct(list_pos, user_id))) AS entries"))
     )
+    if n_pages <= MAX_BROADCAST_PAGES:
+        pages = F.broadcast(pages)
     page_numbers = F.expr(f"explode(sequence(0, {n_pages - 1}))")
     spellings = rows.select(column).dropna().distinct().withColumn("page", page_numbers)
     paged = spread(spellings, column, "page").join(pages, "page")

@@ -47,6 +47,7 @@ def test_scores_worked_out_by_hand(a, b, score):
 @pytest.mark.parametrize("names_per_page", [200, 1])
 def test_threshold_is_strict_and_ties_go_to_the_earlier_entry(spark, monkeypatch, names_per_page):
     monkeypatch.setattr(fuzzy, "NAMES_PER_PAGE", names_per_page)
+    monkeypatch.setattr(fuzzy, "MAX_BROADCAST_PAGES", 1)
     known = known_requesters(spark, "ALOPEZR", "BDIAZ", "CRUIZB", "CRUIZA")
     typed = ["alopezr", "ALOEPZR", "BDIAX", "CRUIZ", "cruiza", "zzzzzz", None]
     rows = {"requisitions": table(spark, "requisitions", *({"requester": name} for name in typed))}

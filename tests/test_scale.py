@@ -87,12 +87,15 @@ def test_a_single_group_is_scanned_by_many_tasks(spark, many_partitions, monkeyp
     assert sum(sizes) == 40_000 and max(sizes) < 10_000
 
 
-def test_few_spellings_are_still_scored_on_all_cores(spark, sample):
+@pytest.mark.parametrize("conf", [{}, UNAIDED])
+def test_few_spellings_are_still_scored_on_all_cores(spark, sample, conf):
     requisitions, known = (
         read_table(spark, sample, n) for n in ("requisitions", "requester_master")
     )
-    scores = fuzzy.score_names(requisitions, "requester", known)
-    assert scores.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+    with settings(spark, conf):
+        scores = fuzzy.score_names(requisitions, "requester", known)
+        busy_tasks = scores.select(F.spark_partition_id()).distinct().count()
+    assert busy_tasks == spark.sparkContext.defaultParallelism
 
 
 @pytest.mark.parametrize(
