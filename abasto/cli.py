@@ -9,6 +9,7 @@ import sys
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 from abasto.extracts import EXTRACT_NAMES
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("abasto").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"abasto: {error}", file=sys.stderr)
         return 1
     return 0

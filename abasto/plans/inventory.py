@@ -198,6 +198,7 @@ def stock_cover(requisitions: DataFrame, stock: DataFrame) -> DataFrame:
         [F.asc_nulls_last("req_date"), "src_row"],
         running={"requested_so_far": "requested_qty"},
     )
+    # greatest skips nulls, so a material that is absent from the stock has nothing left over.
     left_over = "greatest(free_qty - (requested_so_far - requested_qty), 0)"
     return (
         lookup_join(queued, free_stock(stock), "material")

@@ -43,6 +43,11 @@ def test_problems_end_with_a_message_and_a_failure_status(awkward, capsys, query
     assert message in capsys.readouterr().err
 
 
+def test_a_missing_table_is_named(tmp_path, capsys):
+    assert main(["run", "stock_by_material", "--tables", str(tmp_path)]) == 1
+    assert "stock.parquet" in capsys.readouterr().err
+
+
 def test_report_from_folders_of_workbooks(spark, tmp_path, caplog):
     request = {"req_no": 1, "material": "007", "requester": "aloepzr"}
     (tmp_path / "r.xlsx").write_bytes(workbook(laid_out(REQUISITIONS, [request])))

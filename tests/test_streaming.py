@@ -131,6 +131,23 @@ def test_order_receipts(spark, awkward, rough_run):
     assert_matches_sql(job.read(), awkward, "stream_order_receipts")
 
 
+def test_a_running_job_picks_up_files_as_they_arrive(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = PostingStatus(spark, str(tmp_path / "output"))
+    query = job.start(read_stream(spark, inbox, "postings"), every="100 milliseconds")
+    try:
+        for n, status in enumerate(["SIN FACTURA", "FACTURADO"], 1):
+            day = f"2023-01-0{n}"
+            posting = {"po_no": 1, "posting_date": day, "invoice_date": day if n > 1 else None}
+            write_table(tmp_path / f"{n}.parquet", "postings", [{"src_row": n, **posting}])
+            (inbox / f"{n}.parquet").hardlink_to(tmp_path / f"{n}.parquet")
+            query.processAllAvailable()
+            assert rows_of(job.read(), "invoice_status", "n_postings") == [(status, n)]
+    finally:
+        query.stop()
+
+
 def test_a_backfill_runs_in_several_batches_and_resumes(spark, awkward, tmp_path):
     with stopped_at("changes"):
         backfills.stream_latest_posting(spark, awkward, str(tmp_path))
