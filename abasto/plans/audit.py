@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from abasto.plans import quality
-from abasto.plans.report import JOINED_STAGE
+from abasto.operators.lookups import union_all
+from abasto.plans import quality, report, requesters
+from abasto.plans.report import JOINED_STAGE, Extracts, ReportSettings
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ class ReportAudit:
         self._guards: dict[str, dict] = {}
         self._stages: dict[str, Observation] = {}
 
-    def check_keys(self, extracts: Mapping[str, DataFrame], strict: bool) -> None:
+    def check_keys(self, extracts: Extracts, strict: bool) -> None:
         """Warn of repeated keys in the extracts, or with ``strict`` stop on them."""
         guards = [row.asDict() for row in quality.lookup_guards(extracts).collect()]
         self._guards = {guard.pop("table_name"): guard for guard in guards}
@@ -67,3 +67,25 @@ class ReportAudit:
             "null_join_keys": null_keys,
             "stage_rows": {stage: metrics["n_rows"] for stage, metrics in seen.items()},
         }
+
+
+def stage_row_counts(
+    extracts: Extracts, requester_master: DataFrame, settings: ReportSettings
+) -> DataFrame:
+    """The lines at each stage of the report; a join that fans out would show as a step up.
+
+    Unlike the counts that a run observes, these stay exact when Spark repeats a stage. Only the
+    join keys are read, and nothing is written.
+    """
+    counts = []
+
+    def count(lines: DataFrame, stage: str) -> DataFrame:
+        counts.append(lines.selectExpr(f"'{stage}' AS stage", "count(*) AS n_rows"))
+        return lines
+
+    report.validate_inputs(extracts, requester_master)
+    matches = requesters.requester_matches(
+        [extracts["requisitions"]], requester_master, settings.match_threshold
+    )
+    report.enriched_lines(extracts, matches, settings, count)
+    return union_all(counts)

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from abasto.functions.write_down import STANDARD_POLICY, WriteDownPolicy
-from abasto.plans import postings, publishing, report
+from abasto.plans import audit, postings, publishing, report
 from abasto.plans.report import ReportSettings
 from abasto.queries import DEFAULT_AS_OF
 from abasto.session import scratch_folder
@@ -68,13 +68,12 @@ def publish_tables(
     return publishing.dataset_sizes(written)
 
 
-def stage_row_counts(
-    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
-) -> DataFrame:
-    """Run the report and show its lines at five stages, which would expose a join that fans out."""
-    output = output or scratch_folder(spark, "report")
-    procurement_report(spark, folder, as_of, output)
-    return publishing.stage_row_counts(spark, output)
+def stage_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The report's lines at five stages, which would expose a join that fans out."""
+    known = read_table(spark, folder, "requester_master")
+    return audit.stage_row_counts(
+        read_extracts(spark, folder), known, ReportSettings(DEFAULT_AS_OF)
+    )
 
 
 def report_csv_export(
