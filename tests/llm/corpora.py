@@ -16,8 +16,9 @@ from tests.support import assert_same_rows
 
 # Names that the operators use for their own working columns, and some that are hard to quote.
 CLASHING = (
-    "text_hash", "position", "line", "key", "hash_a", "keeper", "group", "row", "document", "node",
-    "set_key", "weight", "term", "segment", "words", "label", "start", "_slice", "_place", "a.b `c`",
+    *"text_hash position line key hash_a keeper group row document node set_key weight".split(),
+    *"term segment words label start _slice _place".split(),
+    "a.b `c`",
 )
 
 LONG_TEXT = " ".join(f"w{n * n % 30_011}" + "\n" * (n % 40 == 0) for n in range(60_000))
