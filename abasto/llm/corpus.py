@@ -30,7 +30,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def with_results(
     docs: DataFrame, results: DataFrame, columns: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
-    """Add the ``columns`` made of each row's result, which is a struct, or null if there is none."""
+    """Add the ``columns`` made of each row's result: a struct, or null if there is none."""
     result = spare_name()
     return _join(docs, results, result, "left").withColumns(columns(F.col(result))).drop(result)
 
