@@ -5,8 +5,9 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -22,6 +23,8 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The report alone generates more classes than the default of 100, which evict one another.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Spark removes the files of a checkpoint once no DataFrame refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -39,6 +42,11 @@ TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Spark does not cut files finer than this, by default.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session; without ``master`` the one given to spark-submit applies."""
@@ -95,6 +103,22 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block, Spark drops a query's shuffle files as soon as the query has ended.
+
+    A chain of stored steps then needs the disk of its largest step, not of all steps together.
+    """
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Give every core a share of rows that are small in bytes but costly to process."""
     spark = rows.sparkSession
@@ -105,6 +129,13 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(tasks, *keys)
 
 
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`spread` for files too small to give each core a split. Others stay unshuffled."""
+    n_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return spread(scan, *keys) if n_bytes < cores * _SMALLEST_SPLIT_BYTES else scan
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave cores idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
