@@ -27,7 +27,7 @@ from abasto.llm.pii.patterns import PATTERN_KINDS
 from abasto.llm.quality import judge_quality
 from abasto.llm.sharding import assign_shards, text_size
 from abasto.llm.web import extract_main_text
-from abasto.session import tune
+from abasto.session import spread_if_small, tune
 from abasto.sources.tables import table_path
 
 N_SHARDS = 40
@@ -71,8 +71,8 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
     The counts and the digest are of the pattern matches. ``spans`` also has what the tagger adds.
     """
-    docs = read_corpus_table(spark, folder)
-    found = pii.find_personal_data(docs, pii.fit_tagger(pii.planted_examples(docs)))
+    tagger = pii.fit_tagger(pii.planted_examples(read_corpus_table(spark, folder)))
+    found = pii.find_personal_data(_on_all_cores(spark, folder), tagger)
     counts = (
         F.expr(f"bigint(size(filter(pattern_spans, span -> span.kind = '{kind}'))) AS n_{kind}")
         for kind in PATTERN_KINDS
@@ -88,7 +88,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def license_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Name the license of every document that has one, and the passages that say so."""
-    scanned = scan_licenses(read_corpus_table(spark, folder))
+    scanned = scan_licenses(_on_all_cores(spark, folder))
     listed = "transform(matches, match -> concat_ws(':', match.license, match.start, match.end))"
     return scanned.selectExpr(
         "doc_id",
@@ -102,7 +102,7 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again."""
     tokenizer = default_tokenizer(tokenizer_dir)
-    round_trip = bpe.decode(bpe.encode(read_corpus_table(spark, folder), tokenizer), tokenizer)
+    round_trip = bpe.decode(bpe.encode(_on_all_cores(spark, folder), tokenizer), tokenizer)
     return round_trip.select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
@@ -113,7 +113,7 @@ def bpe_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = Non
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.8 on five-word shingles."""
-    groups = jaccard_groups(read_corpus_table(spark, folder))
+    groups = jaccard_groups(_on_all_cores(spark, folder))
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -126,7 +126,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Say which documents pass all quality rules, with the counts behind the basic ones."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_quality(read_corpus_table(spark, folder), report=counts).selectExpr(
+    return judge_quality(_on_all_cores(spark, folder), report=counts).selectExpr(
         "doc_id", *counts, "n_words < 50 OR 2 * n_repeat_words > n_words AS base_failed", "kept"
     )
 
@@ -134,7 +134,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Learn the languages from four fifths of the documents, and predict them for all."""
     held_out = F.expr("crc32(string(doc_id)) % 5 = 0")
-    docs = read_corpus_table(spark, folder).withColumn("held_out", held_out)
+    docs = _on_all_cores(spark, folder).withColumn("held_out", held_out)
     model = fit_languages(docs.where("NOT held_out"))
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -144,7 +144,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
     ``n_near_items`` counts further items that are quoted with one or two words put in.
     """
-    index = build_index(read_corpus_table(spark, folder))
+    index = build_index(_on_all_cores(spark, folder))
     return contamination(index, read_corpus_table(spark, folder, "benchmark"), slop=2).selectExpr(
         "doc_id",
         "n_words",
@@ -156,6 +156,10 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _on_all_cores(spark: SparkSession, folder: str) -> DataFrame:
+    return spread_if_small(read_corpus_table(spark, folder), "doc_id")
+
+
 def _listed(spans: str) -> Column:
     pieces = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(pieces, ",")
