@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -47,6 +48,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Spark does not cut files finer than this, by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
+_steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a tuned session; without ``master`` the one given to spark-submit applies."""
@@ -86,7 +89,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{_steps_folder.get() or shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -103,30 +106,40 @@ def materialize(rows: DataFrame, label: str, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Within the block, Spark drops a query's shuffle files as soon as the query has ended.
+def materialize_steps(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``build`` returns, and remove the steps that it materialized on the way.
 
-    A chain of stored steps then needs the disk of its largest step, not of all steps together.
+    Those go to a new folder made for this call. Shuffle files are dropped as each step ends.
     """
-    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
-        yield
-        return
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    steps = scratch_folder(spark, f"{label}-steps")
+    context = copy_context()
+    context.run(_steps_folder.set, steps)
     try:
-        yield
+        with _releasing_shuffles(spark):
+            return materialize(context.run(build), label)
     finally:
-        spark.conf.unset(_SHUFFLE_CLEANUP)
+        file_system, path = hadoop_path(spark, steps)
+        file_system.delete(path, True)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of rows that are small in bytes but costly to process."""
-    spark = rows.sparkSession
+def hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The file system that Spark uses for ``path``, and the path as that file system takes it."""
+    parsed = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return parsed.getFileSystem(spark._jsc.hadoopConfiguration()), parsed
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks it takes to keep every core busy."""
     tasks = spark.sparkContext.defaultParallelism
     if not _is_single_machine(spark):
         # A cluster may still be growing, and loses less work with shorter tasks.
         tasks = max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks, *keys)
+    return tasks
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Give every core a share of rows that are small in bytes but costly to process."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
 def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
@@ -143,5 +156,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
         return [future.result() for future in running]
 
 
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
