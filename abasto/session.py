@@ -62,7 +62,8 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def tune(spark: SparkSession) -> SparkSession:
     """Apply ``TUNING`` to a running session, except where its owner has chosen a value."""
     for key, value in TUNING.items():
-        if spark.conf.get(key, None) is None:
+        # An adaptive setting that is left out follows the plain one of the same name.
+        if all(spark.conf.get(name, None) is None for name in {key, key.replace("adaptive.", "")}):
             spark.conf.set(key, value)
     for switch in ("spark.sql.adaptive.enabled", "spark.sql.adaptive.skewJoin.enabled"):
         if spark.conf.get(switch).lower() != "true":
