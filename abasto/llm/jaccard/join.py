@@ -13,6 +13,7 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -23,7 +24,7 @@ from abasto.llm.jaccard.set_relations import LINKS_SCHEMA, link_tile
 from abasto.llm.jaccard.shingles import with_shingles
 from abasto.operators.components import with_components
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.session import materialize, spread
+from abasto.session import materialize, materialize_steps, spread
 
 TILE_SETS = 256
 TILE_TOKENS = 1 << 19
@@ -46,11 +47,36 @@ def jaccard_groups(
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    rows = materialize(_screened_rows(docs, width, ratio), "jaccard-rows")
-    sets = materialize(_distinct_sets(rows), "jaccard-sets")
-    ordered = materialize(_rarest_first(docs, sets.where("may_link"), width, ratio), "jaccard-sets")
-    classes = materialize(_classes(ordered, ratio), "jaccard-classes")
-    links = materialize(_links(classes, ratio, tile_sets), "jaccard-links")
+    steps = partial(_grouped_rows, docs, width, ratio, tile_sets)
+    return materialize_steps(docs.sparkSession, "jaccard", steps)
+
+
+def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+    """Keep one row of each group of :func:`jaccard_groups`: the one with the smallest id.
+
+    Of repeated rows one stays, and a row without an id stays only if its group has no other. Rows
+    that link with nothing all stay, even those without words.
+    """
+    groups = jaccard_groups(docs, width, threshold).where("n_links > 0")
+    linked = groups.groupBy("group_key", *ROW_KEY).agg(F.count("*").alias("n_rows"))
+    linked = materialize(linked, "jaccard-linked")
+    rank = F.expr("struct(doc_id IS NULL AS nameless, doc_id, text_hash)")
+    keepers = linked.groupBy("group_key").agg(F.min(rank).alias("keeper"))
+    judged = lookup_join(linked, keepers, "group_key").withColumn("stays", rank == F.col("keeper"))
+    judged = materialize(judged.select(*ROW_KEY, "n_rows", "stays"), "jaccard-linked")
+    kept = without_rows(docs, judged.where("NOT stays OR n_rows > 1"))
+    repeated = judged.where("stays AND n_rows > 1")
+    if repeated.isEmpty():
+        return kept
+    return kept.union(only_rows(docs, repeated).dropDuplicates(["doc_id", "text"]))
+
+
+def _grouped_rows(docs: DataFrame, width: int, ratio: Fraction, tile_sets: int) -> DataFrame:
+    rows = materialize(_screened_rows(docs, width, ratio), "rows")
+    sets = materialize(_distinct_sets(rows), "sets")
+    ordered = materialize(_rarest_first(docs, sets.where("may_link"), width, ratio), "ordered")
+    classes = materialize(_classes(ordered, ratio), "classes")
+    links = materialize(_links(classes, ratio, tile_sets), "links")
 
     among_copies = sets.selectExpr("set_key", "first_id AS component_id", "weight - 1 AS n_links")
     members = ordered.select("set_key", "class_key")
@@ -74,26 +100,6 @@ def jaccard_groups(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each group of :func:`jaccard_groups`: the one with the smallest id.
-
-    Of repeated rows one stays, and a row without an id stays only if its group has no other. Rows
-    that link with nothing all stay, even those without words.
-    """
-    groups = jaccard_groups(docs, width, threshold).where("n_links > 0")
-    linked = groups.groupBy("group_key", *ROW_KEY).agg(F.count("*").alias("n_rows"))
-    linked = materialize(linked, "jaccard-linked")
-    rank = F.expr("struct(doc_id IS NULL AS nameless, doc_id, text_hash)")
-    keepers = linked.groupBy("group_key").agg(F.min(rank).alias("keeper"))
-    judged = lookup_join(linked, keepers, "group_key").withColumn("stays", rank == F.col("keeper"))
-    judged = materialize(judged.select(*ROW_KEY, "n_rows", "stays"), "jaccard-linked")
-    kept = without_rows(docs, judged.where("NOT stays OR n_rows > 1"))
-    repeated = judged.where("stays AND n_rows > 1")
-    if repeated.isEmpty():
-        return kept
-    return kept.union(only_rows(docs, repeated).dropDuplicates(["doc_id", "text"]))
-
-
 def _screened_rows(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     """Each row's set size and key, and whether enough of its shingles occur elsewhere to link.
 
@@ -102,9 +108,8 @@ def _screened_rows(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
     shuffle. Where the proof falls short, the set simply goes on to be counted in full.
     """
     shingled = with_shingles(keyed_texts(docs), width, hash_share=1.5 * (1 - ratio))
-    shingled = materialize(
-        shingled.withColumn("n_counted", F.size("shingles")).drop("text"), "jaccard-shingles"
-    )
+    shingled = shingled.withColumn("n_counted", F.size("shingles"))
+    shingled = materialize(shingled.drop("text"), "shingles")
     private = (
         shingled.selectExpr("explode(shingles) AS shingle", "doc_id")
         .groupBy("shingle")
@@ -196,7 +201,7 @@ def _links(classes: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
         .agg(F.collect_list("at").alias("own_positions"))
     )
     visitors = lookup_join(visits, classes.drop("class_key", "first_id"), "node")
-    visitors = materialize(visitors.withColumn("n_tokens", F.size("shared")), "jaccard-visits")
+    visitors = materialize(visitors.withColumn("n_tokens", F.size("shared")), "visits")
 
     # A home's visitors are dealt into bands, and every two bands meet in one tile.
     n_bands = f"ceil(greatest(count(*) / {tile_sets}, sum(n_tokens) / {TILE_TOKENS}))"
@@ -225,7 +230,7 @@ def _class_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
     counted = lookup_join(classes.select("class_key", "node", "weight", "first_id"), totals, "node")
     forest = links.selectExpr("node AS a", "root AS b")
-    grouped = materialize(with_components(counted, "node", forest, "root"), "jaccard-groups")
+    grouped = materialize(with_components(counted, "node", forest, "root"), "groups")
     names = grouped.groupBy("root").agg(
         F.min("first_id").alias("component_id"), F.min("class_key").alias("group_key")
     )
