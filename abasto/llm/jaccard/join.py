@@ -24,11 +24,13 @@ from abasto.llm.jaccard.set_relations import LINKS_SCHEMA, link_tile
 from abasto.llm.jaccard.shingles import with_shingles
 from abasto.operators.components import with_components
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.session import materialize, materialize_steps, spread
+from abasto.session import materialize, materialize_steps, spread, task_count
 
 TILE_SETS = 256
 TILE_TOKENS = 1 << 19
 
+_SMALL_BAND = 32
+
 
 def jaccard_groups(
     docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_sets: int = TILE_SETS
@@ -203,8 +205,11 @@ def _links(classes: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
     visitors = lookup_join(visits, classes.drop("class_key", "first_id"), "node")
     visitors = materialize(visitors.withColumn("n_tokens", F.size("shared")), "visits")
 
-    # A home's visitors are dealt into bands, and every two bands meet in one tile.
-    n_bands = f"ceil(greatest(count(*) / {tile_sets}, sum(n_tokens) / {TILE_TOKENS}))"
+    # A home's visitors are dealt into bands, and every two bands meet in one tile. Bands are made
+    # smaller than they have to be where that gives each task about two tiles of a crowded home.
+    for_all_tasks = f"least(count(*) / {_SMALL_BAND}, 2 * sqrt({task_count(classes.sparkSession)}))"
+    bounded = f"count(*) / {tile_sets}, sum(n_tokens) / {TILE_TOKENS}"
+    n_bands = f"ceil(greatest({bounded}, {for_all_tasks}))"
     crowded = visitors.groupBy("home").agg(F.expr(f"least({n_bands}, count(*)) AS n_bands"))
     tiles = (
         lookup_join(visitors, crowded.where("n_bands > 1"), "home")
