@@ -47,6 +47,13 @@ def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArr
     return pa.ListArray.from_arrays(pa.array(offsets_of(lengths), pa.int32()), values)
 
 
+def packed_lists(lengths: np.ndarray, values: np.ndarray) -> pa.Array:
+    """As :func:`list_array`, but each list is the bytes of little-endian 32-bit integers."""
+    offsets = (4 * offsets_of(lengths)).astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.astype("<i4"))]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def run_sums(lengths: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The sum of each consecutive run of ``values``; an empty run sums to 0."""
     return np.diff(offsets_of(values)[offsets_of(lengths)])

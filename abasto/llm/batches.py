@@ -7,7 +7,7 @@ longest single text if that is larger, and never the size of a partition.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +57,29 @@ def annotate(
     slice_rows: int = SLICE_ROWS,
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns for each slice of ``values``."""
+    limits = slice_size, slice_rows
+    return annotate_in_parts(rows, values, lambda part: [compute(part)], schema, *limits)
+
+
+def annotate_in_parts(
+    rows: DataFrame,
+    values: Column,
+    compute: Callable[[pa.Array], Iterable[Sequence]],
+    schema: str,
+    slice_size: int = SLICE_SIZE,
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """As :func:`annotate`, for large results, which ``compute`` yields some rows at a time."""
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch, slice_size, slice_rows):
-                columns = zip(compute(batch[part]), fields, strict=True)
-                arrays = [pa.array(column, field.type) for column, field in columns]
-                yield pa.StructArray.from_arrays(arrays, fields=fields)
+                for columns in compute(batch[part]):
+                    typed = zip(columns, fields, strict=True)
+                    arrays = [pa.array(column, field.type) for column, field in typed]
+                    yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     # Otherwise a filter on one of the results is pushed down with its own copy of the function.
     function = F.arrow_udf(run, result_type).asNondeterministic()

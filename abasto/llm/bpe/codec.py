@@ -21,13 +21,22 @@ from tokenizers.normalizers import Normalizer
 from tokenizers.pre_tokenizers import ByteLevel, PreTokenizer
 
 from abasto.functions.sqltext import quoted
-from abasto.llm.arrays import list_array, list_lengths, run_sums, split_words, strings
-from abasto.llm.batches import annotate, slices, valid_text
+from abasto.llm.arrays import (
+    list_array,
+    list_lengths,
+    offsets_of,
+    packed_lists,
+    run_sums,
+    split_words,
+    strings,
+)
+from abasto.llm.batches import annotate, annotate_in_parts, slices, valid_text
 from abasto.llm.bpe.automaton import NO_TOKEN, TokenAutomaton, compile_merges
 
 # A chunk that repeats is encoded once per slice, so large slices pay off.
 _SLICE_BYTES = 1 << 24
 _WALK_BYTES = 1 << 18
+_RESULT_BYTES = 1 << 20
 
 # Special tokens pass through the automaton as one private-use character each.
 _PRIVATE_USE = 0xF0000
@@ -43,13 +52,18 @@ class WordBpe:
     special_words: dict[str, str]
     automaton: TokenAutomaton
 
-    def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text. White space only separates, so texts are cut there first."""
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The token ids of each text, some texts at a time.
+
+        White space only separates, so texts are first cut there, into chunks that often repeat.
+        """
         chunks = split_words(texts)
-        parts = [chunks.vocabulary[part] for part in slices(chunks.vocabulary, _WALK_BYTES)]
-        encoded = [self._encode_chunks(strings(part)) for part in parts or [chunks.vocabulary]]
-        in_order = pa.concat_arrays(encoded).take(chunks.ids)
-        return list_array(run_sums(chunks.per_text, list_lengths(in_order)), in_order.flatten())
+        distinct = [chunks.vocabulary[part] for part in slices(chunks.vocabulary, _WALK_BYTES)]
+        encoded = [self._encode_chunks(strings(part)) for part in distinct or [chunks.vocabulary]]
+        by_chunk, offsets = pa.concat_arrays(encoded), offsets_of(chunks.per_text)
+        for part in slices(texts, _RESULT_BYTES):
+            ids = by_chunk.take(chunks.ids[offsets[part.start] : offsets[part.stop]])
+            yield list_array(run_sums(chunks.per_text[part], list_lengths(ids)), ids.flatten())
 
     def decode(self, token_ids: pa.ListArray) -> pa.Array:
         """The tokens' labels joined by spaces, as a tokenizer file without a decoder defines it."""
@@ -101,19 +115,30 @@ def load_tokenizer(path: str) -> WordBpe:
     return WordBpe(library.normalizer, library.pre_tokenizer, pattern, special_words, automaton)
 
 
-def encode(docs: DataFrame, tokenizer: WordBpe, column: str = "text") -> DataFrame:
+def encode(
+    docs: DataFrame,
+    tokenizer: WordBpe,
+    column: str = "text",
+    packed: bool = False,
+    with_decoded: bool = False,
+) -> DataFrame:
     """Add ``token_ids``, for the whole text, with nothing added, cut or padded.
 
+    The ids are a list, or if ``packed`` little-endian 32-bit integers as trainers read them.
+    ``with_decoded`` also adds what :func:`decode` would, without a second Python worker per task.
+
     A null, empty or blank text has no tokens. A special token that is spelled out in the text gets
     its id. Time is linear in the length of a text, even if it is one word.
     """
-    return annotate(
-        docs,
-        valid_text(column),
-        lambda texts: [tokenizer.encode(texts)],
-        "token_ids array<int>",
-        _SLICE_BYTES,
-    )
+
+    def compute(texts: pa.Array) -> Iterator[list[pa.Array]]:
+        for ids in tokenizer.encode(texts):
+            stored = packed_lists(list_lengths(ids), ids.flatten().to_numpy()) if packed else ids
+            yield [stored, tokenizer.decode(ids)] if with_decoded else [stored]
+
+    schema = "token_ids binary" if packed else "token_ids array<int>"
+    schema += ", decoded string" if with_decoded else ""
+    return annotate_in_parts(docs, valid_text(column), compute, schema, _SLICE_BYTES)
 
 
 def decode(docs: DataFrame, tokenizer: WordBpe, column: str = "token_ids") -> DataFrame:

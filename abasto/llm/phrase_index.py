@@ -21,7 +21,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from abasto.llm.arrays import Words, list_array, list_lengths, offsets_of, ranges, split_words
+from abasto.llm.arrays import (
+    Words,
+    list_array,
+    list_lengths,
+    offsets_of,
+    packed_lists,
+    ranges,
+    split_words,
+)
 from abasto.llm.batches import annotate, slices, valid_text
 from abasto.llm.corpus import ROW_KEY, keyed_texts
 from abasto.operators.lookups import lookup_join
@@ -145,9 +153,7 @@ def _invert_segment(
     n_terms = len(words.vocabulary)
     by_term = np.sort(words.ids.astype(np.int64) * _TERM_STRIDE + np.arange(len(words.ids)))
     n_postings = np.bincount(words.ids, minlength=n_terms)
-    offsets, positions = (4 * offsets_of(n_postings)).astype(np.int32), by_term.astype("<i4")
-    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(positions)]
-    lists = pa.Array.from_buffers(pa.binary(), n_terms, buffers)
+    lists = packed_lists(n_postings, by_term & (_TERM_STRIDE - 1))
     columns = [np.full(n_terms, segment), words.vocabulary, n_postings, lists, pa.nulls(n_terms)]
     yield pa.record_batch(columns, schema=schema)
 

@@ -7,16 +7,12 @@ compare; call the operators for the texts, spans and tokens themselves.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.llm import bpe, pii
-from abasto.llm.arrays import list_lengths, offsets_of
 from abasto.llm.decontamination import contamination
 from abasto.llm.jaccard import jaccard_groups
 from abasto.llm.language import fit_languages, identify_languages
@@ -102,12 +98,12 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again."""
     tokenizer = default_tokenizer(tokenizer_dir)
-    round_trip = bpe.decode(bpe.encode(_on_all_cores(spark, folder), tokenizer), tokenizer)
-    return round_trip.select(
+    encoded = bpe.encode(_on_all_cores(spark, folder), tokenizer, packed=True, with_decoded=True)
+    return encoded.selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_id_digests, "string")("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "length(token_ids) div 4 AS n_tokens",
+        "sha2(token_ids, 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
     )
 
 
@@ -163,10 +159,3 @@ def _on_all_cores(spark: SparkSession, folder: str) -> DataFrame:
 def _listed(spans: str) -> Column:
     pieces = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
     return F.array_join(pieces, ",")
-
-
-def _id_digests(token_ids: pa.Array) -> pa.Array:
-    """SHA-256 of each list of ids as little-endian unsigned 32-bit integers."""
-    flat = token_ids.flatten().to_numpy().astype("<i4", copy=False)
-    lists = np.split(flat, offsets_of(list_lengths(token_ids))[1:-1])
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in lists], pa.string())

@@ -67,7 +67,7 @@ PIECES = st.text() | st.sampled_from(["<|endoftext|>", "'s", "'LL", " ", "\n", "
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.lists(PIECES, max_size=6).map("".join), min_size=1, max_size=4))
 def test_any_text_is_encoded_as_by_the_library(tokenizer, library, texts):
-    ids = tokenizer.encode(pa.array(texts))
+    (ids,) = tokenizer.encode(pa.array(texts))
     round_trips = zip(ids.to_pylist(), tokenizer.decode(ids).to_pylist())
     assert list(round_trips) == list(map(library, texts))
 
