@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from abasto.llm.corpus import ROW_KEY, without_rows
 from abasto.llm.phrase_index import PhraseIndex, build_index, with_words
 from abasto.operators.lookups import lookup_join
+from abasto.session import materialize_steps
 
 WINDOW_WORDS = 13
 MIN_PERCENT_HIT = 5
@@ -78,6 +79,10 @@ def drop_contaminated(
     width: int = WINDOW_WORDS,
     min_percent_hit: int = MIN_PERCENT_HIT,
 ) -> DataFrame:
-    """The rows of ``docs`` that :func:`contamination` finds clean, unchanged."""
-    found = contamination(build_index(docs), benchmark, width, min_percent_hit)
-    return without_rows(docs, found.where("contaminated"))
+    """The rows of ``docs`` that :func:`contamination` finds clean. The index is not kept."""
+
+    def contaminated() -> DataFrame:
+        found = contamination(build_index(docs), benchmark, width, min_percent_hit)
+        return found.where("contaminated").select(*ROW_KEY)
+
+    return without_rows(docs, materialize_steps(docs.sparkSession, "contaminated", contaminated))
