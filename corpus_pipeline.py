@@ -42,9 +42,8 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens``, and ``decoded``, the text that the ids stand for."""
-    tokenizer = default_tokenizer()
-    encoded = bpe.encode(docs, tokenizer).withColumn("n_tokens", F.size("token_ids").cast("long"))
-    return bpe.decode(encoded, tokenizer)
+    encoded = bpe.encode(docs, default_tokenizer(), with_decoded=True)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
