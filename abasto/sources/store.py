@@ -18,7 +18,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from abasto.session import run_together
+from abasto.session import hadoop_path, run_together
 
 _MARKER = "_COMPLETE"
 
@@ -33,7 +33,7 @@ class VersionedFolder:
     def versions(self) -> dict[int, str]:
         """The path of each complete version, oldest first."""
         root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.root)
-        file_system, pattern = _hadoop_path(self.spark, f"{root}/v[0-9]*-*/{_MARKER}")
+        file_system, pattern = hadoop_path(self.spark, f"{root}/v[0-9]*-*/{_MARKER}")
         markers = file_system.globStatus(pattern) or []
         names = sorted(marker.getPath().getParent().getName() for marker in markers)
         return {int(name[1:].partition("-")[0]): f"{self.root}/{name}" for name in names}
@@ -87,14 +87,9 @@ def write_datasets(
 
 def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> None:
     """Write a small document to a file that does not exist yet."""
-    file_system, target = _hadoop_path(spark, path)
+    file_system, target = hadoop_path(spark, path)
     stream = file_system.create(target, False)
     try:
         stream.write(json.dumps(content, indent=2, ensure_ascii=False).encode())
     finally:
         stream.close()
-
-
-def _hadoop_path(spark: SparkSession, path: str) -> tuple[Any, Any]:
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
