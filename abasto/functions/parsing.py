@@ -9,8 +9,9 @@ from abasto.functions.sqltext import literal
 
 _MANTISSA = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 _PLAIN_NUMBER = r"[+-]?[0-9]++(?:\.[0-9]*+)?"
-_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]{1,3})?"
-_EXTREME_NUMBER = _MANTISSA + r"[eE][+-]?[0-9]++"
+_NUMBER = r"(?![+-]?[0.]++[eE])" + _MANTISSA + r"(?:[eE][+-]?[0-9]{1,3})?"
+_ANY_NUMBER = _MANTISSA + r"(?:[eE][+-]?[0-9]++)?"
+_NUMBER_PARTS = r"\A *+([+-]?)([0-9]*+)\.?([0-9]*+)[eE]?(\S*+)"
 _DATE_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?: (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
@@ -30,12 +31,13 @@ def parsed(text: str, data_type: str) -> str:
     if data_type in _INTEGER_TYPES:
         return f"""IF({_is(text, _PLAIN_NUMBER)},
             try_cast(substring_index({text}, '.', 1) AS {data_type}),
-            try_cast({parsed(text, "decimal(38,19)")} AS {data_type}))"""
+            IF({_is(text, _ANY_NUMBER)}, try_cast({_whole_part(text)} AS {data_type}), NULL))"""
     if data_type == "double" or data_type.startswith("decimal"):
-        # An exponent in the millions would take minutes to expand digit by digit.
+        # An exponent in the millions would take minutes to expand digit by digit, and a large one
+        # on a zero would be taken for an overflow. Both go by way of a double.
         return f"""CASE
             WHEN {_is(text, _NUMBER)} THEN try_cast({text} AS {data_type})
-            WHEN {_is(text, _EXTREME_NUMBER)} THEN try_cast(double({text}) AS {data_type})
+            WHEN {_is(text, _ANY_NUMBER)} THEN try_cast(double({text}) AS {data_type})
         END"""
     raise ValueError(f"Cell text cannot be read as {data_type!r}")
 
@@ -54,6 +56,17 @@ def fails_to_parse(text: str, data_type: str) -> str:
     return f"({text} <> '' AND {parsed(text, data_type)} IS NULL)"
 
 
+def _whole_part(number: str) -> str:
+    """The digits before the point, which is moved as text so that nothing is ever rounded."""
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({number}, {literal(_NUMBER_PARTS)}, {group})" for group in (1, 2, 3, 4)
+    )
+    point = f"length({whole}) + coalesce(try_cast({exponent} AS double), 0)"
+    # With twenty zeros after it, any digit but 0 is too large for every integer type.
+    n_digits = f"int(greatest(0, least({point}, length({number}) + 20)))"
+    return f"concat({sign}, '0', rpad(concat({whole}, {fraction}), {n_digits}, '0'))"
+
+
 def _is(text: str, pattern: str) -> str:
     whole_text = literal(rf"\A *+{pattern} *+\z")
     return f"{text} RLIKE {whole_text}"

@@ -93,6 +93,12 @@ def test_keys_keep_their_parts_apart(spark):
             ],
         ),
         ("int", {"2147483647.9": 2**31 - 1, "1e2": 100}, ["2147483648", "3E9"]),
+        (
+            "int",
+            {f".{'9' * 20}": 0, f"0.{'9' * 20}E0": 0, "0E50": 0, f"-.{'0' * 60}129e+62": -12},
+            ["1e", "e1"],
+        ),
+        ("decimal(18,3)", {"0E50": 0, "-0.0e+999": 0}, []),
         (
             "decimal(18,2)",
             {"2.005": Decimal("2.01"), "-2.005": Decimal("-2.01"), "1.5e1": 15, "1E-9999": 0},
