@@ -10,7 +10,7 @@ from abasto.extracts import CRITICAL_PARTS, EXTRACT_NAMES, EXTRACTS, HEADER_ALIA
 from abasto.functions.sqltext import quoted
 from abasto.operators.casting import cast_columns
 from abasto.operators.checks import MissingColumnsError, require_columns
-from abasto.session import run_together
+from abasto.session import run_together, tune
 
 # Order means nothing in these extracts, so they carry no src_row.
 UNORDERED = (STOCK, CRITICAL_PARTS)
@@ -35,8 +35,11 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One table with its declared columns. A missing column is an error, not a column of nulls."""
-    table = spark.read.parquet(table_path(folder, name))
+    """One table with its declared columns. A missing column is an error, not a column of nulls.
+
+    Every query starts here, so this is also where a caller's session is tuned.
+    """
+    table = tune(spark).read.parquet(table_path(folder, name))
     columns = [field.split()[0] for field in SCHEMAS[name].split(", ")]
     require_columns(table, columns, name)
     return table if table.columns == columns else table.selectExpr(*columns)

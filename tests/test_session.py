@@ -1,10 +1,12 @@
 """Session settings and the shared folder."""
 
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
 
-from abasto.session import scratch_folder, shared_folder, tune
+from abasto.queries import cleaning
+from abasto.session import materialize, materialize_steps, scratch_folder, shared_folder, tune
 from tests.support import settings
 
 
@@ -28,3 +30,25 @@ def test_tuning_fills_gaps_but_respects_the_owner_s_choices(spark, caplog):
     with settings(spark, {factor: "9", "spark.sql.adaptive.enabled": "false"}):
         assert float(tune(spark).conf.get(factor)) == 9
     assert "spark.sql.adaptive.enabled is off" in caplog.text
+
+
+def test_a_query_tunes_the_caller_s_session_but_keeps_its_broadcast_limit(spark, sample):
+    own = spark.newSession()
+    own.conf.set("spark.sql.autoBroadcastJoinThreshold", "1MB")
+    cleaning.stock_by_material(own, sample)
+    assert "RocksDB" in own.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert own.conf.get("spark.sql.adaptive.autoBroadcastJoinThreshold", None) is None
+
+
+def test_a_job_s_own_steps_are_removed_and_nothing_else(spark):
+    def file_of(rows):
+        return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+    def build():
+        step = materialize(earlier.selectExpr("id + 1 AS id"), "step")
+        steps.append(file_of(step))
+        return step.groupBy().sum("id")
+
+    earlier, steps = materialize(spark.range(3), "earlier"), []
+    assert materialize_steps(spark, "job", build).first()[0] == 6
+    assert file_of(earlier).exists() and not steps[0].exists()
