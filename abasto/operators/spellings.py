@@ -8,7 +8,7 @@ thousand variants of one name need a thousand links, not half a million.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations, groupby
 
 import numpy as np
@@ -25,6 +25,9 @@ from abasto.session import spread
 # Up to this length a name has at most a few hundred subsequences that could make it near another.
 _SHORT = 12
 
+# A task forgets what it has connected after this many names, which only costs redundant links.
+_NAMES_REMEMBERED = 500_000
+
 
 def spelling_links(
     rows: DataFrame, column: str, threshold: int = 80, tile_size: int = TILE_SIZE
@@ -56,21 +59,61 @@ def _short_links(names: DataFrame, threshold: int) -> DataFrame:
     return joined.where(f"a <> b AND {is_near}").select("a", "b")
 
 
-def _long_links(names: DataFrame, threshold: int, tile_size: int) -> DataFrame:
-    """A long name is cut into more pieces than it may have edits, so a near name contains one.
+def piece_keys(name: str, threshold: int) -> set[str]:
+    """What a long name looks for. Every near name that is no longer has one as a substring key.
 
-    This is the pigeonhole filter of Li et al., 2011. Names that meet on a piece are compared within
-    bounded tiles, which hand on only the links that connect something new.
+    The name is cut into more pieces than it may have edits. Then some piece number ``n`` is
+    unedited and has ``n`` edits before it (Li et al., 2011), which also bounds how far it can have
+    moved. A key has the piece, and bands of the partner's length and of the place in it.
     """
-    edit_percent = 2 * (100 - threshold)
-    n_pieces = f"ceil(length(name) * {edit_percent} / 100)"
-    # The widest pieces that fit into a name of any length; the rounding repeats after 100.
-    lengths = range(_SHORT + 1, _SHORT + 101)
-    width = min(length // math.ceil(length * edit_percent / 100) for length in lengths)
+    width, size, keys = _piece_width(threshold), len(name), set()
+    shortest = threshold * size // (200 - threshold) + 1
+    while shortest <= size:
+        band = _band_width(shortest)
+        longest = min(size, shortest // band * band + band - 1)
+        max_edits = ((100 - threshold) * (size + longest) - 1) // 100
+        max_added = (max_edits - (size - longest)) // 2
+        max_dropped = size - threshold * (size + shortest) // 200 - 1
+        for n in range(max_edits + 1):
+            at, later_edits = n * width, max_edits - n
+            earliest = at - min(n, max_dropped, size - shortest + later_edits)
+            latest = at + min(n, max_added, later_edits - (size - longest))
+            places = range(earliest // band, latest // band + 1)
+            keys.update(_key(name[at : at + width], shortest, place * band) for place in places)
+        shortest = longest + 1
+    return keys
+
+
+def substring_keys(name: str, threshold: int) -> set[str]:
+    """What a name offers to :func:`piece_keys`."""
+    width = _piece_width(threshold)
+    return {_key(name[at : at + width], len(name), at) for at in range(len(name) - width + 1)}
+
+
+def _key(piece: str, length: int, place: int) -> str:
+    band = _band_width(length)
+    return f"{length // band * band}/{place // band}/{piece}"
+
+
+def _band_width(length: int) -> int:
+    """A power of two from a sixteenth to an eighth of the length."""
+    return 1 << max(length.bit_length() - 4, 0)
 
-    def pieces(rows: DataFrame, starts: str) -> DataFrame:
-        found = f"array_distinct(transform({starts}, at -> substr(name, int(at), {width})))"
-        return rows.selectExpr(f"explode({found}) AS piece", "name")
+
+def _piece_width(threshold: int) -> int:
+    """The widest pieces that fit into a long name of any length; the rounding repeats after 50."""
+    lengths = range(_SHORT + 1, _SHORT + 51)
+    return min(length // math.ceil(length * (100 - threshold) / 50) for length in lengths)
+
+
+def _long_links(names: DataFrame, threshold: int, tile_size: int) -> DataFrame:
+    """Names that meet on a key are compared in tiles, which hand on only links that are news."""
+
+    def keyed(condition: str, keys: Callable[[str, int], set[str]]) -> DataFrame:
+        def expand(rows: Iterator[tuple]) -> Iterator[tuple]:
+            return ((key, name) for (name,) in rows for key in keys(name, threshold))
+
+        return map_rows(spread(names.where(condition), "name"), expand, "piece string, name string")
 
     def link_tiles(rows: Iterator[tuple]) -> Iterator[tuple]:
         linker = _Linker(threshold)
@@ -78,16 +121,13 @@ def _long_links(names: DataFrame, threshold: int, tile_size: int) -> DataFrame:
             sides = {True: [], False: []}
             for _, _, is_left, name in tile:
                 sides[is_left].append(name)
+            if len(linker) > _NAMES_REMEMBERED:
+                linker = _Linker(threshold)
             yield from linker.links(sides[True], sides[False])
 
-    long = names.where(f"length(name) > {_SHORT}")
-    partners = names.where(f"length(name) * {200 - threshold} > {threshold * (_SHORT + 1)}")
-    tiles = into_tiles(
-        pieces(long, f"sequence(1, {n_pieces} * {width}, {width})"),
-        pieces(partners, f"sequence(1, length(name) - {width - 1})"),
-        "piece",
-        tile_size,
-    )
+    may_be_near = f"length(name) * {200 - threshold} > {threshold * (_SHORT + 1)}"
+    long = keyed(f"length(name) > {_SHORT}", piece_keys)
+    tiles = into_tiles(long, keyed(may_be_near, substring_keys), "piece", tile_size)
     # Which links are kept depends on the order, so it is total: a repeated task keeps the same.
     order = ["piece", "tile", "is_left", "name"]
     return map_rows(
@@ -103,6 +143,9 @@ class _Linker:
         self._numbers: dict[str, int] = {}
         self._connected = DisjointSets()
 
+    def __len__(self) -> int:
+        return len(self._numbers)
+
     def links(self, longer: list[str], partners: list[str]) -> Iterator[tuple[str, str]]:
         if not partners:
             return
