@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.session import materialize, spread
 
-TILE_SIZE = 1_000
+TILE_SIZE = 300
 
 
 def into_tiles(

@@ -45,7 +45,8 @@ def similar_texts(
             _large_pairs(sets, at_least, large, tile_size),
         ]
     )
-    halves = set_pairs.join(texts.selectExpr("set_id AS a", "text AS text_a"), "a")
+    first_texts = texts.selectExpr("set_id AS a", "text AS text_a")
+    halves = tiled_join(set_pairs, first_texts, "a", tile_size)
     return (
         tiled_join(halves, texts.selectExpr("set_id AS b", "text AS text_b"), "b", tile_size)
         .where("a <> b OR text_a < text_b")

@@ -11,9 +11,11 @@ from abasto.extracts import WORK_ORDERS
 from abasto.functions import codes, rules
 from abasto.functions.measures import elapsed_days
 from abasto.operators.dedupe import latest_per_key
-from abasto.operators.lookups import Lookup, guarded_join, lookup_join
+from abasto.operators.lookups import Lookup, guarded_join, lookup_join, membership_flag, union_all
 from abasto.operators.ordering import number_rows, scan_in_order
+from abasto.operators.tiles import TILE_SIZE, tiled_join
 from abasto.plans import prepare
+from abasto.session import materialize
 
 DOCUMENT_FACTS = (
     "posting_date",
@@ -108,12 +110,12 @@ def sorted_by_recency(postings: DataFrame) -> DataFrame:
 
 
 def line_posting_history(
-    requisitions: DataFrame, postings: DataFrame, page_rows: int = 10_000
+    requisitions: DataFrame, postings: DataFrame, tile_size: int = TILE_SIZE
 ) -> DataFrame:
     """Every posting behind each requested item, numbered in time; an empty row if it has none.
 
-    Postings are numbered per order line, before lines that share one multiply them. They meet the
-    lines in pages of ``page_rows``, which shares out a blanket order's history among tasks.
+    Postings are numbered per order line, before lines that share one multiply them. The two meet in
+    tiles, which shares out a blanket order with many lines and many postings among tasks.
     """
     dates = ("posting_date", "receipt_date", "invoice_date")
     entries = documents(postings).selectExpr("order_ref", "src_row AS posting_row", *dates)
@@ -123,23 +125,16 @@ def line_posting_history(
         [F.asc_nulls_last("posting_date"), "posting_row"],
         position="seq",
         previous={"previous_date": "posting_date"},
-    ).withColumn("page", F.expr(f"(seq - 1) div {page_rows}"))
-
-    last_page = F.expr(f"(count(*) - 1) div {page_rows} AS last_page")
-    last_pages = entries.groupBy("order_ref").agg(last_page)
-    # A line without postings gets a page of its own, so those without an order are spread too.
-    pages = "coalesce(sequence(0L, last_page), array(xxhash64(src_row)))"
-    return (
-        lookup_join(prepare.requisition_lines(requisitions), last_pages, "order_ref")
-        .selectExpr("src_row AS line_row", "order_ref", f"explode({pages}) AS page")
-        .join(numbered, ["order_ref", "page"], "left")
-        .selectExpr(
-            "line_row",
-            "posting_row",
-            "seq",
-            *dates,
-            "datediff(posting_date, previous_date) AS days_since_previous",
-        )
+    )
+    lines = prepare.requisition_lines(requisitions).select("src_row", "order_ref")
+    lines = materialize(membership_flag(lines, entries, "order_ref", "is_posted"), "lines")
+    pairs = tiled_join(lines.where("is_posted"), numbered, "order_ref", tile_size)
+    return union_all([pairs, lines.where("NOT is_posted")]).selectExpr(
+        "src_row AS line_row",
+        "posting_row",
+        "seq",
+        *dates,
+        "datediff(posting_date, previous_date) AS days_since_previous",
     )
 
 
