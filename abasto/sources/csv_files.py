@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from abasto.extracts import Extract
+from abasto.extracts import EXTRACT_NAMES, Extract
 from abasto.functions.sqltext import literal
 from abasto.operators.casting import cast_columns
-from abasto.session import spread
+from abasto.operators.lookups import lookup_join, union_all
+from abasto.session import materialize, spread, spread_if_small
 
 IS_CSV = r"file_name RLIKE r'(?i)\.csv\z'"
 
@@ -25,6 +27,13 @@ _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)\n"
 _DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
 
 
+class CsvFiles(NamedTuple):
+    """A listing of files, and their records as text and as ``fields``."""
+
+    files: DataFrame
+    records: DataFrame
+
+
 def split_records(uploads: DataFrame, extract: Extract) -> DataFrame:
     """The records after the header of the extract's CSV files: ``record_no``, text and ``fields``.
 
@@ -35,9 +44,6 @@ def split_records(uploads: DataFrame, extract: Extract) -> DataFrame:
     decoded = "make_valid_utf8(string(payload))"
     text = rf"concat(trim(LEADING '{_BYTE_ORDER_MARK}' FROM {decoded}), '\n')"
     records = f"regexp_extract_all({text}, {literal(_RECORD)})"
-    fields = f"regexp_extract_all(concat(record, ','), {literal(f'({_FIELD}),')})"
-    unquoted = """IF(field LIKE '"%"',
-        replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
     record = r"trim(TRAILING '\r' FROM line)"
     lines = (
         files.selectExpr("file_id", "file_name", f"posexplode({records}) AS (index, line)")
@@ -45,8 +51,32 @@ def split_records(uploads: DataFrame, extract: Extract) -> DataFrame:
         .where("record_no > 1 AND record <> ''")
     )
     # One file may hold much of the data, so its records are shared out before the costly part.
-    shared_out = spread(lines, "file_id", "record_no")
-    return shared_out.selectExpr("*", f"transform({fields}, field -> {unquoted}) AS fields")
+    return _with_fields(spread(lines, "file_id", "record_no"))
+
+
+def read_folders(spark: SparkSession, paths: Mapping[str, str], names: str = "*") -> CsvFiles:
+    """The files that match ``names`` under a path per extract, and all their records, headers too.
+
+    Spark's reader streams through each file, so it may be of any size. Blank lines are no records
+    and are not counted. ``file_id`` follows the order of ``paths``, then the path of the file.
+    """
+    if not paths or not set(paths) <= set(EXTRACT_NAMES):
+        raise ValueError(f"Expected paths for some of {EXTRACT_NAMES}, got {tuple(paths)}")
+    scans = {kind: _raw_records(spark, str(path), names) for kind, path in paths.items()}
+    listing = [(kind, name) for kind, scan in scans.items() for name in sorted(scan.inputFiles())]
+    files = spark.createDataFrame(
+        [(number, *file) for number, file in enumerate(listing, 1)],
+        "file_id bigint, kind string, file_name string",
+    )
+    lines = union_all(scan.withColumn("kind", F.lit(kind)) for kind, scan in scans.items())
+    # One task reads a whole file, so its records get consecutive places.
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "csv-lines")
+    starts = lines.groupBy("kind", "file_name").agg(F.expr("min(place) - 1 AS start"))
+    starts = materialize(starts.join(files, ["kind", "file_name"]), "csv-files")
+    records = lookup_join(spread_if_small(lines, "place"), starts, "kind", "file_name").selectExpr(
+        *files.columns, "place - start AS record_no", "record"
+    )
+    return CsvFiles(files, _with_fields(records))
 
 
 def typed_records(records: DataFrame, extract: Extract) -> DataFrame:
@@ -64,10 +94,14 @@ def broken_records(records: DataFrame, extract: Extract) -> DataFrame:
 
 def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = None) -> None:
     """Write a new folder of CSV files, each with a header. Null and '' both become nothing."""
-    labelled = rows.toDF(*((headers or {}).get(column, column) for column in rows.columns))
+    times = {name: F.col(name).cast("string") for name, kind in rows.dtypes if "timestamp" in kind}
+    # A lone empty field is quoted, or it would be a blank line and no record.
+    is_lone = len(rows.columns) == 1
+    cells = rows.select(F.concat_ws("", *rows.columns)) if is_lone else rows.withColumns(times)
+    labelled = cells.toDF(*((headers or {}).get(column, column) for column in rows.columns))
     labelled.write.csv(
         path,
-        emptyValue="",
+        emptyValue='""' if is_lone else "",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         **_DIALECT,
@@ -77,3 +111,40 @@ def write_csv(rows: DataFrame, path: str, headers: Mapping[str, str] | None = No
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what :func:`write_csv` wrote, by position; a record that does not fit stops the job."""
     return spark.read.csv(path, schema, multiLine=True, mode="FAILFAST", **_DIALECT)
+
+
+def _raw_records(spark: SparkSession, path: str, names: str) -> DataFrame:
+    """The text of every record, whatever its number of fields.
+
+    The reader is told of one column. It hands over any wider record as it was written, in the
+    column for corrupt records.
+    """
+    scan = spark.read.csv(
+        path,
+        "only_field string, wider string",
+        multiLine=True,
+        columnNameOfCorruptRecord="wider",
+        pathGlobFilter=names,
+        recursiveFileLookup=True,
+        **_DIALECT | {"header": False},
+    )
+    text = rf"trim(TRAILING '\r' FROM trim(LEADING '{_BYTE_ORDER_MARK}' FROM line))"
+    record = f"""CASE
+        WHEN line IS NULL THEN '""'
+        WHEN wider IS NOT NULL OR line = '\\r' OR line LIKE '{_BYTE_ORDER_MARK}%' THEN {text}
+        ELSE concat('"', replace({text}, '"', '""'), '"')
+    END"""
+    return (
+        scan.withColumn("line", F.coalesce("wider", "only_field"))
+        .selectExpr("input_file_name() AS file_name", f"{record} AS record")
+        .where("record <> ''")
+    )
+
+
+def _with_fields(records: DataFrame) -> DataFrame:
+    fields = f"regexp_extract_all(concat(record, ','), {literal(f'({_FIELD}),')})"
+    unquoted = """IF(field LIKE '"%"',
+        replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
+    split = f"""IF(contains(record, '"'),
+        transform({fields}, field -> {unquoted}), split(record, ','))"""
+    return records.selectExpr("*", f"{split} AS fields")

@@ -6,6 +6,7 @@ import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from abasto.extracts import POSTINGS, Extract
 from abasto.session import materialize
@@ -27,24 +28,37 @@ def scan_files(
     uploads: DataFrame, file_format: str, quarantine: str, extract: Extract = POSTINGS
 ) -> Scan:
     """Read all ``xlsx`` uploads as raw sheet rows, or the ``csv`` uploads of ``extract``, typed."""
-    if file_format == "xlsx":
-        decoded = materialize(workbooks.decode_workbooks(uploads), "sheet-rows")
-        rows, rejected = workbooks.readable_rows(decoded), workbooks.unreadable_files(decoded)
-    elif file_format == "csv":
-        records = csv_files.split_records(uploads, extract)
-        rows = csv_files.typed_records(records, extract)
-        rejected = csv_files.broken_records(records, extract)
-    else:
+    if file_format == "csv":
+        return _scan_records(csv_files.split_records(uploads, extract), extract, quarantine)
+    if file_format != "xlsx":
         raise ValueError(f"Unknown file format {file_format!r}; use 'xlsx' or 'csv'")
-    rejected = publish_dataset(rejected, quarantine, "rejected")
-    if count := rejected.count():
-        unit = "workbooks" if file_format == "xlsx" else "CSV records"
-        log.warning("%d %s could not be read; they are listed under %s", count, unit, quarantine)
-    return Scan(rows, rejected)
+    decoded = materialize(workbooks.decode_workbooks(uploads), "sheet-rows")
+    rejected = _set_aside(workbooks.unreadable_files(decoded), "workbooks", quarantine)
+    return Scan(workbooks.readable_rows(decoded), rejected)
 
 
 def scan_folder(
     spark: SparkSession, path: str, extract: Extract, file_format: str, quarantine: str
 ) -> Scan:
     """As :func:`scan_files`, for a folder or glob of files that hold ``extract``."""
-    return scan_files(read_uploads(spark, {extract.name: path}), file_format, quarantine, extract)
+    paths = {extract.name: path}
+    if file_format != "csv":
+        return scan_files(read_uploads(spark, paths), file_format, quarantine, extract)
+    records = csv_files.read_folders(spark, paths, "*.[cC][sS][vV]").records
+    return _scan_records(records.where("record_no > 1").drop("kind"), extract, quarantine)
+
+
+def _scan_records(records: DataFrame, extract: Extract, quarantine: str) -> Scan:
+    """Records are split once and stored; only the broken ones keep their text."""
+    text_if_broken = F.when(F.size("fields") != len(extract.fields), F.col("record"))
+    stored = materialize(records.withColumn("record", text_if_broken), "csv-records")
+    broken = csv_files.broken_records(stored.where("record IS NOT NULL"), extract)
+    rejected = _set_aside(broken, "CSV records", quarantine)
+    return Scan(csv_files.typed_records(stored, extract), rejected)
+
+
+def _set_aside(rejected: DataFrame, unit: str, quarantine: str) -> DataFrame:
+    stored = publish_dataset(rejected, quarantine, "rejected")
+    if count := stored.count():
+        log.warning("%d %s could not be read; they are listed under %s", count, unit, quarantine)
+    return stored

@@ -120,6 +120,19 @@ def test_postings_come_back_from_csv_unchanged(spark, awkward, awkward_as_filed,
     assert rows_of(rejected, "n_fields", "record") == [(2, "too,few")]
 
 
+def test_a_folder_and_a_table_of_the_same_csv_files_give_the_same(spark, folder, tmp_path):
+    uploads = read_table(spark, folder, "uploads").where("kind = 'postings'")
+    (tmp_path / "in").mkdir()
+    for file in uploads.collect():
+        (tmp_path / "in" / f"{file.file_id} {file.file_name[-5:]}").write_bytes(file.payload)
+    from_table = scan_files(uploads, "csv", f"{tmp_path}/a")
+    from_folder = scan_folder(spark, f"{tmp_path}/in", POSTINGS, "csv", f"{tmp_path}/b")
+    columns = POSTINGS.columns
+    assert rows_of(from_folder.rows, *columns) == rows_of(from_table.rows, *columns) != []
+    shown = "record", "n_fields"
+    assert rows_of(from_folder.rejected, *shown) == rows_of(from_table.rejected, *shown)
+
+
 def test_a_folder_of_csv_files_with_stray_quotes_and_long_fields(spark, tmp_path):
     long_text = 'x""' * 100_000
     (tmp_path / "in").mkdir()
