@@ -18,7 +18,7 @@ from abasto.sources.store import VersionedFolder, write_datasets
 _IS_KNOWN_KIND = f"array_contains({literal(EXTRACT_NAMES)}, kind)"
 _MANIFEST = (
     "file_id bigint, batch_id bigint, kind string, file_name string, uploaded_at timestamp_ntz, "
-    "status string, reason string, n_rows bigint"
+    "n_bytes bigint, status string, reason string, n_rows bigint"
 )
 
 
@@ -44,7 +44,11 @@ class LandingArea:
             write_datasets(self.spark, datasets, path)
 
     def land_folders(self, paths: Mapping[str, str]) -> None:
-        """Land the files under a path per extract; a file is known by its path."""
+        """Land the new and the changed files under a path per extract.
+
+        A file is known by its path, length and modification time. One that is replaced lands as a
+        new file, after the rows that it had before.
+        """
         self.land(read_uploads(self.spark, paths, earlier=self.manifest()))
 
     def manifest(self) -> DataFrame:
@@ -71,9 +75,18 @@ class LandingArea:
 
 
 def resent_uploads(uploads: DataFrame) -> DataFrame:
-    """Files with the kind and bytes of an earlier one. They land again, and stock counts twice."""
+    """Files with the kind and bytes of an earlier one.
+
+    ``content`` is ``workbook`` for those that can land again, so that their stock counts twice.
+    The others, ``empty`` and ``not_workbook``, never land.
+    """
+    content = f"""CASE
+        WHEN length(payload) = 0 THEN 'empty'
+        WHEN {workbooks.IS_WORKBOOK} THEN 'workbook'
+        ELSE 'not_workbook'
+    END AS content"""
     hashed = uploads.selectExpr(
-        "file_id", "batch_id", "kind", "file_name", "sha2(payload, 256) AS digest"
+        "file_id", "batch_id", "kind", "file_name", content, "sha2(payload, 256) AS digest"
     )
     files = materialize(hashed, "upload-digests")
     originals = files.groupBy("kind", "digest").agg(F.expr("min(file_id) AS first_file_id"))
@@ -112,7 +125,7 @@ def _decoded_datasets(uploads: DataFrame) -> dict[str, DataFrame]:
     """Decode each workbook once, stored by extract so that every table reads only its own rows."""
     decoded = workbooks.decode_workbooks(uploads)
     decoded = decoded.selectExpr("*", f"IF({_IS_KNOWN_KIND}, kind, 'other') AS extract")
-    decoded = materialize(decoded.hint("rebalance", "extract"), "sheet-rows", "extract")
+    decoded = materialize(decoded, "sheet-rows", "extract")
     manifest = _manifest(uploads, decoded)
     failed = manifest.where("status <> 'landed'")
     return {
@@ -134,6 +147,7 @@ def _manifest(uploads: DataFrame, decoded: DataFrame) -> DataFrame:
         "kind",
         "file_name",
         "uploaded_at",
+        "n_bytes" if "n_bytes" in uploads.columns else "bigint(NULL) AS n_bytes",
         f"""CASE
             WHEN NOT {workbooks.IS_WORKBOOK} THEN 'not_workbook'
             WHEN error IS NOT NULL THEN 'unreadable'

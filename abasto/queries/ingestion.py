@@ -33,7 +33,7 @@ def upload_completeness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def resent_uploads(spark: SparkSession, folder: str) -> DataFrame:
-    """Files that were sent before, byte for byte, and would be counted twice."""
+    """Files that were sent before, byte for byte; those that are workbooks count twice."""
     return landing.resent_uploads(read_table(spark, folder, "uploads"))
 
 

@@ -12,14 +12,17 @@ from abasto.operators.lookups import union_all
 from abasto.operators.ordering import number_rows
 from abasto.session import materialize
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def read_uploads(
     spark: SparkSession, paths: Mapping[str, str], earlier: DataFrame | None = None
 ) -> DataFrame:
     """The files under a path, folder or glob per extract, as one hand-in.
 
-    ``file_id`` follows modification time, then path, and ``file_name`` is the whole path. Files
-    listed in ``earlier``, a manifest or table of uploads, are left out, and ids continue after its.
+    ``file_id`` follows modification time, then path, and ``file_name`` is the whole path.
+    ``uploaded_at`` is the modification time in UTC. Files that the manifest ``earlier`` lists with
+    the same path, length and time are left out, and ids continue after its.
     """
     if not paths or not set(paths) <= set(EXTRACT_NAMES):
         raise ValueError(f"Expected paths for some of {EXTRACT_NAMES}, got {tuple(paths)}")
@@ -27,12 +30,13 @@ def read_uploads(
         spark.read.load(str(path), "binaryFile").selectExpr(
             f"'{kind}' AS kind",
             "path AS file_name",
-            "CAST(modificationTime AS timestamp_ntz) AS uploaded_at",
+            f"timestampadd(MILLISECOND, unix_millis(modificationTime), {_EPOCH}) AS uploaded_at",
+            "length AS n_bytes",
             "content AS payload",
         )
         for kind, path in paths.items()
     )
-    identity = ["kind", "file_name"]
+    identity = ["kind", "file_name", "uploaded_at", "n_bytes"]
     listing = files.drop("payload")
     last_file = last_batch = None
     if earlier is not None:
@@ -40,12 +44,13 @@ def read_uploads(
         last_file, last_batch = earlier.agg(F.max("file_id"), F.max("batch_id")).first()
     # Stored, the listing has a known size, which usually spares shuffling the files to meet it.
     numbered = number_rows(listing, ["uploaded_at", "file_name", "kind"], "file_no")
-    joined = files.drop("uploaded_at").join(materialize(numbered, "file-listing"), identity)
+    joined = files.join(materialize(numbered, "file-listing"), identity)
     return joined.selectExpr(
         f"file_no + {last_file or 0} AS file_id",
         f"bigint({(last_batch or 0) + 1}) AS batch_id",
         "kind",
         "file_name",
         "uploaded_at",
+        "n_bytes",
         "payload",
     )

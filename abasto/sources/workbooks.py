@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 
 from abasto.operators.python_rows import map_rows
-from abasto.session import spread
+from abasto.session import spread_if_small
 from abasto.sources.xlsx import first_tab_rows
 
 IS_WORKBOOK = r"file_name RLIKE r'(?i)\.xlsx\z'"
@@ -17,7 +17,7 @@ def decode_workbooks(uploads: DataFrame) -> DataFrame:
     """The rows of each workbook's first tab; a damaged file gives one row with its ``error``."""
     workbooks = uploads.where(IS_WORKBOOK).select("file_id", "kind", "file_name", "payload")
     schema = "file_id bigint, kind string, sheet_row bigint, cells array<string>, error string"
-    return map_rows(spread(workbooks, "file_id"), _decode, schema)
+    return map_rows(spread_if_small(workbooks, "file_id"), _decode, schema)
 
 
 def readable_rows(decoded: DataFrame) -> DataFrame:

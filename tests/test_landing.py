@@ -1,11 +1,12 @@
 """Landing workbooks, and merging follow-up sheets into stored order lines."""
 
 from abasto.extracts import EXTRACTS, STOCK
+from abasto.plans.csv_landing import land_csv_folders
 from abasto.plans.landing import LandingArea
 from abasto.plans.order_changes import OrderBook
 from abasto.queries import ingestion
 from abasto.sources.tables import read_table
-from tests.support import assert_matches_sql, rows_of, stated, stopped_at, table
+from tests.support import assert_matches_sql, rows_of, settings, stated, stopped_at, table
 from tests.workbook import laid_out, upload, workbook
 
 
@@ -61,6 +62,38 @@ def test_only_new_files_of_a_folder_are_landed(spark, tmp_path):
     assert rows_of(area.manifest(), "batch_id") == [(1,), (2,)]
 
 
+def test_a_replaced_file_lands_again_and_an_untouched_one_does_not(spark, tmp_path):
+    (tmp_path / "other.xlsx").write_bytes(stock_workbook("same"))
+    area = LandingArea(spark, tmp_path / "landed")
+    for zone, materials in {"Asia/Tokyo": ["old"], "UTC": ["new", "newer"]}.items():
+        (tmp_path / "stock.xlsx").write_bytes(stock_workbook(*materials))
+        with settings(spark, {"spark.sql.session.timeZone": zone}):
+            area.land_folders({"stock": f"{tmp_path}/*.xlsx"})
+    landed = rows_of(area.table(STOCK), "file_id", "material")
+    assert landed == [(1, "same"), (2, "old"), (3, "new"), (3, "newer")]
+    assert rows_of(area.manifest(), "file_id", "n_rows") == [(1, 1), (2, 1), (3, 2)]
+
+
+def test_csv_files_land_by_their_own_headers(spark, tmp_path):
+    files = {
+        "stock/a.csv": 'Valor libre util.,x,Material,Libre utilización\n1.5,," 7,\n8",2\nfew\n,,9,',
+        "stock/b.csv": "Material,Libre utilización\n1,2\n",
+        "stock/c.csv": "",
+        "critical_parts/d e.csv": '\N{BYTE ORDER MARK}"Código SAP."\r\n007\r\n\r\n"a""b"\r\n \r\n',
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_bytes(text.encode())
+    paths = {kind: tmp_path / kind for kind in ("stock", "critical_parts")}
+    landed = land_csv_folders(spark, paths, f"{tmp_path}/out")
+    assert rows_of(landed["stock"]) == [(1, 1, " 7,\n8", 2, 1.5), (1, 3, "9", None, None)]
+    assert rows_of(landed["critical_parts"]) == [(4, 1, "007"), (4, 2, 'a"b'), (4, 3, " ")]
+    lacking = rows_of(landed["rejected_files"], "file_id", "missing")
+    assert lacking == [(2, ["Valor libre util."]), (3, sorted(STOCK.headers))]
+    assert rows_of(landed["rejected_records"], "file_id", "record_no", "n_fields") == [(1, 2, 1)]
+    assert landed["postings"].isEmpty()
+
+
 def test_order_sheets_can_be_merged_late_twice_and_after_a_stop(spark, awkward, tmp_path):
     po_lines, sheet_rows = (read_table(spark, awkward, name) for name in ("po_lines", "sheet_rows"))
     book = OrderBook(spark, str(tmp_path))
