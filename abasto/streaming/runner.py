@@ -7,8 +7,11 @@ from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from abasto.operators.checks import InputError
+from abasto.session import hadoop_path
 from abasto.sources.store import VersionedFolder
 from abasto.sources.tables import SCHEMAS, read_table, table_path
 
@@ -50,25 +53,48 @@ def backfill(
 ) -> DataFrame:
     """Feed stored tables to ``job`` in about ``batches`` batches each, and return its result.
 
-    A backfill that was stopped picks up where it was when it is run again with the same output.
+    Run again with the same output, a backfill picks up where it was, and takes in the files that
+    have been added since. As in any stream, a file must not change once it has been read.
     """
-    streams = (
-        _replay(spark, folder, name, f"{job.output}/staged/{name}", batches) for name in names
-    )
+    streams = (_replay(spark, folder, name, job.output, batches) for name in names)
     job.start(*streams).awaitTermination()
     return job.read()
 
 
-def _replay(spark: SparkSession, folder: str, name: str, staging: str, batches: int) -> DataFrame:
-    """Batches are made of whole files, so a table with too few is first copied as more."""
-    table = read_table(spark, folder, name)
-    if len(table.inputFiles()) < batches:
-        copies = VersionedFolder(spark, staging)
-        if not copies.versions():
-            writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
-            with copies.new_version() as path:
-                writer.parquet(table_path(path, name))
-        folder = copies.current()
-        table = read_table(spark, folder, name)
-    files_per_batch = math.ceil(len(table.inputFiles()) / batches)
-    return read_stream(spark, table_path(folder, name), name, files_per_batch)
+def _replay(spark: SparkSession, folder: str, name: str, output: str, batches: int) -> DataFrame:
+    """The table as a stream, with the same sources on every run into ``output``.
+
+    Batches are made of whole files. So if a job starts on too few, pieces of those files stand in
+    for them. The table's folder is watched all the same, for every other file.
+    """
+    table, path = read_table(spark, folder, name), table_path(folder, name)
+    n_files, is_folder = len(table.inputFiles()), _is_folder(spark, path)
+    staging = VersionedFolder(spark, f"{output}/staged/{name}")
+    is_new_job = not staging.versions() and not _is_folder(spark, f"{output}/progress")
+    if is_new_job and (n_files < batches or not is_folder):
+        writer = table.write.option("maxRecordsPerFile", math.ceil(table.count() / batches))
+        with staging.new_version() as staged:
+            writer.parquet(f"{staged}/pieces")
+            _files_of(table).write.parquet(f"{staged}/files")
+    if not staging.versions():
+        return read_stream(spark, path, name, math.ceil(n_files / batches))
+
+    replaced = spark.read.parquet(f"{staging.current()}/files").collect()
+    is_replaced = F.col("_metadata.file_path").isin([file.file_path for file in replaced])
+    if not is_new_job and set(_files_of(table.where(is_replaced)).collect()) != set(replaced):
+        raise InputError(f"files of {name} changed after they were read; start a new output")
+    pieces = f"{staging.current()}/pieces"
+    n_pieces = len(spark.read.schema(table.schema).parquet(pieces).inputFiles())
+    stream = read_stream(spark, pieces, name, math.ceil(n_pieces / batches))
+    if not is_folder:
+        return stream
+    return stream.union(read_stream(spark, path, name).where(~is_replaced))
+
+
+def _files_of(table: DataFrame) -> DataFrame:
+    return table.select("_metadata.file_path", "_metadata.file_size").distinct()
+
+
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, parsed = hadoop_path(spark, path)
+    return file_system.isDirectory(parsed)
