@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from abasto.functions.sqltext import quoted
 from abasto.operators.lookups import union_all
-from abasto.sources.store import VersionedFolder
+from abasto.sources import store
+from abasto.sources.store import PART, VersionedFolder
 
 
 class KeyedTable:
@@ -18,13 +20,24 @@ class KeyedTable:
 
     An upsert writes only its own rows. After ``max_changes`` upserts the next one writes a new
     snapshot instead, so that reading does not get slower without end.
+
+    ``part``, an integer that is always the same for a key, partitions the table. Readers can then
+    name the ``parts`` that they need.
     """
 
-    def __init__(self, spark: SparkSession, root: str, key: str, max_changes: int = 16) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        key: str,
+        max_changes: int = 16,
+        part: Column | None = None,
+    ) -> None:
         self.spark = spark
         self.root = root
         self.key = key
         self.max_changes = max_changes
+        self.part = part
         self._snapshots = VersionedFolder(spark, f"{root}/snapshots")
         self._changes = VersionedFolder(spark, f"{root}/changes")
         self._schema: StructType | None = None
@@ -33,16 +46,20 @@ class KeyedTable:
         """The number of the last upsert, or -1 if there has been none."""
         return max([-1, *self._snapshots.versions(), *self._changes.versions()])
 
-    def read(self, before: float = math.inf) -> DataFrame:
+    def parts_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which these rows belong."""
+        return store.parts_of(rows, self.part)
+
+    def read(self, before: float = math.inf, parts: Sequence[int] | None = None) -> DataFrame:
         """The current rows, or those from just before the upsert numbered ``before``."""
         paths = self._paths(before)
         if not paths:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
-        return self._merged(*map(self._load, paths.values()))
+        return self._merged(*(self._load(path, parts) for path in paths.values()))
 
-    def snapshot(self) -> DataFrame:
+    def snapshot(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The last snapshot alone: cheaper to read, and right for columns that never change."""
-        return self._load(self._snapshots.current())
+        return self._load(self._snapshots.current(), parts)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which must be unique by key.
@@ -59,7 +76,13 @@ class KeyedTable:
         if paths and folder is self._snapshots:
             rows = self._merged(*map(self._load, paths.values()), rows)
         with folder.new_version(version) as path:
-            rows.write.parquet(path)
+            if self.part is None:
+                rows.write.parquet(path)
+            else:
+                if not paths:
+                    # Without rows a partitioned write leaves no file to take the columns from.
+                    store.publish_dataset(rows.where("false"), f"{self.root}/layout", "columns")
+                store.write_parts(rows, path, self.part)
         self._schema = rows.schema
 
     def _paths(self, before: float = math.inf) -> dict[int, str]:
@@ -71,10 +94,15 @@ class KeyedTable:
         changes = {n: path for n, path in self._changes.versions().items() if start < n < before}
         return {start: snapshots[start], **changes}
 
-    def _load(self, path: str) -> DataFrame:
-        rows = self.spark.read.load(path, "parquet", self._schema)
-        self._schema = rows.schema
-        return rows
+    def _load(self, path: str, parts: Sequence[int] | None = None) -> DataFrame:
+        if self.part is None:
+            rows = self.spark.read.load(path, "parquet", self._schema)
+            self._schema = rows.schema
+            return rows
+        if self._schema is None:
+            self._schema = store.read_published(self.spark, f"{self.root}/layout", "columns").schema
+        rows = self.spark.read.load(path, "parquet", StructType([*self._schema]).add(PART, "long"))
+        return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
 
     def _merged(self, *layers: DataFrame) -> DataFrame:
         """The rows that no later layer replaces. Only the keys of the changes are aggregated."""

@@ -10,16 +10,18 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from abasto.session import hadoop_path, run_together
 
+PART = "part"
+
 _MARKER = "_COMPLETE"
 
 
@@ -32,10 +34,7 @@ class VersionedFolder:
 
     def versions(self) -> dict[int, str]:
         """The path of each complete version, oldest first."""
-        root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.root)
-        file_system, pattern = hadoop_path(self.spark, f"{root}/v[0-9]*-*/{_MARKER}")
-        markers = file_system.globStatus(pattern) or []
-        names = sorted(marker.getPath().getParent().getName() for marker in markers)
+        names = (marker.split("/")[-2] for marker in self._glob(_MARKER))
         return {int(name[1:].partition("-")[0]): f"{self.root}/{name}" for name in names}
 
     def current(self) -> str:
@@ -50,6 +49,21 @@ class VersionedFolder:
         paths = [f"{path}/{dataset}" for path in self.versions().values()]
         return self.spark.read.schema(schema).parquet(*paths)
 
+    def read_parts(self, dataset: str, schema: StructType, parts: Iterable[int]) -> DataFrame:
+        """As :meth:`read_all`, for only some partitions of what :func:`write_parts` wrote."""
+        wanted = f"{PART}={{{','.join(map(str, parts))}}}"
+        found = self._glob(f"{dataset}/{wanted}")
+        complete = set(self.versions().values())
+        paths = [path for path in found if path.rsplit("/", 2)[0] in complete]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _glob(self, within_version: str) -> list[str]:
+        root = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.root)
+        file_system, pattern = hadoop_path(self.spark, f"{root}/v[0-9]*-*/{within_version}")
+        depth = within_version.count("/") + 2
+        found = (status.getPath().toString() for status in file_system.globStatus(pattern) or [])
+        return sorted("/".join([self.root, *path.split("/")[-depth:]]) for path in found)
+
     @contextmanager
     def new_version(self, number: int | None = None) -> Iterator[str]:
         """Yield a fresh path, and mark it complete if the block ends without an error."""
@@ -77,6 +91,16 @@ def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_parts(rows: DataFrame, path: str, part: Column) -> None:
+    """Write Parquet partitioned by an integer with few values; a large part gets several files."""
+    rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+
+
+def parts_of(rows: DataFrame, part: Column) -> list[int]:
+    """The partitions that :func:`write_parts` would put the rows in."""
+    return [number for (number,) in rows.select(part).distinct().collect()]
+
+
 def write_datasets(
     spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:

@@ -13,9 +13,9 @@ from abasto.extracts import POSTINGS
 from abasto.functions import codes, rules
 from abasto.operators.dedupe import latest_per_key
 from abasto.plans import prepare
-from abasto.session import checkpoint, run_together
+from abasto.session import materialize, run_together
 from abasto.sources.keyed_table import KeyedTable
-from abasto.sources.store import VersionedFolder, write_dataset
+from abasto.sources.store import VersionedFolder, parts_of, write_parts
 from abasto.sources.tables import SCHEMAS
 from abasto.streaming import runner
 
@@ -26,6 +26,7 @@ _DAILY_COUNTS = {
     "n_invoices": "invoice_date",
     "n_posted": "posting_date",
 }
+_ENTRY_MONTH = "100 * year(entry_date) + month(entry_date)"
 
 
 class PostingStatus:
@@ -70,8 +71,8 @@ class DailyPostings:
 
     A copy may come at any time, so fingerprints are kept for good. They go to a table instead of
     Spark's deduplication state, which would grow without end and send all copies of a posting to
-    one task. A batch is checked only against the range of days that it spans, and its fingerprints
-    and the new counts are committed together.
+    one task. The table is partitioned by month, and a batch reads only the months that occur in
+    it. Its fingerprints and the new counts are committed together.
     """
 
     def __init__(self, spark: SparkSession, output: str) -> None:
@@ -108,18 +109,19 @@ class DailyPostings:
             F.unhex(codes.hash_key(*POSTINGS.columns)).alias("fingerprint"),
             *(F.expr(f"bigint({at} IS NOT NULL) AS {name}") for name, at in _DAILY_COUNTS.items()),
         )
-        unseen = entries.distinct() if is_first else self._unseen(entries)
-        counts = write_dataset(unseen, f"{path}/seen").drop("fingerprint")
+        unseen = materialize(entries.distinct(), "fingerprints")
+        if not is_first:
+            unseen = materialize(self._unseen(unseen), "fingerprints")
+        write_parts(unseen, f"{path}/seen", F.expr(_ENTRY_MONTH))
+        counts = unseen.drop("fingerprint")
         if not is_first:
             counts = counts.unionByName(self.read())
         sums = (F.expr(f"sum({name}) AS {name}") for name in _DAILY_COUNTS)
         counts.groupBy("entry_date").agg(*sums).write.parquet(f"{path}/counts")
 
     def _unseen(self, entries: DataFrame) -> DataFrame:
-        first, last = entries.agg(F.min("entry_date"), F.max("entry_date")).first()
-        seen = self._batches.read_all("seen", entries.schema)
-        same_days = seen.where(F.col("entry_date").between(first, last))
+        months = parts_of(entries, F.expr(_ENTRY_MONTH))
+        seen = self._batches.read_parts("seen", entries.schema, months)
         # Finding the copies first lets a small batch be broadcast, so the history is only scanned.
-        distinct = checkpoint(entries.distinct())
-        copies = same_days.join(distinct, "fingerprint", "left_semi")
-        return distinct.join(copies, "fingerprint", "left_anti")
+        copies = seen.join(entries, "fingerprint", "left_semi")
+        return entries.join(copies, "fingerprint", "left_anti")

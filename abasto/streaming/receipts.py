@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from abasto.operators.lookups import union_all
+from abasto.operators.tiles import tiled_join
 from abasto.plans import prepare
-from abasto.sources.store import VersionedFolder, write_dataset
+from abasto.session import materialize
+from abasto.sources.store import VersionedFolder, parts_of, write_parts
 from abasto.streaming import runner
 
 _SCHEMA = "order_row bigint, posting_row bigint, po_no bigint, supplier string, lead_days int"
@@ -19,8 +21,9 @@ class OrderReceipts:
 
     Either side may come first and arbitrarily late, so nothing can ever be forgotten. Both sides
     are therefore kept in a table and not in the state of a stream-stream join, where a blanket
-    order's postings would pile up in one partition. A batch is joined with itself and with the
-    stored rows of nearby dates, and Spark splits hot keys in those joins.
+    order's postings would pile up in one partition. The table is partitioned by periods of
+    ``max_days``, and a batch reads only those next to its own dates. A line with many pairs is
+    joined in tiles, on many tasks.
     """
 
     def __init__(self, spark: SparkSession, output: str, max_days: int = 60) -> None:
@@ -49,30 +52,41 @@ class OrderReceipts:
         if batch_no in self._batches.versions():
             return
         with self._batches.new_version(batch_no) as path:
-            new = write_dataset(events, f"{path}/events")
-            first, last = (day or 0 for day in new.agg(F.min("day"), F.max("day")).first())
-            old = self._batches.read_all("events", new.schema).where(
-                f"day BETWEEN {first - self.max_days} AND {last + self.max_days}"
-            )
-            matches = self._matches(new, old.union(new)).union(self._matches(old, new))
-            matches.write.parquet(f"{path}/matches")
-
-    def _matches(self, orders: DataFrame, receipts: DataFrame) -> DataFrame:
-        """Joining on periods as well keeps an old order from meeting its line's every receipt."""
+            new, period = materialize(events, "events"), F.expr(self._period("day"))
+            write_parts(new, f"{path}/events", period)
+            nearby = {own + step for own in parts_of(new, period) for step in (-1, 0, 1)}
+            old = self._batches.read_parts("events", new.schema, nearby)
+            same_lines = old.join(new.select("order_ref").distinct(), "order_ref", "left_semi")
+            self._matches(new, same_lines).write.parquet(f"{path}/matches")
 
-        def period(day: str) -> str:
-            return f"floor(({day}) / {self.max_days + 1})"
+    def _matches(self, new: DataFrame, old: DataFrame) -> DataFrame:
+        """New orders with all receipts, and old orders with new receipts, in one join.
 
-        periods = f"sequence({period('day')}, {period(f'day + {self.max_days}')})"
-        orders = orders.where("order_row IS NOT NULL").drop("posting_row")
-        receipts = receipts.where("posting_row IS NOT NULL").selectExpr(
-            "order_ref", "posting_row", "day AS receipt_day", f"{period('day')} AS period"
+        Joining on periods as well keeps an old order from meeting its line's every receipt.
+        """
+        events = new.withColumn("is_new", F.lit(True)).unionByName(
+            old.withColumn("is_new", F.lit(False))
+        )
+        periods = f"sequence({self._period('day')}, {self._period(f'day + {self.max_days}')})"
+        meeting = "concat_ws('/', order_is_new, period, order_ref) AS meeting"
+        orders = (
+            events.where("order_row IS NOT NULL")
+            .selectExpr("*", f"explode({periods}) AS period", "is_new AS order_is_new")
+            .selectExpr(meeting, "order_row", "po_no", "supplier", "day")
+        )
+        partners = "explode(IF(is_new, array(true, false), array(true))) AS order_is_new"
+        receipts = (
+            events.where("posting_row IS NOT NULL")
+            .selectExpr("*", f"{self._period('day')} AS period", partners)
+            .selectExpr(meeting, "posting_row", "day AS receipt_day")
         )
         return (
-            orders.selectExpr("*", f"explode({periods}) AS period")
-            .join(receipts, ["order_ref", "period"])
+            tiled_join(orders, receipts, "meeting")
             .selectExpr(
                 "order_row", "posting_row", "po_no", "supplier", "receipt_day - day AS lead_days"
             )
             .where(f"lead_days BETWEEN 0 AND {self.max_days}")
         )
+
+    def _period(self, day: str) -> str:
+        return f"floor(({day}) / {self.max_days + 1})"
