@@ -15,8 +15,10 @@ from pyspark.sql import SparkSession
 from abasto.extracts import EXTRACT_NAMES
 from abasto.operators.checks import InputError
 from abasto.plans import publishing
+from abasto.plans.csv_landing import land_csv_folders
 from abasto.plans.landing import LandingArea
 from abasto.plans.report import ReportSettings
+from abasto.plans.side_tables import export_side_tables_csv
 from abasto.queries import DEFAULT_AS_OF
 from abasto.queries.catalog import all_queries
 from abasto.session import build_session
@@ -56,16 +58,20 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="stop instead of warning")
 
     land = command("land", _land_workbooks)
+    land_csv = command("land-csv", _land_csv_files)
     report = command("report", _report_from_workbooks)
-    for subparser in (land, report):
+    for subparser in (land, land_csv, report):
         subparser.add_argument("--output", required=True, help="folder to write to")
         for name in EXTRACT_NAMES:
             option = "--" + name.replace("_", "-")
-            subparser.add_argument(option, metavar="PATH", help="workbook, folder or glob")
+            subparser.add_argument(option, metavar="PATH", help="file, folder or glob")
     report.add_argument("--requesters", required=True, help="CSV or Parquet: user_id, list_pos")
     report.add_argument("--as-of", type=date.fromisoformat, required=True)
-    report.add_argument("--strict", action="store_true", help="stop on repeated keys")
+    report.add_argument(
+        "--strict", action="store_true", help="stop on an absent extract or repeated keys"
+    )
     report.add_argument("--csv", help="folder for a CSV copy with Spanish headers")
+    report.add_argument("--side-csv", help="folder for CSV copies of the eleven side tables")
     return parser
 
 
@@ -97,13 +103,21 @@ def _run_query(arguments: argparse.Namespace) -> None:
 def _land_workbooks(arguments: argparse.Namespace) -> None:
     """Load new workbooks into the typed tables under the output folder."""
     area = LandingArea(build_session(), arguments.output)
-    area.land_folders(_workbook_paths(arguments))
+    area.land_folders(_input_paths(arguments))
     area.manifest().groupBy("status").count().show()
 
 
+def _land_csv_files(arguments: argparse.Namespace) -> None:
+    """Load CSV files into typed tables, finding the columns by their headers."""
+    spark = build_session()
+    landed = land_csv_folders(spark, _input_paths(arguments), arguments.output)
+    publishing.dataset_sizes(landed).show()
+    _announce(spark, arguments.output)
+
+
 def _report_from_workbooks(arguments: argparse.Namespace) -> None:
     """Make the report and its side tables from workbooks."""
-    paths = _workbook_paths(arguments)
+    paths = _input_paths(arguments)
     spark = build_session()
     written = publishing.publish_from_workbooks(
         paths,
@@ -116,12 +130,15 @@ def _report_from_workbooks(arguments: argparse.Namespace) -> None:
     if arguments.csv:
         publishing.export_report_csv(written[publishing.REPORT], arguments.csv)
         _announce(spark, arguments.csv)
+    if arguments.side_csv:
+        export_side_tables_csv(written, arguments.side_csv)
+        _announce(spark, arguments.side_csv)
 
 
-def _workbook_paths(arguments: argparse.Namespace) -> dict[str, str]:
+def _input_paths(arguments: argparse.Namespace) -> dict[str, str]:
     paths = {name: path for name in EXTRACT_NAMES if (path := getattr(arguments, name))}
     if not paths:
-        raise InputError("name the workbooks of at least one extract, e.g. --requisitions PATH")
+        raise InputError("name the files of at least one extract, e.g. --requisitions PATH")
     return paths
 
 

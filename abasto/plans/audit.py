@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from abasto.operators.lookups import union_all
-from abasto.plans import quality, report, requesters
+from abasto.plans import quality, report
 from abasto.plans.report import JOINED_STAGE, Extracts, ReportSettings
+from abasto.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -21,6 +22,7 @@ _JOIN_KEYS = {
     "po_month": "po_date",
     "description": "description",
 }
+_KEY_COLUMNS = {"src_row", "order_ref", "requester", "material", "po_date", "description"}
 
 
 class ReportAudit:
@@ -74,8 +76,8 @@ def stage_row_counts(
 ) -> DataFrame:
     """The lines at each stage of the report; a join that fans out would show as a step up.
 
-    Unlike the counts that a run observes, these stay exact when Spark repeats a stage. Only the
-    join keys are read, and nothing is written.
+    Unlike the counts that a run observes, these stay exact when Spark repeats a stage. The parts of
+    the report are stored once, with nothing but their join keys, and counted from there.
     """
     counts = []
 
@@ -83,9 +85,15 @@ def stage_row_counts(
         counts.append(lines.selectExpr(f"'{stage}' AS stage", "count(*) AS n_rows"))
         return lines
 
+    def store_keys(rows: DataFrame, label: str) -> DataFrame:
+        blanks = {
+            field.name: F.lit(None).cast(field.dataType)
+            for field in rows.schema
+            if field.name not in _KEY_COLUMNS
+        }
+        return materialize(rows.drop(*blanks), label).withColumns(blanks)
+
     report.validate_inputs(extracts, requester_master)
-    matches = requesters.requester_matches(
-        [extracts["requisitions"]], requester_master, settings.match_threshold
-    )
-    report.enriched_lines(extracts, matches, settings, count)
+    parts = report.parts_from_extracts(extracts, requester_master, settings, count, store_keys)
+    report.enriched_lines(parts, settings, count)
     return union_all(counts)

@@ -23,6 +23,7 @@ from abasto.operators.lookups import lookup_join
 from abasto.operators.ordering import scan_in_order
 from abasto.plans import lines, prepare, pricing
 from abasto.plans.stock import critical_materials, free_stock, material_facts
+from abasto.session import materialize
 
 
 def write_down_rollup(
@@ -165,7 +166,12 @@ def pickup_costs(
     requisitions: DataFrame, po_lines: DataFrame, stock: DataFrame, fx_rates: DataFrame
 ) -> DataFrame:
     """Requisition lines with the value of the stock that waits to be picked up."""
-    ordered = lines.ordered_lines(requisitions, po_lines)
+    ordered = lines.ordered_lines(requisitions, po_lines).select(
+        *("src_row", "req_no", "req_item", "material", "description", "line_type", "req_deleted"),
+        *("po_date", "currency", "net_price", "ordered_qty", "open_qty"),
+        *("po_deleted", "delivery_status"),
+    )
+    ordered = materialize(ordered, "ordered-lines")
     priced = lines.with_unit_price(ordered, pricing.latest_unit_prices(ordered, fx_rates))
     stocked = lookup_join(priced, free_stock(stock), "material")
     return stocked.withColumn("pickup_cost", rules.pickup_cost())

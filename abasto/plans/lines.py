@@ -47,7 +47,14 @@ def with_order_facts(
 
     ``posted``, a second lookup by ``order_ref``, rides along in the same join.
     """
-    facts = prepare.order_lines(po_lines).selectExpr("order_ref", "po_deletion_flag", *ORDER_FACTS)
+    return with_order_lines(lines, prepare.order_lines(po_lines), posted)
+
+
+def with_order_lines(
+    lines: DataFrame, order_lines: DataFrame, posted: DataFrame | None = None
+) -> DataFrame:
+    """As :func:`with_order_facts`, from order lines that are already one row per key."""
+    facts = order_lines.selectExpr("order_ref", "po_deletion_flag", *ORDER_FACTS)
     if posted is not None:
         facts = facts.join(posted, "order_ref", "full")
     return prepare.with_order_labels(lookup_join(lines, facts, "order_ref"))
@@ -98,6 +105,11 @@ def with_stock_facts(
     """Add whether each line's material is in stock, moving, idle or critical, in one join."""
     others = free_stock(stock), last_movements(movements)
     facts = material_facts(idle_stock, critical_parts, as_of, *others, policy=policy)
+    return with_material_facts(lines, facts)
+
+
+def with_material_facts(lines: DataFrame, facts: DataFrame) -> DataFrame:
+    """As :func:`with_stock_facts`, from facts that are already one row per material."""
     joined = lookup_join(lines, facts, "material")
     return joined.withColumn("critical_flag", write_down.critical_flag()).drop("is_critical")
 

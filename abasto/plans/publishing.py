@@ -15,21 +15,21 @@ from pyspark.sql import DataFrame
 from abasto.extracts import CRITICAL_PARTS, EXTRACT_NAMES, IDLE_STOCK
 from abasto.functions.sqltext import literal
 from abasto.functions.write_down import STANDARD_POLICY, WriteDownPolicy
-from abasto.operators.checks import duplicate_surplus
+from abasto.operators.checks import InputError, duplicate_surplus
 from abasto.operators.lookups import union_all
-from abasto.plans import postings, prepare, report, requesters, stock
+from abasto.plans import report, requesters, stock
 from abasto.plans.audit import ReportAudit
 from abasto.plans.landing import LandingArea
-from abasto.plans.report import Extracts, ReportSettings
-from abasto.session import materialize, run_together
+from abasto.plans.report import Extracts, ReportParts, ReportSettings
+from abasto.plans.side_tables import IDLE_REPORT, NAME_REQUESTERS, reduced_from, side_tables
+from abasto.session import run_together
 from abasto.sources import csv_files, sheets
 from abasto.sources.files import read_uploads
-from abasto.sources.store import VersionedFolder, write_datasets, write_json
+from abasto.sources.store import VersionedFolder, write_dataset, write_datasets, write_json
 
 log = logging.getLogger(__name__)
 
 REPORT = "Result"
-IDLE_REPORT = "inmovilizados"
 
 
 def publish_report(
@@ -60,7 +60,8 @@ def publish_from_workbooks(
     """The whole job: from workbooks to the report and its eleven side tables.
 
     ``workbooks`` is a table of uploads, or a path per extract. The typed tables, the manifest and
-    the quarantined files are kept under ``landed`` in the same version.
+    the quarantined files are kept under ``landed`` in the same version. An extract for which no
+    workbook lands counts as empty; with ``strict`` it stops the job, as repeated keys do.
     """
     spark = requester_master.sparkSession
     uploads = workbooks if isinstance(workbooks, DataFrame) else read_uploads(spark, workbooks)
@@ -68,41 +69,13 @@ def publish_from_workbooks(
         area = LandingArea(spark, f"{path}/landed")
         area.land(uploads)
         if absent := sorted(set(EXTRACT_NAMES) - area.landed_kinds()):
+            if strict:
+                raise InputError(f"no workbook landed for {', '.join(absent)}")
             log.warning("No workbook landed for %s; treating them as empty", ", ".join(absent))
         write_json(spark, f"{path}/landing.json", {"extracts_without_file": absent})
         return _write_report(area.extracts(), requester_master, settings, path, True, strict)
 
 
-def side_tables(
-    extracts: Extracts, matches: DataFrame, settings: ReportSettings
-) -> dict[str, DataFrame]:
-    """The eleven prepared tables that go out with the report."""
-
-    def purchasing(rows: DataFrame) -> DataFrame:
-        spelled = rows.drop("order_ref").selectExpr(
-            "struct(*) AS row", "upper(requester) AS requester"
-        )
-        corrected = requesters.with_corrected_requester(spelled, matches)
-        return prepare.with_published_keys(corrected.select("row.*", "requester_corrected"))
-
-    # The names under which readers know these tables.
-    return {
-        "ME5A": purchasing(prepare.requisition_lines(extracts["requisitions"])),
-        "ZMM621_fechaAprobacion": purchasing(prepare.normalized(extracts["postings"])),
-        "IW38": prepare.normalized(extracts["work_orders"]),
-        "ME2N_OC": purchasing(prepare.order_lines(extracts["po_lines"])),
-        "ZMB52": stock.stock_by_material(extracts["stock"]),
-        "MCBE": prepare.normalized(extracts["movements"]),
-        IDLE_REPORT: stock.idle_stock_report(
-            extracts["idle_stock"], extracts["critical_parts"], settings.as_of, settings.policy
-        ),
-        "criticos": prepare.normalized(extracts["critical_parts"]),
-        "ZMM621_OCompras": purchasing(postings.latest_posting(extracts["postings"])),
-        "ZMM621_OMant": purchasing(postings.latest_per_work_order(extracts["postings"])),
-        "ZMM621_HES_HEM": purchasing(postings.latest_receipt(extracts["postings"])),
-    }
-
-
 def dataset_sizes(datasets: Mapping[str, DataFrame]) -> DataFrame:
     """The number of rows in each dataset."""
     return union_all(
@@ -157,8 +130,13 @@ def _write_report(
     audit = ReportAudit()
 
     def write() -> dict[str, DataFrame]:
-        datasets = _datasets(extracts, requester_master, settings, with_side_tables, audit)
-        return write_datasets(spark, datasets, path)
+        inputs = extracts, requester_master, settings
+        if with_side_tables:
+            others, parts = _write_side_tables(*inputs, path, audit)
+        else:
+            others, parts = {}, report.parts_from_extracts(*inputs, audit.observe)
+        rows = report.report_columns(report.enriched_lines(parts, settings, audit.observe))
+        return {REPORT: write_dataset(rows, f"{path}/{REPORT}"), **others}
 
     if strict:
         audit.check_keys(extracts, strict=True)
@@ -169,23 +147,19 @@ def _write_report(
     return written
 
 
-def _datasets(
+def _write_side_tables(
     extracts: Extracts,
     requester_master: DataFrame,
     settings: ReportSettings,
-    with_side_tables: bool,
+    path: str,
     audit: ReportAudit,
-) -> dict[str, DataFrame]:
-    named_in = ("requisitions", "po_lines", "postings") if with_side_tables else ("requisitions",)
-    matches = requesters.requester_matches(
-        [extracts[name] for name in named_in], requester_master, settings.match_threshold
-    )
-    others = {}
-    if with_side_tables:
-        matches = materialize(matches, "requester-matches")
-        others = side_tables(extracts, matches, settings)
-    lines = report.enriched_lines(extracts, matches, settings, audit.observe)
-    return {REPORT: report.report_columns(lines), **others}
+) -> tuple[dict[str, DataFrame], ReportParts]:
+    """Write the side tables, and make the report's parts from what was written."""
+    named_in = [extracts[name] for name in NAME_REQUESTERS]
+    matches = requesters.stored_matches(named_in, requester_master, settings.match_threshold)
+    written = write_datasets(matches.sparkSession, side_tables(extracts, matches, settings), path)
+    reduced = reduced_from(written)
+    return written, report.stored_parts(reduced, lambda: matches, extracts, settings, audit.observe)
 
 
 def _publish_idle_report(datasets: Mapping[str, DataFrame], output: str) -> DataFrame:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -13,7 +15,9 @@ from abasto.functions import rules
 from abasto.functions.write_down import STANDARD_POLICY, WriteDownPolicy
 from abasto.operators import checks
 from abasto.operators.fuzzy import DEFAULT_THRESHOLD
-from abasto.plans import lines, postings, prepare, pricing, requesters
+from abasto.operators.lookups import lookup_join
+from abasto.plans import lines, postings, prepare, pricing, requesters, stock
+from abasto.session import materialize, run_together
 from abasto.sources.tables import UNORDERED
 
 # The report's columns in order, with the Spanish headers that spreadsheet users know.
@@ -80,12 +84,14 @@ REPORT_HEADERS = {
     "critical_flag": "Material Critico?",
 }
 
-# The stage at which all lookups are done.
+# The stages before any lookup, and after all of them.
+FIRST_STAGE = "before_unit_prices"
 JOINED_STAGE = "before_rules"
 
 _JOIN_KEYS = {*prepare.ORDER_KEY, *prepare.CODE_COLUMNS, "req_po_item"}
 
 Extracts = Mapping[str, DataFrame]
+Hook = Callable[[DataFrame, str], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -97,6 +103,29 @@ class ReportSettings:
     policy: WriteDownPolicy = STANDARD_POLICY
 
 
+class Reduced(NamedTuple):
+    """The three large extracts, boiled down to one row per key."""
+
+    requisition_lines: DataFrame
+    order_lines: DataFrame
+    document_state: DataFrame
+    latest_charges: DataFrame
+
+
+class ReportParts(NamedTuple):
+    """The lines with their order facts, and the lookups by requester, material, order and month."""
+
+    ordered: DataFrame
+    matches: DataFrame
+    materials: DataFrame
+    posted: DataFrame
+    fx_rates: DataFrame
+
+
+def _unobserved(rows: DataFrame, stage: str) -> DataFrame:
+    return rows
+
+
 def validate_inputs(extracts: Extracts, requester_master: DataFrame) -> None:
     """Stop on an absent extract, a missing column or a key of the wrong type. Starts no job."""
     if absent := [extract.name for extract in EXTRACTS if extract.name not in extracts]:
@@ -113,47 +142,90 @@ def validate_inputs(extracts: Extracts, requester_master: DataFrame) -> None:
 def procurement_report(
     extracts: Extracts, requester_master: DataFrame, settings: ReportSettings
 ) -> DataFrame:
-    """The 60-column report over the nine extracts, given by name, as a lazy DataFrame.
+    """The 60-column report over the nine extracts, given by name.
 
-    Where a lookup repeats a key its first row counts, so no lookup adds or drops a line.
+    Its parts are stored at once; joining them is left to whoever reads the result. Where a lookup
+    repeats a key its first row counts, so no lookup adds or drops a line.
     """
     validate_inputs(extracts, requester_master)
-    matches = requesters.requester_matches(
-        [extracts["requisitions"]], requester_master, settings.match_threshold
+    parts = parts_from_extracts(extracts, requester_master, settings)
+    return report_columns(enriched_lines(parts, settings))
+
+
+def parts_from_extracts(
+    extracts: Extracts,
+    requester_master: DataFrame,
+    settings: ReportSettings,
+    observe: Hook = _unobserved,
+    store: Hook = materialize,
+) -> ReportParts:
+    """Reduce the extracts and store the report's parts. Each extract is deduplicated once."""
+    reduced = Reduced(
+        prepare.requisition_lines(extracts["requisitions"]),
+        prepare.order_lines(extracts["po_lines"]),
+        postings.document_state(postings.documents(extracts["postings"])),
+        postings.latest_charge(postings.charges(extracts["postings"]), "work_order"),
     )
-    return report_columns(enriched_lines(extracts, matches, settings))
 
+    def matches() -> DataFrame:
+        named_in = [extracts["requisitions"]]
+        return requesters.requester_matches(named_in, requester_master, settings.match_threshold)
 
-def enriched_lines(
+    return stored_parts(reduced, matches, extracts, settings, observe, store)
+
+
+def stored_parts(
+    reduced: Reduced,
+    matches: Callable[[], DataFrame],
     extracts: Extracts,
-    matches: DataFrame,
     settings: ReportSettings,
-    observe: Callable[[DataFrame, str], DataFrame] = lambda rows, stage: rows,
+    observe: Hook = _unobserved,
+    store: Hook = materialize,
+) -> ReportParts:
+    """Work out and store the parts side by side.
+
+    The ordered lines are needed twice. The lookups are stored so that their true size is known
+    when the joins are planned, and no line is shuffled to meet a lookup that turns out small.
+    """
+
+    def ordered() -> DataFrame:
+        base = observe(reduced.requisition_lines, FIRST_STAGE)
+        return lines.with_order_lines(base, reduced.order_lines)
+
+    def posted() -> DataFrame:
+        links = postings.work_order_links(reduced.latest_charges, extracts["work_orders"])
+        return lines.posted_facts(reduced.document_state, links)
+
+    def materials() -> DataFrame:
+        lists = extracts["idle_stock"], extracts["critical_parts"]
+        others = stock.free_stock(extracts["stock"]), stock.last_movements(extracts["movements"])
+        return stock.material_facts(*lists, settings.as_of, *others, policy=settings.policy)
+
+    def stored(part: Callable[[], DataFrame]) -> DataFrame:
+        return store(part(), "report-part")
+
+    fx_rates = extracts["fx_rates"]
+    steps = (partial(stored, part) for part in (ordered, matches, materials, posted))
+    return ReportParts(*run_together(fx_rates.sparkSession, *steps), fx_rates)
+
+
+def enriched_lines(
+    parts: ReportParts, settings: ReportSettings, observe: Hook = _unobserved
 ) -> DataFrame:
     """Requisition lines with all facts and rules, before the report picks its columns.
 
-    Lookups that share a key are merged first, so the lines are shuffled at most once per key, and
-    the lookups that widen them most come last. ``observe`` sees the lines at five named stages.
+    The lookups that widen the lines most come last. ``observe`` sees the lines at named stages.
     """
-    po_lines, fx_rates = extracts["po_lines"], extracts["fx_rates"]
-    base = prepare.requisition_lines(extracts["requisitions"])
-    charges = postings.latest_charge(postings.charges(extracts["postings"]), "work_order")
-    posted = lines.posted_facts(
-        postings.document_state(postings.documents(extracts["postings"])),
-        postings.work_order_links(charges, extracts["work_orders"]),
-    )
-    unit_prices = pricing.latest_unit_prices(lines.with_order_facts(base, po_lines), fx_rates)
-    by_material = [extracts[n] for n in ("stock", "movements", "idle_stock", "critical_parts")]
+    unit_prices = pricing.latest_unit_prices(parts.ordered, parts.fx_rates)
     return (
-        base.transform(observe, "before_unit_prices")
+        parts.ordered.transform(requesters.with_corrected_requester, parts.matches)
         .transform(lines.with_unit_price, unit_prices)
         .transform(observe, "after_unit_prices")
-        .transform(lines.with_stock_facts, *by_material, settings.as_of, settings.policy)
-        .transform(lines.with_order_facts, po_lines, posted)
+        .transform(lines.with_material_facts, parts.materials)
         .transform(observe, "before_rates")
-        .transform(pricing.with_dollar_price, fx_rates)
+        .transform(pricing.with_dollar_price, parts.fx_rates)
         .transform(observe, "after_rates")
-        .transform(requesters.with_corrected_requester, matches)
+        .transform(lookup_join, parts.posted, "order_ref")
         .transform(observe, JOINED_STAGE)
         .transform(with_statuses, settings.as_of)
         .withColumn("pickup_cost", rules.pickup_cost())

@@ -26,6 +26,13 @@ def requester_matches(
     return fuzzy.best_matches(_spellings(tables), "requester", requester_master, threshold)
 
 
+def stored_matches(
+    tables: Iterable[DataFrame], requester_master: DataFrame, threshold: float = DEFAULT_THRESHOLD
+) -> DataFrame:
+    """The matches, stored: knowing their true size spares shuffling all rows to meet them."""
+    return materialize(requester_matches(tables, requester_master, threshold), "requester-matches")
+
+
 def with_corrected_requester(rows: DataFrame, matches: DataFrame) -> DataFrame:
     """Add ``requester_corrected`` to rows whose requester is in upper case."""
     return fuzzy.apply_matches(rows, "requester", matches).drop("matched")
@@ -36,18 +43,15 @@ def corrected_requesters(
     requester_master: DataFrame,
     threshold: float = DEFAULT_THRESHOLD,
 ) -> DataFrame:
-    """The requester of every row of ``tables``, as typed and as corrected.
-
-    The matches are stored first: knowing their true size spares shuffling all rows to meet them.
-    """
-    matches = requester_matches(tables.values(), requester_master, threshold)
+    """The requester of every row of ``tables``, as typed and as corrected."""
+    matches = stored_matches(tables.values(), requester_master, threshold)
     rows = union_all(
         table.selectExpr(
             f"{literal(name)} AS table_name", "src_row", "upper(requester) AS requester"
         )
         for name, table in tables.items()
     )
-    return fuzzy.apply_matches(rows, "requester", materialize(matches, "requester-matches"))
+    return fuzzy.apply_matches(rows, "requester", matches)
 
 
 def ambiguous_corrections(

@@ -6,8 +6,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from abasto.extracts import EXTRACT_NAMES
 from abasto.functions.write_down import STANDARD_POLICY, WriteDownPolicy
-from abasto.plans import audit, postings, publishing, report
+from abasto.plans import audit, postings, publishing, report, requesters, side_tables
 from abasto.plans.report import ReportSettings
 from abasto.queries import DEFAULT_AS_OF
 from abasto.session import scratch_folder
@@ -88,6 +89,20 @@ def report_csv_export(
     return publishing.export_report_csv(rows, output or scratch_folder(spark, "report-csv"))
 
 
+def side_tables_csv_export(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, output: str | None = None
+) -> DataFrame:
+    """Write the eleven side tables as CSV with Spanish headers, and give control totals."""
+    extracts = read_tables(spark, folder, *(name for name in EXTRACT_NAMES if name != "fx_rates"))
+    matches = requesters.stored_matches(
+        [extracts[name] for name in side_tables.NAME_REQUESTERS],
+        read_table(spark, folder, "requester_master"),
+    )
+    tables = side_tables.side_tables(extracts, matches, ReportSettings(as_of))
+    output = output or scratch_folder(spark, "side-tables-csv")
+    return side_tables.control_totals(side_tables.export_side_tables_csv(tables, output))
+
+
 def idle_stock_report(
     spark: SparkSession,
     folder: str,

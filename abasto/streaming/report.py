@@ -2,25 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from abasto.extracts import WORK_ORDERS
+from abasto.operators.dedupe import latest_per_key
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.plans import lines, postings, report, requesters
+from abasto.plans import lines, postings, prepare, report
 from abasto.plans.report import Extracts, ReportSettings
 from abasto.session import materialize, run_together
 from abasto.sources.keyed_table import KeyedTable
 from abasto.sources.tables import SCHEMAS
 from abasto.streaming import runner
 
+# Numbers that differ only in this many last digits are stored together.
+_BLOCK_DIGITS = 4
+_MAX_PARTS = 1024
+
 
 class LiveReport:
     """Starts as the report without any postings, and rewrites only the lines a batch can affect.
 
-    Earlier postings are never read again. What still matters of them is kept in two tables: the
-    latest documents per order line and the latest charge per work order. ``extracts`` holds the
-    other eight extracts. They and the settings are taken to stand still; when they change, start
-    again with a new ``output``.
+    Earlier postings are never read again. What still matters of them is kept in tables: the latest
+    documents per order line, the latest charge per work order, and the same charges by order line.
+    All tables are partitioned by blocks of order or work-order numbers. A batch is mostly about
+    recent numbers, and reads only the partitions that it touches.
+
+    ``extracts`` holds the other eight extracts. They and the settings are taken to stand still;
+    when they change, start again with a new ``output``.
     """
 
     def __init__(
@@ -33,20 +43,26 @@ class LiveReport:
         self.requester_master = requester_master
         self.settings = settings
         self.output = output
-        self._report = KeyedTable(spark, f"{output}/report", "req_key")
-        self._documents = KeyedTable(spark, f"{output}/documents", "order_ref")
-        self._charges = KeyedTable(spark, f"{output}/charges", "work_order")
+        by_order, by_job = _block("substring_index(order_ref, '/', 1)"), _block("work_order")
+        self._report = KeyedTable(spark, f"{output}/report", "req_key", part=by_order)
+        self._documents = KeyedTable(spark, f"{output}/documents", "order_ref", part=by_order)
+        self._links = KeyedTable(spark, f"{output}/links", "link", part=by_order)
+        self._charges = KeyedTable(spark, f"{output}/charges", "work_order", part=by_job)
+        self._equipment = KeyedTable(spark, f"{output}/equipment", "work_order", part=by_job)
 
     def start(self, posting_stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Write the starting report, unless an earlier run has, and run on a stream of postings."""
         report.validate_inputs({**self.extracts, "postings": posting_stream}, self.requester_master)
         if self._report.version() < 0:
-            matches = requesters.requester_matches(
-                [self.extracts["requisitions"]],
-                self.requester_master,
-                self.settings.match_threshold,
+            work_orders = prepare.first_per_code(self.extracts["work_orders"], "work_order")
+            parts, _ = run_together(
+                self.spark,
+                lambda: report.parts_from_extracts(
+                    self.extracts, self.requester_master, self.settings
+                ),
+                lambda: self._equipment.upsert(work_orders.select(*WORK_ORDERS.columns), 0),
             )
-            self._store(report.enriched_lines(self.extracts, matches, self.settings), version=0)
+            self._store(report.enriched_lines(parts, self.settings), version=0)
         return runner.start(runner.for_each_batch(posting_stream, self._apply), self.output, every)
 
     def read(self) -> DataFrame:
@@ -54,29 +70,52 @@ class LiveReport:
         return report.report_columns(self._report.read())
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        arrived = documents = postings.documents(batch)
-        charges = postings.charges(batch)
-        if batch_no > 0:
-            documents = _with_stored_rivals(documents, self._documents, batch_no)
-            charges = _with_stored_rivals(charges, self._charges, batch_no)
-        # The stored charges name the order lines that may be about to lose their work order.
-        affected = union_all(rows.select("order_ref") for rows in (arrived, charges))
-        order_refs, _, _ = run_together(
+        affected = run_together(
+            self.spark,
+            lambda: self._update_documents(batch, batch_no),
+            lambda: self._update_charges(batch, batch_no),
+        )
+        order_refs = union_all(rows.select("order_ref").dropna() for rows in affected).distinct()
+        self._refresh(materialize(order_refs, "affected-lines"), version=batch_no + 1)
+
+    def _update_documents(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        arrived = postings.documents(batch)
+        rivals = _with_stored_rivals(arrived, self._documents, batch_no)
+        self._documents.upsert(postings.document_state(rivals), batch_no)
+        return arrived
+
+    def _update_charges(self, batch: DataFrame, batch_no: int) -> DataFrame:
+        """The result also has the order lines that have just lost their work order."""
+        rivals = _with_stored_rivals(postings.charges(batch), self._charges, batch_no)
+        pairs = latest_per_key(rivals, ["work_order", "order_ref"], "posting_date")
+        pairs = materialize(pairs, "charges")
+        latest = postings.latest_charge(pairs, "work_order")
+        winners = latest.selectExpr("work_order", "order_ref AS winner")
+        equipment = self._equipment.read(parts=self._equipment.parts_of(pairs))
+        links = (
+            lookup_join(lookup_join(pairs, winners, "work_order"), equipment, "work_order")
+            .withColumn("link", F.expr("concat(work_order, '/', order_ref)"))
+            .where("link IS NOT NULL")
+        )
+        run_together(
             self.spark,
-            lambda: materialize(affected.distinct(), "affected-lines"),
-            lambda: self._documents.upsert(postings.document_state(documents), batch_no),
-            lambda: self._charges.upsert(postings.latest_charge(charges, "work_order"), batch_no),
+            lambda: self._charges.upsert(latest, batch_no),
+            lambda: self._links.upsert(links, batch_no),
         )
-        self._refresh(order_refs, version=batch_no + 1)
+        return pairs
 
     def _refresh(self, order_refs: DataFrame, version: int) -> None:
-        """With few ``order_refs``, Spark broadcasts them and the stored tables are only scanned."""
+        parts = self._report.parts_of(order_refs)
         stale_lines, state, charges = (
             rows.join(order_refs, "order_ref", "left_semi")
-            for rows in (self._report.snapshot(), self._documents.read(), self._charges.read())
+            for rows in (
+                self._report.snapshot(parts),
+                self._documents.read(parts=parts),
+                self._links.read(parts=parts).where("order_ref = winner"),
+            )
         )
-        links = postings.work_order_links(charges, self.extracts["work_orders"])
-        posted = lines.posted_facts(state, links)
+        links = postings.latest_charge(charges, "order_ref")
+        posted = lines.posted_facts(state, links.select("order_ref", *WORK_ORDERS.columns))
         outdated = [column for column in posted.columns if column != "order_ref"]
         joined = lookup_join(stale_lines.drop(*outdated), posted, "order_ref")
         self._store(report.with_statuses(joined, self.settings.as_of), version)
@@ -85,7 +124,15 @@ class LiveReport:
         self._report.upsert(rows.selectExpr("order_ref", *report.REPORT_HEADERS), version)
 
 
+def _block(number: str) -> Column:
+    """The partition for a number given as text. Rows without one have partition -1."""
+    leading = f"left({number}, length({number}) - {_BLOCK_DIGITS})"
+    return F.expr(f"IF({number} IS NULL, -1, pmod(hash({leading}), {_MAX_PARTS}))")
+
+
 def _with_stored_rivals(rows: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:
     """The batch's rows, and what the table held for the same keys before this batch."""
-    keys = rows.select(table.key).distinct()
-    return table.read(before=batch_no).join(keys, table.key, "left_semi").unionByName(rows)
+    if batch_no == 0:
+        return rows
+    stored = table.read(before=batch_no, parts=table.parts_of(rows))
+    return stored.join(rows.select(table.key).distinct(), table.key, "left_semi").unionByName(rows)

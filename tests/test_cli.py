@@ -48,7 +48,7 @@ def test_a_missing_table_is_named(tmp_path, capsys):
     assert "stock.parquet" in capsys.readouterr().err
 
 
-def test_report_from_folders_of_workbooks(spark, tmp_path, caplog):
+def test_report_from_folders_of_workbooks(spark, tmp_path, caplog, capsys):
     request = {"req_no": 1, "material": "007", "requester": "aloepzr"}
     (tmp_path / "r.xlsx").write_bytes(workbook(laid_out(REQUISITIONS, [request])))
     for name in ("s1.xlsx", "s2.xlsx"):
@@ -60,6 +60,7 @@ def test_report_from_folders_of_workbooks(spark, tmp_path, caplog):
         "requesters": "known.csv",
         "output": "out",
         "csv": "csv",
+        "side-csv": "sides",
     }
     arguments = [f"--{option}={tmp_path / path}" for option, path in options.items()]
     assert main(["report", "--as-of=2024-01-01", *arguments]) == 0
@@ -70,6 +71,18 @@ def test_report_from_folders_of_workbooks(spark, tmp_path, caplog):
     (landing,) = tmp_path.glob("out/*/landing.json")
     assert len(json.loads(landing.read_text())["extracts_without_file"]) == 7
     assert "No workbook landed for critical_parts" in caplog.text
+    (write_down,) = tmp_path.glob("sides/*/inmovilizados/*.csv")
+    assert "Deducción,SALDO" in write_down.read_text(encoding="utf-8")
+
+    assert main(["report", "--as-of=2024-01-01", "--strict", *arguments]) == 1
+    assert "no workbook landed for critical_parts" in capsys.readouterr().err
+    assert len(list(tmp_path.glob("out/*/_COMPLETE"))) == 1
+
+
+def test_csv_files_are_landed(spark, tmp_path):
+    (tmp_path / "c.csv").write_text("x,Código SAP.\n1,007\n", encoding="utf-8")
+    assert main(["land-csv", f"--critical-parts={tmp_path}/c.csv", f"--output={tmp_path}/out"]) == 0
+    assert rows_of(read_published(spark, tmp_path / "out", "critical_parts")) == [(1, 1, "007")]
 
 
 def test_landing_a_folder_twice_lands_its_files_once(spark, tmp_path):

@@ -2,7 +2,9 @@
 
 import csv
 import json
+from collections import defaultdict
 from datetime import date, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -180,6 +182,32 @@ def test_other_programs_can_read_the_csv_export(spark, awkward, tmp_path):
     assert sorted(descriptions) == sorted(row.description or "" for row in read_back.collect())
 
 
+@pytest.mark.parametrize("tables", ["awkward", "empty"])
+def test_the_side_tables_control_totals_describe_their_csv_files(spark, tmp_path, request, tables):
+    folder = request.getfixturevalue(tables)
+    totals = reports.side_tables_csv_export(spark, folder, output=str(tmp_path)).collect()
+    columns = defaultdict(list)
+    for file in current(spark, tmp_path).glob("*/*.csv"):
+        with file.open(encoding="utf-8", newline="") as text:
+            for header, *fields in zip(*csv.reader(text), strict=True):
+                columns[file.parent.name, header] += fields
+    assert sorted(columns) == sorted((row.dataset, row.header) for row in totals)
+    sizes = dict(stated(folder, "publish_tables"))
+    for row in totals:
+        fields = columns[row.dataset, row.header]
+        filled = [field for field in fields if field]
+        assert row.n_rows == len(fields) == sizes[row.dataset]
+        assert (row.n_filled, row.n_distinct) == (len(filled), len(set(filled)))
+        assert row.total is None or row.total == sum(map(Decimal, filled))
+
+    idle = {row.header: row.total for row in totals if row.dataset == "inmovilizados"}
+    assert {"Tipo de Repuesto", "Tipo de repuesto", " Últ.mov.", "SALDO"} < set(idle)
+    deductions = [n for (n,) in stated(folder, "idle_stock_report", "deduction") if n is not None]
+    assert idle["Deducción"] == (sum(deductions) if deductions else None)
+    assert {("ZMM621_OMant", "Orden"), ("ME5A", "Solicitante Corregido")} < set(columns)
+    assert len(columns) == 15 + 15 + 5 + 17 + 3 + 4 + 18 + 1 + 16 + 15 + 16
+
+
 def test_idle_report_takes_its_date_and_records_surplus_rows(spark, awkward, tmp_path):
     rows = reports.idle_stock_report(spark, awkward, date(2030, 1, 1), str(tmp_path)).collect()
     dated = [row for row in rows if row.last_movement]

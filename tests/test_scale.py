@@ -3,15 +3,19 @@
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from abasto.operators import fuzzy, ordering
+from abasto.operators import fuzzy, ordering, word_sets
 from abasto.operators.lookups import lookup_join
-from abasto.plans import postings, report
+from abasto.plans import audit, postings, publishing, report
 from abasto.queries import cleaning, line_facts
 from abasto.sources.tables import read_extracts, read_table
-from tests.support import AS_OF, assert_same_rows, plan_of, settings
+from abasto.streaming.receipts import OrderReceipts
+from abasto.streaming.runner import read_stream
+from tests.support import AS_OF, assert_same_rows, plan_of, settings, table, write_table
 
 # Spark's size limits scaled down to the sample, at its default skew factor. As on a cluster, there
 # are enough partitions for a hot one to stand out even though its rows compress well.
@@ -24,6 +28,10 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8KB",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
 }
+NO_BROADCASTS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+}
 UNAIDED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -72,7 +80,7 @@ def test_a_blanket_order_s_history_is_split(spark, sample):
     requisitions = read_table(spark, sample, "requisitions")
     expected = postings.line_posting_history(requisitions, hot).collect()
     with settings(spark, UNAIDED):
-        history = postings.line_posting_history(requisitions, hot, page_rows=100)
+        history = postings.line_posting_history(requisitions, hot, tile_size=100)
         rows = history.select(F.spark_partition_id(), "*").collect()
     assert_same_rows([row[1:] for row in rows], expected)
     assert max(Counter(row[0] for row in rows).values()) < len(rows) / 5
@@ -117,3 +125,59 @@ def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample):
     keys = {"src_row", "req_no", "req_item", "material", "po_no", "req_po_item", "po_item"}
     assert read == keys | {"release_strategy", "release_state", "open_qty"}
     assert "PushedFilters: [IsNotNull(po_no)" in plan
+
+
+def rows_per_task(rows):
+    return [n for _, n in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+def test_many_lines_times_many_postings_are_shared_out(spark):
+    lines = table(spark, "requisitions", *({"req_no": n, "po_no": 1} for n in range(2_000)))
+    entries = table(spark, "postings", *[{"po_no": 1}] * 9_000)
+    with settings(spark, NO_BROADCASTS):
+        sizes = rows_per_task(postings.line_posting_history(lines, entries))
+    assert sum(sizes) == 18_000_000 and max(sizes) < sum(sizes) / 4
+
+
+def test_many_orders_times_many_receipts_are_shared_out(spark, tmp_path):
+    order, receipt = ({"po_no": 1, day: "2023-01-01"} for day in ("po_date", "receipt_date"))
+    streams = {"po_lines": [order] * 2_000, "postings": [receipt] * 9_000}
+    for name, rows in streams.items():
+        write_table(tmp_path / name / "all.parquet", name, rows)
+    with settings(spark, NO_BROADCASTS):
+        job = OrderReceipts(spark, f"{tmp_path}/output")
+        job.start(*(read_stream(spark, tmp_path / n, n) for n in streams)).awaitTermination()
+    sizes = [pq.read_metadata(file).num_rows for file in tmp_path.rglob("matches/*.parquet")]
+    assert sum(sizes) == 18_000_000 and max(sizes) < sum(sizes) / 4
+
+
+def test_many_spellings_times_many_similar_texts_are_shared_out(spark):
+    spellings = "concat('a', repeat(' ', id % 50 + 1), 'b', repeat(' ', id div 50 + 1), 'c d')"
+    texts = spark.range(11_000).selectExpr(f"IF(id < 2000, {spellings}, 'a b c d ' || id) AS text")
+    with settings(spark, NO_BROADCASTS):
+        sizes = rows_per_task(word_sets.similar_texts(texts, "text"))
+    assert sum(sizes) == 2_000 * 9_000 + 2_000 * 1_999 // 2 and max(sizes) < sum(sizes) / 4
+
+
+@pytest.mark.parametrize(
+    ("job", "most_scans"),
+    [("report", (2, 1, 2)), ("side tables", (2, 2, 5)), ("counts", (3, 1, 2))],
+)
+def test_the_large_tables_are_not_scanned_over_and_over(
+    spark, sample, tmp_path, monkeypatch, job, most_scans
+):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording_write(writer, path):
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording_write)
+    known = read_table(spark, sample, "requester_master")
+    inputs = read_extracts(spark, sample), known, report.ReportSettings(AS_OF)
+    if job == "counts":
+        audit.stage_row_counts(*inputs).write.parquet(f"{tmp_path}/counts")
+    else:
+        publishing.publish_report(*inputs, str(tmp_path), with_side_tables=job == "side tables")
+    for name, limit in zip(("requisitions", "po_lines", "postings"), most_scans):
+        assert 0 < "".join(plans).count(f"/{name}.parquet") <= limit, name

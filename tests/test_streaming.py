@@ -1,12 +1,18 @@
 """Streaming jobs give the batch result, whatever the order of arrival and wherever they stop."""
 
 import random
+import re
+from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from abasto.extracts import POSTINGS
+from abasto.operators.checks import InputError
 from abasto.plans.report import ReportSettings
 from abasto.queries import backfills
+from abasto.session import run_together
 from abasto.sources.tables import read_extracts, read_table, read_tables
 from abasto.streaming.alerts import RequisitionAlerts
 from abasto.streaming.landing import WorkbookIntake
@@ -18,10 +24,13 @@ from tests.awkward import awkward_tables
 from tests.support import (
     AS_OF,
     assert_matches_sql,
+    assert_same_rows,
     extracts,
     known_requesters,
     rows_of,
+    stated,
     stopped_at,
+    write_folder,
     write_table,
 )
 
@@ -96,7 +105,7 @@ def test_a_line_loses_its_work_order_to_a_later_posting(spark, tmp_path, next_or
         write_table(tmp_path / "postings" / f"{n}.parquet", "postings", [posting])
         job.start(read_stream(spark, tmp_path / "postings", "postings")).awaitTermination()
     assert [row[1] for row in rows_of(job.read(), "req_no", "work_order")] == expected
-    rewritten = spark.read.parquet(f"{job.output}/report/changes/*")
+    rewritten = spark.read.parquet(f"{job.output}/report/changes", recursiveFileLookup=True)
     assert (3,) not in rows_of(rewritten, "req_no")
 
 
@@ -162,3 +171,88 @@ def test_a_table_of_many_files_is_streamed_in_place(spark, awkward, tmp_path):
     result = backfills.stream_daily_postings(spark, str(tmp_path), f"{tmp_path}/output")
     assert_matches_sql(result, awkward, "stream_daily_postings")
     assert not (tmp_path / "output" / "staged").exists()
+
+
+def test_every_backfill_follows_a_table_that_grows_file_by_file(spark, awkward, tmp_path):
+    streamed = {
+        "stream_latest_posting": ["postings"],
+        "stream_daily_postings": ["postings"],
+        "stream_procurement_report": ["postings"],
+        "stream_requisition_alerts": ["requisitions"],
+        "stream_order_receipts": ["po_lines", "postings"],
+        "stream_land_workbooks": ["uploads"],
+    }
+
+    def grow(query, names):
+        folder, so_far = tmp_path / query, awkward_tables() | {name: [] for name in names}
+        folder.mkdir()
+        for source in Path(awkward).iterdir():
+            if source.stem not in names:
+                (folder / source.name).symlink_to(source)
+        for part in range(3):
+            for name in names:
+                rows = awkward_tables()[name]
+                if name != "uploads":
+                    rows = [{"src_row": n, **row} for n, row in enumerate(rows, 1)]
+                so_far[name] += rows[part::3]
+                write_table(folder / f"{name}.parquet" / f"{part}.parquet", name, rows[part::3])
+            result = getattr(backfills, query)(spark, str(folder), output=f"{folder}/output")
+            if names == ["uploads"]:
+                assert sum(row.n_files for row in result.collect()) == len(so_far["uploads"])
+            else:
+                as_batch = write_folder(folder / f"batch{part}", so_far)
+                assert_same_rows(result.collect(), stated(as_batch, query))
+        assert len(list((folder / "output" / "progress" / "commits").glob("[0-9]"))) == 5
+
+    run_together(spark, *(partial(grow, *case) for case in streamed.items()))
+
+
+def test_a_table_that_was_rewritten_under_a_backfill_is_refused(spark, tmp_path):
+    write_table(tmp_path / "postings.parquet", "postings", [{"po_no": 1}])
+    backfills.stream_latest_posting(spark, str(tmp_path), f"{tmp_path}/output")
+    write_table(tmp_path / "postings.parquet", "postings", [{"po_no": 1}, {"po_no": 2}])
+    with pytest.raises(InputError, match="changed after they were read"):
+        backfills.stream_latest_posting(spark, str(tmp_path), f"{tmp_path}/output")
+
+
+@pytest.mark.parametrize("kind", ["daily", "receipts", "report"])
+def test_a_small_batch_with_a_very_late_row_reads_only_its_own_partitions(spark, tmp_path, kind):
+    years = range(2010, 2022)
+    orders = [{"po_no": year * 10**4, "po_date": f"{year}-06-01"} for year in years]
+    tables = extracts(spark, requisitions=[{"req_no": y, "po_no": y * 10**4} for y in years])
+    output = tmp_path / "output"
+    job = {
+        "daily": DailyPostings(spark, str(output)),
+        "receipts": OrderReceipts(spark, str(output)),
+        "report": LiveReport(tables, known_requesters(spark), ReportSettings(AS_OF), str(output)),
+    }[kind]
+
+    def deliver(day, batch_years):
+        rows = [
+            {"src_row": 100 * year + day, "po_no": year * 10**4, "work_order": f"{year}0000"}
+            | dict.fromkeys(["entered_at", "receipt_date", "posting_date"], f"{year}-06-{day}")
+            for year in batch_years
+        ]
+        write_table(tmp_path / "postings" / f"{day}.parquet", "postings", rows)
+        names = ["po_lines", "postings"] if kind == "receipts" else ["postings"]
+        job.start(*(read_stream(spark, tmp_path / name, name) for name in names)).awaitTermination()
+
+    write_table(tmp_path / "po_lines" / "all.parquet", "po_lines", orders)
+    deliver(10, years)
+    # Stored rows of the years in between are made unreadable on purpose, and restored afterwards.
+    stored = {file: pq.read_table(file).to_pylist() for file in output.rglob("part=*/*.parquet")}
+    untouched = {
+        file: file.read_bytes()
+        for file, rows in stored.items()
+        if not re.search(r"['(](2010|2021)", str(rows))
+    }
+    assert len(untouched) >= 10
+    for file in untouched:
+        file.write_bytes(b"not Parquet")
+    deliver(11, [2010, 2021])
+    for file, content in untouched.items():
+        file.write_bytes(content)
+
+    late = {"daily": "day(entry_date)", "receipts": "lead_days + 1", "report": "day(posting_date)"}
+    assert job.read().where(f"{late[kind]} = 11").count() == 2
+    assert job.read().count() == len(years) + (0 if kind == "report" else 2)
