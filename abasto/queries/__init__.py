@@ -8,3 +8,7 @@ take ``as_of``. Those that write take ``output``, and without it use a new folde
 from datetime import date
 
 DEFAULT_AS_OF = date(2024, 1, 1)
+
+# The three business years before it.
+DEFAULT_FIRST_DAY = date(2021, 1, 1)
+DEFAULT_LAST_DAY = date(2023, 12, 31)

@@ -6,9 +6,9 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.plans import order_changes, pricing, spend, workflow
+from abasto.plans import closing, order_changes, pricing, spend, workflow
 from abasto.plans.prepare import ORDER_KEY
-from abasto.queries import DEFAULT_AS_OF
+from abasto.queries import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from abasto.session import scratch_folder
 from abasto.sources.store import publish_dataset
 from abasto.sources.tables import read_table, read_tables
@@ -44,6 +44,23 @@ def received_not_invoiced(
     return spend.received_not_invoiced(**tables, as_of=as_of)
 
 
+def order_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order line against its requests and postings, naming where the three disagree."""
+    tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
+    return closing.order_reconciliation(**tables)
+
+
+def open_order_rollforward(
+    spark: SparkSession,
+    folder: str,
+    first_day: date = DEFAULT_FIRST_DAY,
+    last_day: date = DEFAULT_LAST_DAY,
+) -> DataFrame:
+    """The value of unreceived orders per currency, carried and revalued from month to month."""
+    tables = read_tables(spark, folder, "po_lines", "postings", "fx_rates")
+    return closing.open_order_rollforward(**tables, first_day=first_day, last_day=last_day)
+
+
 def unit_price_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's dollar unit price against its material's previous and median price."""
     return spend.unit_price_history(**read_tables(spark, folder, "po_lines", "fx_rates"))

@@ -6,8 +6,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.plans import inventory, stock
-from abasto.queries import DEFAULT_AS_OF
+from abasto.plans import inventory, spares, stock
+from abasto.queries import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from abasto.sources.tables import read_tables
 
 
@@ -59,6 +59,27 @@ def stock_cover(spark: SparkSession, folder: str) -> DataFrame:
     return inventory.stock_cover(**read_tables(spark, folder, "requisitions", "stock"))
 
 
+def replenishment_plan(
+    spark: SparkSession,
+    folder: str,
+    first_day: date = DEFAULT_FIRST_DAY,
+    last_day: date = DEFAULT_LAST_DAY,
+    safety_factor: float = spares.SAFETY_FACTOR,
+    critical_safety_factor: float = spares.CRITICAL_SAFETY_FACTOR,
+) -> DataFrame:
+    """Each material's reorder point from demand, lead time and criticality, and what to buy."""
+    names = ("requisitions", "po_lines", "postings", "stock", "critical_parts")
+    tables = read_tables(spark, folder, *names).values()
+    factors = safety_factor, critical_safety_factor
+    return spares.replenishment_plan(*tables, first_day, last_day, *factors)
+
+
+def equipment_spares(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each machine's spare parts, and which of them are critical and out of stock."""
+    names = ("postings", "work_orders", "stock", "idle_stock", "critical_parts")
+    return spares.equipment_spares(**read_tables(spark, folder, *names), as_of=as_of)
+
+
 def _idle_report(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     tables = read_tables(spark, folder, "idle_stock", "critical_parts")
     return stock.idle_stock_report(**tables, as_of=as_of)
