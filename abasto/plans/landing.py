@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from abasto.extracts import EXTRACT_NAMES, EXTRACTS, Extract
 from abasto.functions.sqltext import literal
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.session import materialize
+from abasto.session import is_small, materialize
 from abasto.sources import sheets, workbooks
 from abasto.sources.files import read_uploads
 from abasto.sources.store import VersionedFolder, write_datasets
@@ -125,6 +125,9 @@ def _decoded_datasets(uploads: DataFrame) -> dict[str, DataFrame]:
     """Decode each workbook once, stored by extract so that every table reads only its own rows."""
     decoded = workbooks.decode_workbooks(uploads)
     decoded = decoded.selectExpr("*", f"IF({_IS_KNOWN_KIND}, kind, 'other') AS extract")
+    if is_small(uploads):
+        # Or every core would write a tiny file for every extract.
+        decoded = decoded.hint("rebalance", "extract")
     decoded = materialize(decoded, "sheet-rows", "extract")
     manifest = _manifest(uploads, decoded)
     failed = manifest.where("status <> 'landed'")

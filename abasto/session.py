@@ -143,11 +143,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *keys)
 
 
-def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
-    """Like :func:`spread` for files too small to give each core a split. Others stay unshuffled."""
+def is_small(scan: DataFrame) -> bool:
+    """Whether the files behind ``scan`` are too small to give each core a split."""
     n_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return spread(scan, *keys) if n_bytes < cores * _SMALLEST_SPLIT_BYTES else scan
+    return n_bytes < scan.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+
+
+def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
+    """:func:`spread` a small scan. A large one stays in its own splits, unshuffled."""
+    return spread(scan, *keys) if is_small(scan) else scan
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
