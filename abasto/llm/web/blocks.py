@@ -19,7 +19,7 @@ _RAW_TEXT_ENDS = {
     tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?|\Z", re.IGNORECASE)
     for tag in ("iframe", "noscript", "script", "style", "textarea", "title")
 }
-_ENDS_SIBLING = {"li": {"li"}, "tr": {"tr"}} | {
+_ENDS_SIBLING = {"li": {"li"}, "tr": {"td", "th", "tr"}} | {
     tag: pair for pair in ({"dd", "dt"}, {"td", "th"}) for tag in pair
 }
 
@@ -103,7 +103,7 @@ class _Reader:
         if is_block:
             self._end_block()
             self.close("p")
-            if self.stack[-1].holder.tag in _ENDS_SIBLING.get(tag, ()):
+            while self.stack[-1].holder.tag in _ENDS_SIBLING.get(tag, ()):
                 self.close(self.stack[-1].holder.tag)
         elif tag == "br":
             self.pieces.append(" ")

@@ -10,9 +10,9 @@ decided at once, and the edges of a marked article count as good neighbours.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, groupby
+from itertools import accumulate, compress, groupby
 
 from pyspark.sql import DataFrame
 
@@ -22,6 +22,7 @@ from abasto.llm.web.blocks import Block, Element, Page, read_page
 
 GOOD, NEAR_GOOD, UNDECIDED, BAD = "good", "near good", "undecided", "bad"
 
+_PARAGRAPH = 200
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 _SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
 # Words in a class, id or role that mark what is not the article.
@@ -145,18 +146,14 @@ def _reach(blocks: Sequence[Block], classes: Sequence[str], good: int, run: list
 
 def _surroundings(page: Page) -> list[bool]:
     """Which blocks the markup gives away as menus, adverts, comments and the like."""
-    chars = [0, *accumulate(len(block.text) for block in page.blocks)]
-    titles = [0, *accumulate(block.holder.tag == "h1" for block in page.blocks)]
     in_articles = _covered(page, (e for e in page.elements if e.tag in ("article", "main")))
-    article_blocks = [0, *accumulate(in_articles)]
+    chars = _Totals(len(block.text) for block in page.blocks)
+    titles, marked_core = _titles(page), _Totals(in_articles)
 
     def wraps_page(element: Element) -> bool:
         """True of a form or a "has-sidebar" around everything."""
-        first, end = element.first, element.end
-        has_core = titles[end] > titles[first] or article_blocks[end] - article_blocks[first] == (
-            article_blocks[-1] or -1
-        )
-        is_most = 2 * (chars[end] - chars[first]) > chars[-1]
+        has_core = titles.within(element) or 0 < marked_core.within(element) == marked_core.all
+        is_most = 2 * chars.within(element) > chars.all
         return element.tag in ("html", "body") or (has_core and is_most and element.tag != "header")
 
     marked = [e for e in page.elements if _is_surrounding(e) and not wraps_page(e)]
@@ -192,21 +189,12 @@ def _comments(page: Page) -> list[Element]:
 
 
 def _marked_article(page: Page, surrounding: Sequence[bool]) -> list[bool]:
-    """Which blocks lie in the article, by the surest kind of mark that holds much of the text."""
+    """Which blocks lie in the article, by the surest mark that holds the title or much text."""
     lengths = [0 if out else len(b.text) - b.link_chars for b, out in zip(page.blocks, surrounding)]
-    named = [(element, element.attributes) for element in page.elements if element.attributes]
-    kinds_of_mark = (
-        [e for e in page.elements if e.tag == "article"],
-        [e for e, own in named if own.get("itemprop") == "articlebody"],
-        [e for e in page.elements if "main" in (e.tag, e.attributes.get("role"))],
-        [e for e, own in named if _ARTICLE_NAME.search(f"{own.get('class')} {own.get('id')}")],
-    )
-    for elements in filter(None, kinds_of_mark):
-        covered = _covered(page, (e for e in elements if e.tag not in ("html", "body")))
+    for covered in _article_marks(page):
         inside = [within and not out for within, out in zip(covered, surrounding)]
-        held = [(block, n) for block, n, within in zip(page.blocks, lengths, inside) if within]
-        has_title = any(block.holder.tag == "h1" for block, _ in held)
-        if has_title or 4 * sum(length for _, length in held) > sum(lengths):
+        has_title = any(block.holder.tag == "h1" for block in compress(page.blocks, inside))
+        if has_title or 4 * sum(compress(lengths, inside)) > sum(lengths):
             title = inside.index(True) - 1
             if not has_title and title >= 0 and page.blocks[title].holder.tag == "h1":
                 inside[title] = not surrounding[title]
@@ -214,6 +202,42 @@ def _marked_article(page: Page, surrounding: Sequence[bool]) -> list[bool]:
     return [False] * len(page.blocks)
 
 
+def _article_marks(page: Page) -> Iterator[list[bool]]:
+    """The blocks that each way of marking an article covers, the surest way first."""
+    elements, titles = [e for e in page.elements if e.tag not in ("html", "body")], _titles(page)
+    articles = [element for element in elements if element.tag == "article"]
+    # Beside or within an article with the title, those without one are teasers and comments.
+    titled = _covered(page, (article for article in articles if titles.within(article)))
+    untitled = _covered(page, (article for article in articles if not titles.within(article)))
+    yield [own and not other for own, other in zip(titled, untitled)]
+    yield untitled
+    yield _covered(page, (e for e in elements if e.attributes.get("itemprop") == "articlebody"))
+
+    # The element around the title, if it has a full paragraph of its own and no menu.
+    menu_items = _Totals(block.link_chars == len(block.text) for block in page.blocks)
+    holders = {block.parent for block in page.blocks if block.holder.tag == "h1"}
+    holders &= {b.parent for b in page.blocks if b.holder.tag == "p" and len(b.text) >= _PARAGRAPH}
+    yield _covered(page, (e for e in elements if e in holders and not menu_items.within(e)))
+    yield _covered(page, (e for e in elements if "main" in (e.tag, e.attributes.get("role"))))
+    names = ((e, f"{e.attributes.get('class')} {e.attributes.get('id')}") for e in elements)
+    yield _covered(page, (element for element, name in names if _ARTICLE_NAME.search(name)))
+
+
+class _Totals:
+    """A number per block, summed over the whole page or within any element."""
+
+    def __init__(self, per_block: Iterable[int]) -> None:
+        self._before = [0, *accumulate(per_block)]
+        self.all = self._before[-1]
+
+    def within(self, element: Element) -> int:
+        return self._before[element.end] - self._before[element.first]
+
+
+def _titles(page: Page) -> _Totals:
+    return _Totals(block.holder.tag == "h1" for block in page.blocks)
+
+
 def _covered(page: Page, elements: Iterable[Element]) -> list[bool]:
     """Which blocks lie in any of the elements."""
     changes = [0] * (len(page.blocks) + 1)

@@ -38,6 +38,9 @@ LAYOUTS = {
     "title above the article": STORY.replace("</h1>", "</h1><article>") + "</article><p>Print",
     "wrapped in a form": f'<body class="has-sidebar"><form>{MENU}<div>{STORY}</div></form>',
     "comments under a heading": f"<div>{STORY}<h3>2 Comments</h3><p>{OTHER}</p></div>",
+    "unnamed notice and comments": f"<div>{OTHER}</div><div>{STORY}</div><div><p>{OTHER}</p></div>",
+    "articles as comments": f"<article>{STORY}<article>{OTHER}</article></article><article>{OTHER}",
+    "only the rules decide": f"{MENU}<div><p>Hot</div>{STORY}<div><p>{KEYWORDS}</div>{MENU}",
     "links in the article": f"<article>{STORY}{MENU}</article>",
     "unread parts": f"""<head><title>x</title><style>p>a{{}}</style></head><!-- <p>{OTHER} -->
         <script>"<p>{OTHER}"</script>{STORY}<p hidden>{OTHER}<p style="display: none">{OTHER}
