@@ -13,7 +13,7 @@ from abasto.llm.jaccard import drop_near_duplicates, jaccard_groups
 from abasto.llm.jaccard.set_relations import BlockIndex, IncrementalOverlaps
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_matches_sql, collected, corpus, prose
-from tests.support import in_order, rows_of
+from tests.support import in_order, rows_of, settings
 
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
@@ -49,11 +49,14 @@ def test_matches_its_sql(spark, sample):
     assert_matches_sql(queries.near_duplicates(spark, sample), sample, "near_duplicates")
 
 
-def test_one_row_of_each_group_stays(spark):
+def test_one_row_of_each_group_stays_even_if_nothing_can_be_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("abasto.llm.corpus.BROADCAST_ROWS", 0)
+    limits = {f"spark.sql.{kind}autoBroadcastJoinThreshold": "-1" for kind in ("", "adaptive.")}
     text = " ".join(prose(Random(1), 80))
     losers = [(7, text), (8, f"{text} more"), (None, text), ODD_ROWS[8]]
     stayers = [(3, f"{text} else"), (4, ""), *dict.fromkeys(ODD_ROWS)]
-    kept = collected(drop_near_duplicates(corpus(spark, losers + stayers)))
+    with settings(spark, limits):
+        kept = collected(drop_near_duplicates(corpus(spark, losers + stayers)))
     assert in_order((row.doc_id, row.text) for row in kept) == in_order(stayers)
 
 
