@@ -44,4 +44,7 @@ def test_query_matches_its_sql(runs, name, tables, request):
 @pytest.mark.parametrize("tables", ["empty"])
 def test_query_without_sql_copes_with_no_rows(runs, name, tables):
     _, _, rows = runs[name, tables].result()
-    assert rows == ([("all", 0, 0, 0, 0)] if name == "approx_active_keys" else [])
+    if name == "side_tables_csv_export":
+        assert {row[2:] for row in rows} == {(0, 0, 0, None)}
+    else:
+        assert rows == ([("all", 0, 0, 0, 0)] if name == "approx_active_keys" else [])
