@@ -36,6 +36,8 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64MB",
     # Where a lookup's partitions are measured to be this small, the wide side is not sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
+    # Python gets long texts and whole files, of which 10,000 rows would make a huge batch.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "15MB",
     # Streaming state has a row per order line, too many for the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
