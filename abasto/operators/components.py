@@ -68,7 +68,10 @@ def _contracted(edges: DataFrame, local_links: int) -> DataFrame:
             yield from ((child, sets.find(child)) for child in sets.parents)
 
     node_type = dict(edges.dtypes)["child"]
-    return map_rows(edges, contract, f"child {node_type}, parent {node_type}")
+    # A few links scattered over many partitions hardly ever meet, so runs are filled up first.
+    stored = materialize(edges, "components")
+    full_runs = stored.coalesce(stored.count() // local_links + 1)
+    return map_rows(full_runs, contract, f"child {node_type}, parent {node_type}")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
