@@ -5,6 +5,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -31,6 +32,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)|'([^']*)|(\S*)))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 @dataclass(eq=False)
@@ -67,9 +69,12 @@ class _Open(NamedTuple):
     unread: bool
 
 
-def read_page(source: str) -> Page:
-    """The visible text of a page, with character references decoded and white space collapsed."""
-    reader, position = _Reader(), 0
+def read_page(source: str, stands_apart: Callable[[Element], bool]) -> Page:
+    """The visible text of a page, with character references decoded and white space collapsed.
+
+    An inline element for which ``stands_apart`` holds gets blocks of its own.
+    """
+    reader, position = _Reader(stands_apart), 0
     while markup := _MARKUP.search(source, position):
         reader.text(source[position : markup.start()])
         slash, tag, attributes = markup.groups("")
@@ -85,8 +90,9 @@ def read_page(source: str) -> Page:
 
 
 class _Reader:
-    def __init__(self) -> None:
+    def __init__(self, stands_apart: Callable[[Element], bool]) -> None:
         root = Element("", {}, 0)
+        self.stands_apart = stands_apart
         self.page = Page([], [])
         self.stack = [_Open(root, root, root, False, False)]
         self.n_open: Counter[str] = Counter()
@@ -109,9 +115,11 @@ class _Reader:
             self.pieces.append(" ")
         if tag in _VOID_TAGS or (raw_attributes.endswith("/") and not is_block and tag != "a"):
             return
-        found = _ATTRIBUTE.findall(raw_attributes.lower())
-        attributes = {name: "".join(value) for name, *value in found}
+        attributes = _attributes(raw_attributes)
         element, outer = Element(tag, attributes, len(self.page.blocks)), self.stack[-1]
+        if not is_block and self.stands_apart(element):
+            self._end_block()
+            is_block, element.first = True, len(self.page.blocks)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         unread = outer.unread or tag in _UNREAD_TAGS or (hidden and tag not in ("html", "body"))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
@@ -135,7 +143,7 @@ class _Reader:
         return self.page
 
     def _pop(self) -> None:
-        if self.stack[-1].element.tag in _BLOCK_TAGS:
+        if self.stack[-1].element is self.stack[-1].holder:
             self._end_block()
         element = self.stack.pop().element
         element.end = len(self.page.blocks)
@@ -148,6 +156,12 @@ class _Reader:
         self.pieces, self.link_chars = [], 0
 
 
+def _attributes(raw: str) -> dict[str, str]:
+    """Names and values in lower case, with a value like "cookieBar" spelled "cookie-bar"."""
+    found = ((name, "".join(value)) for name, *value in _ATTRIBUTE.findall(raw))
+    return {name.lower(): _CAMEL_HUMP.sub("-", value).lower() for name, value in found}
+
+
 def _unescape(raw: str) -> str:
     try:
         return html.unescape(raw)

@@ -9,37 +9,19 @@ decided at once, and the edges of a marked article count as good neighbours.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import accumulate, compress, groupby
+from itertools import compress, groupby
 
 from pyspark.sql import DataFrame
 
 from abasto.llm.batches import annotate_texts
 from abasto.llm.stop_words import STOP_WORDS
-from abasto.llm.web.blocks import Block, Element, Page, read_page
+from abasto.llm.web import marks
+from abasto.llm.web.blocks import Block, read_page
 
 GOOD, NEAR_GOOD, UNDECIDED, BAD = "good", "near good", "undecided", "bad"
 
-_PARAGRAPH = 200
-_HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
-_SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that mark what is not the article.
-_SURROUNDING_NAMES = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog footer gdpr header masthead menu modal
-    nav navbar navigation newsletter notice pagination popup promo related replies reply share
-    sidebar signup social sponsor sponsored subscribe widget""".split()
-)
-_ARTICLE_NAME = re.compile(
-    r"(?<!\S)(?:(?:article|entry|main|post|story)(?:[-_]*(?:body|content|text))?|content)(?!\S)"
-)
-_COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*",
-    re.IGNORECASE,
-)
-
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -85,20 +67,31 @@ def extract_main_text(
 
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The text of each block of the article."""
-    page = read_page(html)
-    surrounding = _surroundings(page)
-    in_article = _marked_article(page, surrounding)
+    page = read_page(html, marks.stands_apart)
+    surrounding = marks.surroundings(page)
+    in_article = marks.marked_article(page, surrounding)
     if marked := any(in_article):
         blocks = [block for block, inside in zip(page.blocks, in_article) if inside]
         classes = [rules.judge(block, True) for block in blocks]
     else:
-        blocks = page.blocks
+        in_flow = list(_in_flow(page.blocks, surrounding))
+        blocks, surrounding = list(compress(page.blocks, in_flow)), compress(surrounding, in_flow)
         classes = [BAD if out else rules.judge(b, False) for b, out in zip(blocks, surrounding)]
         _ensure_anchor(blocks, classes)
     kept = _inherit(blocks, classes, marked)
     return [block.text for block, keep in zip(blocks, kept) if keep]
 
 
+def _in_flow(blocks: Sequence[Block], surrounding: Sequence[bool]) -> Iterator[bool]:
+    """False for an advert or box between two sibling paragraphs, a neighbour of neither."""
+    for out, run in groupby(range(len(blocks)), surrounding.__getitem__):
+        run = list(run)
+        around = [blocks[at] for at in (run[0] - 1, run[-1] + 1) if 0 <= at < len(blocks)]
+        parents = [block.parent for block in around if block.holder.tag == "p"]
+        is_inset = out and len(parents) == 2 and parents[0] is parents[1]
+        yield from [not is_inset] * len(run)
+
+
 def _ensure_anchor(blocks: Sequence[Block], classes: list[str]) -> None:
     """If no block is plainly good, as in a short note or an unknown language, the best one is."""
     open_blocks = [index for index, own in enumerate(classes) if own != BAD]
@@ -137,111 +130,8 @@ def _reach(blocks: Sequence[Block], classes: Sequence[str], good: int, run: list
     siblings = (n for n, index in enumerate(run, 1) if blocks[index].parent in family)
     count = max(siblings, default=0)
     for index in run[count:]:
-        is_title = index < good and blocks[index].holder.tag in _HEADINGS
+        is_title = index < good and blocks[index].holder.tag in marks.HEADINGS
         if not is_title and classes[index] != NEAR_GOOD:
             break
         count += 1
     return run[:count]
-
-
-def _surroundings(page: Page) -> list[bool]:
-    """Which blocks the markup gives away as menus, adverts, comments and the like."""
-    in_articles = _covered(page, (e for e in page.elements if e.tag in ("article", "main")))
-    chars = _Totals(len(block.text) for block in page.blocks)
-    titles, marked_core = _titles(page), _Totals(in_articles)
-
-    def wraps_page(element: Element) -> bool:
-        """True of a form or a "has-sidebar" around everything."""
-        has_core = titles.within(element) or 0 < marked_core.within(element) == marked_core.all
-        is_most = 2 * chars.within(element) > chars.all
-        return element.tag in ("html", "body") or (has_core and is_most and element.tag != "header")
-
-    marked = [e for e in page.elements if _is_surrounding(e) and not wraps_page(e)]
-    headers = _covered(page, (e for e in marked if "header" in _names(e)))
-    others = _covered(page, [e for e in marked if "header" not in _names(e)] + _comments(page))
-    # An article's own header has its title.
-    return [
-        other or (header and not (in_article and block.holder.tag in _HEADINGS))
-        for block, other, header, in_article in zip(page.blocks, others, headers, in_articles)
-    ]
-
-
-def _is_surrounding(element: Element) -> bool:
-    if element.tag in ("article", "main"):
-        return "comment" in element.attributes.get("class", "").split()
-    return element.tag in _SURROUNDING_TAGS or (
-        bool(element.attributes) and not _SURROUNDING_NAMES.isdisjoint(_names(element))
-    )
-
-
-def _names(element: Element) -> list[str]:
-    given = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-    return [element.tag, *re.findall("[a-z]+", given)]
-
-
-def _comments(page: Page) -> list[Element]:
-    """From each heading that announces reader comments to the end of its section."""
-    return [
-        Element("", {}, index, block.parent.end or len(page.blocks))
-        for index, block in enumerate(page.blocks)
-        if block.holder.tag in _HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(block.text)
-    ]
-
-
-def _marked_article(page: Page, surrounding: Sequence[bool]) -> list[bool]:
-    """Which blocks lie in the article, by the surest mark that holds the title or much text."""
-    lengths = [0 if out else len(b.text) - b.link_chars for b, out in zip(page.blocks, surrounding)]
-    for covered in _article_marks(page):
-        inside = [within and not out for within, out in zip(covered, surrounding)]
-        has_title = any(block.holder.tag == "h1" for block in compress(page.blocks, inside))
-        if has_title or 4 * sum(compress(lengths, inside)) > sum(lengths):
-            title = inside.index(True) - 1
-            if not has_title and title >= 0 and page.blocks[title].holder.tag == "h1":
-                inside[title] = not surrounding[title]
-            return inside
-    return [False] * len(page.blocks)
-
-
-def _article_marks(page: Page) -> Iterator[list[bool]]:
-    """The blocks that each way of marking an article covers, the surest way first."""
-    elements, titles = [e for e in page.elements if e.tag not in ("html", "body")], _titles(page)
-    articles = [element for element in elements if element.tag == "article"]
-    # Beside or within an article with the title, those without one are teasers and comments.
-    titled = _covered(page, (article for article in articles if titles.within(article)))
-    untitled = _covered(page, (article for article in articles if not titles.within(article)))
-    yield [own and not other for own, other in zip(titled, untitled)]
-    yield untitled
-    yield _covered(page, (e for e in elements if e.attributes.get("itemprop") == "articlebody"))
-
-    # The element around the title, if it has a full paragraph of its own and no menu.
-    menu_items = _Totals(block.link_chars == len(block.text) for block in page.blocks)
-    holders = {block.parent for block in page.blocks if block.holder.tag == "h1"}
-    holders &= {b.parent for b in page.blocks if b.holder.tag == "p" and len(b.text) >= _PARAGRAPH}
-    yield _covered(page, (e for e in elements if e in holders and not menu_items.within(e)))
-    yield _covered(page, (e for e in elements if "main" in (e.tag, e.attributes.get("role"))))
-    names = ((e, f"{e.attributes.get('class')} {e.attributes.get('id')}") for e in elements)
-    yield _covered(page, (element for element, name in names if _ARTICLE_NAME.search(name)))
-
-
-class _Totals:
-    """A number per block, summed over the whole page or within any element."""
-
-    def __init__(self, per_block: Iterable[int]) -> None:
-        self._before = [0, *accumulate(per_block)]
-        self.all = self._before[-1]
-
-    def within(self, element: Element) -> int:
-        return self._before[element.end] - self._before[element.first]
-
-
-def _titles(page: Page) -> _Totals:
-    return _Totals(block.holder.tag == "h1" for block in page.blocks)
-
-
-def _covered(page: Page, elements: Iterable[Element]) -> list[bool]:
-    """Which blocks lie in any of the elements."""
-    changes = [0] * (len(page.blocks) + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]

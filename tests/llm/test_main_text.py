@@ -45,6 +45,29 @@ LAYOUTS = {
     "unread parts": f"""<head><title>x</title><style>p>a{{}}</style></head><!-- <p>{OTHER} -->
         <script>"<p>{OTHER}"</script>{STORY}<p hidden>{OTHER}<p style="display: none">{OTHER}
         <p><button>Like</button><svg><text>x</text></svg>""",
+    "camel case": f"""<div>{STORY}<div class="commentList"><p>{OTHER}</p></div>
+        <div class="cookieBar">{OTHER}</div><div ID="rightSidebar2">{OTHER}</div></div>""",
+    "inline adverts": f"""<article>{STORY}<ins class="adsbygoogle">Buy <b>now</b></ins>
+        <a class="sponsored" href="/x">Deal</a></article>""",
+    "advert in a paragraph": STORY.replace("Short.", 'Short.<span class="ad">Buy now</span>'),
+    "advert labels": STORY.replace("<p>Short.</p>", "<p>- Advertisement -<p>Short.<p>ANZEIGE"),
+    "custom elements": f"<main>{STORY}<cookie-notice><p>{OTHER}</cookie-notice><amp-ad>Buy</main>",
+    "roles and labels": f"""<main>{STORY}<div aria-label="Advertisement">Buy</div>
+        <div role="alert">{OTHER}</div><div role="search">Find</div></main>""",
+    "classes that describe": f"""<div class="post has-sidebar category-social">{STORY}</div>
+        <ol class="commentlist"><li>{OTHER * 5}</ol>""",
+    "wrapper and long comments": f"""<div class="content-sidebar-wrap"><article>{STORY}</article>
+        </div><div id="disqus_thread"><p>{OTHER * 5}</p></div>""",
+    "invitation to reply": f"<main>{STORY}<h3>Leave a Reply</h3><p>{OTHER}</p></main>",
+    "counted thoughts": f"<main>{STORY}<h2>3 thoughts on &ldquo;Title&rdquo;</h2><p>{OTHER}</main>",
+}
+
+LAYOUTS_WITHOUT_H1 = {
+    "beside a sidebar": f'<div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{OTHER}',
+    "wrapped in a form": f"<body><form>{MENU}<div>{STORY}</div></form></body>",
+    "nested replies": f"<article>{STORY}{f'<article><p>{OTHER}</article>' * 9}</article>",
+    "nested in a wrapper": f"<article><article>{STORY}</article></article>",
+    "named replies": f'<main>{STORY}<article id="comment-12"><p>{OTHER * 2}</article></main>',
 }
 
 
@@ -53,6 +76,25 @@ def test_only_the_story_is_left(layout):
     assert main_blocks(LAYOUTS[layout]) == STORY_BLOCKS
 
 
+@pytest.mark.parametrize("layout", LAYOUTS_WITHOUT_H1)
+def test_the_story_is_found_under_a_lesser_heading(layout):
+    assert main_blocks(LAYOUTS_WITHOUT_H1[layout].replace("h1>", "h2>")) == STORY_BLOCKS
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
+        ("<p>Since <relative-time>May</relative-time>.</p>", "Since May."),
+        ('<p id="7ad3">A generated id.</p>', "A generated id."),
+        ("<h2>3 thoughts on gardening</h2>", "3 thoughts on gardening"),
+        ('<section aria-label="How to share">Advertisement pays.</section>', "Advertisement pays."),
+    ],
+)
+def test_what_only_looks_like_surroundings_stays(markup, text):
+    assert main_blocks(f"<article>{STORY}{markup}</article>") == [*STORY_BLOCKS, text]
+
+
 def test_short_blocks_inherit_from_their_decided_neighbours():
     def page(*blocks: str) -> str:
         return "".join(f"<div><div>{block}</div></div>" for block in blocks)
@@ -79,6 +121,7 @@ def test_awkward_markup(source, blocks):
 
 
 TAGS = ["p", "a href=x", "article", "main", "nav", "h1", "h2", "li", "td", "script", "b", "form"]
+TAGS += ["amp-ad", "span class=ad"]
 SOUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")] + ["<", '"', "Comments", FIRST]
 
 
