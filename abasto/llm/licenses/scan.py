@@ -1,7 +1,8 @@
 """Comparing passages with license templates by the Dice coefficient of their word bigrams.
 
 A notice is a small part of a document, so what is compared is each run of sentences and lines. A
-bigram counts as often as it occurs.
+bigram counts as often as it occurs. Within a longer sentence, as in a page's footer, only a perfect
+fit counts: with free ends, a near one could leave out the very name or version of the license.
 
 Dice, ``2 |A & B| / (|A| + |B|)``, can only reach ``t`` if ``|A| / |B|`` lies between
 ``t / (2 - t)`` and its inverse. That bound prunes twice: a template is dropped for a document that
@@ -23,8 +24,17 @@ from abasto.llm.batches import annotate_texts
 from abasto.llm.licenses.templates import TEMPLATES, Template
 
 _WORD = re.compile(r"[^\W_]+")
+_CHUNK = re.compile(r"\S+")
 _SENTENCE = re.compile(r"\S.*?(?:[.!?](?!\S)|$)", re.MULTILINE)
-_VARIANTS = {"licenc": "licens", "https:": "http:", "non-commercial": "noncommercial", "&": " and "}
+_VARIANTS = {
+    "licenc": "licens",
+    "https:": "http:",
+    "non-commercial": "noncommercial",
+    "noderivs": "noderivatives",
+    "&": " and ",
+}
+# The last word of "is not", "isn't", "no longer" and so on.
+_DENIALS = frozenset(("not", "t", "longer", "never"))
 _ROUNDING = 1e-9
 
 
@@ -70,8 +80,11 @@ class TemplateIndex:
 
     def matches(self, text: str) -> list[LicenseMatch]:
         """The passages that fit a template. Of overlapping ones, that with most agreement stays."""
+        if not (candidates := self._candidates(text)):
+            return []
         chosen, taken = [], bytearray(len(text))
-        for _, match in sorted(self._fitting_passages(text)):
+        fits = self._fitting_passages(text, candidates), _perfect_fits(text, candidates)
+        for _, match in chain.from_iterable(map(sorted, fits)):
             if taken.find(1, match.start, match.end) < 0:
                 taken[match.start : match.end] = b"\1" * (match.end - match.start)
                 chosen.append(match)
@@ -84,10 +97,10 @@ class TemplateIndex:
         found = ((self.wordings[number], count) for number, count in sorted(shared.items()))
         return [wording for wording, count in found if count >= self.least_ratio * wording.size]
 
-    def _fitting_passages(self, text: str) -> Iterator[tuple[int, LicenseMatch]]:
+    def _fitting_passages(
+        self, text: str, candidates: Sequence[_Wording]
+    ) -> Iterator[tuple[int, LicenseMatch]]:
         """Each fit, after the number of bigrams on which it differs less those that agree."""
-        if not (candidates := self._candidates(text)):
-            return
         sizes = [wording.size for wording in candidates]
         for start, end, passage in self._passages(text, sizes[-1] / self.least_ratio):
             smallest = bisect_left(sizes, len(passage) * self.least_ratio)
@@ -113,6 +126,20 @@ class TemplateIndex:
                     yield start, sentences[last][1], bigrams[low:high]
 
 
+def _perfect_fits(text: str, candidates: Sequence[_Wording]) -> Iterator[tuple[int, LicenseMatch]]:
+    """Each run of words with just a template's bigrams, unless it is denied, after its rank."""
+    by_opening = defaultdict(list)
+    for wording in candidates:
+        by_opening[next(iter(wording.bigrams))].append(wording)
+    placed = [(word, at.span()) for at in _CHUNK.finditer(text) for word in normalized_words(at[0])]
+    words, spans = zip(*placed)
+    for first, opening in enumerate(pairwise(words)):
+        if opening in by_opening and not (first and words[first - 1] in _DENIALS):
+            for size, name, bigrams in by_opening[opening]:
+                if Counter(pairwise(words[first : first + size + 1])) == bigrams:
+                    yield -size, LicenseMatch(name, spans[first][0], spans[first + size][1], 1.0)
+
+
 def scan_licenses(
     docs: DataFrame,
     templates: Sequence[Template] = TEMPLATES,

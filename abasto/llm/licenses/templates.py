@@ -99,6 +99,7 @@ _COMMONS_TERMS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
 
 # A one-line notice is a lead-in and a name.
 _LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
@@ -111,10 +112,11 @@ _NAMES = (
     ("MPL-2.0", "the Mozilla Public License 2.0"),
     ("CC0-1.0", "CC0 1.0"),
     *((spdx, f"the GNU {name}, version {n}") for spdx, (name, n) in _GNU_LICENSES.items()),
-    *((f"CC-{short}-4.0", f"CC {short} 4.0") for short in _COMMONS_TERMS),
     *(
-        (f"CC-{short}-4.0", f"a Creative Commons {terms} 4.0 International License")
+        (f"CC-{short}-{n}", name)
         for short, terms in _COMMONS_TERMS.items()
+        for n, reach in _COMMONS_VERSIONS.items()
+        for name in (f"CC {short} {n}", f"a Creative Commons {terms} {n} {reach} License")
     ),
 )
 

@@ -38,6 +38,7 @@ def test_pruning_loses_no_template(threshold):
 
     random, index = Random(3), TemplateIndex(TEMPLATES, threshold)
     sets = [(name, bigrams(wording)) for name, wording in TEMPLATES]
+    spelled = [(name, f" {' '.join(normalized_words(wording))} ") for name, wording in TEMPLATES]
     for _, wording in random.choices(TEMPLATES, k=300):
         words = [word for word in normalized_words(wording) if random.random() > 0.05]
         text = " ".join(words[: random.randint(len(words) // 2, 2 * len(words))] + ["here"])
@@ -46,10 +47,31 @@ def test_pruning_loses_no_template(threshold):
             (len(own ^ other) - len(own & other), name, 2 * len(own & other) / len([*own, *other]))
             for name, other in sets
         )
-        best = sorted(fit for fit in scored if fit[2] >= threshold)[:1]
+        quoted = ((-len(whole), name, 1.0) for name, whole in spelled if whole in f" {text} ")
+        best = sorted(fit for fit in scored if fit[2] >= threshold)[:1] or sorted(quoted)[:1]
         assert [(m.license, m.dice) for m in index.matches(text)] == [fit[1:] for fit in best]
 
 
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("licensed under the Apache Licence, version 2.0", "Apache-2.0"),
+        ("Released under CC BY-SA 3.0", "CC-BY-SA-3.0"),
+        (
+            "Licensed under a Creative Commons Attribution-NoDerivs 2.5 Generic License",
+            "CC-BY-ND-2.5",
+        ),
+        ("This work is licensed under the Apache License, Version 1.1", None),
+        ("it is not released under the MIT License", None),
+        ("it isn't released under the MIT License", None),
+    ],
+)
+def test_a_notice_within_a_longer_sentence_counts_if_whole_and_not_denied(notice, name):
+    text = f"İstanbul Tea & Co | Home | About us | {notice} | Contact | Terms of use"
+    found = [(match.license, text[match.start : match.end]) for match in INDEX.matches(text)]
+    assert found == ([(name, notice)] if name else [])
+
+
 def test_odd_rows_and_several_licenses_in_one_text(spark):
     notice = "🙂 Copyright Nobody. All rights reserved.\nReleased under the MIT license"
     texts = notice, f"{LONG_TEXT}\n{notice}", "All rights reserved.\n" * 5_000
