@@ -46,7 +46,8 @@ def contamination(
     A null or empty text has no words and is clean, as everything is against an empty benchmark.
     Items with the same id are one item. An item without an id makes hits but is not listed.
     """
-    matches = index.search(benchmark_windows(benchmark, width), slop)
+    # Repeated rows share a key. Their equal matches are merged first, or one task would get all.
+    matches = index.search(benchmark_windows(benchmark, width), slop).distinct()
     # In order of their starts, each exact match adds the words beyond those already covered.
     in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

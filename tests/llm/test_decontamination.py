@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from random import Random
 
 import pytest
@@ -11,7 +12,7 @@ from abasto.llm.phrase_index import PhraseIndex, build_index
 from abasto.sources.store import read_published
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, collected, corpus, prose, sample_rows
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, plan_of, rows_of
 
 QUESTION = [f"q{n}" for n in range(20)]
 ITEMS = [
@@ -51,6 +52,13 @@ def test_matches_brute_force_on_odd_rows(spark, many_partitions, benchmark_items
     assert (by_id[6].n_hit, by_id[6].near_item_ids) == (0, ["2"])
 
 
+def test_the_matches_of_repeated_rows_are_merged_before_they_meet(spark, benchmark_items):
+    docs = corpus(spark, [(None, " ".join(QUESTION))] * 900)
+    found = contamination(build_index(docs), benchmark_items)
+    assert [row.n_hit for row in found.collect()] == [len(QUESTION)] * 900
+    assert re.search(r"HashAggregate.*\n.*FlatMapCoGroupsInArrow", plan_of(found))
+
+
 def test_only_contaminated_rows_go(spark, benchmark_items):
     kept = collected(drop_contaminated(corpus(spark, ROWS), benchmark_items))
     verdicts = (found[-1] for found in brute_force.contamination(ROWS, ITEMS))
