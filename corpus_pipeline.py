@@ -7,16 +7,20 @@ it kept; ``sf_dir`` is the folder that holds the tables. All but the last return
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abasto.llm import bpe
+from abasto.llm.cli import folder_options
 from abasto.llm.decontamination import drop_contaminated
 from abasto.llm.jaccard import drop_near_duplicates
 from abasto.llm.language import drop_unknown_languages, fit_languages
 from abasto.llm.line_dedup import drop_common_lines
 from abasto.llm.queries import default_tokenizer, read_corpus_table
-from abasto.session import materialize
+from abasto.session import build_session, materialize
+from abasto.sources.store import VersionedFolder, write_dataset
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +65,28 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """As :func:`run`, but keep each stage's result under its name in a new version of ``output``.
+
+    The version becomes current only once the last stage is written.
+    """
+    docs, written = read_corpus_table(spark, sf_dir), {}
+    with VersionedFolder(spark, output).new_version() as version:
+        for name, stage in STAGES:
+            docs = written[name] = write_dataset(stage(spark, docs, sf_dir), f"{version}/{name}")
+    return written
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Turn raw documents into tokens, and say how many documents each stage keeps."""
+    arguments = folder_options(main.__doc__).parse_args(argv)
+    spark = build_session()
+    for name, docs in publish(spark, arguments.tables, arguments.output).items():
+        print(f"{name:20}{docs.count():>15,} documents")
+    print(f"Wrote {VersionedFolder(spark, arguments.output).current()}")
+
+
+if __name__ == "__main__":
+    main()
