@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql import functions as F
 from abasto.extracts import EXTRACT_NAMES, EXTRACTS, Extract
 from abasto.functions.sqltext import literal
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.session import is_small, materialize
+from abasto.session import is_small, materialize, run_together
 from abasto.sources import sheets, workbooks
 from abasto.sources.files import read_uploads
-from abasto.sources.store import VersionedFolder, write_datasets
+from abasto.sources.store import VersionedFolder, write_dataset
 
 _IS_KNOWN_KIND = f"array_contains({literal(EXTRACT_NAMES)}, kind)"
 _MANIFEST = (
@@ -21,6 +22,9 @@ _MANIFEST = (
     "n_bytes bigint, status string, reason string, n_rows bigint"
 )
 
+# File ids, about 30 MB as a hash table.
+MAX_BROADCAST_FILES = 1_000_000
+
 
 class LandingArea:
     """Nine typed tables, a manifest of all files seen, and a quarantine of those that failed.
@@ -39,9 +43,8 @@ class LandingArea:
             uploads = uploads.join(self.manifest(), "file_id", "left_anti")
             if uploads.isEmpty():
                 return
-        datasets = _decoded_datasets(uploads)
         with self._loads.new_version() as path:
-            write_datasets(self.spark, datasets, path)
+            _write_load(uploads, path)
 
     def land_folders(self, paths: Mapping[str, str]) -> None:
         """Land the new and the changed files under a path per extract.
@@ -121,7 +124,19 @@ def hand_in_accounts(manifest: DataFrame) -> DataFrame:
     )
 
 
-def _decoded_datasets(uploads: DataFrame) -> dict[str, DataFrame]:
+def failed_uploads(uploads: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The stored manifest's entries for the files that did not land, with their bytes.
+
+    Left to itself Spark would shuffle every payload before it learns how few are wanted. So they
+    are picked out in the scan, unless there are too many failures to broadcast.
+    """
+    failed, payloads = manifest.where("status <> 'landed'"), uploads.select("file_id", "payload")
+    if failed.count() <= MAX_BROADCAST_FILES:
+        payloads = payloads.join(F.broadcast(failed.select("file_id")), "file_id", "left_semi")
+    return failed.join(payloads, "file_id")
+
+
+def _write_load(uploads: DataFrame, path: str) -> None:
     """Decode each workbook once, stored by extract so that every table reads only its own rows."""
     decoded = workbooks.decode_workbooks(uploads)
     decoded = decoded.selectExpr("*", f"IF({_IS_KNOWN_KIND}, kind, 'other') AS extract")
@@ -129,16 +144,17 @@ def _decoded_datasets(uploads: DataFrame) -> dict[str, DataFrame]:
         # Or every core would write a tiny file for every extract.
         decoded = decoded.hint("rebalance", "extract")
     decoded = materialize(decoded, "sheet-rows", "extract")
-    manifest = _manifest(uploads, decoded)
-    failed = manifest.where("status <> 'landed'")
-    return {
-        "manifest": manifest,
-        "quarantine": failed.join(uploads.select("file_id", "payload"), "file_id"),
-        **{
-            extract.name: sheets.typed_rows(decoded.where(f"extract = '{extract.name}'"), extract)
-            for extract in EXTRACTS
-        },
-    }
+
+    def write_accounts() -> None:
+        manifest = write_dataset(_manifest(uploads, decoded), f"{path}/manifest")
+        write_dataset(failed_uploads(uploads, manifest), f"{path}/quarantine")
+
+    def write_table(extract: Extract) -> None:
+        own_rows = decoded.where(f"extract = '{extract.name}'")
+        write_dataset(sheets.typed_rows(own_rows, extract), f"{path}/{extract.name}")
+
+    tables = (partial(write_table, extract) for extract in EXTRACTS)
+    run_together(uploads.sparkSession, write_accounts, *tables)
 
 
 def _manifest(uploads: DataFrame, decoded: DataFrame) -> DataFrame:

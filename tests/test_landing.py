@@ -1,12 +1,24 @@
 """Landing workbooks, and merging follow-up sheets into stored order lines."""
 
+import pytest
+
 from abasto.extracts import EXTRACTS, STOCK
+from abasto.plans import landing
 from abasto.plans.csv_landing import land_csv_folders
 from abasto.plans.landing import LandingArea
 from abasto.plans.order_changes import OrderBook
 from abasto.queries import ingestion
 from abasto.sources.tables import read_table
-from tests.support import assert_matches_sql, rows_of, settings, stated, stopped_at, table
+from tests.support import (
+    assert_matches_sql,
+    frame,
+    plan_of,
+    rows_of,
+    settings,
+    stated,
+    stopped_at,
+    table,
+)
 from tests.workbook import laid_out, upload, workbook
 
 
@@ -51,6 +63,21 @@ def test_each_file_lands_once_however_often_a_load_is_stopped_or_repeated(spark,
     assert rows_of(area.manifest(), "file_id") == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("max_broadcast", [2, 1])
+def test_failed_files_are_picked_out_in_the_scan_unless_they_are_too_many(
+    spark, monkeypatch, max_broadcast
+):
+    monkeypatch.setattr(landing, "MAX_BROADCAST_FILES", max_broadcast)
+    uploads = table(spark, "uploads", *(upload(n, "stock", bytes([n])) for n in range(4)))
+    statuses = enumerate(["landed", "unreadable", "landed", "bad_header"])
+    manifest = frame(spark, "file_id bigint, status string", statuses)
+    limits = {f"spark.sql.{kind}autoBroadcastJoinThreshold": "-1" for kind in ("", "adaptive.")}
+    with settings(spark, limits):
+        failed = landing.failed_uploads(uploads, manifest)
+        assert rows_of(failed) == [(1, "unreadable", b"\1"), (3, "bad_header", b"\3")]
+    assert ("LeftSemi, BuildRight" in plan_of(failed)) == (max_broadcast == 2)
+
+
 def test_only_new_files_of_a_folder_are_landed(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
