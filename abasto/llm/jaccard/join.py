@@ -4,10 +4,8 @@
 2. Sets with too many shingles that no other document has cannot link, and are set aside.
 3. The others are sorted rarest shingle first. Linked sets that differ only in shingles of their
    own, like pages from one template, look the same to all others and become one class.
-4. Linked sets share a token of their prefixes. Each such token has a home, the smallest set with
-   it in its prefix, and a set travels once to each home of its prefix.
-5. A crowded home is cut into tiles of bounded size, which are joined independently.
-6. Tiles report link counts and a spanning forest, from which the groups follow.
+4. Classes with a common token in their prefixes meet in tiles of bounded size (see ``homes``).
+5. Tiles report link counts and a spanning forest, from which the groups follow.
 """
 
 from __future__ import annotations
@@ -15,25 +13,22 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.llm.corpus import ROW_KEY, keyed_texts, only_rows, without_rows
-from abasto.llm.jaccard.set_relations import LINKS_SCHEMA, link_tile
+from abasto.llm.jaccard.homes import TILE_SETS, all_links, home_visitors, spanning_links, with_roots
 from abasto.llm.jaccard.shingles import with_shingles
-from abasto.operators.components import with_components
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.session import materialize, materialize_steps, spread, task_count
-
-TILE_SETS = 256
-TILE_TOKENS = 1 << 19
-
-_SMALL_BAND = 32
+from abasto.session import materialize, materialize_steps
 
 
 def jaccard_groups(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, tile_sets: int = TILE_SETS
+    docs: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    tile_sets: int = TILE_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Each row's key with ``n_shingles``, ``component_id`` and ``n_links``.
 
@@ -45,11 +40,14 @@ def jaccard_groups(
     A null or blank text has an empty set and links with nothing. Repeated rows are copies of each
     other. A row without an id links like any other, but its group is named only by real ids. To
     tell groups apart even then, linked rows also get an opaque ``group_key``.
+
+    Counting links takes a comparison for every pair in a crowd of near copies. Without
+    ``count_links`` there is no ``n_links``, and the same groups are found with far fewer.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
     ratio = Fraction(threshold).limit_denominator(1_000_000)
-    steps = partial(_grouped_rows, docs, width, ratio, tile_sets)
+    steps = partial(_grouped_rows, docs, width, ratio, tile_sets, count_links)
     return materialize_steps(docs.sparkSession, "jaccard", steps)
 
 
@@ -59,9 +57,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     Of repeated rows one stays, and a row without an id stays only if its group has no other. Rows
     that link with nothing all stay, even those without words.
     """
-    groups = jaccard_groups(docs, width, threshold).where("n_links > 0")
-    linked = groups.groupBy("group_key", *ROW_KEY).agg(F.count("*").alias("n_rows"))
-    linked = materialize(linked, "jaccard-linked")
+    groups = jaccard_groups(docs, width, threshold, count_links=False)
+    linked = groups.where("group_key IS NOT NULL").groupBy("group_key", *ROW_KEY)
+    linked = materialize(linked.agg(F.count("*").alias("n_rows")), "jaccard-linked")
     rank = F.expr("struct(doc_id IS NULL AS nameless, doc_id, text_hash)")
     keepers = linked.groupBy("group_key").agg(F.min(rank).alias("keeper"))
     judged = lookup_join(linked, keepers, "group_key").withColumn("stays", rank == F.col("keeper"))
@@ -73,12 +71,15 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return kept.union(only_rows(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
-def _grouped_rows(docs: DataFrame, width: int, ratio: Fraction, tile_sets: int) -> DataFrame:
+def _grouped_rows(
+    docs: DataFrame, width: int, ratio: Fraction, tile_sets: int, count_links: bool
+) -> DataFrame:
     rows = materialize(_screened_rows(docs, width, ratio), "rows")
     sets = materialize(_distinct_sets(rows), "sets")
     ordered = materialize(_rarest_first(docs, sets.where("may_link"), width, ratio), "ordered")
     classes = materialize(_classes(ordered, ratio), "classes")
-    links = materialize(_links(classes, ratio, tile_sets), "links")
+    find_links = all_links if count_links else spanning_links
+    links = find_links(home_visitors(classes), ratio, tile_sets)
 
     among_copies = sets.selectExpr("set_key", "first_id AS component_id", "weight - 1 AS n_links")
     members = ordered.select("set_key", "class_key")
@@ -93,13 +94,14 @@ def _grouped_rows(docs: DataFrame, width: int, ratio: Fraction, tile_sets: int)
         )
         .where("n_links > 0")
     )
-    return lookup_join(rows, groups, "set_key").selectExpr(
+    grouped = lookup_join(rows, groups, "set_key").selectExpr(
         *ROW_KEY,
         "n_shingles",
         "coalesce(component_id, doc_id) AS component_id",
         "coalesce(n_links, 0) AS n_links",
         "group_key",
     )
+    return grouped if count_links else grouped.drop("n_links")
 
 
 def _screened_rows(docs: DataFrame, width: int, ratio: Fraction) -> DataFrame:
@@ -188,54 +190,11 @@ def _classes(ordered: DataFrame, ratio: Fraction) -> DataFrame:
     )
 
 
-def _links(classes: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
-    """What each tile finds for each of its classes."""
-    prefixes = classes.selectExpr("node", "posexplode(slice(shared, 1, n_prefix)) AS (at, token)")
-    homes = (
-        prefixes.groupBy("token")
-        .agg(F.min("node").alias("home"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
-    visits = (
-        lookup_join(prefixes, homes, "token")
-        .where("home IS NOT NULL")
-        .groupBy("node", "home")
-        .agg(F.collect_list("at").alias("own_positions"))
-    )
-    visitors = lookup_join(visits, classes.drop("class_key", "first_id"), "node")
-    visitors = materialize(visitors.withColumn("n_tokens", F.size("shared")), "visits")
-
-    # A home's visitors are dealt into bands, and every two bands meet in one tile. Bands are made
-    # smaller than they have to be where that gives each task about two tiles of a crowded home.
-    for_all_tasks = f"least(count(*) / {_SMALL_BAND}, 2 * sqrt({task_count(classes.sparkSession)}))"
-    bounded = f"count(*) / {tile_sets}, sum(n_tokens) / {TILE_TOKENS}"
-    n_bands = f"ceil(greatest({bounded}, {for_all_tasks}))"
-    crowded = visitors.groupBy("home").agg(F.expr(f"least({n_bands}, count(*)) AS n_bands"))
-    tiles = (
-        lookup_join(visitors, crowded.where("n_bands > 1"), "home")
-        .fillna({"n_bands": 1})
-        .withColumn("band", F.expr("pmod(xxhash64(node), n_bands)"))
-        .withColumn("other_band", F.expr("explode(sequence(0, n_bands - 1))"))
-        .selectExpr(
-            "* EXCEPT (n_tokens, n_bands, band, other_band)",
-            "least(band, other_band) * n_bands + greatest(band, other_band) AS tile",
-            "band <= other_band AS probing",
-            "band >= other_band AS indexed",
-        )
-    )
-
-    def link(tile: pa.Table) -> pa.Table:
-        return link_tile(tile, ratio)
-
-    return spread(tiles, "home", "tile").groupBy("home", "tile").applyInArrow(link, LINKS_SCHEMA)
-
-
 def _class_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Each class's component, and how many partners each of its rows has."""
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
     counted = lookup_join(classes.select("class_key", "node", "weight", "first_id"), totals, "node")
-    forest = links.selectExpr("node AS a", "root AS b")
-    grouped = materialize(with_components(counted, "node", forest, "root"), "groups")
+    grouped = with_roots(counted, links)
     names = grouped.groupBy("root").agg(
         F.min("first_id").alias("component_id"), F.min("class_key").alias("group_key")
     )

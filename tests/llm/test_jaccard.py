@@ -9,8 +9,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from abasto.llm import queries
-from abasto.llm.jaccard import drop_near_duplicates, jaccard_groups
-from abasto.llm.jaccard.set_relations import BlockIndex, IncrementalOverlaps
+from abasto.llm.jaccard import drop_near_duplicates, homes, jaccard_groups
+from abasto.llm.jaccard.set_relations import BlockIndex, IncrementalOverlaps, link_tile
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, assert_matches_sql, collected, corpus, prose
 from tests.support import in_order, rows_of, settings
@@ -45,6 +45,36 @@ def test_matches_all_pairs(spark, many_partitions, width, threshold, tile_sets):
     assert rows_of(result, *COLUMNS) == in_order(brute_force.jaccard_groups(rows, width, threshold))
 
 
+@pytest.mark.parametrize("tile_sets", [3, 32])
+def test_groups_are_the_same_without_counting_links(spark, many_partitions, tile_sets):
+    rows = crowded_corpus()
+    result = jaccard_groups(corpus(spark, rows), tile_sets=tile_sets, count_links=False)
+    found = result.selectExpr(*COLUMNS[:3], "group_key IS NOT NULL AS linked")
+    expected = [(*row[:3], row[3] > 0) for row in brute_force.jaccard_groups(rows, 5, "0.8")]
+    assert "n_links" not in result.columns
+    assert rows_of(found, *found.columns) == in_order(expected)
+
+
+def test_grouping_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
+    pairs = spark.sparkContext.accumulator(0)
+
+    def counting(tile, threshold):
+        pairs.add(sum(tile["probing"].to_pylist()) * sum(tile["indexed"].to_pylist()))
+        return link_tile(tile, threshold)
+
+    def pairs_per_document(size: int) -> float:
+        random, pairs.value = Random(size), 0
+        base = prose(random, 250)
+        edits = (random.sample(range(len(base)), 2) for _ in range(size))
+        texts = (" ".join("x" if at in own else w for at, w in enumerate(base)) for own in edits)
+        kept = drop_near_duplicates(corpus(spark, enumerate(texts)))
+        assert rows_of(kept, "doc_id") == [(0,)]
+        return pairs.value / size
+
+    monkeypatch.setattr(homes, "link_tile", counting)
+    assert 0 < pairs_per_document(8_000) < 2 * pairs_per_document(2_000)
+
+
 def test_matches_its_sql(spark, sample):
     assert_matches_sql(queries.near_duplicates(spark, sample), sample, "near_duplicates")
 
