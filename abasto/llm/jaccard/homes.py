@@ -2,8 +2,11 @@
 
 Linked sets share a token of their prefixes. Each such token has a home, the smallest set with it
 in its prefix, and a set visits each home of its prefix once. So every link can be found within
-one home. Results have a row per tile and linked set: its ``node``, its ``n_links`` there, and
-``root``, a node that it is connected with.
+one home.
+
+A crowd of near copies would make that quadratic. So its members are first gathered, in linear work,
+into groups whose inner links need no finding. Then a home joins only the visitors outside its
+largest group with all the others.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abasto.llm.jaccard.cliques import proven_cliques
 from abasto.llm.jaccard.set_relations import LINKS_SCHEMA, link_tile
 from abasto.operators.components import with_components
 from abasto.operators.lookups import lookup_join
@@ -23,10 +27,38 @@ TILE_SETS = 256
 TILE_TOKENS = 1 << 19
 
 _SMALL_BAND = 32
+_SCOUTS = 16
+
+
+def find_links(classes: DataFrame, ratio: Fraction, tile_sets: int, count_links: bool) -> DataFrame:
+    """Rows of a linked ``node``, some of its ``n_links``, and a ``root`` that they lead to.
+
+    Together the rows connect all that links do, and with ``count_links`` they count each link
+    once. A home is crowded if it has more than ``tile_sets`` visitors.
+    """
+    visitors = _visitors(classes)
+    sizes = visitors.groupBy("home").agg(F.count("*").alias("crowd"))
+    crowds = materialize(sizes.where(F.col("crowd") > tile_sets), "crowds")
+    if crowds.isEmpty():
+        return _links_of_leaders(visitors, ratio, tile_sets)
+    groups = _scouted_groups(visitors, crowds, ratio, tile_sets)
+    if count_links:
+        groups = proven_cliques(classes, groups, ratio)
+    between_groups = _links_of_leaders(_placed_in_groups(visitors, groups), ratio, tile_sets)
+    return groups.unionByName(between_groups)
 
 
-def home_visitors(classes: DataFrame) -> DataFrame:
-    """Each class once per ``home``, with the ``own_positions`` of the tokens that led it there."""
+def with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
+    """Store the rows with ``root``, the smallest node that links lead to from their ``node``."""
+    forest = links.selectExpr("node AS a", "root AS b")
+    return materialize(with_components(rows, "node", forest, "root"), "roots")
+
+
+def _visitors(classes: DataFrame) -> DataFrame:
+    """Each class once per ``home``, with the ``own_positions`` of the tokens that led it there.
+
+    To begin with, each is a ``group`` of its own and ``leads``.
+    """
     prefixes = classes.selectExpr("node", "posexplode(slice(shared, 1, n_prefix)) AS (at, token)")
     homes = (
         prefixes.groupBy("token")
@@ -40,57 +72,39 @@ def home_visitors(classes: DataFrame) -> DataFrame:
         .agg(F.collect_list("at").alias("own_positions"))
     )
     visitors = lookup_join(visits, classes.drop("class_key", "first_id"), "node")
-    return materialize(visitors.withColumn("n_tokens", F.size("shared")), "visits")
+    stored = materialize(visitors.withColumn("n_tokens", F.size("shared")), "visits")
+    return stored.selectExpr("*", "node AS group", "true AS leads")
 
 
-def all_links(visitors: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
-    """Every link, counted once. The work grows with the square of a home's visitors."""
-    return _links_of_leaders(visitors.withColumn("leads", F.lit(True)), ratio, tile_sets)
+def _scouted_groups(
+    visitors: DataFrame, crowds: DataFrame, ratio: Fraction, tile_sets: int
+) -> DataFrame:
+    """What joining a few visitors of each crowded home with all connects: a row per linked node."""
+    drawn = F.expr(f"pmod(xxhash64(home, node), crowd) < {min(_SCOUTS, tile_sets)}")
+    crowded = lookup_join(visitors, crowds, "home").where("crowd IS NOT NULL")
+    links = _links_of_leaders(crowded.withColumn("leads", drawn), ratio, tile_sets)
+    return with_roots(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), links)
 
 
-def spanning_links(visitors: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
-    """Links that connect exactly what :func:`all_links` does. Their counts mean nothing.
-
-    A home with more than ``tile_sets`` visitors first joins a few of them with all. What that
-    connects needs no further link, so then only those outside the home's largest group are joined
-    with all. A crowd of near copies, which leaves hardly any outside, costs linear work.
-    """
-    sizes = visitors.groupBy("home").agg(F.count("*").alias("crowd"))
-    crowds = materialize(sizes.where(F.col("crowd") > tile_sets), "crowds")
-    sized = lookup_join(visitors, crowds, "home")
-    drawn = F.expr(f"crowd IS NULL OR pmod(xxhash64(home, node), crowd) <= {tile_sets // 16}")
-    first = _links_of_leaders(sized.withColumn("leads", drawn), ratio, tile_sets)
-    if crowds.isEmpty():
-        return first
-
-    divided = _divided_homes(sized.where("crowd IS NOT NULL").select("home", "node"), first)
-    if divided.isEmpty():
-        return first
-    remaining = visitors.join(divided, ["home", "node"])
-    return first.union(_links_of_leaders(remaining, ratio, tile_sets))
-
-
-def with_roots(rows: DataFrame, links: DataFrame) -> DataFrame:
-    """Store the rows with ``root``, the smallest node that links lead to from their ``node``."""
-    forest = links.selectExpr("node AS a", "root AS b")
-    return materialize(with_components(rows, "node", forest, "root"), "roots")
-
-
-def _divided_homes(visits: DataFrame, links: DataFrame) -> DataFrame:
-    """The visits to homes that hold several groups. One outside the largest group ``leads``."""
-    rooted = with_roots(visits, links)
+def _placed_in_groups(visitors: DataFrame, groups: DataFrame) -> DataFrame:
+    """Give the visitors their ``group``. Those in their home's largest one no longer lead."""
+    rooted = lookup_join(visitors, groups.select("node", "root"), "node")
     largest = (
-        rooted.groupBy("home", "root")
+        rooted.where("root IS NOT NULL")
+        .groupBy("home", "root")
         .agg(F.count("*").alias("n"))
         .groupBy("home")
-        .agg(F.expr("max(struct(n, root)).root AS largest"), F.count("*").alias("n_groups"))
+        .agg(F.expr("max(struct(n, root)).root AS largest"))
+    )
+    return (
+        lookup_join(rooted, materialize(largest, "largest-groups"), "home")
+        .withColumn("group", F.coalesce("root", "node"))
+        .withColumn("leads", F.expr("NOT group <=> largest"))
     )
-    divided = lookup_join(rooted, largest, "home").where("n_groups > 1")
-    return materialize(divided.selectExpr("home", "node", "root <> largest AS leads"), "divided")
 
 
 def _links_of_leaders(visitors: DataFrame, ratio: Fraction, tile_sets: int) -> DataFrame:
-    """Store the links between each visitor that ``leads`` and all others of its home.
+    """Store the links between each visitor that ``leads`` and its home's other groups.
 
     Leaders and followers are dealt into bands of their own, and a band of leaders meets every band
     in one tile.
@@ -109,7 +123,7 @@ def _links_of_leaders(visitors: DataFrame, ratio: Fraction, tile_sets: int) -> D
         .withColumn("band", F.expr(band))
         .withColumn("other", F.expr(f"explode(sequence(0, {last_met}))"))
         .selectExpr(
-            *("home", "node", "weight", "n_shingles", "shared", "n_prefix", "own_positions"),
+            *"home node group weight n_shingles shared n_prefix own_positions".split(),
             "greatest(band, other) * n_leading + least(band, other) AS tile",
             "band <= other AS probing",
             "band >= other AS indexed",

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.llm.corpus import ROW_KEY, keyed_texts, only_rows, without_rows
-from abasto.llm.jaccard.homes import TILE_SETS, all_links, home_visitors, spanning_links, with_roots
+from abasto.llm.jaccard.homes import TILE_SETS, find_links, with_roots
 from abasto.llm.jaccard.shingles import with_shingles
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.session import materialize, materialize_steps
@@ -41,8 +41,8 @@ def jaccard_groups(
     other. A row without an id links like any other, but its group is named only by real ids. To
     tell groups apart even then, linked rows also get an opaque ``group_key``.
 
-    Counting links takes a comparison for every pair in a crowd of near copies. Without
-    ``count_links`` there is no ``n_links``, and the same groups are found with far fewer.
+    To count links, each loose member of a crowd of near copies is compared with the whole crowd.
+    Without ``count_links`` there is no ``n_links``, and the same groups are found without that.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1")
@@ -78,8 +78,7 @@ def _grouped_rows(
     sets = materialize(_distinct_sets(rows), "sets")
     ordered = materialize(_rarest_first(docs, sets.where("may_link"), width, ratio), "ordered")
     classes = materialize(_classes(ordered, ratio), "classes")
-    find_links = all_links if count_links else spanning_links
-    links = find_links(home_visitors(classes), ratio, tile_sets)
+    links = find_links(classes, ratio, tile_sets, count_links)
 
     among_copies = sets.selectExpr("set_key", "first_id AS component_id", "weight - 1 AS n_links")
     members = ordered.select("set_key", "class_key")

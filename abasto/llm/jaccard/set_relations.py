@@ -102,7 +102,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
 
     A row has a set's ``shared`` tokens, rarest first; the tokens that no other set has come before
     these and show only in ``n_shingles``. A pair counts here only if its first common token is
-    among the ``own_positions`` of this tile, so that no other tile counts it again.
+    among the ``own_positions`` of this tile, so that no other tile counts it again. Pairs within
+    one ``group`` are known already and are left out.
 
     Each linked set comes back with the total ``weight`` of its partners as ``n_links``, and with
     ``root``, the smallest node that it reaches within the tile.
@@ -119,7 +120,7 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
     own_entries = np.repeat(offsets[:-1], list_lengths(own_positions))
     is_own[tokens[own_entries + own_positions.flatten().to_numpy()]] = True
 
-    n_links, roots = np.zeros_like(nodes), nodes.copy()
+    n_links, roots, groups = np.zeros_like(nodes), nodes.copy(), tile["group"].to_numpy()
     if len(probing) and len(indexed):
         index = BlockIndex([prefixes[row] for row in indexed], n_private[indexed], sizes[indexed])
         overlaps = IncrementalOverlaps([sets[row] for row in indexed], n_tokens)
@@ -128,7 +129,8 @@ def link_tile(tile: pa.Table, threshold: Fraction) -> pa.Table:
         for row in sorted(probing, key=lambda row: prefixes[row].tobytes()):
             has_probed[row] = True
             found, first_tokens = index.probe(prefixes[row], n_private[row], sizes[row], threshold)
-            found = found[is_own[first_tokens] & ~has_probed[indexed[found]]]
+            is_news = ~has_probed[indexed[found]] & (groups[indexed[found]] != groups[row])
+            found = found[is_own[first_tokens] & is_news]
             if len(found):
                 needed = min_overlap(sizes[row], sizes[indexed[found]], threshold)
                 partners = indexed[found[overlaps.of(sets[row])[found] >= needed]]

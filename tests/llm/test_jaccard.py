@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 from random import Random
 
@@ -18,15 +19,19 @@ from tests.support import in_order, rows_of, settings
 COLUMNS = ("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def edited(words: list[str], places: Sequence[int], replacement: str = "x") -> str:
+    return " ".join(replacement if at in places else word for at, word in enumerate(words))
+
+
 def crowded_corpus() -> list[tuple]:
     """Copies, a crowd around the threshold, a template, a long chain, and a common passage."""
     random, texts = Random(7), []
     base, template, chain, passage = (prose(random, n) for n in (90, 60, 160, 30))
     for _ in range(120):
-        edited = list(base[: random.randint(80, 90)])
+        variant = list(base[: random.randint(80, 90)])
         for _ in range(random.randint(0, 2)):
-            edited[random.randrange(80)] = random.choice(("one", "two"))
-        texts.append(edited)
+            variant[random.randrange(80)] = random.choice(("one", "two"))
+        texts.append(variant)
     texts += [[*template, f"serial{n}"] for n in range(30)]
     texts += [[*template[:50], *prose(random, 8)] for _ in range(3)] + [template[:50]]
     texts += [chain[start : start + 50] for start in range(0, 110, 4)]
@@ -55,24 +60,33 @@ def test_groups_are_the_same_without_counting_links(spark, many_partitions, tile
     assert rows_of(found, *found.columns) == in_order(expected)
 
 
-def test_grouping_a_crowd_of_near_copies_takes_linear_work(spark, monkeypatch):
-    pairs = spark.sparkContext.accumulator(0)
+def test_links_are_counted_exactly_at_the_edge_of_a_clique(spark):
+    """Of 90 shingles, an edit costs five or, near an end, fewer. Two sets may lose ten in all."""
+    base = prose(Random(5), 94)
+    edits = [(at,) for at in range(94)] + [(at, end) for at in range(1, 93) for end in (0, 93)]
+    rows = list(enumerate(edited(base, places) for places in edits + edits[:20]))
+    result = jaccard_groups(corpus(spark, rows), tile_sets=64)
+    assert rows_of(result, *COLUMNS) == in_order(brute_force.jaccard_groups(rows, 5, "0.8"))
+
+
+@pytest.mark.parametrize(("n_edits", "count_links"), [(2, True), (3, False)])
+def test_a_crowd_of_near_copies_is_not_joined_pair_by_pair(
+    spark, monkeypatch, n_edits, count_links
+):
+    """With two edits each all the copies link, and with three many pairs do not."""
+    size, random, pairs = 5_000, Random(2), spark.sparkContext.accumulator(0)
 
     def counting(tile, threshold):
         pairs.add(sum(tile["probing"].to_pylist()) * sum(tile["indexed"].to_pylist()))
         return link_tile(tile, threshold)
 
-    def pairs_per_document(size: int) -> float:
-        random, pairs.value = Random(size), 0
-        base = prose(random, 250)
-        edits = (random.sample(range(len(base)), 2) for _ in range(size))
-        texts = (" ".join("x" if at in own else w for at, w in enumerate(base)) for own in edits)
-        kept = drop_near_duplicates(corpus(spark, enumerate(texts)))
-        assert rows_of(kept, "doc_id") == [(0,)]
-        return pairs.value / size
-
     monkeypatch.setattr(homes, "link_tile", counting)
-    assert 0 < pairs_per_document(8_000) < 2 * pairs_per_document(2_000)
+    base = prose(random, 265)
+    texts = (edited(base, random.sample(range(265), n_edits), f"own{n}") for n in range(size))
+    result = jaccard_groups(corpus(spark, enumerate(texts)), count_links=count_links)
+    assert rows_of(result, "component_id") == [(0,)] * size
+    assert not count_links or rows_of(result, "n_links") == [(size - 1,)] * size
+    assert 0 < pairs.value < size**2 / 20
 
 
 def test_matches_its_sql(spark, sample):
