@@ -51,6 +51,16 @@ def stored_keys(keys: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
+def join_stored(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Store a ``lookup`` and join it on one integer ``key`` that is never null.
+
+    Spark then knows its size. A small one is broadcast before the rows are shuffled, and as a dense
+    map, where a null-safe key takes a whole memory page on every executor. With a large one, hot
+    keys are still split.
+    """
+    return rows.join(materialize(lookup, f"by-{key}"), key, how)
+
+
 def bounded_sample(rows: DataFrame, size: int, *by: str) -> DataFrame:
     """At most ``size`` rows, drawn by a hash of the columns ``by`` and so the same on any cluster.
 

@@ -13,7 +13,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abasto.operators.lookups import lookup_join
+from abasto.llm.corpus import join_stored
 from abasto.session import materialize
 
 
@@ -35,16 +35,16 @@ def proven_cliques(classes: DataFrame, groups: DataFrame, ratio: Fraction) -> Da
     sizes = consensus.groupBy("root").agg(F.count("*").alias("n_consensus"))
     surplus = F.expr("2 * n_agreed - n_consensus") * (ratio.numerator + ratio.denominator)
     is_near = surplus >= F.col("n_shingles") * 2 * ratio.numerator
-    near = materialize(lookup_join(agreeing, sizes, "root").where(is_near), "near-consensus")
+    near = materialize(join_stored(agreeing, sizes, "root").where(is_near), "near-consensus")
 
     totals = near.groupBy("root").agg(F.sum("weight").alias("total"), F.min("node").alias("first"))
     linked = ("node", "total - weight AS n_links", "first AS root")
-    return materialize(lookup_join(near, totals, "root").selectExpr(*linked), "cliques")
+    return materialize(join_stored(near, totals, "root").selectExpr(*linked), "cliques")
 
 
 def _consensus(postings: DataFrame, groups: DataFrame) -> DataFrame:
     """The tokens that more than half of the nodes with one ``root`` have."""
     holders = postings.groupBy("root", "token").agg(F.count("*").alias("n_holders"))
     sizes = groups.groupBy("root").agg(F.count("*").alias("n_nodes"))
-    common = lookup_join(holders, sizes, "root").where("2 * n_holders > n_nodes")
+    common = join_stored(holders, sizes, "root").where("2 * n_holders > n_nodes")
     return materialize(common.select("root", "token"), "consensus")

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from abasto.llm.corpus import join_stored
 from abasto.llm.jaccard.cliques import proven_cliques
 from abasto.llm.jaccard.set_relations import LINKS_SCHEMA, link_tile
 from abasto.operators.components import with_components
@@ -71,7 +72,7 @@ def _visitors(classes: DataFrame) -> DataFrame:
         .groupBy("node", "home")
         .agg(F.collect_list("at").alias("own_positions"))
     )
-    visitors = lookup_join(visits, classes.drop("class_key", "first_id"), "node")
+    visitors = visits.join(classes.drop("class_key", "first_id"), "node", "left")
     stored = materialize(visitors.withColumn("n_tokens", F.size("shared")), "visits")
     return stored.selectExpr("*", "node AS group", "true AS leads")
 
@@ -81,14 +82,14 @@ def _scouted_groups(
 ) -> DataFrame:
     """What joining a few visitors of each crowded home with all connects: a row per linked node."""
     drawn = F.expr(f"pmod(xxhash64(home, node), crowd) < {min(_SCOUTS, tile_sets)}")
-    crowded = lookup_join(visitors, crowds, "home").where("crowd IS NOT NULL")
-    links = _links_of_leaders(crowded.withColumn("leads", drawn), ratio, tile_sets)
+    crowded = visitors.join(crowds, "home").withColumn("leads", drawn)
+    links = _links_of_leaders(crowded, ratio, tile_sets)
     return with_roots(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), links)
 
 
 def _placed_in_groups(visitors: DataFrame, groups: DataFrame) -> DataFrame:
     """Give the visitors their ``group``. Those in their home's largest one no longer lead."""
-    rooted = lookup_join(visitors, groups.select("node", "root"), "node")
+    rooted = visitors.join(groups.select("node", "root"), "node", "left")
     largest = (
         rooted.where("root IS NOT NULL")
         .groupBy("home", "root")
@@ -97,7 +98,7 @@ def _placed_in_groups(visitors: DataFrame, groups: DataFrame) -> DataFrame:
         .agg(F.expr("max(struct(n, root)).root AS largest"))
     )
     return (
-        lookup_join(rooted, materialize(largest, "largest-groups"), "home")
+        join_stored(rooted, largest, "home", "left")
         .withColumn("group", F.coalesce("root", "node"))
         .withColumn("leads", F.expr("NOT group <=> largest"))
     )
@@ -117,7 +118,7 @@ def _links_of_leaders(visitors: DataFrame, ratio: Fraction, tile_sets: int) -> D
     band = "IF(leads, 0, n_leading) + pmod(xxhash64(node), IF(leads, n_leading, n_following))"
     last_met = "n_leading + IF(leads, n_following, 0) - 1"
     tiles = (
-        lookup_join(visitors, bands.where("n_leading > 1 OR n_following > 0"), "home")
+        join_stored(visitors, bands.where("n_leading > 1 OR n_following > 0"), "home", "left")
         .fillna({"n_leading": 1, "n_following": 0})
         .where("n_leading > 0")
         .withColumn("band", F.expr(band))

@@ -16,7 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from abasto.llm.corpus import ROW_KEY, keyed_texts, only_rows, without_rows
+from abasto.llm.corpus import ROW_KEY, join_stored, keyed_texts, only_rows, without_rows
 from abasto.llm.jaccard.homes import TILE_SETS, find_links, with_roots
 from abasto.llm.jaccard.shingles import with_shingles
 from abasto.operators.lookups import lookup_join, union_all
@@ -192,12 +192,12 @@ def _classes(ordered: DataFrame, ratio: Fraction) -> DataFrame:
 def _class_groups(classes: DataFrame, links: DataFrame) -> DataFrame:
     """Each class's component, and how many partners each of its rows has."""
     totals = links.groupBy("node").agg(F.sum("n_links").alias("n_outside"))
-    counted = lookup_join(classes.select("class_key", "node", "weight", "first_id"), totals, "node")
+    counted = classes.select("class_key", "node", "weight", "first_id").join(totals, "node", "left")
     grouped = with_roots(counted, links)
     names = grouped.groupBy("root").agg(
         F.min("first_id").alias("component_id"), F.min("class_key").alias("group_key")
     )
-    return lookup_join(grouped, names, "root").selectExpr(
+    return join_stored(grouped, names, "root").selectExpr(
         "class_key", "component_id", "group_key", "weight - 1 + coalesce(n_outside, 0) AS n_links"
     )
 
