@@ -3,15 +3,17 @@
 The first pass judges each block alone, by length, link density and stop-word density. The second
 lets the blocks that are still undecided inherit from their nearest decided neighbours.
 
-Where the markup says what a part of the page is, that is used as well: a marked menu or advert is
-decided at once, and the edges of a marked article count as good neighbours.
+Both passes run over the whole page. A marked menu, advert or comment is bad at once. A marked
+article is only a hint: it may have more links, and its edges count as good neighbours of the
+undecided blocks within. Good prose outside it stays.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import compress, groupby
+from operator import or_
 
 from pyspark.sql import DataFrame
 
@@ -68,18 +70,28 @@ def extract_main_text(
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The text of each block of the article."""
     page = read_page(html, marks.stands_apart)
-    surrounding = marks.surroundings(page)
-    in_article = marks.marked_article(page, surrounding)
-    if marked := any(in_article):
-        blocks = [block for block, inside in zip(page.blocks, in_article) if inside]
-        classes = [rules.judge(block, True) for block in blocks]
-    else:
-        in_flow = list(_in_flow(page.blocks, surrounding))
-        blocks, surrounding = list(compress(page.blocks, in_flow)), compress(surrounding, in_flow)
-        classes = [BAD if out else rules.judge(b, False) for b, out in zip(blocks, surrounding)]
-        _ensure_anchor(blocks, classes)
-    kept = _inherit(blocks, classes, marked)
-    return [block.text for block, keep in zip(blocks, kept) if keep]
+    blocks, surrounding = page.blocks, marks.surroundings(page)
+    in_teaser = marks.teasers(page, surrounding)
+    hints = marks.article_hints(page, list(map(or_, surrounding, in_teaser)))
+    places, in_article = range(len(blocks)), set().union(*hints)
+    classes = [
+        BAD if surrounding[at] else rules.judge(blocks[at], at in in_article) for at in places
+    ]
+    for at in compress(places, in_teaser):
+        if classes[at] == NEAR_GOOD:
+            classes[at] = UNDECIDED
+    least = rules.short_length if hints else 0
+    anchors = (at for at in places if not in_teaser[at] and len(blocks[at].text) >= least)
+    _ensure_anchor(blocks, classes, anchors)
+
+    def settled(among: list[int], marked: bool) -> set[int]:
+        kept = _inherit([blocks[at] for at in among], [classes[at] for at in among], marked)
+        return set(compress(among, kept))
+
+    kept = settled(list(compress(places, _in_flow(blocks, surrounding))), False)
+    for hint in hints:
+        kept |= settled(hint, True)
+    return [block.text for at, block in enumerate(blocks) if at in kept]
 
 
 def _in_flow(blocks: Sequence[Block], surrounding: Sequence[bool]) -> Iterator[bool]:
@@ -92,9 +104,9 @@ def _in_flow(blocks: Sequence[Block], surrounding: Sequence[bool]) -> Iterator[b
         yield from [not is_inset] * len(run)
 
 
-def _ensure_anchor(blocks: Sequence[Block], classes: list[str]) -> None:
+def _ensure_anchor(blocks: Sequence[Block], classes: list[str], among: Iterable[int]) -> None:
     """If no block is plainly good, as in a short note or an unknown language, the best one is."""
-    open_blocks = [index for index, own in enumerate(classes) if own != BAD]
+    open_blocks = [index for index in among if classes[index] != BAD]
     if open_blocks and GOOD not in classes:
         classes[max(open_blocks, key=lambda index: len(blocks[index].text))] = GOOD
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate, compress
+from itertools import accumulate
 
 from abasto.llm.web.blocks import Block, Element, Page
 
@@ -74,6 +75,7 @@ def surroundings(page: Page) -> list[bool]:
 
     marked = [e for e in page.elements if _is_surrounding(e) and not wraps_page(e)]
     announced = [*_comments(page), *_replies(page), *_advert_labels(page)]
+    announced += _notice_and_comment(page, in_articles)
     headers = _covered(page, (e for e in marked if "header" in _names(e)))
     others = _covered(page, [e for e in marked if "header" not in _names(e)] + announced)
     # An article's own header has its title.
@@ -83,18 +85,39 @@ def surroundings(page: Page) -> list[bool]:
     ]
 
 
-def marked_article(page: Page, surrounding: Sequence[bool]) -> list[bool]:
-    """Which blocks lie in the article, by the surest mark that holds the title or much text."""
-    lengths = [0 if out else len(b.text) - b.link_chars for b, out in zip(page.blocks, surrounding)]
+def teasers(page: Page, surrounding: Sequence[bool]) -> list[bool]:
+    """Which blocks lie in an article of less than a paragraph, beside a longer, titled story."""
+    articles = [element for element in page.elements if element.tag == "article"]
+    titles = _Totals(b.holder.tag == "h1" and not out for b, out in zip(page.blocks, surrounding))
+    chars = _Totals(_plain_lengths(page, surrounding))
+    titled = filter(titles.within, [*articles, *_title_holders(page)])
+    in_story = _Totals(_covered(page, (e for e in titled if chars.within(e) >= _PARAGRAPH)))
+    short = (e for e in articles if chars.within(e) < _PARAGRAPH and not titles.within(e))
+    return _covered(page, (e for e in short if in_story.all and not in_story.within(e)))
+
+
+def article_hints(page: Page, left_out: Sequence[bool]) -> list[list[int]]:
+    """The positions of the blocks in each mark of the article, which may well go on beyond them.
+
+    The surest mark that holds the title or much text counts, and so does every further one that
+    adds a paragraph's worth of text.
+    """
+    lengths = _plain_lengths(page, left_out)
+    hints: list[list[int]] = []
     for covered in _article_marks(page):
-        inside = [within and not out for within, out in zip(covered, surrounding)]
-        has_title = any(block.holder.tag == "h1" for block in compress(page.blocks, inside))
-        if has_title or 4 * sum(compress(lengths, inside)) > sum(lengths):
-            title = inside.index(True) - 1
-            if not has_title and title >= 0 and page.blocks[title].holder.tag == "h1":
-                inside[title] = not surrounding[title]
-            return inside
-    return [False] * len(page.blocks)
+        inside = [at for at, within in enumerate(covered) if within and not left_out[at]]
+        added = sum(lengths[at] for at in set(inside).difference(*hints))
+        has_title = any(page.blocks[at].holder.tag == "h1" for at in inside)
+        counts = added >= _PARAGRAPH if hints else has_title or 4 * added > sum(lengths)
+        if counts:
+            title = inside[0] - 1
+            is_above = not has_title and title >= 0 and page.blocks[title].holder.tag == "h1"
+            hints.append([title, *inside] if is_above and not left_out[title] else inside)
+    return hints
+
+
+def _plain_lengths(page: Page, left_out: Sequence[bool]) -> list[int]:
+    return [0 if out else len(b.text) - b.link_chars for b, out in zip(page.blocks, left_out)]
 
 
 def _is_surrounding(element: Element) -> bool:
@@ -126,21 +149,46 @@ def _comments(page: Page) -> Iterator[Element]:
 
 
 def _replies(page: Page) -> Iterator[Element]:
-    """The untitled articles within one that has a full paragraph before any of them."""
+    """The untitled articles within one that has a full paragraph before any of them.
+
+    Below a story with the title, an article of one block straight after a reply is one as well.
+    """
     articles = [element for element in page.elements if element.tag == "article"]
     if len(articles) < 2:
         return
     paragraphs, titles = _Totals(map(_is_paragraph, page.blocks)), _titles(page)
     outer = opening = Element("", {}, 0)
+    thread_end = None
     for article in articles:
         if article.first >= outer.end:
             outer, opening = article, Element("", {}, article.first, article.end)
-            continue
-        opening.end = min(opening.end, article.first)
-        if paragraphs.within(opening) and not titles.within(article):
+            is_reply = thread_end == article.first == article.end - 1
+        else:
+            opening.end = min(opening.end, article.first)
+            is_reply = paragraphs.within(opening) > 0
+        if is_reply and not titles.within(article):
+            if article.first < article.end and (article is outer or titles.within(outer)):
+                thread_end = article.end
             yield article
 
 
+def _notice_and_comment(page: Page, in_articles: Sequence[bool]) -> list[Element]:
+    """Two unnamed boxes of one block each, close around a box with the title and all other prose.
+
+    The upper one must be bare text, unlike the story's paragraphs.
+    """
+    long = [at for at, block in enumerate(page.blocks) if len(block.text) >= _PARAGRAPH]
+    if len(long) < 4 or any(in_articles):
+        return []
+    above, below = long[0], long[-1]
+    if [block.holder.tag for block in page.blocks[above : above + 2]] != ["div", "h1"]:
+        return []
+    boxes = {(e.first, e.end): e for e in page.elements if e.tag == "div" and not e.attributes}
+    spans = [(above, above + 1), (above + 1, below), (below, below + 1)]
+    notice, story, comment = map(boxes.get, spans)
+    return [notice, comment] if notice and story and comment else []
+
+
 def _advert_labels(page: Page) -> Iterator[Element]:
     for index, block in enumerate(page.blocks):
         if block.holder.tag != "h1" and _ADVERT_LABEL.fullmatch(block.text):
@@ -151,20 +199,19 @@ def _article_marks(page: Page) -> Iterator[list[bool]]:
     """The blocks that each way of marking an article covers, the surest way first."""
     elements, titles = [e for e in page.elements if e.tag not in ("html", "body")], _titles(page)
     articles = [element for element in elements if element.tag == "article"]
-    # Beside or within an article with the title, those without one are teasers and comments.
+    # Beside or within an article with the title, those without one may be teasers or comments.
     titled = _covered(page, (article for article in articles if titles.within(article)))
     untitled = _covered(page, (article for article in articles if not titles.within(article)))
     yield [own and not other for own, other in zip(titled, untitled)]
     yield untitled
     bodies = ("article-body", "articlebody")
     yield _covered(page, (e for e in elements if e.attributes.get("itemprop") in bodies))
+    yield _covered(page, (e for e in elements if "main" in (e.tag, e.attributes.get("role"))))
 
-    # The element around the title, if it has a full paragraph of its own and no menu.
+    # The element around the title, if it has no menu.
     menu_items = _Totals(block.link_chars == len(block.text) for block in page.blocks)
-    holders = {block.parent for block in page.blocks if block.holder.tag == "h1"}
-    holders &= {block.parent for block in page.blocks if _is_paragraph(block)}
+    holders = _title_holders(page)
     yield _covered(page, (e for e in elements if e in holders and not menu_items.within(e)))
-    yield _covered(page, (e for e in elements if "main" in (e.tag, e.attributes.get("role"))))
     names = ((e, f"{e.attributes.get('class')} {e.attributes.get('id')}") for e in elements)
     yield _covered(page, (element for element, name in names if _ARTICLE_NAME.search(name)))
 
@@ -184,6 +231,15 @@ def _titles(page: Page) -> _Totals:
     return _Totals(block.holder.tag == "h1" for block in page.blocks)
 
 
+def _title_holders(page: Page) -> set[Element]:
+    """The elements around a title whose own paragraphs add up to a full one."""
+    chars: Counter[Element] = Counter()
+    for block in page.blocks:
+        if block.holder.tag == "p":
+            chars[block.parent] += len(block.text)
+    return {b.parent for b in page.blocks if b.holder.tag == "h1" and chars[b.parent] >= _PARAGRAPH}
+
+
 def _is_paragraph(block: Block) -> bool:
     return block.holder.tag == "p" and len(block.text) >= _PARAGRAPH
 

@@ -95,6 +95,65 @@ def test_what_only_looks_like_surroundings_stays(markup, text):
     assert main_blocks(f"<article>{STORY}{markup}</article>") == [*STORY_BLOCKS, text]
 
 
+@pytest.mark.parametrize("wrapper", ["main", 'div role="main"', 'div class="post"'])
+def test_all_sections_of_a_story_stay(wrapper):
+    source = f"""{MENU}<{wrapper}><section><h1>Title</h1><p>{FIRST}</p></section>
+        <section><h2>More</h2><p>{SECOND}</p></section><div class="ad">{OTHER}</div>
+        <section><h2>Steps</h2><ul><li>One<li>Two</ul></section></{wrapper.split()[0]}><p>Print"""
+    assert main_blocks(source) == ["Title", FIRST, "More", SECOND, "Steps", "One", "Two"]
+
+
+@pytest.mark.parametrize("wrapper", ["body", "main"])
+@pytest.mark.parametrize("heading", ["", "<h2>Next</h2>", '<h2><a href="/x">Next</a></h2>'])
+@pytest.mark.parametrize("length", [150, None])
+def test_a_plain_story_is_found_beside_teasers(wrapper, heading, length):
+    first, second = FIRST[:length].strip(), SECOND[:length].strip()
+    teasers = f"<article>{heading}<p>{TEASER}</p></article>" * 3
+    source = f"<{wrapper}>{teasers}<div><h1>Title</h1><p>{first}<p>{second}</div>{teasers}"
+    assert main_blocks(source) == ["Title", first, second]
+
+
+def test_a_plain_story_stays_beside_articles_of_good_prose():
+    source = f"<div>{STORY}</div>" + f"<article><p>{OTHER}</p></article>" * 2
+    assert main_blocks(source) == [*STORY_BLOCKS, OTHER, OTHER]
+
+
+@pytest.mark.parametrize(
+    "mark", ["article", "main", "div", 'div itemprop="articleBody"', 'div class="post"']
+)
+@pytest.mark.parametrize("box", ["div", "section", "article"])
+def test_good_prose_outside_a_mark_stays(mark, box):
+    story, rest = f"<{mark}>{STORY}</{mark.split()[0]}>", f"<{box}><p>{OTHER}</p></{box}>"
+    assert main_blocks(f"{story}{rest}{MENU}<p>Print") == [*STORY_BLOCKS, OTHER]
+    assert main_blocks(f"{rest}{story}{rest}") == [OTHER, *STORY_BLOCKS, OTHER]
+
+
+def test_short_blocks_outside_a_mark_inherit_from_their_neighbours():
+    source = f"<article>{STORY}</article><div><h2>More</h2><p>{OTHER}<p>Bye.</div>{MENU}<p>Print"
+    assert main_blocks(source) == [*STORY_BLOCKS, "More", OTHER, "Bye."]
+
+
+def test_a_story_in_several_boxes_stays_below_bare_text():
+    source = f"<div>{OTHER}</div><div>{STORY}</div>" + f"<div><p>{SECOND}</p></div>" * 2
+    assert main_blocks(source) == [OTHER, *STORY_BLOCKS, SECOND, SECOND]
+
+
+def test_a_title_between_links_stays_when_a_wider_mark_counts_too():
+    source = f"<main>{MENU}<article><h1>Title</h1>{MENU}<p>{FIRST}</article><p>{SECOND}</main>"
+    assert main_blocks(source) == ["Title", FIRST, SECOND]
+
+
+def test_a_story_goes_on_after_its_replies():
+    source = f"<article>{STORY}<article>{OTHER}</article></article><article><p>{FIRST}<p>Bye."
+    assert main_blocks(source) == [*STORY_BLOCKS, FIRST, "Bye."]
+
+
+def test_a_marked_note_is_joined_by_long_text_only():
+    note = "<article><h1>Title</h1><p>Short.</p></article>"
+    assert main_blocks(f"{note}<div>Print this page</div>") == ["Title", "Short."]
+    assert main_blocks(f"{note}<div><p>{TEASER}</div>") == ["Title", "Short.", TEASER]
+
+
 def test_short_blocks_inherit_from_their_decided_neighbours():
     def page(*blocks: str) -> str:
         return "".join(f"<div><div>{block}</div></div>" for block in blocks)
