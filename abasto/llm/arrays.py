@@ -27,6 +27,15 @@ def split_words(texts: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), list_lengths(lists))
 
 
+def folded_words(texts: pa.Array, ascii_kept: str) -> Words:
+    """Split at every ASCII character but those kept, with A-Z lower-cased."""
+    kept = ascii_kept.encode() + bytes(range(128, 256))
+    folding = bytes(byte if byte in kept else ord(" ") for byte in range(256)).lower()
+    raw = texts.fill_null("").cast(pa.binary()).to_numpy(zero_copy_only=False)
+    folded = pa.array([text.translate(folding) for text in raw], pa.binary())
+    return split_words(folded.view(pa.string()))
+
+
 def strings(texts: pa.Array) -> np.ndarray:
     """The texts as Python strings, null as empty."""
     return texts.fill_null("").to_numpy(zero_copy_only=False)

@@ -18,6 +18,9 @@ QUERIES = (
     queries.line_dedup,
     queries.near_duplicates,
     queries.benchmark_overlap,
+    queries.source_divergence,
+    queries.source_mix,
+    queries.infilling_examples,
     queries.bpe_tokens,
     queries.document_shards,
 )

@@ -1,8 +1,8 @@
 """Each corpus operator with its production settings, as a function of ``(spark, folder)``.
 
-The folder holds ``documents``, ``pages`` and ``benchmark`` as Parquet. Results have a row for
-every input row. Long outputs appear as SHA-256 digests, so that runs are cheap to store and
-compare; call the operators for the texts, spans and tokens themselves.
+The folder holds ``documents``, ``pages`` and ``benchmark`` as Parquet. All but the source audit
+have a row for every input row. Long outputs appear as SHA-256 digests, so that runs are cheap to
+store and compare; call the operators for the texts, spans and tokens themselves.
 """
 
 from __future__ import annotations
@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from abasto.llm import bpe, pii
 from abasto.llm.decontamination import contamination
+from abasto.llm.divergence import audit_sources
+from abasto.llm.fill_in_middle import fill_in_middle, restored
 from abasto.llm.jaccard import jaccard_groups
 from abasto.llm.language import fit_languages, identify_languages
 from abasto.llm.licenses import scan_licenses
 from abasto.llm.line_dedup import drop_common_lines
+from abasto.llm.mixing import plan_mix, repeating_weights, word_variety
 from abasto.llm.phrase_index import build_index
 from abasto.llm.pii.patterns import PATTERN_KINDS
 from abasto.llm.quality import judge_quality
@@ -27,6 +30,7 @@ from abasto.session import spread_if_small, tune
 from abasto.sources.tables import table_path
 
 N_SHARDS = 40
+SOURCE_WEIGHTS = (1, 2, 3)
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -152,6 +156,34 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank, for each source of a language, the sources least like it and its ten telling terms."""
+    return audit_sources(_on_all_cores(spark, folder))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Remix the corpus at its own size, with sources weighing 1, 2 and 3 in turn.
+
+    No document is taken more than three times, and the sampled copies favour varied wording.
+    """
+    weights = repeating_weights(read_corpus_table(spark, folder), SOURCE_WEIGHTS)
+    plan = plan_mix(_on_all_cores(spark, folder), weights, importance=word_variety())
+    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def infilling_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """Move the middle of nine documents in ten to their end, and rebuild each text from that."""
+    return fill_in_middle(_on_all_cores(spark, folder)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
 def _on_all_cores(spark: SparkSession, folder: str) -> DataFrame:
     return spread_if_small(read_corpus_table(spark, folder), "doc_id")
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter, defaultdict
 from fractions import Fraction
+from hashlib import sha256
 from itertools import combinations
 
 
@@ -138,3 +139,63 @@ def pattern_spans(text: str | None) -> list[tuple]:
         if is_valid(match[0])
     ]
     return sorted(found, key=lambda span: span[1])
+
+
+def source_audit(rows: list[tuple], min_documents: int = 10) -> list[tuple]:
+    """(lang, source, part, item, value, rank) of rows (lang, source, text), term by term."""
+    counts, holders = defaultdict(Counter), defaultdict(Counter)
+    for lang, source, text in rows:
+        found = re.findall(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+", ascii_lower(text))
+        counts[lang or "", source or ""].update(found)
+        holders[lang or ""].update(set(found))
+
+    def shares(lang: str, own: Counter) -> dict[str, int]:
+        kept = [term for term, n in holders[lang].items() if n >= min_documents]
+        total = sum(own[term] + 2 for term in kept)
+        return {term: 1 + 10**9 * (own[term] + 2) // total for term in kept}
+
+    def cost(p: int, q: int) -> int:
+        return (p - q) ** 2 // (p + q)
+
+    by_group, result = {group: shares(group[0], own) for group, own in counts.items()}, []
+    for (lang, source), p in by_group.items():
+        peers = [name for other_lang, name in counts if other_lang == lang]
+        q = shares(lang, Counter({t: sum(counts[lang, name][t] for name in peers) for t in p}))
+        pairs = {o: sum(cost(p[t], by_group[lang, o][t]) for t in p) for o in peers if o != source}
+        overused = {t: cost(p[t], q[t]) for t in p if counts[lang, source][t] and p[t] > q[t]}
+        for part, values, top in (("pair", pairs, None), ("term", overused, 10)):
+            ranked = sorted(values.items(), key=lambda pair: (-pair[1], pair[0].encode()))[:top]
+            result += [(lang, source, part, *pair, rank) for rank, pair in enumerate(ranked, 1)]
+    return result
+
+
+def source_targets(sizes: dict, weights: dict, share: float = 1, max_copies: int = 3) -> dict:
+    """Share out by weight, cap whatever is above its limit, and start again with the rest."""
+    targets = dict.fromkeys(sizes, 0)
+    left, open_sources = Fraction(share) * sum(sizes.values()), set(filter(weights.get, sizes))
+    while open_sources:
+        level = left / sum(Fraction(weights[source]) for source in open_sources)
+        targets |= {source: level * Fraction(weights[source]) for source in open_sources}
+        above = {source for source in open_sources if targets[source] > max_copies * sizes[source]}
+        if not above:
+            break
+        targets |= {source: max_copies * sizes[source] for source in above}
+        left, open_sources = left - sum(map(targets.get, above)), open_sources - above
+    return {source: float(target) for source, target in targets.items()}
+
+
+def fill_in_middle(
+    doc_id: int | None, text: str | None, unit: str = "[A-Za-z]+|[^A-Za-z]", seed: int = 1
+) -> tuple:
+    """(units, form, prefix length, middle length, output), by cutting a list of the units."""
+    text = text or ""
+    units = re.findall(unit, text)
+    digest = sha256((f"{seed}" if doc_id is None else f"{seed}:{doc_id}").encode()).hexdigest()
+    h = [int(digest[start : start + 8], 16) for start in (0, 8, 16, 24)]
+    if not text or re.search("<[PSM]>", text) or h[2] % 100 >= 90:
+        return len(units), "plain", None, None, text
+    a, b = sorted(draw % (len(units) + 1) for draw in h[:2])
+    prefix, middle, suffix = map("".join, (units[:a], units[a:b], units[b:]))
+    if h[3] % 100 < 20:
+        return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
+    return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
