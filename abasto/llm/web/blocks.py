@@ -5,8 +5,8 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 _BLOCK_TAGS = frozenset(
@@ -14,6 +14,8 @@ _BLOCK_TAGS = frozenset(
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
+# These structure a text from within, and do not lay out a page.
+_INNER_TAGS = frozenset("blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split())
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 _RAW_TEXT_ENDS = {
@@ -43,15 +45,26 @@ class Element:
     attributes: dict[str, str]
     first: int
     end: int = 0
+    parent: Element | None = field(default=None, repr=False)
+
+    def lineage(self) -> Iterator[Element]:
+        """The element and the block-level ones around it."""
+        element = self
+        while element:
+            yield element
+            element = element.parent
 
 
 class Block(NamedTuple):
-    """Text between two block-level tags, the element that holds it, and that element's parent."""
+    """Text between two block-level tags, the element that holds it, and the box around that.
+
+    The ``container`` of a list item or a table cell is that of the whole list or table.
+    """
 
     text: str
     link_chars: int
     holder: Element
-    parent: Element
+    container: Element
 
 
 class Page(NamedTuple):
@@ -64,7 +77,7 @@ class Page(NamedTuple):
 class _Open(NamedTuple):
     element: Element
     holder: Element
-    parent: Element
+    container: Element
     in_link: bool
     unread: bool
 
@@ -116,15 +129,18 @@ class _Reader:
         if tag in _VOID_TAGS or (raw_attributes.endswith("/") and not is_block and tag != "a"):
             return
         attributes = _attributes(raw_attributes)
-        element, outer = Element(tag, attributes, len(self.page.blocks)), self.stack[-1]
+        outer = self.stack[-1]
+        element = Element(tag, attributes, len(self.page.blocks), parent=outer.holder)
         if not is_block and self.stands_apart(element):
             self._end_block()
             is_block, element.first = True, len(self.page.blocks)
         hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
         unread = outer.unread or tag in _UNREAD_TAGS or (hidden and tag not in ("html", "body"))
         in_link = outer.in_link or (tag == "a" and "href" in attributes)
-        lineage = (element, outer.holder) if is_block else (outer.holder, outer.parent)
-        self.stack.append(_Open(element, *lineage, in_link, unread))
+        holder = element if is_block else outer.holder
+        is_boxed = is_block and outer.holder.tag not in _INNER_TAGS
+        container = outer.holder if is_boxed else outer.container
+        self.stack.append(_Open(element, holder, container, in_link, unread))
         self.n_open[tag] += 1
         if is_block:
             self.page.elements.append(element)
@@ -140,6 +156,7 @@ class _Reader:
         self._end_block()
         while len(self.stack) > 1:
             self._pop()
+        self.stack[0].element.end = len(self.page.blocks)
         return self.page
 
     def _pop(self) -> None:
@@ -152,7 +169,7 @@ class _Reader:
     def _end_block(self) -> None:
         if self.pieces and (text := " ".join("".join(self.pieces).split())):
             inner = self.stack[-1]
-            self.page.blocks.append(Block(text, self.link_chars, inner.holder, inner.parent))
+            self.page.blocks.append(Block(text, self.link_chars, inner.holder, inner.container))
         self.pieces, self.link_chars = [], 0
 
 

@@ -1,28 +1,29 @@
 """Telling an article from what surrounds it, by two passes over its blocks (Pomikálek, 2011).
 
-The first pass judges each block alone, by length, link density and stop-word density. The second
+The first pass judges every block alone, by length, link density and stop-word density. The second
 lets the blocks that are still undecided inherit from their nearest decided neighbours.
 
-Both passes run over the whole page. A marked menu, advert or comment is bad at once. A marked
-article is only a hint: it may have more links, and its edges count as good neighbours of the
-undecided blocks within. Good prose outside it stays.
+In between, the markup has a limited say. Only a sure mark, such as ``<nav>`` or the whole class
+``comments``, overrules good prose. Everything else is a hint about the other blocks: a suspicious
+name turns them bad, and a place in the article makes them nearly good, so that one good neighbour
+is enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from itertools import compress, groupby
-from operator import or_
 
 from pyspark.sql import DataFrame
 
 from abasto.llm.batches import annotate_texts
 from abasto.llm.stop_words import STOP_WORDS
-from abasto.llm.web import marks
 from abasto.llm.web.blocks import Block, read_page
+from abasto.llm.web.marks import HEADINGS, PageMarks
+from abasto.llm.web.names import stands_apart
 
-GOOD, NEAR_GOOD, UNDECIDED, BAD = "good", "near good", "undecided", "bad"
+GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"
 
 
 @dataclass(frozen=True)
@@ -37,21 +38,24 @@ class BlockRules:
     max_link_density: float = 0.3
     max_link_density_in_article: float = 0.7
 
-    def judge(self, block: Block, in_article: bool) -> str:
+    def judge(self, block: Block) -> str:
         """The class of a block that is looked at alone."""
         length = len(block.text)
-        link_limit = self.max_link_density_in_article if in_article else self.max_link_density
-        if block.link_chars > link_limit * length:
+        if block.link_chars > self.max_link_density * length:
             return BAD
-        if "©" in block.text and length < self.long_length and not in_article:
+        if "©" in block.text and length < self.long_length:
             return BAD
         if length < self.short_length:
-            return UNDECIDED
+            return SHORT
         words = block.text.lower().split(" ")
         density = sum(map(self.stop_words.__contains__, words)) / len(words)
         if density >= self.high_stop_density and length >= self.long_length:
             return GOOD
-        return NEAR_GOOD if density >= self.low_stop_density else UNDECIDED
+        return NEAR_GOOD if density >= self.low_stop_density else BAD
+
+    def is_link_list(self, block: Block) -> bool:
+        """Whether a block has too many links even for a part of the article."""
+        return block.link_chars > self.max_link_density_in_article * len(block.text)
 
 
 def extract_main_text(
@@ -59,8 +63,9 @@ def extract_main_text(
 ) -> DataFrame:
     """Add ``text``: the article's blocks in page order, joined by ``separator``.
 
-    It is empty for a page that is null, empty or nothing but menus and the like. Pages are read
-    whole, in linear time, however long, deep or broken they are.
+    It is empty for a page that is null, empty or nothing but menus and the like. A page without
+    good prose is read from its longest block outwards, from the first if several tie. Pages are
+    read whole, in linear time, however long, deep or broken they are.
     """
     return annotate_texts(
         pages, column, lambda html: (separator.join(main_blocks(html, rules)),), "text string"
@@ -69,81 +74,98 @@ def extract_main_text(
 
 def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     """The text of each block of the article."""
-    page = read_page(html, marks.stands_apart)
-    blocks, surrounding = page.blocks, marks.surroundings(page)
-    in_teaser = marks.teasers(page, surrounding)
-    hints = marks.article_hints(page, list(map(or_, surrounding, in_teaser)))
-    places, in_article = range(len(blocks)), set().union(*hints)
-    classes = [
-        BAD if surrounding[at] else rules.judge(blocks[at], at in in_article) for at in places
-    ]
-    for at in compress(places, in_teaser):
-        if classes[at] == NEAR_GOOD:
-            classes[at] = UNDECIDED
-    least = rules.short_length if hints else 0
-    anchors = (at for at in places if not in_teaser[at] and len(blocks[at].text) >= least)
-    _ensure_anchor(blocks, classes, anchors)
-
-    def settled(among: list[int], marked: bool) -> set[int]:
-        kept = _inherit([blocks[at] for at in among], [classes[at] for at in among], marked)
-        return set(compress(among, kept))
-
-    kept = settled(list(compress(places, _in_flow(blocks, surrounding))), False)
-    for hint in hints:
-        kept |= settled(hint, True)
-    return [block.text for at, block in enumerate(blocks) if at in kept]
-
-
-def _in_flow(blocks: Sequence[Block], surrounding: Sequence[bool]) -> Iterator[bool]:
-    """False for an advert or box between two sibling paragraphs, a neighbour of neither."""
-    for out, run in groupby(range(len(blocks)), surrounding.__getitem__):
-        run = list(run)
-        around = [blocks[at] for at in (run[0] - 1, run[-1] + 1) if 0 <= at < len(blocks)]
-        parents = [block.parent for block in around if block.holder.tag == "p"]
-        is_inset = out and len(parents) == 2 and parents[0] is parents[1]
-        yield from [not is_inset] * len(run)
+    page = read_page(html, stands_apart)
+    blocks = page.blocks
+    classes = [rules.judge(block) for block in blocks]
+
+    marks = PageMarks(page, [own in (GOOD, NEAR_GOOD) for own in classes], rules.long_length)
+    classes = [BAD if out else own for own, out in zip(classes, marks.surrounding)]
+    classes = _with_hints(blocks, _with_anchor(blocks, classes, marks, rules), marks, rules)
 
+    flow = list(compress(range(len(blocks)), _in_flow(blocks, classes, marks)))
+    return [blocks[at].text for at in compress(flow, inherit([classes[at] for at in flow]))]
 
-def _ensure_anchor(blocks: Sequence[Block], classes: list[str], among: Iterable[int]) -> None:
-    """If no block is plainly good, as in a short note or an unknown language, the best one is."""
-    open_blocks = [index for index in among if classes[index] != BAD]
-    if open_blocks and GOOD not in classes:
-        classes[max(open_blocks, key=lambda index: len(blocks[index].text))] = GOOD
 
+def inherit(classes: Sequence[str]) -> list[bool]:
+    """The second pass: which blocks stay, given the decided ones on either side of each open run.
 
-def _inherit(blocks: Sequence[Block], classes: Sequence[str], marked: bool) -> list[bool]:
-    """The second pass: settle each run of open blocks by the decided blocks on either side."""
+    Between two good blocks a run stays, and between two bad ones, or a page's ends, it goes.
+    Otherwise it stays from the good side as far as its last nearly good block.
+    """
     kept = [own == GOOD for own in classes]
-    for is_open, run in groupby(range(len(blocks)), lambda at: classes[at] not in (GOOD, BAD)):
-        run = list(run)
-        good_before = kept[run[0] - 1] if run[0] else marked
-        good_after = kept[run[-1] + 1] if run[-1] + 1 < len(kept) else marked
-        if not is_open or not (good_before or good_after):
+    for is_open, run in groupby(range(len(classes)), lambda at: classes[at] in (NEAR_GOOD, SHORT)):
+        if not is_open:
             continue
-        if marked or (good_before and good_after):
-            reached = run
-        elif good_before:
-            reached = _reach(blocks, classes, run[0] - 1, run)
-        else:
-            reached = _reach(blocks, classes, run[-1] + 1, run[::-1])
-        for index in reached:
-            kept[index] = True
+        run = list(run)
+        ends = [at for at in (run[0] - 1, run[-1] + 1) if 0 <= at < len(kept) and kept[at]]
+        if ends:
+            ends += [at for at in run if classes[at] == NEAR_GOOD]
+            kept[min(ends) : max(ends) + 1] = [True] * (max(ends) - min(ends) + 1)
     return kept
 
 
-def _reach(blocks: Sequence[Block], classes: Sequence[str], good: int, run: list[int]) -> list[int]:
-    """Between a good and a bad neighbour, how much of the run belongs to the good one.
+def _with_anchor(
+    blocks: Sequence[Block], classes: list[str], marks: PageMarks, rules: BlockRules
+) -> list[str]:
+    """See to it that there is a good block to inherit from, in the marked article if there is one.
 
-    It reaches over its siblings in the page's tree, over adjoining blocks that are nearly good,
-    and up to the headings above it.
+    An unmarked page without any prose may be in a language whose stop words are unknown. It is
+    judged again by length and links alone.
     """
-    anchor = blocks[good]
-    family = (anchor.holder, anchor.parent)
-    siblings = (n for n, index in enumerate(run, 1) if blocks[index].parent in family)
-    count = max(siblings, default=0)
-    for index in run[count:]:
-        is_title = index < good and blocks[index].holder.tag in marks.HEADINGS
-        if not is_title and classes[index] != NEAR_GOOD:
-            break
-        count += 1
-    return run[:count]
+    is_marked = any(marks.in_article)
+    if not is_marked and not {GOOD, NEAR_GOOD}.intersection(classes):
+        blind = replace(rules, low_stop_density=0, high_stop_density=0)
+        classes = [BAD if out else blind.judge(b) for b, out in zip(blocks, marks.surrounding)]
+    among = [
+        at
+        for at, block in enumerate(blocks)
+        if (marks.in_article[at] and not rules.is_link_list(block))
+        or (not is_marked and classes[at] != BAD)
+    ]
+    if not among or any(classes[at] == GOOD for at in among):
+        return classes
+    anchor = max(among, key=lambda at: len(blocks[at].text))
+    return [GOOD if at == anchor else own for at, own in enumerate(classes)]
+
+
+def _with_hints(
+    blocks: Sequence[Block], classes: Sequence[str], marks: PageMarks, rules: BlockRules
+) -> list[str]:
+    """Let a block's place tilt its class, unless it is good prose or surely surrounding.
+
+    In the article, or in one container with good prose, even a table or a listing is nearly good.
+    So is a heading straight above good prose.
+    """
+    good = [block for block, own in zip(blocks, classes) if own == GOOD]
+    families = {element for block in good for element in (block.holder, block.container)}
+    is_long = (len(block.text) - block.link_chars >= rules.short_length for block in blocks)
+    measures = zip(classes, is_long, marks.in_article)
+    doubtful = marks.doubtful([own == GOOD or (long and inside) for own, long, inside in measures])
+
+    def tilted(at: int, block: Block) -> str:
+        if classes[at] == GOOD or marks.surrounding[at]:
+            return classes[at]
+        is_title = block.holder.tag in HEADINGS and GOOD in classes[at + 1 : at + 2]
+        is_family = block.container in families and "©" not in block.text
+        belongs = marks.in_article[at] or is_family
+        if doubtful[at] or (rules.is_link_list(block) and not (is_title and belongs)):
+            return BAD
+        return NEAR_GOOD if belongs or is_title else classes[at]
+
+    return [tilted(at, block) for at, block in enumerate(blocks)]
+
+
+def _in_flow(blocks: Sequence[Block], classes: Sequence[str], marks: PageMarks) -> Iterator[bool]:
+    """False for bad blocks that are only set into the article, and so are nobody's neighbours."""
+    for is_bad, run in groupby(range(len(blocks)), lambda at: classes[at] == BAD):
+        run = list(run)
+        is_inset = False
+        if is_bad and 0 < run[0] and run[-1] + 1 < len(blocks):
+            before, after = blocks[run[0] - 1], blocks[run[-1] + 1]
+            between_paragraphs = before.holder.tag == after.holder.tag == "p"
+            is_inset = (marks.in_article[run[0] - 1] and marks.in_article[run[-1] + 1]) or (
+                between_paragraphs
+                and before.container is after.container
+                and all(marks.surrounding[at] for at in run)
+            )
+        yield from [not is_inset] * len(run)

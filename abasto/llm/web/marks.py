@@ -1,4 +1,4 @@
-"""What the tags, classes and headings of a page say about where its article is, and is not."""
+"""What the markup of a whole page says about its blocks: a few sure marks, and hints."""
 
 from __future__ import annotations
 
@@ -6,214 +6,167 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate
+from operator import or_
 
-from abasto.llm.web.blocks import Block, Element, Page
+from abasto.llm.web import names
+from abasto.llm.web.blocks import Element, Page
 
 HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
 
-_PARAGRAPH = 200
-_SURROUNDING_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_SURROUNDING_ROLES = frozenset("alert alertdialog search".split())
-# Words in a tag, class, id or role that mark an advert, and anything that is not the article.
-_ADVERT_NAMES = frozenset(
-    "ad ads adsbygoogle adsense advert advertisement advertising adverts sponsored".split()
-)
-_SURROUNDING_NAMES = _ADVERT_NAMES.union(
-    """banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo
-    cookie cookies dialog disqus footer gdpr header masthead menu menubar modal nav navbar
-    navigation newsletter notice pagination popup promo related replies reply respond share sidebar
-    signup social sponsor subscribe topbar widget""".split()
-)
-# A class like these tells what an element has or is about, not what it is.
-_DESCRIBING_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
-_ARTICLE_NAME = re.compile(
-    r"(?<!\S)(?:(?:article|entry|main|post|story)(?:[-_]*(?:body|content|text))?|content)(?!\S)"
-)
 _ADVERT_LABEL = re.compile(
     r"\W*(?:advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad)\W*",
     re.IGNORECASE,
 )
+_COMMENTS = "comments?|kommentare|commentaires|comentarios"
+_REPLIES = f"(?:{_COMMENTS}|replies|responses)"
 _COMMENTS_HEADING = re.compile(
-    r"(?:\d+ |reader )?(?:comments?|replies|responses|kommentare|commentaires|comentarios)[\W\d]*"
+    rf"(?:\d+|reader|user) {_REPLIES}\W*|{_REPLIES} ?\(\d+\)"
     r"|(?:\d+|one) (?:comment|response|thought)s? (?:on|to) [\"“].*"
-    r"|(?:add|leave|post) a (?:comment|reply)(?: cancel reply)?\W*",
+    r"|(?:add|leave|post) a (?:comment|reply)(?: cancel reply)?\W*"
+    rf"|(?P<if_last>{_COMMENTS})\W*|(?P<if_outside>discussion|replies|responses)\W*",
     re.IGNORECASE,
 )
 
 
-def stands_apart(element: Element) -> bool:
-    """Whether an inline element is an advert, or a custom one like ``<cookie-notice>``.
+class PageMarks:
+    """The marks of one page, given which of its blocks read as prose.
 
-    Other names say nothing here: a ``<span class="comment">`` is most often part of a code listing.
-    """
-    if "-" in element.tag:
-        return _is_surrounding(element)
-    is_named = "class" in element.attributes or "id" in element.attributes
-    return is_named and not _ADVERT_NAMES.isdisjoint(_names(element))
-
-
-def surroundings(page: Page) -> list[bool]:
-    """Which blocks the markup gives away as menus, adverts, comments and the like."""
-    cores = [element for element in page.elements if element.tag in ("article", "main")]
-    in_articles = _covered(page, cores)
-    chars = _Totals(len(block.text) for block in page.blocks)
-    titles, marked_core = _titles(page), _Totals(in_articles)
-    story = next((core for core in cores if 0 < titles.within(core) == titles.all), None)
-    has_paragraph = any(map(_is_paragraph, page.blocks))
-
-    def wraps_page(element: Element) -> bool:
-        """True of a form or a "content-sidebar-wrap" around everything."""
-        if element.tag in ("html", "body", "header"):
-            return element.tag != "header"
-        if element.tag == "form" and has_paragraph and chars.within(element) == chars.all:
-            return True
-        has_story = story and element.first <= story.first and story.end <= element.end
-        if has_story and element.tag not in _SURROUNDING_TAGS:
-            return True
-        has_core = titles.within(element) > 0 or 0 < marked_core.within(element) == marked_core.all
-        return has_core and 2 * chars.within(element) > chars.all
-
-    marked = [e for e in page.elements if _is_surrounding(e) and not wraps_page(e)]
-    announced = [*_comments(page), *_replies(page), *_advert_labels(page)]
-    announced += _notice_and_comment(page, in_articles)
-    headers = _covered(page, (e for e in marked if "header" in _names(e)))
-    others = _covered(page, [e for e in marked if "header" not in _names(e)] + announced)
-    # An article's own header has its title.
-    return [
-        other or (header and not (in_article and block.holder.tag in HEADINGS))
-        for block, other, header, in_article in zip(page.blocks, others, headers, in_articles)
-    ]
-
-
-def teasers(page: Page, surrounding: Sequence[bool]) -> list[bool]:
-    """Which blocks lie in an article of less than a paragraph, beside a longer, titled story."""
-    articles = [element for element in page.elements if element.tag == "article"]
-    titles = _Totals(b.holder.tag == "h1" and not out for b, out in zip(page.blocks, surrounding))
-    chars = _Totals(_plain_lengths(page, surrounding))
-    titled = filter(titles.within, [*articles, *_title_holders(page)])
-    in_story = _Totals(_covered(page, (e for e in titled if chars.within(e) >= _PARAGRAPH)))
-    short = (e for e in articles if chars.within(e) < _PARAGRAPH and not titles.within(e))
-    return _covered(page, (e for e in short if in_story.all and not in_story.within(e)))
-
-
-def article_hints(page: Page, left_out: Sequence[bool]) -> list[list[int]]:
-    """The positions of the blocks in each mark of the article, which may well go on beyond them.
-
-    The surest mark that holds the title or much text counts, and so does every further one that
-    adds a paragraph's worth of text.
+    ``surrounding`` blocks are surely no part of the article. Those ``in_article`` lie in an element
+    that is marked as one, and those ``in_teaser`` in a short article beside the real story. Only
+    the first is a verdict. ``paragraph`` is the number of characters that makes a hint count.
     """
-    lengths = _plain_lengths(page, left_out)
-    hints: list[list[int]] = []
-    for covered in _article_marks(page):
-        inside = [at for at, within in enumerate(covered) if within and not left_out[at]]
-        added = sum(lengths[at] for at in set(inside).difference(*hints))
-        has_title = any(page.blocks[at].holder.tag == "h1" for at in inside)
-        counts = added >= _PARAGRAPH if hints else has_title or 4 * added > sum(lengths)
-        if counts:
-            title = inside[0] - 1
-            is_above = not has_title and title >= 0 and page.blocks[title].holder.tag == "h1"
-            hints.append([title, *inside] if is_above and not left_out[title] else inside)
-    return hints
-
-
-def _plain_lengths(page: Page, left_out: Sequence[bool]) -> list[int]:
-    return [0 if out else len(b.text) - b.link_chars for b, out in zip(page.blocks, left_out)]
-
-
-def _is_surrounding(element: Element) -> bool:
-    if element.tag in _SURROUNDING_TAGS:
-        return True
-    if not element.attributes and "-" not in element.tag:
-        return False
-    if element.tag in ("article", "main"):
-        return "comment" in _names(element)
-    return (
-        element.attributes.get("role") in _SURROUNDING_ROLES
-        or element.attributes.get("aria-label") in _SURROUNDING_NAMES
-        or not _SURROUNDING_NAMES.isdisjoint(_names(element))
-    )
-
-
-def _names(element: Element) -> list[str]:
-    """The words that name an element. Letters amid digits, as in a generated id, are none."""
-    given = " ".join(element.attributes.get(name, "") for name in ("class", "id", "role"))
-    words = re.findall("[a-z0-9]+", f"{element.tag} {_DESCRIBING_CLASS.sub('', given)}")
-    return [word.rstrip("0123456789") for word in words]
-
-
-def _comments(page: Page) -> Iterator[Element]:
-    """From each heading that announces reader comments to the end of its section."""
-    for index, block in enumerate(page.blocks):
-        if block.holder.tag in HEADINGS - {"h1"} and _COMMENTS_HEADING.fullmatch(block.text):
-            yield Element("", {}, index, block.parent.end or len(page.blocks))
-
-
-def _replies(page: Page) -> Iterator[Element]:
-    """The untitled articles within one that has a full paragraph before any of them.
 
-    Below a story with the title, an article of one block straight after a reply is one as well.
-    """
-    articles = [element for element in page.elements if element.tag == "article"]
-    if len(articles) < 2:
-        return
-    paragraphs, titles = _Totals(map(_is_paragraph, page.blocks)), _titles(page)
-    outer = opening = Element("", {}, 0)
-    thread_end = None
-    for article in articles:
-        if article.first >= outer.end:
-            outer, opening = article, Element("", {}, article.first, article.end)
-            is_reply = thread_end == article.first == article.end - 1
+    def __init__(self, page: Page, is_prose: Sequence[bool], paragraph: int) -> None:
+        self._page, self._paragraph = page, paragraph
+        filled = (element for element in page.elements if element.first < element.end)
+        self._elements = [element for element in filled if element.tag not in ("html", "body")]
+        self._names = {e: names.names_of(e, self._heading_of(e)) for e in self._elements}
+        self._articles = [e for e in self._elements if e.tag == "article"]
+        self._mains = [e for e in self._elements if "main" in (e.tag, e.attributes.get("role"))]
+        self._headers = [e for e, own in self._names.items() if names.is_header(e, own)]
+        self._titles = _Totals(block.holder.tag == "h1" for block in page.blocks)
+
+        comments, discussions = _comment_sections(page)
+        discussions += [e for e, own in self._names.items() if names.is_discussion(own)]
+        sure = self._covered([*self._sure_elements(is_prose), *comments, *_advert_labels(page)])
+        self.in_teaser = self._teasers(sure)
+        self.in_article = self._article(list(map(or_, sure, self.in_teaser)), discussions)
+        self._in_story = _Totals(map(or_, self.in_article, self._covered(self._mains)))
+        self.surrounding = list(map(or_, sure, self._beside_article(discussions)))
+
+    def doubtful(self, is_solid: Sequence[bool]) -> list[bool]:
+        """The blocks of teasers, bylines, and boxes with a suspicious word in a name.
+
+        A word counts for nothing on a page where it also names a box with solid text, as "widget"
+        does where every paragraph is one. Nor does it on a section of the article.
+        """
+        solid, in_article = _Totals(is_solid), _Totals(self.in_article)
+        words = {
+            element: names.suspicious_words(own)
+            for element, own in self._names.items()
+            if own and not (element.tag == "section" and in_article.within(element))
+        }
+        harmless = set().union(*(own for element, own in words.items() if solid.within(element)))
+        named = [element for element, own in words.items() if own - harmless]
+        named += [header for header in self._headers if not self._is_own(header)]
+
+        is_heading = [block.holder.tag in HEADINGS for block in self._page.blocks]
+        in_header = self._covered(filter(_Totals(is_heading).within, self._headers))
+        bylines = (header and not heading for header, heading in zip(in_header, is_heading))
+        reasons = zip(self._covered(named), bylines, is_solid, self.in_teaser)
+        return [((box or byline) and not solid) or teaser for box, byline, solid, teaser in reasons]
+
+    def _sure_elements(self, is_prose: Sequence[bool]) -> list[Element]:
+        """The marked surroundings and forms, but for any that is wrapped around the story."""
+        marked = [e for e, own in self._names.items() if names.is_surrounding(e, own)]
+        forms = [element for element in self._elements if element.tag == "form"]
+        lengths = _Totals(self._plain_lengths(self._covered(_with_sure_tags(marked))))
+        titled = [e for e in self._articles if self._titles.within(e) and lengths.within(e)]
+        if cores := [max(found, key=lengths.within) for found in (self._mains, titled) if found]:
+            wrappers = {ancestor for core in cores for ancestor in core.lineage()}
         else:
-            opening.end = min(opening.end, article.first)
-            is_reply = paragraphs.within(opening) > 0
-        if is_reply and not titles.within(article):
-            if article.first < article.end and (article is outer or titles.within(outer)):
-                thread_end = article.end
-            yield article
-
-
-def _notice_and_comment(page: Page, in_articles: Sequence[bool]) -> list[Element]:
-    """Two unnamed boxes of one block each, close around a box with the title and all other prose.
-
-    The upper one must be bare text, unlike the story's paragraphs.
-    """
-    long = [at for at, block in enumerate(page.blocks) if len(block.text) >= _PARAGRAPH]
-    if len(long) < 4 or any(in_articles):
-        return []
-    above, below = long[0], long[-1]
-    if [block.holder.tag for block in page.blocks[above : above + 2]] != ["div", "h1"]:
-        return []
-    boxes = {(e.first, e.end): e for e in page.elements if e.tag == "div" and not e.attributes}
-    spans = [(above, above + 1), (above + 1, below), (below, below + 1)]
-    notice, story, comment = map(boxes.get, spans)
-    return [notice, comment] if notice and story and comment else []
-
-
-def _advert_labels(page: Page) -> Iterator[Element]:
-    for index, block in enumerate(page.blocks):
-        if block.holder.tag != "h1" and _ADVERT_LABEL.fullmatch(block.text):
-            yield Element("", {}, index, index + 1)
-
-
-def _article_marks(page: Page) -> Iterator[list[bool]]:
-    """The blocks that each way of marking an article covers, the surest way first."""
-    elements, titles = [e for e in page.elements if e.tag not in ("html", "body")], _titles(page)
-    articles = [element for element in elements if element.tag == "article"]
-    # Beside or within an article with the title, those without one may be teasers or comments.
-    titled = _covered(page, (article for article in articles if titles.within(article)))
-    untitled = _covered(page, (article for article in articles if not titles.within(article)))
-    yield [own and not other for own, other in zip(titled, untitled)]
-    yield untitled
-    bodies = ("article-body", "articlebody")
-    yield _covered(page, (e for e in elements if e.attributes.get("itemprop") in bodies))
-    yield _covered(page, (e for e in elements if "main" in (e.tag, e.attributes.get("role"))))
-
-    # The element around the title, if it has no menu.
-    menu_items = _Totals(block.link_chars == len(block.text) for block in page.blocks)
-    holders = _title_holders(page)
-    yield _covered(page, (e for e in elements if e in holders and not menu_items.within(e)))
-    names = ((e, f"{e.attributes.get('class')} {e.attributes.get('id')}") for e in elements)
-    yield _covered(page, (element for element, name in names if _ARTICLE_NAME.search(name)))
+            untitled = [e for e in marked if e.tag in names.SURE_TAGS or not self._titles.within(e)]
+            left_out = [out or not prose for out, prose in zip(self._covered(untitled), is_prose)]
+            prose = _Totals(self._plain_lengths(left_out))
+            wrappers = {e for e in marked + forms if 2 * prose.within(e) > prose.all}
+        return [element for element in marked + forms if element not in wrappers]
+
+    def _beside_article(self, discussions: list[Element]) -> list[bool]:
+        """The blocks of headers and discussions that lie outside a marked article."""
+        in_article = _Totals(self.in_article)
+        outside = [element for element in discussions if not in_article.within(element)]
+        outside += [header for header in self._headers if not self._is_own(header)]
+        return self._covered(outside if in_article.all else ())
+
+    def _is_own(self, header: Element) -> bool:
+        return self._in_story.within(header) > 0
+
+    def _teasers(self, left_out: Sequence[bool]) -> list[bool]:
+        chars = _Totals(self._plain_lengths(left_out))
+        titled = filter(self._titles.within, [*self._articles, *self._title_holders()])
+        in_story = _Totals(self._covered(e for e in titled if chars.within(e) >= self._paragraph))
+        untitled = (element for element in self._articles if not self._titles.within(element))
+        short = (element for element in untitled if chars.within(element) < self._paragraph)
+        return self._covered(e for e in short if in_story.all and not in_story.within(e))
+
+    def _article(self, left_out: Sequence[bool], discussions: list[Element]) -> list[bool]:
+        """The blocks of the surest mark that has the title or much text, with the title above it.
+
+        Every further mark counts if it adds a paragraph's worth of text outside any discussion.
+        """
+        blocks, lengths = self._page.blocks, self._plain_lengths(left_out)
+        in_discussion = self._covered(discussions)
+        found: set[int] = set()
+        for elements in filter(None, self._article_marks()):
+            covered = enumerate(self._covered(elements))
+            inside = {at for at, within in covered if within and not left_out[at]}
+            has_title = any(blocks[at].holder.tag == "h1" for at in inside)
+            if found:
+                added = {at for at in inside - found if not in_discussion[at]}
+                found |= added if sum(lengths[at] for at in added) >= self._paragraph else set()
+            elif has_title or 4 * sum(lengths[at] for at in inside) > sum(lengths):
+                found, above = inside, min(inside) - 1
+                if above >= 0 and blocks[above].holder.tag == "h1" and not has_title:
+                    in_header = self._covered(self._headers)[above]
+                    found |= set() if left_out[above] or in_header else {above}
+        return [at in found for at in range(len(blocks))]
+
+    def _article_marks(self) -> Iterator[list[Element]]:
+        """The elements of each way of marking an article, the surest way first."""
+        yield list(filter(self._titles.within, self._articles))
+        yield self._articles
+        bodies = ("article-body", "articlebody")
+        yield [e for e in self._elements if e.attributes.get("itemprop") in bodies]
+        yield self._mains
+        menu_items = _Totals(block.link_chars == len(block.text) for block in self._page.blocks)
+        holders = self._title_holders()
+        yield [e for e in self._elements if e in holders and not menu_items.within(e)]
+        yield [element for element, own in self._names.items() if names.is_article(own)]
+
+    def _title_holders(self) -> set[Element]:
+        """The elements around a title whose own paragraphs add up to a full one."""
+        chars: Counter[Element] = Counter()
+        for block in self._page.blocks:
+            if block.holder.tag == "p":
+                chars[block.container] += len(block.text)
+        titles = (block for block in self._page.blocks if block.holder.tag == "h1")
+        return {title.container for title in titles if chars[title.container] >= self._paragraph}
+
+    def _heading_of(self, element: Element) -> str:
+        first = self._page.blocks[element.first]
+        return first.text[: self._paragraph] if first.holder.tag in HEADINGS else ""
+
+    def _plain_lengths(self, left_out: Sequence[bool]) -> list[int]:
+        blocks = zip(self._page.blocks, left_out)
+        return [0 if out else len(block.text) - block.link_chars for block, out in blocks]
+
+    def _covered(self, elements: Iterable[Element]) -> list[bool]:
+        """Which blocks lie in any of the elements."""
+        changes = [0] * (len(self._page.blocks) + 1)
+        for element in elements:
+            changes[element.first] += 1
+            changes[element.end] -= 1
+        return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
 class _Totals:
@@ -227,27 +180,32 @@ class _Totals:
         return self._before[element.end] - self._before[element.first]
 
 
-def _titles(page: Page) -> _Totals:
-    return _Totals(block.holder.tag == "h1" for block in page.blocks)
+def _with_sure_tags(elements: Iterable[Element]) -> Iterator[Element]:
+    return (element for element in elements if element.tag in names.SURE_TAGS)
 
 
-def _title_holders(page: Page) -> set[Element]:
-    """The elements around a title whose own paragraphs add up to a full one."""
-    chars: Counter[Element] = Counter()
-    for block in page.blocks:
-        if block.holder.tag == "p":
-            chars[block.parent] += len(block.text)
-    return {b.parent for b in page.blocks if b.holder.tag == "h1" and chars[b.parent] >= _PARAGRAPH}
+def _comment_sections(page: Page) -> tuple[list[Element], list[Element]]:
+    """The sections whose headings surely announce reader comments, and those that only may.
 
-
-def _is_paragraph(block: Block) -> bool:
-    return block.holder.tag == "p" and len(block.text) >= _PARAGRAPH
+    A section runs to the next other heading of its rank. "3 comments" is sure, a bare "Comments"
+    only as the last section, and "Responses" may well be part of an article.
+    """
+    sure, possible = [], []
+    next_heading = dict.fromkeys(HEADINGS, len(page.blocks))
+    for at, block in reversed(list(enumerate(page.blocks))):
+        if (tag := block.holder.tag) not in HEADINGS:
+            continue
+        if tag != "h1" and (wording := _COMMENTS_HEADING.fullmatch(block.text)):
+            is_last = next_heading[tag] >= block.container.end
+            is_sure = not wording["if_outside"] and (is_last or not wording["if_last"])
+            section = Element("", {}, at, min(next_heading[tag], block.container.end))
+            (sure if is_sure else possible).append(section)
+        else:
+            next_heading |= {lesser: at for lesser in HEADINGS if lesser >= tag}
+    return sure, possible
 
 
-def _covered(page: Page, elements: Iterable[Element]) -> list[bool]:
-    """Which blocks lie in any of the elements."""
-    changes = [0] * (len(page.blocks) + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]
+def _advert_labels(page: Page) -> Iterator[Element]:
+    for index, block in enumerate(page.blocks):
+        if block.holder.tag != "h1" and _ADVERT_LABEL.fullmatch(block.text):
+            yield Element("", {}, index, index + 1)

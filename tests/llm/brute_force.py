@@ -199,3 +199,31 @@ def fill_in_middle(
     if h[3] % 100 < 20:
         return len(units), "spm", len(prefix), len(middle), f"<S>{suffix}<P>{prefix}<M>{middle}"
     return len(units), "psm", len(prefix), len(middle), f"<P>{prefix}<S>{suffix}<M>{middle}"
+
+
+def two_passes(blocks: list[tuple], stop_words: frozenset) -> list[str]:
+    """The texts that stay of blocks (text, characters in links, is surely no article)."""
+
+    def alone(text: str, link_chars: int, is_out: bool) -> str:
+        words = text.lower().split()
+        density = sum(word in stop_words for word in words) / len(words)
+        if is_out or link_chars > 0.3 * len(text):
+            return "bad"
+        if len(text) < 70:
+            return "short"
+        if density < 0.1:
+            return "bad"
+        return "good" if density >= 0.18 and len(text) >= 200 else "near"
+
+    def nearest(side: list[str], skipped: tuple) -> str:
+        return next((own for own in side if own not in skipped), "bad")
+
+    classes, kept = [alone(*block) for block in blocks], []
+    for at, own in enumerate(classes):
+        sides = classes[:at][::-1], classes[at + 1 :]
+        has_good_side = any(nearest(side, ("short", "near")) == "good" for side in sides)
+        has_bad_side = any(nearest(side, ("short",)) == "bad" for side in sides)
+        stays = {"good": True, "near": has_good_side, "short": has_good_side and not has_bad_side}
+        if stays.get(own):
+            kept.append(blocks[at][0])
+    return kept

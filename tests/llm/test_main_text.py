@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from random import Random
 
 import pytest
@@ -11,8 +12,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from abasto.llm import queries
-from abasto.llm.web import extract_main_text
+from abasto.llm.stop_words import STOP_WORDS
+from abasto.llm.web import BlockRules, extract_main_text
 from abasto.llm.web.main_text import main_blocks
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, collected, corpus, prose, sample_rows
 from tests.support import rows_of
 
@@ -21,6 +24,7 @@ TEASER = " ".join(prose(Random(9), 20))
 KEYWORDS = " | ".join(f"keyword{n}" for n in range(30))
 MENU = '<ul><li><a href="/">Home</a><li><a href="/news">News</a></ul>'
 STORY = f"<h1>Title</h1><p>{FIRST}</p><p>Short.</p><p>{SECOND}</p><p>The end.</p>"
+REPLY = f'<article class="comment"><p>{OTHER}</article>'
 STORY_BLOCKS = ["Title", FIRST, "Short.", SECOND, "The end."]
 
 LAYOUTS = {
@@ -38,8 +42,16 @@ LAYOUTS = {
     "title above the article": STORY.replace("</h1>", "</h1><article>") + "</article><p>Print",
     "wrapped in a form": f'<body class="has-sidebar"><form>{MENU}<div>{STORY}</div></form>',
     "comments under a heading": f"<div>{STORY}<h3>2 Comments</h3><p>{OTHER}</p></div>",
-    "unnamed notice and comments": f"<div>{OTHER}</div><div>{STORY}</div><div><p>{OTHER}</p></div>",
-    "articles as comments": f"<article>{STORY}<article>{OTHER}</article></article><article>{OTHER}",
+    "notice and comment": f"""<div class="notice">{OTHER}</div><div>{STORY}</div>
+        <div class="comment"><p>{OTHER}</p></div>""",
+    "articles as comments": f"<article>{STORY}{REPLY}</article>{REPLY}",
+    "discussion": f'<main><article>{STORY}</article><div class="discussion"><p>{OTHER}</div></main>',
+    "responses": f"<article>{STORY}</article><div><h2>Responses</h2><p>{OTHER}</div>",
+    "site header": f"<header><p>{OTHER}</p></header><article>{STORY}</article>",
+    "form in the article": f"<article>{STORY}<form><p>{OTHER * 3}</form></article>",
+    "comments come last": f"<main>{STORY}<h2>Comments</h2><p>{OTHER}<h2>Add a comment</h2></main>",
+    "suspicious boxes": f"""<main>{STORY}<div class="x-share-tools">Share this</div>
+        <div class="widget">Most read</div></main>""",
     "only the rules decide": f"{MENU}<div><p>Hot</div>{STORY}<div><p>{KEYWORDS}</div>{MENU}",
     "links in the article": f"<article>{STORY}{MENU}</article>",
     "unread parts": f"""<head><title>x</title><style>p>a{{}}</style></head><!-- <p>{OTHER} -->
@@ -65,7 +77,9 @@ LAYOUTS = {
 LAYOUTS_WITHOUT_H1 = {
     "beside a sidebar": f'<div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{OTHER}',
     "wrapped in a form": f"<body><form>{MENU}<div>{STORY}</div></form></body>",
-    "nested replies": f"<article>{STORY}{f'<article><p>{OTHER}</article>' * 9}</article>",
+    "nested replies": f"<article>{STORY}{REPLY * 9}</article>",
+    "form after a skip link": f'<a href="#x">Skip</a><form>{MENU}<div>{STORY}</div></form>',
+    "widget": f'<div id="header"><h3>Site</h3></div><div class="widget Blog">{STORY}</div>',
     "nested in a wrapper": f"<article><article>{STORY}</article></article>",
     "named replies": f'<main>{STORY}<article id="comment-12"><p>{OTHER * 2}</article></main>',
 }
@@ -144,10 +158,104 @@ def test_a_title_between_links_stays_when_a_wider_mark_counts_too():
 
 
 def test_a_story_goes_on_after_its_replies():
-    source = f"<article>{STORY}<article>{OTHER}</article></article><article><p>{FIRST}<p>Bye."
+    source = f"<article>{STORY}{REPLY}</article><article><p>{FIRST}<p>Bye."
     assert main_blocks(source) == [*STORY_BLOCKS, FIRST, "Bye."]
 
 
+@pytest.mark.parametrize("text", [OTHER, TEASER, "Brief."], ids=["long", "medium", "short"])
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<section id="related-work"><h2>More</h2><p>{}</section>',
+        '<section class="social-impact"><h2>More</h2><p>{}</section>',
+        '<section id="market-share"><h2>More</h2><table><tr class="header"><td>{}</table></section>',
+        "<article><h2>More</h2><p>{}</article>",
+    ],
+)
+def test_parts_of_an_article_stay_whatever_they_are_called(part, text):
+    source = f"<article>{STORY}{part.format(text)}</article>"
+    assert main_blocks(source) == [*STORY_BLOCKS, "More", text]
+
+
+@pytest.mark.parametrize("subject", ["Responses", "Discussion", "Comments", "Cookies", "Navigation"])
+def test_a_section_stays_whatever_it_is_about(subject):
+    sections = f'<h2 id="{subject}">{subject}</h2><p>{OTHER}<h2>Outlook</h2><p>Fine.'
+    expected = [*STORY_BLOCKS, subject, OTHER, "Outlook", "Fine."]
+    assert main_blocks(f"<article>{STORY}{sections}</article>") == expected
+
+
+@pytest.mark.parametrize("lead", [OTHER, TEASER], ids=["long", "medium"])
+def test_a_lead_stays_in_the_articles_own_header(lead):
+    source = f"<article><header><h1>Title</h1><p>{lead}<p>By us</header><p>{FIRST}</article>"
+    assert main_blocks(source) == ["Title", lead, FIRST]
+
+
+def test_a_story_stays_where_every_block_is_a_widget():
+    boxed = re.sub("(<.*?</.*?>)", r'<div class="elementor-widget-container">\1</div>', STORY)
+    assert main_blocks(f"<header><h1>Site</h1></header><main>{boxed}</main>") == STORY_BLOCKS
+
+
+def test_a_lead_and_an_ending_stay_in_boxes_of_their_own():
+    source = f"<div>{OTHER}</div><div>{STORY}</div><div><p>{OTHER}</p></div>"
+    assert main_blocks(source) == [OTHER, *STORY_BLOCKS, OTHER]
+
+
+def test_listings_and_lists_stay_in_an_unmarked_story():
+    source = f"{MENU}<div><p>{FIRST}<pre>{KEYWORDS}</pre><ul><li>One<li>Two</ul></div><p>Print"
+    assert main_blocks(source) == [FIRST, KEYWORDS, "One", "Two"]
+
+
+def test_without_prose_the_first_of_the_longest_blocks_is_the_anchor():
+    assert main_blocks(f"<div><p>a</div>{MENU}<div><p>bb</div>{MENU}<div><p>cc</div>") == ["bb"]
+
+
+def test_a_language_without_known_stop_words_is_judged_by_length_and_links():
+    first, second = "они пошли в сад " * 20 + "утром", "漢字" * 150
+    assert main_blocks(f"{MENU}<div><p>{first}</div>{MENU}<div><p>{second}</div>") == [first, second]
+
+
+def test_stop_words_decide_between_prose_and_keywords():
+    source = LAYOUTS["no marks at all"].replace("h1>", "h2>")
+    assert KEYWORDS not in main_blocks(source)
+    assert KEYWORDS in main_blocks(source, BlockRules(stop_words=frozenset()))
+    unmarked = f"<div><p>{FIRST}</div>{MENU}<div><p>{KEYWORDS}</div>"
+    assert main_blocks(unmarked, BlockRules(stop_words=frozenset("|"))) == [KEYWORDS]
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_generated_layouts_agree_with_two_plain_passes(seed):
+    random = Random(seed)
+
+    def block() -> tuple[str, str, str]:
+        share = random.choice([0, 0.12, 0.3, 0.5])
+        words = prose(random, random.choice([2, 6, 11, 20, 35, 70]))
+        words = [random.choice(["of", "the"]) if random.random() < share else f"{w}x" for w in words]
+        cut = random.choice([0, 0, 0, len(words) // 4, len(words) // 2, len(words)])
+        box = random.choice(["div"] * 8 + ["nav", 'div class="ad"'])
+        return box, " ".join(words[:cut]), " ".join(words[cut:])
+
+    for _ in range(150):
+        blocks = [block() for _ in range(random.randrange(14))]
+        blocks.insert(random.randint(0, len(blocks)), ("div", "", FIRST))
+        source = "".join(
+            f'<{box}><p><a href="/">{link}</a> {plain}</p></{box[:3]}>' for box, link, plain in blocks
+        )
+        plain_blocks = [(f"{a} {b}".strip(), len(a), box != "div") for box, a, b in blocks]
+        assert main_blocks(source) == brute_force.two_passes(plain_blocks, STOP_WORDS)
+
+
+def test_the_rules_alone_recover_the_samples_articles(sample):
+    """With every mark turned into a plain box, only paragraphs of junk in the articles are lost."""
+    n_right = n_wanted = n_found = 0
+    for (source,) in sample_rows(sample, "pages", "html"):
+        bare = re.sub(r'<(/?)(article|nav|footer|div class="ad"|h1)>', r"<\1div>", source)
+        wanted, found = Counter(main_blocks(source)), Counter(main_blocks(bare))
+        n_wanted += sum(map(len, wanted.elements()))
+        n_found += sum(map(len, found.elements()))
+        n_right += sum(map(len, (wanted & found).elements()))
+    assert n_right / n_wanted > 0.97 and n_right / n_found > 0.99
+
+
 def test_a_marked_note_is_joined_by_long_text_only():
     note = "<article><h1>Title</h1><p>Short.</p></article>"
     assert main_blocks(f"{note}<div>Print this page</div>") == ["Title", "Short."]
