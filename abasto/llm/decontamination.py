@@ -1,32 +1,51 @@
-"""Finding training documents that quote a benchmark, by phrase search in a positional index."""
+"""Finding training documents that quote a benchmark, by phrase search in a positional index.
+
+Benchmarks often put the same instructions before every item. So each distinct window is searched
+once, under a key for the set of items that have it, and items are listed only at the very end,
+once for each distinct combination of such sets.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.llm.corpus import ROW_KEY, without_rows
 from abasto.llm.phrase_index import PhraseIndex, build_index, with_words
-from abasto.operators.lookups import lookup_join
-from abasto.session import materialize_steps
+from abasto.operators.lookups import lookup_join, union_all
+from abasto.operators.tiles import tiled_join
+from abasto.session import materialize, materialize_steps
 
 WINDOW_WORDS = 13
 MIN_PERCENT_HIT = 5
+ITEM_LISTS = ("item_ids", "near_item_ids")
 
 
-def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
-    """Each item's runs of ``width`` words as phrases labelled with its ``item_id``.
+class Windows(NamedTuple):
+    """Distinct ``phrases``, labelled with a set of items, and each label's ``items``."""
 
-    A shorter item is one phrase, and an item without words is none.
-    """
-    first_words = f"sequence(1, greatest(size(words) - {width - 1}, 1))"
-    windows = f"transform({first_words}, first -> slice(words, first, {width}))"
-    return (
-        with_words(benchmark.select("item_id", "text"))
+    phrases: DataFrame
+    items: DataFrame
+
+
+def benchmark_windows(benchmark: DataFrame, width: int = WINDOW_WORDS) -> Windows:
+    """The items' runs of ``width`` words. A shorter item is one, and one without words is none."""
+    first_words = f"explode(sequence(1, greatest(size(words) - {width - 1}, 1))) AS first"
+    held = (
+        with_words(benchmark.selectExpr("string(item_id) AS item_id", "text"))
         .where("size(words) > 0")
-        .selectExpr("item_id AS label", f"explode({windows}) AS words")
-        .distinct()
+        .selectExpr("item_id", "words", first_words)
+        .selectExpr("item_id", f"slice(words, first, {width}) AS words")
     )
+    held = materialize(held.distinct(), "windows")
+    # A 128-bit key of the set, made without ever collecting its items.
+    halves = (F.hex(F.bit_xor(F.xxhash64(F.lit(half), "item_id"))) for half in range(2))
+    phrases = held.groupBy("words").agg(F.concat_ws(":", *halves).alias("label"))
+    items = lookup_join(held, phrases, "words").select("label", "item_id").distinct()
+    return Windows(phrases, items)
 
 
 def contamination(
@@ -35,43 +54,29 @@ def contamination(
     width: int = WINDOW_WORDS,
     min_percent_hit: int = MIN_PERCENT_HIT,
     slop: int = 0,
+    item_columns: Sequence[Column | str] = ITEM_LISTS,
 ) -> DataFrame:
     """One row per indexed row, with its key and ``n_words``, on what it quotes from the benchmark.
 
     ``n_hit`` counts the words inside any exact occurrence of a window, and ``item_ids`` lists the
     items that occur, as sorted text. A row is ``contaminated`` if it has hits and they make up
     ``min_percent_hit`` of its words. ``near_item_ids`` lists the items that occur only with up to
-    ``slop`` words inserted in a window; they are for review and count for nothing else.
+    ``slop`` words inserted in a window; they are for review and count for nothing else. Where the
+    lists get long, pass summaries of them as ``item_columns``, and they are never copied to rows.
 
     A null or empty text has no words and is clean, as everything is against an empty benchmark.
     Items with the same id are one item. An item without an id makes hits but is not listed.
     """
-    # Repeated rows share a key. Their equal matches are merged first, or one task would get all.
-    matches = index.search(benchmark_windows(benchmark, width), slop).distinct()
-    # In order of their starts, each exact match adds the words beyond those already covered.
-    in_order = Window.partitionBy(*ROW_KEY).orderBy("start")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    hits = (
-        matches.withColumn("covered", F.max(F.expr("IF(n_gaps = 0, end, 0)")).over(earlier))
-        .groupBy(*ROW_KEY)
-        .agg(
-            F.expr("sum(greatest(end - greatest(start, covered), 0) * int(n_gaps = 0)) AS n_hit"),
-            F.expr("collect_set(IF(n_gaps = 0, string(label), NULL)) AS exact"),
-            F.expr("collect_set(string(label)) AS near"),
-        )
-    )
-    return (
-        lookup_join(index.documents(), hits, *ROW_KEY, null_safe=True)
-        .fillna({"n_hit": 0})
-        .selectExpr(
-            *ROW_KEY,
-            "n_words",
-            "n_hit",
-            "coalesce(sort_array(exact), array()) AS item_ids",
-            "coalesce(sort_array(array_except(near, exact)), array()) AS near_item_ids",
-            f"n_hit > 0 AND 100 * n_hit >= {min_percent_hit} * n_words AS contaminated",
-        )
-    )
+    windows = benchmark_windows(benchmark, width)
+    verdicts = materialize(_verdicts(index, windows, min_percent_hit, slop), "verdicts")
+    quoting = verdicts.where("quote_key IS NOT NULL")
+    lists = _item_lists(quoting, windows.items).select("quote_key", *item_columns)
+    no_items = dict.fromkeys(ITEM_LISTS, F.array().cast("array<string>"))
+    counts = (*ROW_KEY, "n_words", "n_hit")
+    clean = verdicts.where("quote_key IS NULL").withColumns(no_items)
+    clean = clean.select(*counts, *item_columns, "contaminated")
+    listed = lookup_join(quoting, materialize(lists, "item-lists"), "quote_key")
+    return clean.union(listed.select(clean.columns))
 
 
 def drop_contaminated(
@@ -83,7 +88,37 @@ def drop_contaminated(
     """The rows of ``docs`` that :func:`contamination` finds clean. The index is not kept."""
 
     def contaminated() -> DataFrame:
-        found = contamination(build_index(docs), benchmark, width, min_percent_hit)
-        return found.where("contaminated").select(*ROW_KEY)
+        found = _verdicts(build_index(docs), benchmark_windows(benchmark, width), min_percent_hit)
+        return found.where("contaminated").select(*ROW_KEY).distinct()
 
     return without_rows(docs, materialize_steps(docs.sparkSession, "contaminated", contaminated))
+
+
+def _verdicts(
+    index: PhraseIndex, windows: Windows, min_percent_hit: int, slop: int = 0
+) -> DataFrame:
+    """Each row's hits and verdict, and a ``quote_key`` for its labels if it has any."""
+    combination = "md5(to_json(array(sort_array(labels), sort_array(near_labels))))"
+    return index.coverage(windows.phrases, slop).selectExpr(
+        "* EXCEPT (n_covered)",
+        "n_covered AS n_hit",
+        f"n_hit > 0 AND 100 * n_hit >= {min_percent_hit} * n_words AS contaminated",
+        f"IF(size(labels) + size(near_labels) > 0, {combination}, NULL) AS quote_key",
+    )
+
+
+def _item_lists(quoting: DataFrame, items: DataFrame) -> DataFrame:
+    """The two lists of items for each ``quote_key``."""
+    labels = union_all(
+        quoting.selectExpr("quote_key", f"explode({column}) AS label", f"{is_exact} AS is_exact")
+        for column, is_exact in (("labels", True), ("near_labels", False))
+    )
+    return (
+        tiled_join(labels.distinct(), items, "label")
+        .groupBy("quote_key")
+        .agg(
+            F.expr("sort_array(collect_set(IF(is_exact, item_id, NULL))) AS item_ids"),
+            F.expr("collect_set(IF(is_exact, NULL, item_id)) AS near"),
+        )
+        .withColumn("near_item_ids", F.sort_array(F.array_except("near", "item_ids")))
+    )

@@ -8,9 +8,9 @@ and every phrase can be decided within one segment.
 from __future__ import annotations
 
 import string
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +23,18 @@ from pyspark.sql.types import StructType
 
 from abasto.llm.arrays import (
     Words,
+    folded_words,
     list_array,
     list_lengths,
     offsets_of,
     packed_lists,
     ranges,
-    split_words,
+    run_sums,
 )
 from abasto.llm.batches import annotate, slices, valid_text
 from abasto.llm.corpus import ROW_KEY, keyed_texts
-from abasto.operators.lookups import lookup_join
+from abasto.operators.lookups import lookup_join, union_all
+from abasto.operators.tiles import tiled_join
 from abasto.session import materialize, spread
 from abasto.sources.store import publish_dataset
 
@@ -46,10 +48,6 @@ _INDEX_SCHEMA = (
 )
 _DIRECTORY = ""
 
-# Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased.
-_WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(128, 256))
-_FOLDING = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
-
 _TERM_STRIDE = 1 << 32
 _NOWHERE = 1 << 31
 _CANDIDATES_AT_ONCE = 1 << 18
@@ -76,11 +74,47 @@ class PhraseIndex:
         A phrase is sent only to the segments that have its rarest word. Nothing is collected, so
         there may be any number of phrases.
         """
+        schema = StructType.fromDDL(
+            "doc_id bigint, text_hash bigint, start bigint, end bigint, n_gaps bigint"
+        ).add("label", phrases.schema["label"].dataType)
+        return self._probe(phrases, slop, _Segment.occurrences, schema)
+
+    def coverage(self, phrases: DataFrame, slop: int = 0) -> DataFrame:
+        """What :meth:`search` finds, summed up within each segment to one row per indexed row.
+
+        ``n_covered`` of its ``n_words`` lie in an exact match. ``labels`` are the distinct labels
+        of its exact matches, and ``near_labels`` those of the others, as text.
+        """
+        schema = StructType.fromDDL(
+            "doc_id bigint, text_hash bigint, n_words bigint, n_covered bigint, "
+            "labels array<string>, near_labels array<string>"
+        )
+        labelled = phrases.selectExpr("string(label) AS label", "words")
+        return self._probe(labelled, slop, _Segment.coverage, schema)
+
+    def _probe(
+        self, phrases: DataFrame, slop: int, report: Callable, schema: StructType
+    ) -> DataFrame:
+        """Stream each segment's phrases past its lists, and their matches through ``report``."""
+        arrow_schema = to_arrow_schema(schema)
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for segment, probes in _segments(batches):
+                matches = (found for batch in probes for found in segment.search(batch, slop))
+                for table in report(segment, matches):
+                    yield from table.cast(arrow_schema).to_batches()
+
+        rows = spread(self._lists_and_probes(phrases), "segment")
+        return rows.sortWithinPartitions("segment", "is_probe").mapInArrow(run, schema)
+
+    def _lists_and_probes(self, phrases: DataFrame) -> DataFrame:
+        """The lists that the phrases need, and each phrase for the segments of its rarest word."""
         numbered = phrases.select("label", "words", F.monotonically_increasing_id().alias("phrase"))
         phrases = materialize(numbered, "phrases")
         phrase_terms = phrases.selectExpr("phrase", "explode(array_distinct(words)) AS term")
-        wanted = phrases.select(F.explode(F.array_append("words", _DIRECTORY)).alias("term"))
-        lists = self.table.join(materialize(wanted.distinct(), "terms"), "term", "left_semi")
+        terms = phrase_terms.select("term").where(F.col("term") != _DIRECTORY).distinct()
+        directory = self.table.sparkSession.range(1).select(F.lit(_DIRECTORY))
+        lists = self.table.join(materialize(terms.union(directory), "terms"), "term", "left_semi")
 
         extents = materialize(lists.select("segment", "term", "n_postings"), "term-extents")
         frequencies = extents.groupBy("term").agg(F.sum("n_postings").alias("frequency"))
@@ -89,20 +123,13 @@ class PhraseIndex:
             .groupBy("phrase")
             .agg(F.expr("min(struct(coalesce(frequency, 0), term)).term AS term"))
         )
-        probes = phrases.join(rarest, "phrase").join(extents, "term")
-
-        schema = StructType.fromDDL(
-            "doc_id bigint, text_hash bigint, start bigint, end bigint, n_gaps bigint"
-        ).add("label", phrases.schema["label"].dataType)
-        no_matches = to_arrow_schema(schema).empty_table()
-
-        def search_segment(lists: pa.Table, probes: pa.Table) -> pa.Table:
-            found = _Segment(lists).search(probes, slop) if len(probes) else ()
-            return pa.concat_tables([no_matches, *found])
-
-        sides = lists, probes.select("segment", "label", "words")
-        own_lists, own_probes = (spread(side, "segment").groupBy("segment") for side in sides)
-        return own_lists.cogroup(own_probes).applyInArrow(search_segment, schema)
+        probes = tiled_join(phrases.join(rarest, "phrase"), extents.drop("n_postings"), "term")
+        return union_all(
+            [
+                lists.selectExpr("*", "false AS is_probe"),
+                probes.selectExpr("segment", "label", "words", "true AS is_probe"),
+            ]
+        )
 
 
 def build_index(
@@ -138,8 +165,8 @@ def with_words(rows: DataFrame, column: str = "text") -> DataFrame:
 
 
 def _terms(texts: pa.Array) -> Words:
-    raw = texts.fill_null("").cast(pa.binary()).to_numpy(zero_copy_only=False)
-    return split_words(pa.array([text.translate(_FOLDING) for text in raw]).view(pa.string()))
+    """Runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased."""
+    return folded_words(texts, string.ascii_letters + string.digits)
 
 
 def _invert_segment(
@@ -158,6 +185,22 @@ def _invert_segment(
     yield pa.record_batch(columns, schema=schema)
 
 
+def _segments(
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[tuple[_Segment, Iterator[pa.RecordBatch]]]:
+    """Each segment of sorted rows, with its lists loaded and its phrases still to be read."""
+
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            keys = (batch[name].to_numpy(zero_copy_only=False) for name in ("segment", "is_probe"))
+            cuts = np.flatnonzero(np.any([np.diff(key) != 0 for key in keys], axis=0)) + 1
+            yield from (batch[start:end] for start, end in zip([0, *cuts], [*cuts, len(batch)]))
+
+    for _, own in groupby(pieces(), lambda piece: piece["segment"][0].as_py()):
+        runs = (run for _, run in groupby(own, lambda piece: piece["is_probe"][0].as_py()))
+        yield _Segment(pa.Table.from_batches(next(runs))), next(runs, iter(()))
+
+
 class _Segment:
     """The posting lists of one segment that the phrases need, as one sorted array."""
 
@@ -171,9 +214,36 @@ class _Segment:
         self.documents = lists["documents"].combine_chunks().flatten()
         self.document_starts = offsets_of(self.documents.field("n_words").to_numpy())
 
-    def search(self, phrases: pa.Table, slop: int) -> Iterator[pa.Table]:
+    def occurrences(self, matches: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        """The matches under their row keys, with words numbered from the document's start."""
+        for found in matches:
+            owners = found["owner"].to_numpy()
+            columns = {name: self.documents.field(name).take(owners) for name in ROW_KEY}
+            for edge in ("start", "end"):
+                columns[edge] = found[edge].to_numpy() - self.document_starts[owners]
+            yield pa.table(columns | {name: found[name] for name in ("n_gaps", "label")})
+
+    def coverage(self, matches: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        """A row per document. Of the matches only how far they reach and their labels are kept."""
+        reach = np.zeros(self.document_starts[-1], np.int32)
+        labels = {kind: [set() for _ in range(len(self.documents))] for kind in (True, False)}
+        for found in matches:
+            found = found.append_column("is_exact", pc.equal(found["n_gaps"], 0))
+            exact = found.filter(found["is_exact"])
+            np.maximum.at(reach, exact["start"].to_numpy(), exact["end"].to_numpy().astype(np.int32))
+            distinct = found.group_by(["is_exact", "owner", "label"], use_threads=False)
+            for is_exact, owner, label in zip(*distinct.aggregate([]).to_pydict().values()):
+                labels[is_exact][owner].add(label)
+        covered = np.maximum.accumulate(reach) > np.arange(len(reach))
+        columns = {name: self.documents.field(name) for name in (*ROW_KEY, "n_words")}
+        columns["n_covered"] = run_sums(np.diff(self.document_starts), covered)
+        for name, is_exact in (("labels", True), ("near_labels", False)):
+            columns[name] = pa.array(map(list, labels[is_exact]), pa.list_(pa.string()))
+        yield pa.table(columns)
+
+    def search(self, phrases: pa.RecordBatch, slop: int) -> Iterator[pa.Table]:
         """Matches, for a bounded number of equally long phrases at a time."""
-        words = phrases["words"].combine_chunks()
+        words = phrases["words"]
         lengths = list_lengths(words)
         term_ids = pc.index_in(words.flatten(), self.terms).fill_null(-1).to_numpy()
         for length in np.unique(lengths):
@@ -220,8 +290,6 @@ class _Segment:
     ) -> pa.Table:
         """The candidates that are close enough and lie within one document."""
         owners = np.searchsorted(self.document_starts, starts, "right") - 1
-        first_words = self.document_starts[owners]
-        columns = {name: self.documents.field(name).take(owners) for name in ROW_KEY}
-        columns |= {"start": starts - first_words, "end": ends - first_words}
-        table = pa.table(columns | {"n_gaps": n_gaps, "label": labels})
+        places = {"owner": owners, "start": starts, "end": ends}
+        table = pa.table(places | {"n_gaps": n_gaps, "label": labels})
         return table.filter((n_gaps <= slop) & (ends <= self.document_starts[owners + 1]))

@@ -5,14 +5,15 @@ import re
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from abasto.llm import queries
-from abasto.llm.decontamination import contamination, drop_contaminated
+from abasto.llm.decontamination import benchmark_windows, contamination, drop_contaminated
 from abasto.llm.phrase_index import PhraseIndex, build_index
 from abasto.sources.store import read_published
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_ROWS, collected, corpus, prose, sample_rows
-from tests.support import frame, in_order, plan_of, rows_of
+from tests.support import frame, in_order, plan_of, rows_of, settings
 
 QUESTION = [f"q{n}" for n in range(20)]
 ITEMS = [
@@ -52,11 +53,30 @@ def test_matches_brute_force_on_odd_rows(spark, many_partitions, benchmark_items
     assert (by_id[6].n_hit, by_id[6].near_item_ids) == (0, ["2"])
 
 
-def test_the_matches_of_repeated_rows_are_merged_before_they_meet(spark, benchmark_items):
+def test_the_matches_of_repeated_rows_never_meet(spark, benchmark_items):
     docs = corpus(spark, [(None, " ".join(QUESTION))] * 900)
     found = contamination(build_index(docs), benchmark_items)
     assert [row.n_hit for row in found.collect()] == [len(QUESTION)] * 900
-    assert re.search(r"HashAggregate.*\n.*FlatMapCoGroupsInArrow", plan_of(found))
+    covered = build_index(docs).coverage(benchmark_windows(benchmark_items).phrases)
+    assert not re.search("Exchange.*(doc_id|text_hash)", plan_of(found) + plan_of(covered))
+
+
+def test_a_preamble_that_all_items_share_is_searched_once(spark):
+    size, preamble = 5_000, " ".join(f"rule{n}" for n in range(32))
+    items = [(n, f"{preamble} question{n}") for n in range(size)]
+    rows = [(n, f"page{n} {preamble} {'answer' if n % 1_000 else 'question'}{n}") for n in range(size)]
+    benchmark = frame(spark, "item_id bigint, text string", items)
+    index = build_index(corpus(spark, rows))
+    leaving = index.coverage(benchmark_windows(benchmark).phrases)
+    assert leaving.selectExpr("count(*)", "max(size(labels))").first() == (size, 2)
+
+    digest = F.expr("md5(array_join(item_ids, ',')) AS items")
+    found = contamination(index, benchmark, item_columns=[digest]).drop("text_hash")
+    asking, other = (
+        (n_words, n_hit, hashlib.md5(",".join(ids).encode()).hexdigest(), verdict)
+        for _, n_words, n_hit, ids, verdict in brute_force.contamination(rows[:2], items)
+    )
+    assert rows_of(found) == [(n, *(other if n % 1_000 else asking)) for n in range(size)]
 
 
 def test_only_contaminated_rows_go(spark, benchmark_items):
@@ -80,8 +100,9 @@ def test_a_stored_index_finds_every_phrase_and_proximity_match(spark, tmp_path,
         for label, phrase in enumerate(phrases)
         for match in brute_force.phrase_matches(words, phrase, slop)
     ]
-    found = index.search(wanted, slop)
-    assert rows_of(found, "doc_id", "label", "start", "end", "n_gaps") == expected
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = index.search(wanted, slop)
+        assert rows_of(found, "doc_id", "label", "start", "end", "n_gaps") == expected
 
 
 def test_the_query_matches_brute_force(spark, sample):
