@@ -26,7 +26,7 @@ from abasto.llm.pii.patterns import PATTERN_KINDS
 from abasto.llm.quality import judge_quality
 from abasto.llm.sharding import assign_shards, text_size
 from abasto.llm.web import extract_main_text
-from abasto.session import spread_if_small, tune
+from abasto.session import materialize_steps, spread_if_small, tune
 from abasto.sources.tables import table_path
 
 N_SHARDS = 40
@@ -39,12 +39,17 @@ def read_corpus_table(spark: SparkSession, folder: str, name: str = "documents")
     return tune(spark).read.parquet(table_path(folder, name))
 
 
-def default_tokenizer(tokenizer_dir: str | None = None) -> bpe.WordBpe:
-    """The 49,000-token vocabulary, from the folder given or else the one in ``TOKENIZER_DIR``."""
+def tokenizer_path(tokenizer_dir: str | None = None, name: str = TOKENIZER_FILE) -> str:
+    """A vocabulary file in the folder given, or else in the one that ``TOKENIZER_DIR`` names."""
     folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
     if not folder:
-        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_FILE}")
-    return bpe.load_tokenizer(os.path.join(folder, TOKENIZER_FILE))
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(folder, name)
+
+
+def default_tokenizer(tokenizer_dir: str | None = None) -> bpe.WordBpe:
+    """The 49,000-token vocabulary."""
+    return bpe.load_tokenizer(tokenizer_path(tokenizer_dir))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +118,8 @@ def bpe_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None = Non
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of 0.8 on five-word shingles."""
-    groups = jaccard_groups(_on_all_cores(spark, folder))
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    groups = jaccard_groups(_on_all_cores(spark, folder), count_links=False)
+    return groups.select("doc_id", "n_shingles", "component_id")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
@@ -144,17 +149,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
     ``n_near_items`` counts further items that are quoted with one or two words put in.
     """
-    index = build_index(_on_all_cores(spark, folder))
-    return contamination(index, read_corpus_table(spark, folder, "benchmark"), slop=2).selectExpr(
-        "doc_id",
-        "n_words",
-        "n_hit",
-        "bigint(size(item_ids)) AS n_items",
-        "sha2(array_join(item_ids, ','), 256) AS items_sha256",
-        "contaminated",
-        "bigint(size(near_item_ids)) AS n_near_items",
+    summaries = (
+        F.expr("bigint(size(item_ids)) AS n_items"),
+        F.expr("sha2(array_join(item_ids, ','), 256) AS items_sha256"),
+        F.expr("bigint(size(near_item_ids)) AS n_near_items"),
     )
 
+    def measured() -> DataFrame:
+        index = build_index(_on_all_cores(spark, folder))
+        benchmark = read_corpus_table(spark, folder, "benchmark")
+        return contamination(index, benchmark, slop=2, item_columns=summaries).select(
+            "doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "n_near_items"
+        )
+
+    return materialize_steps(spark, "benchmark-overlap", measured)
+
 
 def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """Rank, for each source of a language, the sources least like it and its ten telling terms."""

@@ -69,26 +69,49 @@ def test_links_are_counted_exactly_at_the_edge_of_a_clique(spark):
     assert rows_of(result, *COLUMNS) == in_order(brute_force.jaccard_groups(rows, 5, "0.8"))
 
 
-@pytest.mark.parametrize(("n_edits", "count_links"), [(2, True), (3, False)])
-def test_a_crowd_of_near_copies_is_not_joined_pair_by_pair(
-    spark, monkeypatch, n_edits, count_links
-):
-    """With two edits each all the copies link, and with three many pairs do not."""
-    size, random, pairs = 5_000, Random(2), spark.sparkContext.accumulator(0)
+@pytest.fixture
+def pairs(spark, monkeypatch):
+    """Counts the pairs of sets that meet in tiles."""
+    counter = spark.sparkContext.accumulator(0)
 
     def counting(tile, threshold):
-        pairs.add(sum(tile["probing"].to_pylist()) * sum(tile["indexed"].to_pylist()))
+        counter.add(sum(tile["probing"].to_pylist()) * sum(tile["indexed"].to_pylist()))
         return link_tile(tile, threshold)
 
     monkeypatch.setattr(homes, "link_tile", counting)
+    return counter
+
+
+def crowd(size: int, n_edits: int) -> list[str]:
+    """With two edits each all the copies link, and with three many pairs do not."""
+    random = Random(2)
     base = prose(random, 265)
-    texts = (edited(base, random.sample(range(265), n_edits), f"own{n}") for n in range(size))
-    result = jaccard_groups(corpus(spark, enumerate(texts)), count_links=count_links)
+    return [edited(base, random.sample(range(265), n_edits), f"own{n}") for n in range(size)]
+
+
+@pytest.mark.parametrize(("n_edits", "count_links"), [(2, True), (3, False)])
+def test_a_crowd_of_near_copies_is_not_joined_pair_by_pair(spark, pairs, n_edits, count_links):
+    size = 5_000
+    result = jaccard_groups(corpus(spark, enumerate(crowd(size, n_edits))), count_links=count_links)
     assert rows_of(result, "component_id") == [(0,)] * size
     assert not count_links or rows_of(result, "n_links") == [(size - 1,)] * size
     assert 0 < pairs.value < size**2 / 20
 
 
+def test_the_query_s_work_grows_in_proportion_to_a_loose_crowd(
+    spark, pairs, tmp_path, record_property
+):
+    met = {}
+    for size in (2_000, 4_000):
+        docs = corpus(spark, enumerate(crowd(size, 3))).select("doc_id", "text")
+        docs.write.parquet(f"{tmp_path}/{size}/documents.parquet")
+        result = queries.near_duplicates(spark, f"{tmp_path}/{size}")
+        assert rows_of(result, "component_id") == [(0,)] * size
+        met[size] = pairs.value - sum(met.values())
+    record_property("pairs", met)
+    assert met[4_000] < 2.6 * met[2_000]
+
+
 def test_matches_its_sql(spark, sample):
     assert_matches_sql(queries.near_duplicates(spark, sample), sample, "near_duplicates")
 
