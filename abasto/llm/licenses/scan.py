@@ -7,36 +7,34 @@ fit counts: with free ends, a near one could leave out the very name or version
 Dice, ``2 |A & B| / (|A| + |B|)``, can only reach ``t`` if ``|A| / |B|`` lies between
 ``t / (2 - t)`` and its inverse. That bound prunes twice: a template is dropped for a document that
 has too few of its bigrams, and a passage meets only templates of about its own size.
+
+A template's best fit counts only if the passage claims the same license and version, and does not
+deny it (see ``wording``).
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
-from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
+from abasto.llm.arrays import offsets_of
 from abasto.llm.batches import annotate_texts
+from abasto.llm.licenses import wording
 from abasto.llm.licenses.templates import TEMPLATES, Template
+from abasto.llm.licenses.wording import OPENING_WORDS, claims, normalized_words, opening
 
-_WORD = re.compile(r"[^\W_]+")
-_CHUNK = re.compile(r"\S+")
 _SENTENCE = re.compile(r"\S.*?(?:[.!?](?!\S)|$)", re.MULTILINE)
-_VARIANTS = {
-    "licenc": "licens",
-    "https:": "http:",
-    "non-commercial": "noncommercial",
-    "noderivs": "noderivatives",
-    "&": " and ",
-}
-# The last word of "is not", "isn't", "no longer" and so on.
-_DENIALS = frozenset(("not", "t", "longer", "never"))
 _ROUNDING = 1e-9
 
+# A longer wording is known by its body, even where its title is missing.
+_NOTICE_BIGRAMS = 400
+
 
 class LicenseMatch(NamedTuple):
     """A passage, by its code-point offsets, and how well it fits a wording of the license."""
@@ -47,97 +45,129 @@ class LicenseMatch(NamedTuple):
     dice: float
 
 
-def normalized_words(text: str) -> list[str]:
-    """Lower-case words without punctuation, comment marks or differences of spelling."""
-    text = text.lower()
-    for variant, standard in _VARIANTS.items():
-        text = text.replace(variant, standard)
-    return _WORD.findall(text)
+class Wording:
+    """A template as it is compared: its words, bigrams and claims."""
 
+    def __init__(self, template: Template) -> None:
+        self.license, self.words = template.license, normalized_words(template.text)
+        self.bigrams = Counter(pairwise(self.words))
+        self.size = self.bigrams.total()
+        self.allowed = claims(opening(template.text, 2 * OPENING_WORDS))
+        is_notice = self.size <= _NOTICE_BIGRAMS
+        self.required = claims(opening(template.text)) - {"not"} if is_notice else frozenset()
 
-class _Wording(NamedTuple):
-    size: int
-    license: str
-    bigrams: Counter
+    def is_stated(self, text: str, start: int, end: int) -> bool:
+        """Whether a passage that fits this wording also means its license."""
+        head = opening(text[start:end], 2 * OPENING_WORDS)
+        return (
+            claims(opening(head)) <= self.allowed
+            and self.required <= claims(head)
+            and wording.name_compounds(opening(head)).issubset(self.words)
+            and not wording.is_denied(text, start)
+            and not wording.version_follows(text, end)
+        )
 
 
 class TemplateIndex:
-    """The templates' bigrams, smallest template first, and which templates have each bigram."""
+    """The templates, and how often each has each bigram."""
 
     def __init__(self, templates: Sequence[Template], threshold: float) -> None:
         if not 0 < threshold <= 1:
             raise ValueError("threshold must be above 0 and at most 1")
         self.threshold = threshold - _ROUNDING
         self.least_ratio = self.threshold / (2 - self.threshold)
-        bags = ((name, Counter(pairwise(normalized_words(text)))) for name, text in templates)
-        wordings = (_Wording(bigrams.total(), name, bigrams) for name, bigrams in bags)
-        self.wordings = sorted(wordings, key=lambda wording: wording.size)
-        self.holders = defaultdict(list)
-        for number, wording in enumerate(self.wordings):
-            for bigram in wording.bigrams.elements():
-                self.holders[bigram].append(number)
-        self.known = frozenset(self.holders)
+        self.wordings = [own for own in map(Wording, templates) if own.size]
+        self.least_shared = np.array([self.least_ratio * own.size for own in self.wordings])
+        holders = defaultdict(list)
+        for number, own in enumerate(self.wordings):
+            for bigram in own.bigrams.elements():
+                holders[bigram].append(number)
+        self.holders = dict(holders)
 
     def matches(self, text: str) -> list[LicenseMatch]:
-        """The passages that fit a template. Of overlapping ones, that with most agreement stays."""
+        """The passages that state a license. Of overlapping ones, that with most agreement stays."""
         if not (candidates := self._candidates(text)):
             return []
-        chosen, taken = [], bytearray(len(text))
-        fits = self._fitting_passages(text, candidates), _perfect_fits(text, candidates)
-        for _, match in chain.from_iterable(map(sorted, fits)):
-            if taken.find(1, match.start, match.end) < 0:
-                taken[match.start : match.end] = b"\1" * (match.end - match.start)
-                chosen.append(match)
-        return sorted(chosen, key=lambda match: match.start)
-
-    def _candidates(self, text: str) -> list[_Wording]:
+        passages, fits = _Passages(text), []
+        for own in candidates:
+            best = _disjoint(sorted(passages.fits(own, self.threshold)), len(text))
+            fits += [fit for fit in best if own.is_stated(text, fit[1].start, fit[1].end)]
+        chosen = _disjoint([*sorted(fits), *sorted(_perfect_fits(text, candidates))], len(text))
+        return sorted((match for _, match in chosen), key=lambda match: match.start)
+
+    def _candidates(self, text: str) -> list[Wording]:
         """The templates of which the whole text has enough for some passage to fit."""
-        present = self.known.intersection(pairwise(normalized_words(text)))
-        shared = Counter(chain.from_iterable(self.holders[bigram] for bigram in present))
-        found = ((self.wordings[number], count) for number, count in sorted(shared.items()))
-        return [wording for wording, count in found if count >= self.least_ratio * wording.size]
-
-    def _fitting_passages(
-        self, text: str, candidates: Sequence[_Wording]
-    ) -> Iterator[tuple[int, LicenseMatch]]:
-        """Each fit, after the number of bigrams on which it differs less those that agree."""
-        sizes = [wording.size for wording in candidates]
-        for start, end, passage in self._passages(text, sizes[-1] / self.least_ratio):
-            smallest = bisect_left(sizes, len(passage) * self.least_ratio)
-            largest = bisect_right(sizes, len(passage) / self.least_ratio)
-            for size, name, bigrams in candidates[smallest:largest]:
-                shared, total = (Counter(passage) & bigrams).total(), len(passage) + size
-                if (dice := 2 * shared / total) >= self.threshold:
-                    yield total - 3 * shared, LicenseMatch(name, start, end, dice)
-
-    def _passages(self, text: str, max_size: float) -> Iterator[tuple[int, int, list]]:
-        """The offsets and bigrams of each run of sentences that has enough known bigrams to fit."""
+        words = normalized_words(text)
+        present = filter(None, map(self.holders.get, set(pairwise(words))))
+        numbers = np.array([number for holders in present for number in holders], np.intp)
+        shared = np.minimum(np.bincount(numbers, minlength=len(self.wordings)), len(words) - 1)
+        return [self.wordings[number] for number in np.flatnonzero(shared >= self.least_shared)]
+
+
+class _Passages:
+    """The sentences and lines of a text, and where each bigram of its words lies."""
+
+    def __init__(self, text: str) -> None:
         found = ((sentence, normalized_words(sentence[0])) for sentence in _SENTENCE.finditer(text))
-        sentences = [(*sentence.span(), words) for sentence, words in found if words]
-        words_before = [0, *accumulate(len(words) for _, _, words in sentences)]
-        bigrams = list(pairwise(word for _, _, words in sentences for word in words))
-        known_before = [0, *accumulate(bigram in self.known for bigram in bigrams)]
-        for first, (start, _, _) in enumerate(sentences):
-            for last in range(first, len(sentences)):
-                low, high = words_before[first], words_before[last + 1] - 1
-                if high - low > max_size:
-                    break
-                if known_before[high] - known_before[low] >= self.least_ratio * (high - low):
-                    yield start, sentences[last][1], bigrams[low:high]
-
-
-def _perfect_fits(text: str, candidates: Sequence[_Wording]) -> Iterator[tuple[int, LicenseMatch]]:
-    """Each run of words with just a template's bigrams, unless it is denied, after its rank."""
+        sentences = [(sentence.span(), words) for sentence, words in found if words]
+        self.spans = [span for span, _ in sentences]
+        words_before = offsets_of([len(words) for _, words in sentences])
+        self.lows, self.highs = words_before[:-1], words_before[1:] - 1
+        self.places = defaultdict(list)
+        for place, bigram in enumerate(pairwise(word for _, words in sentences for word in words)):
+            self.places[bigram].append(place)
+
+    def fits(self, own: Wording, threshold: float) -> Iterator[tuple[int, LicenseMatch]]:
+        """Each run of sentences that fits, after the bigrams on which it differs less the shared."""
+        hits, spent_at = self._hits(own)
+        ratio = threshold / (2 - threshold)
+        shortest, longest = self.lows + ratio * own.size, self.lows + own.size / ratio
+        first_hits, last_hits = np.searchsorted(hits, self.lows), np.searchsorted(hits, longest)
+        for first in np.flatnonzero(last_hits - first_hits >= ratio * own.size):
+            within = slice(first_hits[first], last_hits[first])
+            counted = hits[within][spent_at[within] < self.lows[first]]
+            lasts = np.arange(*np.searchsorted(self.highs, [shortest[first], longest[first]]))
+            shared = np.searchsorted(counted, self.highs[lasts])
+            totals = self.highs[lasts] - self.lows[first] + own.size
+            fitting = np.stack([lasts, shared, totals], axis=1)[2 * shared >= threshold * totals]
+            for last, n_shared, total in fitting.tolist():
+                span = self.spans[first][0], self.spans[last][1]
+                yield total - 3 * n_shared, LicenseMatch(own.license, *span, 2 * n_shared / total)
+
+    def _hits(self, own: Wording) -> np.ndarray:
+        """Where the template's bigrams lie, and for each the place from which it is one too many.
+
+        A bigram that the template has twice is shared unless a passage also has the two before it.
+        """
+        hits = []
+        for bigram in own.bigrams.keys() & self.places.keys():
+            hits += zip(self.places[bigram], [-1] * own.bigrams[bigram] + self.places[bigram])
+        return np.array(sorted(hits), np.int64).reshape(-1, 2).T.copy()
+
+
+def _perfect_fits(text: str, candidates: Sequence[Wording]) -> Iterator[tuple[int, LicenseMatch]]:
+    """Each run of words that is just a template's and states its license, after its rank."""
     by_opening = defaultdict(list)
-    for wording in candidates:
-        by_opening[next(iter(wording.bigrams))].append(wording)
-    placed = [(word, at.span()) for at in _CHUNK.finditer(text) for word in normalized_words(at[0])]
-    words, spans = zip(*placed)
-    for first, opening in enumerate(pairwise(words)):
-        if opening in by_opening and not (first and words[first - 1] in _DENIALS):
-            for size, name, bigrams in by_opening[opening]:
-                if Counter(pairwise(words[first : first + size + 1])) == bigrams:
-                    yield -size, LicenseMatch(name, spans[first][0], spans[first + size][1], 1.0)
+    for own in candidates:
+        by_opening[tuple(own.words[:2])].append(own)
+    words, starts, ends = map(list, zip(*wording.placed_words(text)))
+    for first, bigram in enumerate(pairwise(words)):
+        for own in by_opening.get(bigram, ()):
+            if words[first : first + len(own.words)] == own.words:
+                span = starts[first], ends[first + own.size]
+                if own.is_stated(text, *span):
+                    yield -own.size, LicenseMatch(own.license, *span, 1.0)
+
+
+def _disjoint(
+    ranked: Iterable[tuple[int, LicenseMatch]], length: int
+) -> Iterator[tuple[int, LicenseMatch]]:
+    """The fits that overlap no earlier one that was taken."""
+    taken = bytearray(length)
+    for rank, match in ranked:
+        if taken.find(1, match.start, match.end) < 0:
+            taken[match.start : match.end] = b"\1" * (match.end - match.start)
+            yield rank, match
 
 
 def scan_licenses(
@@ -149,8 +179,9 @@ def scan_licenses(
     """Add ``matches``, all licensed passages in text order, and ``license`` and ``dice``.
 
     The last two are those of the longest match, and null if there is none, as for a null or empty
-    text. Equally good fits go to the license that comes first in the alphabet. Texts are read
-    whole, in time linear in their length.
+    text. A denied notice gives nothing, and so does a version that has no template. Equally good
+    fits go to the license that comes first in the alphabet. Texts are read whole, in time linear
+    in their length.
     """
     index = TemplateIndex(templates, threshold)
 

@@ -1,7 +1,13 @@
-"""The wordings that the scan looks for by default, under their SPDX identifiers."""
+"""The wordings that the scan looks for by default, under their SPDX identifiers.
+
+The published texts of the long licenses are in ``texts``, each in a file named after its license.
+A license that is named without its version is reported as ``LicenseRef-`` and the name.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -18,19 +24,21 @@ Permission is hereby granted, free of charge, to any person obtaining a copy of
 associated documentation files (the "Software"), to deal in the Software without restriction,
 including without limitation the rights to use, copy, modify, merge, publish, distribute,
 sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is
-furnished to do so, subject to the following conditions:
-The above copyright notice and this permission notice shall be included in all copies or
-substantial portions of the Software.
+furnished to do so{conditions}.
 THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
 NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
 NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM,
 DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
 OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
 """
+_MIT_CONDITIONS = """, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or
+substantial portions of the Software"""
+_ISC_CONDITIONS = """, provided that the above copyright notice and this permission notice appear
+in all copies"""
 _ISC = """
 Permission to use, copy, modify, and/or distribute this software for any purpose with or without
-fee is hereby granted, provided that the above copyright notice and this permission notice appear
-in all copies.
+fee is hereby granted{conditions}.
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
 SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
 AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
@@ -46,7 +54,7 @@ and the following disclaimer.
 2. Redistributions in binary form must reproduce the above copyright notice, this list of
 conditions and the following disclaimer in the documentation and/or other materials provided with
 the distribution.
-{third_clause}
+{further_clauses}
 THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
 IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND
 FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR
@@ -56,8 +64,12 @@ DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF
 IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
 OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
 """
-_BSD_THIRD_CLAUSE = """
-3. Neither the name of the copyright holder nor the names of its contributors may be used to
+_BSD_ADVERTISING = """
+All advertising materials mentioning features or use of this software must display the following
+acknowledgement: This product includes software developed by the copyright holder.
+"""
+_BSD_ENDORSEMENT = """
+Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission.
 """
 _APACHE = """
@@ -69,11 +81,12 @@ is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND
 implied. See the License for the specific language governing permissions and limitations under the
 License.
 """
-_GNU = """
+_GNU_GRANT = """
 This program is free software: you can redistribute it and/or modify it under the terms of the GNU
 {name} as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version.
-This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+"""
+_GNU_WARRANTY = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
 {name} for more details.
 You should have received a copy of the GNU {name} along with this program.
@@ -83,10 +96,14 @@ This Source Code Form is subject to the terms of the Mozilla Public License, v.
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 _UNLICENSE = "This is free and unencumbered software released into the public domain."
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
+# The names and versions of the GNU and Creative Commons licenses.
 _GNU_LICENSES = {
+    "GPL-1.0": ("General Public License", "1"),
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
     "AGPL-3.0": ("Affero General Public License", "3"),
@@ -99,40 +116,90 @@ _COMMONS_TERMS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
-_COMMONS_VERSIONS = {"2.0": "Generic", "2.5": "Generic", "3.0": "Unported", "4.0": "International"}
+_COMMONS_VERSIONS = {
+    "1.0": "Generic",
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
 
 # A one-line notice is a lead-in and a name.
-_LEAD_INS = ("Licensed under", "Released under", "Distributed under", "This work is licensed under")
-_NAMES = (
-    ("MIT", "the MIT License"),
-    ("ISC", "the ISC License"),
-    ("BSD-2-Clause", "the BSD 2-Clause License"),
-    ("BSD-3-Clause", "the BSD 3-Clause License"),
-    ("Apache-2.0", "the Apache License, Version 2.0"),
-    ("MPL-2.0", "the Mozilla Public License 2.0"),
-    ("CC0-1.0", "CC0 1.0"),
-    *((spdx, f"the GNU {name}, version {n}") for spdx, (name, n) in _GNU_LICENSES.items()),
-    *(
-        (f"CC-{short}-{n}", name)
-        for short, terms in _COMMONS_TERMS.items()
-        for n, reach in _COMMONS_VERSIONS.items()
-        for name in (f"CC {short} {n}", f"a Creative Commons {terms} {n} {reach} License")
-    ),
-)
+_LEAD_INS = ("Licensed under", "This work is licensed under", "Governed by", "License:")
+
+
+def _names() -> Iterator[tuple[str, str]]:
+    """Each license with every way in which a notice calls it."""
+    for short in ("MIT", "MIT-0", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "BSD-4-Clause"):
+        yield from ((short, short), (short, f"the {short} License"))
+    for n_clauses in (2, 3, 4):
+        yield f"BSD-{n_clauses}-Clause", f"the {n_clauses}-Clause BSD License"
+    yield from (("Apache-2.0", name) for name in ("the Apache License, Version 2.0", "Apache 2.0"))
+    yield from (("CC0-1.0", name) for name in ("CC0 1.0", "CC0"))
+    for number in ("1.1", "2.0"):
+        yield f"MPL-{number}", f"the Mozilla Public License {number}"
+        yield f"MPL-{number}", f"MPL {number}"
+    for spdx, (name, number) in _GNU_LICENSES.items():
+        yield spdx, f"the GNU {name}, version {number}"
+        yield spdx, f"version {number} of the GNU {name}"
+        yield from ((spdx, spdx), (spdx, f"the GNU {spdx}"))
+    for short, terms in _COMMONS_TERMS.items():
+        for number, reach in _COMMONS_VERSIONS.items():
+            spelled = f"a Creative Commons {terms} {number}"
+            for name in (f"CC {short} {number}", spelled, f"{spelled} {reach} License"):
+                yield f"CC-{short}-{number}", name
+
+
+def _names_without_version() -> Iterator[tuple[str, str]]:
+    yield from (("Apache", "the Apache License"), ("BSD", "a BSD License"))
+    for spdx in ("GPL-3.0", "LGPL-3.0", "AGPL-3.0"):
+        short = spdx.partition("-")[0]
+        yield from ((short, f"the {short}"), (short, f"the GNU {_GNU_LICENSES[spdx][0]}"))
+    yield from ((f"CC-{short}", f"CC {short}") for short in _COMMONS_TERMS)
+
+
+def _full_texts() -> Iterator[Template]:
+    """Each long license whole, and without the instructions that follow its terms."""
+    files = resources.files(__package__).joinpath("texts").iterdir()
+    texts = {file.name.removesuffix(".txt"): file.read_text(encoding="utf-8") for file in files}
+    # The Affero license is the general one under another name, but for a few paragraphs.
+    texts["AGPL-3.0"] = texts["GPL-3.0"].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    texts["AGPL-3.0"] = texts["AGPL-3.0"].replace("GNU General", "GNU Affero General")
+    for name, text in sorted(texts.items()):
+        yield Template(name, text)
+        terms, end, _ = text.partition(_END_OF_TERMS)
+        if end:
+            yield Template(name, terms + end)
+
 
 TEMPLATES = (
-    Template("MIT", _MIT),
-    Template("ISC", _ISC),
-    Template("BSD-2-Clause", _BSD.format(third_clause="")),
-    Template("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
+    Template("MIT", _MIT.format(conditions=_MIT_CONDITIONS)),
+    Template("MIT-0", _MIT.format(conditions="")),
+    Template("ISC", _ISC.format(conditions=_ISC_CONDITIONS)),
+    Template("0BSD", _ISC.format(conditions="")),
+    Template("BSD-2-Clause", _BSD.format(further_clauses="")),
+    Template("BSD-3-Clause", _BSD.format(further_clauses=f"3. {_BSD_ENDORSEMENT}")),
+    Template(
+        "BSD-4-Clause", _BSD.format(further_clauses=f"3. {_BSD_ADVERTISING} 4. {_BSD_ENDORSEMENT}")
+    ),
     Template("Apache-2.0", _APACHE),
     Template("MPL-2.0", _MPL),
     *(
-        Template(spdx, _GNU.format(name=name, version=number))
+        Template(spdx, notice.format(name=name, version=number))
         for spdx, (name, number) in _GNU_LICENSES.items()
+        for notice in (_GNU_GRANT, _GNU_GRANT + _GNU_WARRANTY)
     ),
     Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *(Template(spdx, f"{lead_in} {name}.") for spdx, name in _NAMES for lead_in in _LEAD_INS),
-    *(Template(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(_NAMES)),
+    *(Template(spdx, f"{lead_in} {name}.") for spdx, name in _names() for lead_in in _LEAD_INS),
+    *(
+        Template(f"LicenseRef-{short}", f"Licensed under {name}.")
+        for short, name in _names_without_version()
+    ),
+    *(
+        Template(spdx, f"SPDX-License-Identifier: {spdx}{choice}")
+        for spdx in dict(_names())
+        for choice in (("", "-only", "-or-later") if spdx in _GNU_LICENSES else ("",))
+    ),
+    *_full_texts(),
 )

@@ -3,14 +3,15 @@ from __future__ import annotations
 import re
 import textwrap
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations_with_replacement, pairwise
 from random import Random
 
 import pytest
 
 from abasto.llm import queries
 from abasto.llm.licenses import TEMPLATES, Template, scan_licenses
-from abasto.llm.licenses.scan import TemplateIndex, normalized_words
+from abasto.llm.licenses.scan import TemplateIndex, Wording
+from abasto.llm.licenses.wording import normalized_words
 from tests.llm.corpora import LONG_TEXT, ODD_ROWS, collected, corpus, sample_rows
 
 INDEX = TemplateIndex(TEMPLATES, 0.85)
@@ -23,33 +24,110 @@ NOTICES = {
 }
 
 
+def named(text: str) -> list[str]:
+    return [match.license for match in INDEX.matches(text)]
+
+
+def full_text(name: str) -> str:
+    return max((text for own, text in TEMPLATES if own == name), key=len)
+
+
 def test_every_template_is_told_from_its_relatives_within_other_text():
     for name, wording in TEMPLATES:
-        comment = textwrap.indent(textwrap.fill(wording, 50, break_on_hyphens=False), " * ")
+        lines = textwrap.fill(wording, 50, break_on_hyphens=False, break_long_words=False)
+        comment = textwrap.indent(lines, " * ")
         text = f"Some code of ours.\n{comment.replace('License', 'LICENCE')}\nimport this\n"
         assert [(match.license, match.dice) for match in INDEX.matches(text)] == [(name, 1.0)]
 
 
+def unpruned_matches(text: str, wordings: list[Wording], threshold: float) -> list[tuple]:
+    """Every run of lines and every run of words, against every template."""
+
+    def without_overlaps(fits: list[tuple]) -> list[tuple]:
+        kept = []
+        for fit in fits:
+            if all(fit[3] <= other[2] or other[3] <= fit[2] for other in kept):
+                kept.append(fit)
+        return kept
+
+    runs = combinations_with_replacement(re.finditer(".+", text), 2)
+    spans = ((first.start(), last.end()) for first, last in runs)
+    passages = {span: Counter(pairwise(text[slice(*span)].split())) for span in spans}
+    near, perfect = [], []
+    for own in wordings:
+        fits = []
+        for span, bigrams in passages.items():
+            shared, total = (bigrams & own.bigrams).total(), bigrams.total() + own.size
+            if 2 * shared / total >= threshold:
+                fits.append((total - 3 * shared, own.license, *span, 2 * shared / total))
+        near += [fit for fit in without_overlaps(sorted(fits)) if own.is_stated(text, *fit[2:4])]
+        quoted = re.finditer(r"(?<!\S)" + r"\s".join(map(re.escape, own.words)) + r"(?!\S)", text)
+        stated = (at.span() for at in quoted if own.is_stated(text, *at.span()))
+        perfect += [(-own.size, own.license, *span, 1.0) for span in stated]
+    chosen = without_overlaps(sorted(near) + sorted(perfect))
+    return sorted((fit[1:] for fit in chosen), key=lambda fit: fit[1])
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.85])
-def test_pruning_loses_no_template(threshold):
-    def bigrams(text: str) -> set:
-        counts = Counter(pairwise(normalized_words(text)))
-        return {(bigram, copy) for bigram, count in counts.items() for copy in range(count)}
-
-    random, index = Random(3), TemplateIndex(TEMPLATES, threshold)
-    sets = [(name, bigrams(wording)) for name, wording in TEMPLATES]
-    spelled = [(name, f" {' '.join(normalized_words(wording))} ") for name, wording in TEMPLATES]
-    for _, wording in random.choices(TEMPLATES, k=300):
-        words = [word for word in normalized_words(wording) if random.random() > 0.05]
-        text = " ".join(words[: random.randint(len(words) // 2, 2 * len(words))] + ["here"])
-        own = bigrams(text)
-        scored = (
-            (len(own ^ other) - len(own & other), name, 2 * len(own & other) / len([*own, *other]))
-            for name, other in sets
-        )
-        quoted = ((-len(whole), name, 1.0) for name, whole in spelled if whole in f" {text} ")
-        best = sorted(fit for fit in scored if fit[2] >= threshold)[:1] or sorted(quoted)[:1]
-        assert [(m.license, m.dice) for m in index.matches(text)] == [fit[1:] for fit in best]
+def test_pruning_loses_nothing_in_whole_documents(threshold):
+    random = Random(3)
+    short = [template for template in TEMPLATES if len(template.text) < 2_000]
+    templates = short[:25] + random.sample(short[25:], 100)
+    index, n_matches = TemplateIndex(templates, threshold), 0
+    for _ in range(60):
+        lines = []
+        for _, wording in random.choices(templates, k=3):
+            words = [word for word in normalized_words(wording) if random.random() > 0.05]
+            words = words[: random.randint(len(words) // 2, 2 * len(words))] + ["here"]
+            cut = random.randrange(len(words))
+            lines += [words[:cut], words[cut:], ["other", "text"] * random.randrange(2)]
+        text = "\n".join(" ".join(line) for line in lines if line)
+        assert index.matches(text) == unpruned_matches(text, index.wordings, threshold)
+        n_matches += len(index.matches(text))
+    assert n_matches > 60
+
+
+@pytest.mark.parametrize(
+    "name", ["Apache-2.0", "CC0-1.0", "GPL-1.0", "GPL-3.0", "LGPL-2.0", "LGPL-3.0", "MPL-1.1"]
+)
+def test_a_full_text_is_named_when_it_is_damaged_and_lacks_its_appendix(name):
+    random = Random(1)
+    terms = full_text(name).partition("END OF TERMS")[0].splitlines()
+    kept = terms[:8] + [line for line in terms[8:] if random.random() > 0.04]
+    assert named("Our project\n\n" + "\n".join(kept)) == [name]
+
+
+@pytest.mark.parametrize(
+    ("notice", "name"),
+    [
+        ("This project is made available under the terms of the MIT license.", "MIT"),
+        ("The code is distributed under the GNU GPL v3, see COPYING.", "GPL-3.0"),
+        ("Released under GPLv2", "GPL-2.0"),
+        ("It is licensed under version 2.1 of the GNU Lesser General Public License.", "LGPL-2.1"),
+        ("Use of this file is governed by the 3-clause BSD license that comes with it.", "BSD-3-Clause"),
+        ("License: Apache-2.0", "Apache-2.0"),
+        ("Text is available under CC BY-NC-SA 1.0.", "CC-BY-NC-SA-1.0"),
+        ("Licensed under the GPL.", "LicenseRef-GPL"),
+        ("SPDX-License-Identifier: MIT-0", "MIT-0"),
+        ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
+        ("Do not remove this line\nLicensed under the MIT License, not the GPL.", "MIT"),
+        ("Not licensed under the MIT License.", None),
+        ("This work is not licensed under the Apache License, Version 2.0.", None),
+        ("This file is no longer\nreleased under the MIT License.", None),
+        ("No part of this work is licensed under CC BY 4.0.", None),
+        ("This work is licensed under the GNU General Public License, version 4.", None),
+        ("This work is licensed under the Eclipse Public License 2.0.", None),
+        ("Licensed under a Creative Commons Attribution-ShareAlike 5.0 International License.", None),
+        ("Licensed under CC BY-NC-SA 2.1.", None),
+        ("SPDX-License-Identifier: BSD-3-Clause-Clear", None),
+    ],
+)
+def test_rewordings_count_but_denials_and_unknown_versions_do_not(notice, name):
+    assert named(notice) == ([name] if name else [])
+
+
+def test_a_full_text_under_an_unknown_version_is_not_given_a_known_one():
+    assert named(full_text("Apache-2.0").replace("2.0", "3.1")) == []
 
 
 @pytest.mark.parametrize(
