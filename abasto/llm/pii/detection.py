@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import string
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import islice
@@ -22,6 +21,8 @@ WINDOW = 384
 OVERLAP = 48
 
 _WINDOWS_AT_ONCE = 1024
+# A span can owe its place on the best path to the transitions alone, and must still count.
+_LEAST_EVIDENCE = 0.01
 _SPANS = "array<struct<kind: string, start: int, end: int>>"
 
 
@@ -38,7 +39,8 @@ def find_personal_data(docs: DataFrame, tagger: Tagger, column: str = "text") ->
     """Add ``pattern_spans``, and ``spans``: these and what the tagger finds between them.
 
     A span has a ``kind`` and code-point offsets ``start`` and ``end``, and spans come in text
-    order. Every character of every text is read. A null or empty text has no spans.
+    order. Every character of every text is read, and a decoded span is left out only for one that
+    overlaps it, as :func:`reconcile` says. A null or empty text has no spans.
     """
 
     def compute(texts: pa.Array) -> tuple[list, list]:
@@ -68,8 +70,8 @@ def propose_spans(
 ) -> list[list[Candidate]]:
     """What the windows of each text find.
 
-    A window has little context at its edges. So a span that lies wholly in the outer half of an
-    overlap is left to the neighbouring window.
+    A window has little context at its edges. So a span whose middle lies in the outer half of an
+    overlap is left to the neighbouring window, which sees all of it.
     """
     windows = (
         (row, offset)
@@ -85,8 +87,8 @@ def propose_spans(
             low = overlap // 2 if offset else 0
             high = window - overlap // 2 if offset + window < len(texts[row]) else window
             for kind, start, end in _tagged_spans(own_tags[: len(pieces[index])]):
-                if end > low and start < high:
-                    weight = float(own_evidence[start:end].sum())
+                if 2 * low <= start + end <= 2 * high:
+                    weight = max(float(own_evidence[start:end].sum()), _LEAST_EVIDENCE)
                     candidates[row].append(Candidate(kind, offset + start, offset + end, weight))
     return candidates
 
@@ -95,7 +97,8 @@ def reconcile(text: str, candidates: Sequence[Candidate], certain: list[Span]) -
     """One consistent reading of a whole text: the certain spans, and the best of the candidates.
 
     Overlapping candidates of one kind are pieces of one span. Of those that leave the certain spans
-    alone, the set without overlaps that has the most evidence is chosen.
+    alone, the set without overlaps that has the most evidence is chosen. Where evidence ties, the
+    span that ends first wins, and then the kind that comes first in the alphabet.
     """
     if not candidates:
         return certain
@@ -108,14 +111,8 @@ def reconcile(text: str, candidates: Sequence[Candidate], certain: list[Span]) -
     taken = np.zeros(len(text), bool)
     for _, start, end in certain:
         taken[start:end] = True
-    free = (span for span in joined if not taken[span.start : span.end].any())
-    plausible = [span for span in free if _is_plausible(text[span.start : span.end])]
-    return in_text_order([*certain, *_strongest_disjoint(plausible)])
-
-
-def _is_plausible(value: str) -> bool:
-    """No address, number or key is a plain word, or shorter than the shortest IP address."""
-    return len(value) >= len("1.2.3.4") and not value.strip(string.punctuation).isalpha()
+    free = [span for span in joined if not taken[span.start : span.end].any()]
+    return in_text_order([*certain, *_strongest_disjoint(free)])
 
 
 def _tagged_spans(tags: np.ndarray) -> Iterator[Span]:

@@ -2,7 +2,7 @@
 
 Hand-labelled texts are best. A corpus without them labels itself: the patterns mark what they can,
 and random values in the spellings that the patterns miss are planted among its own words, together
-with dates, prices and other look-alikes that are not personal.
+with dates, prices, timestamps, hashes and other look-alikes that are not personal.
 """
 
 from __future__ import annotations
@@ -21,8 +21,9 @@ from abasto.llm.batches import valid_text
 from abasto.llm.corpus import bounded_sample
 from abasto.llm.pii.patterns import KINDS, Span, pattern_spans
 
-# Spellings: # is a digit, N a number up to 255, W a word, T a top-level domain, H eight
-# hexadecimal digits and B eight letters or digits. Braces mark the personal part, if not all is.
+# Spellings: # is a digit, N a number up to 255, M one from 10 to 99, L one of any length but a
+# card's, W a word, T a top-level domain, X four hexadecimal digits, H eight, B eight letters or
+# digits, and K a name for a secret. Braces mark the personal part, if not all is.
 SPELLINGS = {
     "email": (
         "W@W.T",
@@ -39,22 +40,41 @@ SPELLINGS = {
         "+# (###) ###-####",
         "+## ## #### ####",
         "+###########",
+        "+## ### #######",
+        "+#-###-###-####",
         "(###) ###-####",
         "###-###-####",
         "###.###.####",
-        "## ## ## ## ##",
+        "0# ## ## ## ##",
+        "0## #### ####",
+        "0#### ######",
+    ),
+    "secret": (
+        'K = "{HHHHH}"',
+        'W_K = "{HHHH}"',
+        "K={BBBB}",
+        "K={HHHH}",
+        "K: '{BBB}'",
+        "W_K: {BBBBB}",
     ),
-    "secret": ('token = "{HHHHH}"', 'W = "{HHHH}"', "key={BBBB}", "W: '{BBB}'"),
 }
 LOOK_ALIKES = (
     "#", "N", "####", "######", "########", "#.#", "N.##", "N,###.##", "#,###,###", "$N", "N%",
     "####-##-##", "##/##/####", "##.##.####", "##:##", "####-####", "N-N", "(####)", "[N]", "N N",
     "#.N.#", "v#.#.N", "W#", "@W", "W.W", "W-W", "W_W", "www.W.T", "https://W.T/W/N", "WWWW", "(W)",
-    '"W"', "W = N", 'W = "W"', "W: W", "W's", "W?", "W;", "+N",
+    '"W"', "W = N", 'W = "W"', "W: W", "W's", "W?", "W;", "+N", "W.W.W", "K", "K: W", "K=N",
+)
+# Timestamps, lists of numbers, hashes, and tracking and article numbers: as long as personal data.
+LONG_LOOK_ALIKES = (
+    "L", "L", "L", "L", "W L", "#.L", "####-##-## ##:##:##", "M M M M M", "M M M M", "N N N N N N",
+    "M, M, M, M", "HHHHH", "HHHH", "HHHHHHHH", "H-X-X-X-HX", "1Z###AA###########", "AC#########US",
+    "978-#-##-######-#",
 )
 
 _PASSAGE = r"(?s).{1,200}(?:\s|$)"
 _UNCERTAIN_WORD = re.compile(r"(?<!\S)\S*[0-9@]\S*")
+_HARMLESS_LENGTHS = (*range(5, 16), *range(17, 23))
+_SECRET_NAMES = ("token", "key", "secret", "password", "apikey")
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk", "info")
 
 
@@ -95,11 +115,12 @@ def _planted(passage: str, random: Random) -> Example:
     # A number that the patterns leave unmarked may still be personal, so it teaches nothing.
     words = _UNCERTAIN_WORD.sub("", passage).split(" ")
     names = [word.lower() for word in words if word.isalpha()] or ["name"]
-    pieces = [(word, None) for word in words]
+    pieces = [(_sometimes_upper(word, random), None) for word in words]
     found = [(f"{{{passage[start:end]}}}", kind) for kind, start, end in pattern_spans(passage)]
     made = [(random.choice(SPELLINGS[kind]), kind) for kind in random.choices(KINDS, k=4)]
-    made += [(spelling, None) for spelling in random.choices(LOOK_ALIKES, k=5)]
-    for piece in found + [(_filled(spelling, names, random), kind) for spelling, kind in made]:
+    harmless = random.choices(LOOK_ALIKES, k=5) + random.choices(LONG_LOOK_ALIKES, k=3)
+    made += [(spelling, None) for spelling in harmless]
+    for piece in found + [(random_value(spelling, names, random), kind) for spelling, kind in made]:
         pieces.insert(random.randint(0, len(pieces)), piece)
 
     text, spans = "", []
@@ -112,14 +133,23 @@ def _planted(passage: str, random: Random) -> Example:
     return Example(text[:-1] + " " * random.choice((0, 0, 0, 0, 0, 1, 30)), spans)
 
 
-def _filled(spelling: str, names: Sequence[str], random: Random) -> str:
+def random_value(spelling: str, names: Sequence[str], random: Random) -> str:
+    """A made-up value in one of the spellings, with words from ``names``."""
     fillers = {
         "#": lambda: random.choice(string.digits),
+        "L": lambda: "".join(random.choices(string.digits, k=random.choice(_HARMLESS_LENGTHS))),
+        "M": lambda: str(random.randrange(10, 100)),
         "N": lambda: str(random.randrange(256)),
         "W": lambda: random.choice(names),
         "T": lambda: random.choice(_DOMAINS),
+        "K": lambda: random.choice(_SECRET_NAMES),
+        "X": lambda: f"{random.getrandbits(16):04x}",
         "H": lambda: f"{random.getrandbits(32):08x}",
         "B": lambda: "".join(random.choices(string.ascii_letters + string.digits, k=8)),
     }
     value = "".join(fillers[char]() if char in fillers else char for char in spelling)
-    return value.upper() if random.random() < 0.1 else value
+    return _sometimes_upper(value, random)
+
+
+def _sometimes_upper(text: str, random: Random) -> str:
+    return text.upper() if random.random() < 0.1 else text

@@ -13,6 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from abasto.llm.arrays import ranges
 from abasto.llm.pii.patterns import KINDS
 
 OUTSIDE = 0
@@ -20,9 +21,15 @@ BEGIN = np.arange(1, len(KINDS) + 1)
 INSIDE = BEGIN + len(KINDS)
 N_TAGS = 1 + 2 * len(KINDS)
 
-# The ASCII characters with all digits as one, and one class for everything beyond ASCII.
-N_CLASSES = 129
-_CLASS_OF = np.array([ord("0") if chr(c).isdigit() else c for c in range(N_CLASSES)], np.uint8)
+# A character is itself if it is ASCII, and of one further class if not. So small a network cannot
+# count, and so a character in a number or a code stands for that run's shape instead.
+_BEYOND_ASCII = 128
+_LONGEST_NUMBER = 20
+_CODE_LENGTHS = (8, 16, 24)
+_NUMBERS = _BEYOND_ASCII + 1
+_CODES = _NUMBERS + 2 * _LONGEST_NUMBER
+N_CLASSES = _CODES + len(_CODE_LENGTHS) + 1
+_IS_ALPHANUMERIC = np.array([chr(code).isalnum() for code in range(_BEYOND_ASCII + 1)])
 
 # A span has at least two characters, and two spans never touch.
 ALLOWED = np.zeros((N_TAGS, N_TAGS), bool)
@@ -32,9 +39,23 @@ ALLOWED[BEGIN, INSIDE] = ALLOWED[INSIDE, INSIDE] = True
 
 def character_classes(windows: list[str], length: int) -> np.ndarray:
     """The network's input for texts of up to ``length`` characters, filled up with spaces."""
-    joined = "".join(window.ljust(length) for window in windows)
-    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4").reshape(-1, length)
-    return _CLASS_OF.take(codes.T, mode="clip")
+    joined = "".join(window.ljust(length + 1) for window in windows)
+    codes = np.frombuffer(joined.encode("utf-32-le"), "<u4")
+    classes = np.minimum(codes, _BEYOND_ASCII).astype(np.uint8)
+    _mark_shapes(classes)
+    return np.ascontiguousarray(classes.reshape(-1, length + 1)[:, :length].T)
+
+
+def _mark_shapes(classes: np.ndarray) -> None:
+    """Class each number by length and leading zero, and each mix of digits and letters by length."""
+    edges = np.flatnonzero(np.diff(_IS_ALPHANUMERIC.take(classes), prepend=False))
+    digits = np.flatnonzero((classes >= ord("0")) & (classes <= ord("9")))
+    closing, n_digits = np.unique(np.searchsorted(edges, digits, "right"), return_counts=True)
+    starts, lengths = edges[closing - 1], edges[closing] - edges[closing - 1]
+    numbers = 2 * (np.minimum(lengths, _LONGEST_NUMBER) - 1) + (classes[starts] == ord("0"))
+    codes = np.searchsorted(_CODE_LENGTHS, lengths, "right")
+    shapes = np.where(n_digits == lengths, _NUMBERS + numbers, _CODES + codes)
+    classes[ranges(starts, lengths)] = np.repeat(shapes, lengths)
 
 
 class Step(NamedTuple):

@@ -26,7 +26,7 @@ _LEARNING_RATE = 0.02
 
 
 def fit_tagger(
-    examples: Sequence[Example], hidden: int = 12, steps: int = 500, seed: int = 0
+    examples: Sequence[Example], hidden: int = 12, steps: int = 700, seed: int = 0
 ) -> Tagger:
     """Train on random windows of the examples. The work follows ``steps``, not the corpus.
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from itertools import product
+from itertools import permutations, product
+from random import Random
 
 import numpy as np
 import pytest
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from abasto.llm import pii, queries
 from abasto.llm.pii.detection import OVERLAP, WINDOW, Candidate, propose_spans, reconcile
-from abasto.llm.pii.examples import plant
+from abasto.llm.pii.examples import LONG_LOOK_ALIKES, LOOK_ALIKES, SPELLINGS, plant, random_value
 from abasto.llm.pii.network import ALLOWED, N_TAGS, Tagger, character_classes
 from abasto.llm.pii.patterns import PATTERN_KINDS, Span, pattern_spans
 from abasto.llm.pii.training import loss_and_gradients, random_tagger
@@ -24,6 +25,16 @@ from tests.support import frame
 PIECES = ["a", "@", ".", "-", "+", " ", "(", "1", "0255", "256", "x@y.z", "1.2.3.4", "é", "٣"]
 PIECES += ["4111 1111 1111 1111", "+1 555 555 0100"]
 
+# Spellings that no training example has; those under None are not personal.
+UNSEEN = {
+    "email": ("W+W@W.T", "W-W@W.W.T", "W.W[at]W[dot]T"),
+    "ip": ("N.N.N[.]N",),
+    "card": ("####-######-#####", "#### #### #### #### ###"),
+    "phone": ("+## # ## ## ## ##", "(0##) #### ####", "(###) ### ####"),
+    "secret": ('K="{BBBB}"', "W_K={HHHHHH}"),
+    None: ("20######-######", "N.N x N.N", "M-M-M", "INV-####-######", "N N N", "L.###", "HHHHHH"),
+}
+
 
 @pytest.fixture(scope="module")
 def tagger(spark, sample):
@@ -85,6 +96,49 @@ def test_held_out_spans_are_found_exactly(tagger, sample):
     assert right / sum(len(example.spans) for example in examples) > 0.95
 
 
+def test_values_are_told_apart_in_spellings_kept_out_of_training(tagger, sample, record_property):
+    trained_on = set().union(*SPELLINGS.values(), LOOK_ALIKES, LONG_LOOK_ALIKES)
+    assert trained_on.isdisjoint(set().union(*UNSEEN.values()))
+    random = Random(5)
+    held_out = " ".join(text for doc_id, text in sample_rows(sample) if doc_id >= 800)
+    words, texts, truths = [word for word in held_out.split() if word.isalpha()], [], []
+    for kind, spelling in [(kind, own) for kind in UNSEEN for own in UNSEEN[kind]] * 30:
+        value = random_value(spelling if "{" in spelling else f"{{{spelling}}}", words, random)
+        marked = " ".join([*random.sample(words, 6), value, *random.sample(words, 6)])
+        texts.append(re.sub("[{}]", "", marked))
+        truths.append(kind and (marked.index("{"), marked.index("}") - 1))
+    found = [[span[1:] for span in spans] for spans in learned_spans(tagger, texts)]
+    flagged = [truth for truth, spans in zip(truths, found) if spans]
+    n_personal, n_right = sum(map(bool, truths)), sum(map(bool, flagged))
+    n_exact = sum([truth] == spans for truth, spans in zip(truths, found))
+    figures = n_right / len(flagged), n_right / n_personal, n_exact / n_personal
+    record_property("precision, recall, exact", figures)
+    assert figures[0] > 0.9 and figures[1] > 0.75 and figures[2] > 0.6
+
+
+def test_ordinary_long_numbers_and_hashes_are_left_alone(tagger):
+    values = ["1700000000000", "12 15 18 21 24", "9fceb02d0ae598e95dc970b74767f19372d61af8"]
+    texts = [f"it was {value} in the end" for value in [*values, "020 7946 0958"]]
+    assert learned_spans(tagger, texts) == [[], [], [], [("phone", 7, 20)]]
+
+
+def test_windows_agree_with_decoding_each_text_whole(tagger, sample, record_property):
+    passages = [text[:200] for doc_id, text in sample_rows(sample) if doc_id >= 800]
+    examples = [example.text for example in plant(passages, 400, seed=2)]
+    texts = [" ".join(examples[start : start + 20]) for start in range(0, 400, 20)]
+    at_once = propose_spans(texts, tagger, window=max(map(len, texts)) + OVERLAP)
+    whole = {(n, s) for n, text in enumerate(texts) for s in reconcile(text, at_once[n], [])}
+    windowed = {(n, span) for n, spans in enumerate(learned_spans(tagger, texts)) for span in spans}
+    record_property("spans, differing", (len(whole), len(whole ^ windowed)))
+    assert len(whole) > 1_500 and len(whole ^ windowed) < 0.01 * len(whole)
+
+
+def test_short_spans_stay_and_tied_evidence_goes_to_the_span_that_ends_first():
+    tied = [Candidate("phone", 4, 12, 3.0), Candidate("ip", 2, 9, 3.0), Candidate("card", 0, 9, 3.0)]
+    for candidates in permutations([*tied, Candidate("secret", 14, 17, 0.5)]):
+        assert reconcile("word " * 4, candidates, []) == [("card", 0, 9), ("secret", 14, 17)]
+
+
 def test_a_span_is_found_once_wherever_the_windows_cut_it(tagger):
     card, filler = "1234 5678 9012 3456", "the and of to is that " * 40
     starts = range(WINDOW - OVERLAP - len(card) - 2, WINDOW + 2)
