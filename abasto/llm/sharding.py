@@ -2,16 +2,19 @@
 
 Rows are sorted by group, a group is never split, and every shard is a contiguous run of groups.
 The smallest capacity that suffices is found by binary search, checking each by filling shards
-greedily. That check only ever looks near the cuts, so it runs on an outline of the groups: byte
-totals of long stretches, which Spark splits further wherever a cut falls. Once all cuts fall
-between single groups the answer is exact. The outline grows with the number of shards and only
-with the logarithm of the number of groups.
+greedily. Of the cuts that this capacity allows, each is then put nearest to an even share.
+
+Both steps only ever look near the cuts, so they run on an outline of the groups: byte totals of
+long stretches, which Spark splits further wherever a cut falls. Once all cuts fall between single
+groups the answer is exact. The outline grows with the number of shards and only with the logarithm
+of the number of groups.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
+from fractions import Fraction
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -53,8 +56,9 @@ def assign_shards(
     Null is a group like any other, and a null or negative size counts as 0.
 
     A group too large for an even share gets a shard to itself, and the other shards are still as
-    small as possible. Shards stay empty only if there are fewer groups than shards. ``fan_out`` is
-    the number of parts that a stretch is split into, and does not change the result.
+    small as possible. Of two cuts that are equally even the later is taken. Shards stay empty only
+    if there are fewer groups than shards. ``fan_out`` is the number of parts that a stretch is
+    split into, and does not change the result.
     """
     if n_shards < 1 or fan_out < 2:
         raise ValueError("n_shards must be at least 1 and fan_out at least 2")
@@ -100,40 +104,72 @@ def _first_rows(groups: DataFrame, n_shards: int, fan_out: int) -> list[int]:
         width *= fan_out
     outline = [Stretch(1, width, n_groups, n_bytes)]
     while True:
-        cuts, blurred = _minimax_cuts(outline, n_shards)
-        if not blurred:
-            break
+        cuts, looked_at = _minimax_cuts(outline, n_shards)
+        unsure = (stretch for index, stretch in enumerate(outline) if index in looked_at)
+        if not (blurred := {stretch for stretch in unsure if stretch.n_groups > 1}):
+            return [outline[index].first_row for index in [0, *cuts] if index < len(outline)]
         outline = sorted({*outline, *_split(groups, blurred, fan_out)} - blurred)
-    # Greedy filling can run out of groups early, so one is held back for each later shard.
-    n_spare = max(len(outline) - n_shards, 0)
-    firsts = [min(cut, n_spare + shard) for shard, cut in enumerate([0, *cuts[:-1]])]
-    return [outline[index].first_row for index in firsts if index < len(outline)]
 
 
-def _minimax_cuts(outline: Sequence[Stretch], n_shards: int) -> tuple[list[int], set[Stretch]]:
-    """The cuts at the smallest feasible capacity, and the stretches too coarse to be sure."""
-    offsets = [0, *accumulate(stretch.n_bytes for stretch in outline)]
+def _minimax_cuts(outline: Sequence[Stretch], n_shards: int) -> tuple[list[int], set[int]]:
+    """The stretch at which each shard ends, and the stretches on which that answer rests.
 
-    def fill(capacity: int) -> list[int]:
-        """The stretch at which each shard ends. Several groups count as freely divisible."""
+    The capacity is proven once both its filling and the one that fails just below it are real.
+    """
+    ahead, behind, end = _Ruler(outline), _Ruler(outline[::-1]), len(outline)
+    capacities = range(ahead.offsets[-1])
+    capacity = bisect_left(capacities, True, key=lambda c: ahead.fill(c, n_shards)[-1] == end)
+    latest = ahead.fill(capacity, n_shards)
+    earliest = [end - cut for cut in reversed([0, *behind.fill(capacity, n_shards - 1)])]
+    looked_at = {*latest, *ahead.fill(max(capacity - 1, 0), n_shards)}
+    looked_at.update((cut - 1 for cut in earliest), range(end - n_shards, end))
+
+    # Bytes are shared evenly up to the next cut that has no choice, such as before a huge group.
+    fixed = [shard for shard in range(n_shards) if earliest[shard] >= latest[shard]]
+    n_spare = max(end - n_shards, 0)
+    cuts, index, filled = [], 0, 0
+    for shard in range(n_shards):
+        last = fixed[bisect_left(fixed, shard)]
+        share = Fraction(max(ahead.offsets[latest[last]] - filled, 0), last - shard + 1)
+        goal = filled + min(share, capacity)
+        looked_at.add(at := ahead.stretch_at(goal))
+        if ahead.is_divisible(at):
+            index, filled = at, int(goal)
+        else:
+            nearest = at + (2 * goal >= sum(ahead.offsets[at : at + 2]))
+            allowed = min(nearest, ahead.stretch_at(filled + capacity), n_spare + shard + 1)
+            index = min(max(allowed, earliest[shard], index + 1), end)
+            filled = ahead.offsets[index]
+        cuts.append(index)
+    return cuts, looked_at
+
+
+class _Ruler:
+    """An outline measured in bytes. A stretch of several groups counts as freely divisible."""
+
+    def __init__(self, outline: Sequence[Stretch]) -> None:
+        self.outline = outline
+        self.offsets = [0, *accumulate(stretch.n_bytes for stretch in outline)]
+
+    def stretch_at(self, offset: int | Fraction) -> int:
+        return bisect_right(self.offsets, offset) - 1
+
+    def is_divisible(self, index: int) -> bool:
+        return index < len(self.outline) and self.outline[index].n_groups > 1
+
+    def fill(self, capacity: int, n_shards: int) -> list[int]:
+        """The stretch at which each shard ends if it takes all that fits, and at least a group."""
         cuts, index, filled = [], 0, 0
         for _ in range(n_shards):
-            reach = bisect_right(offsets, filled + capacity) - 1
-            if reach < len(outline) and outline[reach].n_groups > 1:
+            reach = self.stretch_at(filled + capacity)
+            if self.is_divisible(reach):
                 index, filled = reach, filled + capacity
             else:
-                index = min(max(reach, index + 1), len(outline))
-                filled = offsets[index]
+                index = min(max(reach, index + 1), len(self.outline))
+                filled = self.offsets[index]
             cuts.append(index)
         return cuts
 
-    capacity = bisect_left(range(offsets[-1]), True, key=lambda c: fill(c)[-1] == len(outline))
-    cuts = fill(capacity)
-    # The capacity is proven once both this filling and the one that fails just below it are real.
-    held_back = range(max(len(outline) - n_shards, 0), len(outline))
-    touched = {*cuts, *fill(max(capacity - 1, 0)), *held_back} - {len(outline)}
-    return cuts, {outline[index] for index in touched if outline[index].n_groups > 1}
-
 
 def _split(groups: DataFrame, stretches: set[Stretch], fan_out: int) -> list[Stretch]:
     """At most ``fan_out`` finer stretches in place of each given one."""

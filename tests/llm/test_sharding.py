@@ -2,13 +2,16 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from itertools import pairwise, starmap
 from random import Random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from abasto.llm import queries
-from abasto.llm.sharding import assign_shards, write_shards
+from abasto.llm.sharding import Stretch, _minimax_cuts, assign_shards, write_shards
 from tests.llm.brute_force import least_largest_shard
 from tests.llm.corpora import ODD_ROWS, collected, corpus, sample_rows
 from tests.support import frame, rows_of
@@ -48,16 +51,41 @@ def test_the_largest_shard_is_the_least_possible(spark, many_partitions, seed, n
     ("sizes", "n_shards", "shards"),
     [
         ([1, 1, 1, 1, 100, 1, 1], 4, [0, 0, 1, 1, 2, 3, 3]),
-        ([5, 5, 5, 5, 5], 4, [0, 0, 1, 2, 3]),
+        ([1] * 6 + [100] + [1] * 5, 4, [0, 0, 0, 1, 1, 1, 2, 3, 3, 3, 3, 3]),
+        ([5, 5, 5, 5, 5], 4, [0, 1, 2, 2, 3]),
         ([3, None, -1], 5, [0, 1, 2]),
         ([], 3, []),
     ],
-    ids=["oversized group", "ties", "fewer groups than shards", "empty"],
+    ids=["oversized group", "room before it", "ties", "fewer groups than shards", "empty"],
 )
 def test_no_shard_is_wasted(spark, sizes, n_shards, shards):
     assert [row.shard for row in by_size(spark, sizes, n_shards)] == shards
 
 
+def test_the_last_shards_do_not_starve(spark):
+    rows = by_size(spark, [100] * 1_001, 40)
+    assert sorted(loads(rows).values()) == [2_500] * 39 + [2_600]
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.lists(st.sampled_from([0, 1, 2, 3, 5, 9]), min_size=1, max_size=40), st.integers(1, 8))
+def test_a_coarse_outline_leads_to_the_same_optimal_cuts(sizes, n_shards):
+    def stretch(start: int, end: int) -> Stretch:
+        return Stretch(start, 0, end - start, sum(sizes[start:end]))
+
+    outline, finer = [], [stretch(0, len(sizes))]
+    while finer != outline:
+        outline, starts = finer, {own.first_row for own in finer}
+        cuts, looked_at = _minimax_cuts(outline, n_shards)
+        starts |= {s.first_row + s.n_groups // 2 for at, s in enumerate(outline) if at in looked_at}
+        finer = list(starmap(stretch, pairwise([*sorted(starts), len(sizes)])))
+    ends = [outline[cut].first_row if cut < len(outline) else len(sizes) for cut in cuts]
+    assert ends == _minimax_cuts([stretch(n, n + 1) for n in range(len(sizes))], n_shards)[0]
+    shards = [sizes[start:end] for start, end in pairwise([0, *ends])]
+    assert ends[-1] == len(sizes) and sum(map(bool, shards)) == min(n_shards, len(sizes))
+    assert max(map(sum, shards)) == least_largest_shard(sizes, n_shards)
+
+
 def test_equal_texts_stay_together_and_are_written_by_shard(spark, many_partitions, tmp_path):
     rows = ODD_ROWS + [(n, "copy" if n % 3 == 0 else f"text {n}") for n in range(120)]
     sharded = assign_shards(corpus(spark, rows), 5)
