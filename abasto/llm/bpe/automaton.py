@@ -27,6 +27,9 @@ _PAGE_BYTES = 64
 _PAGE_BITS = 8 * _PAGE_BYTES
 _SYMBOL_BITS = 22
 
+# A step of all words at once costs about as much as this many single steps.
+_FEW_WORDS = 32
+
 
 @dataclass(frozen=True)
 class Arcs:
@@ -89,7 +92,7 @@ class TokenAutomaton:
         ends = np.cumsum(word_lengths)
         at = ends - word_lengths
         tokens = longest[at]
-        while len(at):
+        while len(at) > _FEW_WORDS:
             taken = self.arcs.exist(self.arcs.targets[reached_by[at]], tokens)
             left_by[at[taken]] = tokens[taken]
             at = at + taken * lengths[tokens]
@@ -101,8 +104,32 @@ class TokenAutomaton:
                 last = reached_by[at[stuck]]
                 at[stuck] -= lengths[last]
                 left_by[at[stuck]], tokens[stuck] = NO_TOKEN, next_shorter[last]
+        trail = tuple(map(memoryview, (longest, left_by, reached_by)))
+        for word in zip(at.tolist(), ends.tolist(), tokens.tolist()):
+            self._walk_alone(*word, *trail)
         return left_by[:-1]
 
+    def _walk_alone(self, at: int, end: int, token: int, *trail: memoryview) -> None:
+        """Take one word to its end, over the same tables."""
+        longest, left_by, reached_by = trail
+        targets, columns = memoryview(self.arcs.targets), memoryview(self.arcs.columns)
+        page_numbers, pages = memoryview(self.arcs.page_numbers), memoryview(self.arcs.pages)
+        lengths = memoryview(self.spellings.lengths)
+        next_shorter = memoryview(self.spellings.next_shorter)
+        while at < end:
+            if token == NO_TOKEN:
+                last = reached_by[at]
+                at -= lengths[last]
+                left_by[at], token = NO_TOKEN, next_shorter[last]
+                continue
+            page, bit = divmod(columns[token], _PAGE_BITS)
+            if pages[page_numbers[targets[reached_by[at]], page], bit >> 3] >> (bit & 7) & 1:
+                left_by[at] = token
+                at += lengths[token]
+                reached_by[at], token = token, longest[at]
+            else:
+                token = next_shorter[token]
+
     def emit(self, paths: pa.ListArray, separator: str) -> pa.Array:
         """The labels along each path, joined. Ids that label no arc are skipped."""
         tokens = paths.flatten().fill_null(NO_TOKEN).to_numpy()

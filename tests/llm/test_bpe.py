@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import hashlib
-import os
+import string
 import struct
 from itertools import pairwise, product
 from random import Random
@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from abasto.llm import bpe, queries
-from abasto.llm.bpe.automaton import NO_TOKEN, compile_merges
+from abasto.llm.bpe.automaton import NO_TOKEN, Arcs, compile_merges
 from tests.llm.corpora import ODD_ROWS, collected, corpus, sample_rows
 from tests.support import frame, rows_of
 
@@ -27,8 +27,7 @@ def tokenizer():
 @pytest.fixture(scope="module")
 def library():
     """The ids and decoded text that the tokenizers library gives."""
-    path = os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
-    original = Tokenizer.from_file(path)
+    original = Tokenizer.from_file(queries.tokenizer_path())
 
     def round_trip(text: str | None) -> tuple[list[int], str]:
         ids = original.encode(text or "", add_special_tokens=False).ids
@@ -72,6 +71,21 @@ def test_any_text_is_encoded_as_by_the_library(tokenizer, library, texts):
     assert list(round_trips) == list(map(library, texts))
 
 
+def test_a_very_long_word_does_not_take_a_numpy_step_per_token(tokenizer, library, monkeypatch):
+    random, steps, exist = Random(1), [], Arcs.exist
+    monkeypatch.setattr(Arcs, "exist", lambda *arguments: steps.append(1) or exist(*arguments))
+    words = ["".join(random.choices(string.ascii_lowercase, k=n)) for n in [200_000, *range(1, 60)]]
+    (ids,) = tokenizer.encode(pa.array([" ".join(words)]))
+    assert ids.to_pylist() == [library(" ".join(words))[0]]
+    assert 0 < len(steps) < 200
+
+
+def test_a_missing_tokenizer_folder_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR", raising=False)
+    with pytest.raises(ValueError, match="Set TOKENIZER_DIR"):
+        queries.default_tokenizer()
+
+
 def test_odd_rows(spark, tokenizer, library):
     rows = ODD_ROWS + [(1, "a</w> <|startoftext|><|endoftext|>b<|ENDOFTEXT|>")]
     result = collected(bpe.decode(bpe.encode(corpus(spark, rows), tokenizer), tokenizer))
@@ -86,7 +100,7 @@ def test_null_and_unknown_ids_are_skipped(spark, tokenizer):
 
 def test_other_kinds_of_tokenizer_are_refused():
     with pytest.raises(ValueError, match="word ends"):
-        bpe.load_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+        bpe.load_tokenizer(queries.tokenizer_path(name="byte_bpe_50k.json"))
     with pytest.raises(ValueError, match="before its parts"):
         compile_merges(["a", "aa", "aaa"], {0: 1}, [(1, 0, 2), (0, 0, 1)])
 
