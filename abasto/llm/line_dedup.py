@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import string
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto.llm.corpus import ROW_KEY, keyed_texts, with_results
 from abasto.operators.lookups import lookup_join
-from abasto.session import materialize
+from abasto.session import materialize, materialize_steps
 
 # Two independent hashes: with one, a trillion lines would meet false matches.
 _LINE_HASH = ("hash_a", "hash_b")
@@ -28,6 +29,13 @@ def drop_common_lines(
     lines. Rows with the same id count as one document. A row without an id counts as none, but
     loses common lines like any other. The work per text is linear in its length.
     """
+    steps = partial(_dropped_positions, docs, min_documents, min_length)
+    dropped = materialize_steps(docs.sparkSession, "dropped-lines", steps)
+    return with_results(docs, dropped, lambda found: _reassembled(found["positions"], with_counts))
+
+
+def _dropped_positions(docs: DataFrame, min_documents: int, min_length: int) -> DataFrame:
+    """The key of each row that loses lines, and their ``positions``."""
     lines = materialize(_hashed_lines(docs, min_length), "lines")
     # Both steps of a distinct count are aggregated before their shuffle, so no line is a hot key.
     common = (
@@ -35,13 +43,12 @@ def drop_common_lines(
         .agg(F.count_distinct("doc_id").alias("n_documents"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_documents") >= min_documents)
     )
-    dropped = (
+    return (
         lookup_join(lines, common, *_LINE_HASH)
         .where("n_documents IS NOT NULL AND NOT doc_id <=> keeper")
         .groupBy(*ROW_KEY)
         .agg(F.collect_set("position").alias("positions"))
     )
-    return with_results(docs, dropped, lambda found: _reassembled(found["positions"], with_counts))
 
 
 def _hashed_lines(docs: DataFrame, min_length: int) -> DataFrame:

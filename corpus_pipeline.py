@@ -2,12 +2,14 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. It works on everything that the stage before
 it kept; ``sf_dir`` is the folder that holds the tables. All but the last return the columns of
-``docs``, and an empty table passes through all of them.
+``docs``. Every stage reads texts of any length whole, carries other columns along whatever they are
+called, and passes an empty table through.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,33 +21,53 @@ from abasto.llm.jaccard import drop_near_duplicates
 from abasto.llm.language import drop_unknown_languages, fit_languages
 from abasto.llm.line_dedup import drop_common_lines
 from abasto.llm.queries import default_tokenizer, read_corpus_table
-from abasto.session import build_session, materialize
+from abasto.session import build_session, materialize_steps
 from abasto.sources.store import VersionedFolder, write_dataset
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the labelled languages."""
+    """Drop texts that are null, have no letter, or resemble none of the labelled languages.
+
+    A row whose ``lang`` is null teaches nothing but is judged like any other. Repeated rows stay
+    or go together, and a text that fits two languages equally well stays.
+    """
     return drop_unknown_languages(docs, fit_languages(docs))
 
 
-def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut lines that many documents share, and recount ``n_chars``. An emptied text stays."""
+def remove_common_lines(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, drop_emptied: bool = False
+) -> DataFrame:
+    """Cut lines that many documents share, and recount ``n_chars``.
+
+    A null text comes back empty. A text that is left blank stays, unless ``drop_emptied`` is set.
+    Repeated rows count as one document and lose the same lines.
+    """
     shortened = drop_common_lines(docs, with_counts=False)
-    return shortened.withColumn("n_chars", F.char_length("text").cast("long"))
+    recounted = shortened.withColumn("n_chars", F.char_length("text").cast("long"))
+    return recounted.where(F.col("text").rlike(r"\S")) if drop_emptied else recounted
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies and near copies, keep the document with the smallest id."""
+    """Of each group of copies and near copies, keep the document with the smallest id.
+
+    Of repeated rows one stays. Null and blank texts are copies of nothing, and all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents of which a twentieth or more quotes the benchmark."""
+    """Drop documents of which a twentieth or more quotes the benchmark.
+
+    Null and empty texts are clean, and repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and ``decoded``, the text that the ids stand for."""
+    """Add ``token_ids``, ``n_tokens``, and ``decoded``, the text that the ids stand for.
+
+    Columns of these names are replaced. A null or blank text has no tokens, and no row is dropped.
+    """
     encoded = bpe.encode(docs, default_tokenizer(), with_decoded=True)
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
@@ -59,34 +81,55 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+def run(spark: SparkSession, sf_dir: str, drop_emptied: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result as Parquet in the shared folder.
+
+    Only the last is left there. ``drop_emptied`` is as in :func:`remove_common_lines`.
+    """
+    *earlier, (last_name, last_stage) = _stages(drop_emptied)
+
+    def all_stages() -> DataFrame:
+        docs = read_corpus_table(spark, sf_dir)
+        for name, stage in earlier:
+            docs = materialize_steps(spark, name, partial(stage, spark, docs, sf_dir))
+        return last_stage(spark, docs, sf_dir)
+
+    return materialize_steps(spark, last_name, all_stages)
 
 
-def publish(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+def publish(
+    spark: SparkSession, sf_dir: str, output: str, drop_emptied: bool = False
+) -> dict[str, DataFrame]:
     """As :func:`run`, but keep each stage's result under its name in a new version of ``output``.
 
     The version becomes current only once the last stage is written.
     """
     docs, written = read_corpus_table(spark, sf_dir), {}
     with VersionedFolder(spark, output).new_version() as version:
-        for name, stage in STAGES:
+        for name, stage in _stages(drop_emptied):
             docs = written[name] = write_dataset(stage(spark, docs, sf_dir), f"{version}/{name}")
     return written
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Turn raw documents into tokens, and say how many documents each stage keeps."""
-    arguments = folder_options(main.__doc__).parse_args(argv)
+    parser = folder_options(main.__doc__)
+    parser.add_argument(
+        "--drop-emptied", action="store_true", help="drop documents that have only common lines"
+    )
+    arguments = parser.parse_args(argv)
     spark = build_session()
-    for name, docs in publish(spark, arguments.tables, arguments.output).items():
-        print(f"{name:20}{docs.count():>15,} documents")
+    written = publish(spark, arguments.tables, arguments.output, arguments.drop_emptied)
+    for name, docs in written.items():
+        n_rows, n_filled = docs.agg(F.count("*"), F.count_if(F.col("text").rlike(r"\S"))).first()
+        print(f"{name:20}{n_rows:>15,} documents, {n_rows - n_filled:,} of them blank")
     print(f"Wrote {VersionedFolder(spark, arguments.output).current()}")
 
 
+def _stages(drop_emptied: bool) -> list[tuple[str, Callable[..., DataFrame]]]:
+    adjusted = {remove_common_lines: partial(remove_common_lines, drop_emptied=drop_emptied)}
+    return [(name, adjusted.get(stage, stage)) for name, stage in STAGES]
+
+
 if __name__ == "__main__":
     main()

@@ -16,6 +16,7 @@ from abasto.llm.divergence import (
     distinctive_terms,
     levels,
     source_divergences,
+    term_profiles,
 )
 from tests.llm import brute_force
 from tests.llm.corpora import CLASHING, ODD_ROWS, assert_matches_sql

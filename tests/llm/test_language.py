@@ -58,6 +58,25 @@ def test_prototypes_bundle_the_labelled_text(spark, model):
         fit_languages(frame(spark, "lang string, text string", LABELLED), max_languages=2)
 
 
+def test_predictions_and_scores_equal_the_plain_cosines(spark, many_partitions, sample):
+    rows = [(lang, text[:120]) for lang, text in sample_rows(sample, "documents", "lang", "text")]
+    space, training, texts = ProfileSpace(256), rows[:60], [text for _, text in rows[60:120]]
+    prototypes = {
+        lang: sum(plain_profile(space, text) for own, text in training if own == lang)
+        for lang in sorted({lang for lang, _ in training})
+    }
+    model = fit_languages(frame(spark, "lang string, text string", training).repartition(3), space)
+    for row in identify_languages(corpus(spark, enumerate(texts)), model).collect():
+        own = plain_profile(space, row.text)
+        cosines = {
+            lang: own @ other / (np.linalg.norm(own) * np.linalg.norm(other))
+            for lang, other in prototypes.items()
+            if own.any()
+        }
+        nearest = max(cosines, key=cosines.get, default="und")
+        assert (row.lang_pred, row.score) == (nearest, pytest.approx(max([0, *cosines.values()])))
+
+
 def test_odd_rows_and_ties(spark, model):
     result = collected(identify_languages(corpus(spark, [*ODD_ROWS, (1, ENGLISH.upper())]), model))
     found = {row.doc_id: (row.lang_pred, row.score) for row in result}

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from abasto.llm import queries
-from abasto.session import materialize, run_together
+from abasto.session import materialize, run_together, shared_folder
 from tests.llm.corpora import LONG_TEXT, collected, corpus, prose
-from tests.support import in_order
+from tests.support import in_order, rows_of, settings
 
 
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
@@ -21,8 +21,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     no_language = [(20, None), (21, ""), (22, "12 34"), (23, "они пошли в сад"), (None, None)]
     with_footer = [(n, f"{others[n]}\n{footer}") for n in range(4)] + [(4, footer), (5, footer)]
     shortened = [(n, others[n]) for n in range(4)] + [(4, ""), (5, footer)]
-    duplicates = [(11, story), (12, f"{story} too"), (10, story)]
     quoting = [(30, f"{others[4]} {question}")]
+    duplicates = [(11, story), (12, f"{story} too"), (10, story), *quoting]
     clean = [(10, story), (None, others[5]), (31, f"{story * 900} {LONG_TEXT}")]
     after_each_stage = [
         with_footer + duplicates + quoting + clean,
@@ -46,6 +46,20 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
         assert row.decoded.replace("</w>", "").replace(" ", "") == "".join(row.text.split())
 
 
+def test_a_run_can_drop_emptied_texts_and_leaves_only_its_result(spark, tmp_path):
+    footer, *stories = (" ".join(prose(Random(n), 80)) for n in range(5))
+    texts = [footer, f"{footer}\n \n{footer}", *(f"{story}\n{footer}" for story in stories)]
+    documents = pa.table({"doc_id": range(6), "text": texts, "lang": ["xx"] * 6})
+    pq.write_table(documents, tmp_path / "documents.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": ["none"]}), tmp_path / "benchmark.parquet")
+    shared_folder(spark)
+    with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
+        with settings(spark, {"spark.checkpoint.dir": str(tmp_path / "scratch")}):
+            result = corpus_pipeline.run(spark, str(tmp_path), drop_emptied=True)
+    assert rows_of(result.selectExpr("doc_id", "n_tokens > 0")) == [(n, True) for n in range(2, 6)]
+    assert [path.name.partition("-")[0] for path in tmp_path.glob("scratch/*")] == ["bpe_tokens"]
+
+
 def test_empty_tables_give_empty_results(spark, sample, tmp_path):
     for name in ("documents", "pages", "benchmark"):
         empty = pq.read_schema(f"{sample}/{name}.parquet").empty_table()
