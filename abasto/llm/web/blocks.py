@@ -15,7 +15,9 @@ _BLOCK_TAGS = frozenset(
     p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 # These structure a text from within, and do not lay out a page.
-_INNER_TAGS = frozenset("blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split())
+_INNER_TAGS = frozenset(
+    "blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split()
+)
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())
 _RAW_TEXT_ENDS = {

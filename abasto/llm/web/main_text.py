@@ -146,6 +146,7 @@ def _with_hints(
         if classes[at] == GOOD or marks.surrounding[at]:
             return classes[at]
         is_title = block.holder.tag in HEADINGS and GOOD in classes[at + 1 : at + 2]
+        is_title |= block.holder.tag == "h1" and marks.in_article[at]
         is_family = block.container in families and "©" not in block.text
         belongs = marks.in_article[at] or is_family
         if doubtful[at] or (rules.is_link_list(block) and not (is_title and belongs)):

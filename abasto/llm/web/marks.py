@@ -80,17 +80,30 @@ class PageMarks:
         """The marked surroundings and forms, but for any that is wrapped around the story."""
         marked = [e for e, own in self._names.items() if names.is_surrounding(e, own)]
         forms = [element for element in self._elements if element.tag == "form"]
-        lengths = _Totals(self._plain_lengths(self._covered(_with_sure_tags(marked))))
-        titled = [e for e in self._articles if self._titles.within(e) and lengths.within(e)]
-        if cores := [max(found, key=lengths.within) for found in (self._mains, titled) if found]:
-            wrappers = {ancestor for core in cores for ancestor in core.lineage()}
-        else:
-            untitled = [e for e in marked if e.tag in names.SURE_TAGS or not self._titles.within(e)]
-            left_out = [out or not prose for out, prose in zip(self._covered(untitled), is_prose)]
-            prose = _Totals(self._plain_lengths(left_out))
-            wrappers = {e for e in marked + forms if 2 * prose.within(e) > prose.all}
+        wrappers = self._wrappers(marked, forms, is_prose)
         return [element for element in marked + forms if element not in wrappers]
 
+    def _wrappers(
+        self, marked: list[Element], forms: list[Element], is_prose: Sequence[bool]
+    ) -> set[Element]:
+        """The elements around the main part or the titled article.
+
+        Without those, a form or a titled box wraps the story if it holds most of the prose. If all
+        prose is in other marked boxes, the story is the longest unmarked article.
+        """
+        by_tag = [element for element in marked if element.tag in names.SURE_TAGS]
+        lengths = _Totals(self._plain_lengths(self._covered(by_tag)))
+        articles = list(filter(lengths.within, self._articles))
+        kinds = self._mains, list(filter(self._titles.within, articles))
+        if not any(kinds):
+            boxed = self._covered(by_tag + [e for e in marked if not self._titles.within(e)])
+            prose = _Totals(self._plain_lengths([b or not p for b, p in zip(boxed, is_prose)]))
+            if prose.all:
+                return {e for e in marked + forms if 2 * prose.within(e) > prose.all}
+            kinds = ([e for e in articles if not names.is_surrounding(e, self._names[e])],)
+        cores = (max(kind, key=lengths.within) for kind in kinds if kind)
+        return {ancestor for core in cores for ancestor in core.lineage()}
+
     def _beside_article(self, discussions: list[Element]) -> list[bool]:
         """The blocks of headers and discussions that lie outside a marked article."""
         in_article = _Totals(self.in_article)
@@ -180,10 +193,6 @@ class _Totals:
         return self._before[element.end] - self._before[element.first]
 
 
-def _with_sure_tags(elements: Iterable[Element]) -> Iterator[Element]:
-    return (element for element in elements if element.tag in names.SURE_TAGS)
-
-
 def _comment_sections(page: Page) -> tuple[list[Element], list[Element]]:
     """The sections whose headings surely announce reader comments, and those that only may.
 

@@ -1,7 +1,7 @@
 """What the tag, classes, id and role of one element say about it.
 
-A name is sure only as a whole: ``comments`` and ``ad-slot`` are, while ``market-share`` merely has a
-suspicious word in it.
+A name is sure only as a whole: ``comments`` and ``ad-slot`` are, while ``market-share`` merely has
+a suspicious word in it.
 """
 
 from __future__ import annotations
@@ -22,8 +22,8 @@ _SURROUNDINGS = f"""{_ADVERTS} banner breadcrumb breadcrumbs comment commentlist
     notice pagination popup promo related replies reply respond share sidebar signup social sponsor
     subscribe topbar"""
 _DISCUSSIONS = "discussion discussions feedback reactions responses"
-_PLACES = """amp article blog bottom entry global google inline js left main mobile page post primary
-    reader right secondary section site sticky top user"""
+_PLACES = """amp article blog bottom entry global google inline js left main mobile page post
+    primary reader right secondary section site sticky top user"""
 _SHAPES = """area articles bar block body box button buttons container content form icons inner item
     items links list panel posts section slot stories text thread unit widget wrap wrapper"""
 
@@ -33,7 +33,7 @@ _SEPARATOR = re.compile(r"[\W_]+")
 
 
 def _whole_name(heads: str) -> re.Pattern:
-    """A name such as "right sidebar box": one of ``heads`` amid words that only place or shape it."""
+    """A name such as "right sidebar box": one of ``heads`` amid words that place or shape it."""
     before, head, after = ("|".join(w.split()) for w in (_PLACES, heads, f"{_PLACES} {_SHAPES}"))
     return re.compile(f"(?:(?:{before}) )*(?:{head})(?: (?:{head}|{after}))*")
 
@@ -43,13 +43,13 @@ _DISCUSSION_NAME, _HEADER_NAME = _whole_name(_DISCUSSIONS), _whole_name("header"
 
 
 def spelled_out(name: str) -> str:
-    """A name as plain words, without counters. Letters amid digits, as in "7ad3", stay no word."""
+    """A name as plain words, less counters and single letters. "7ad3" does not spell "ad"."""
     words = (word.rstrip("0123456789") for word in _SEPARATOR.split(name.lower()))
-    return " ".join(filter(None, words))
+    return " ".join(word for word in words if len(word) > 1)
 
 
 def names_of(element: Element, heading: str = "") -> list[str]:
-    """Its classes, label, custom tag and id. An id that repeats its ``heading`` is just an anchor."""
+    """Its classes, label, custom tag and id. An id that repeats its ``heading`` is no name."""
     given = element.attributes
     if not given and "-" not in element.tag:
         return []

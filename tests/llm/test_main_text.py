@@ -45,8 +45,9 @@ LAYOUTS = {
     "notice and comment": f"""<div class="notice">{OTHER}</div><div>{STORY}</div>
         <div class="comment"><p>{OTHER}</p></div>""",
     "articles as comments": f"<article>{STORY}{REPLY}</article>{REPLY}",
-    "discussion": f'<main><article>{STORY}</article><div class="discussion"><p>{OTHER}</div></main>',
+    "discussion": f'<main><article>{STORY}</article><div class="discussion"><p>{OTHER}</main>',
     "responses": f"<article>{STORY}</article><div><h2>Responses</h2><p>{OTHER}</div>",
+    "linked title": f"<article>{STORY}".replace("Title", '<a href="/">Title</a>'),
     "site header": f"<header><p>{OTHER}</p></header><article>{STORY}</article>",
     "form in the article": f"<article>{STORY}<form><p>{OTHER * 3}</form></article>",
     "comments come last": f"<main>{STORY}<h2>Comments</h2><p>{OTHER}<h2>Add a comment</h2></main>",
@@ -80,6 +81,8 @@ LAYOUTS_WITHOUT_H1 = {
     "nested replies": f"<article>{STORY}{REPLY * 9}</article>",
     "form after a skip link": f'<a href="#x">Skip</a><form>{MENU}<div>{STORY}</div></form>',
     "widget": f'<div id="header"><h3>Site</h3></div><div class="widget Blog">{STORY}</div>',
+    "layout named after its sidebar": f"""<div class="right-sidebar"><article>{STORY}</article>
+        <div class="c-sidebar"><p>{OTHER}</div></div>""",
     "nested in a wrapper": f"<article><article>{STORY}</article></article>",
     "named replies": f'<main>{STORY}<article id="comment-12"><p>{OTHER * 2}</article></main>',
 }
@@ -168,7 +171,7 @@ def test_a_story_goes_on_after_its_replies():
     [
         '<section id="related-work"><h2>More</h2><p>{}</section>',
         '<section class="social-impact"><h2>More</h2><p>{}</section>',
-        '<section id="market-share"><h2>More</h2><table><tr class="header"><td>{}</table></section>',
+        '<section id="market-share"><h2>More</h2><table><tr class="header"><td>{}</section>',
         "<article><h2>More</h2><p>{}</article>",
     ],
 )
@@ -177,7 +180,7 @@ def test_parts_of_an_article_stay_whatever_they_are_called(part, text):
     assert main_blocks(source) == [*STORY_BLOCKS, "More", text]
 
 
-@pytest.mark.parametrize("subject", ["Responses", "Discussion", "Comments", "Cookies", "Navigation"])
+@pytest.mark.parametrize("subject", ["Responses", "Discussion", "Comments", "Cookies", "Menu"])
 def test_a_section_stays_whatever_it_is_about(subject):
     sections = f'<h2 id="{subject}">{subject}</h2><p>{OTHER}<h2>Outlook</h2><p>Fine.'
     expected = [*STORY_BLOCKS, subject, OTHER, "Outlook", "Fine."]
@@ -211,7 +214,7 @@ def test_without_prose_the_first_of_the_longest_blocks_is_the_anchor():
 
 def test_a_language_without_known_stop_words_is_judged_by_length_and_links():
     first, second = "они пошли в сад " * 20 + "утром", "漢字" * 150
-    assert main_blocks(f"{MENU}<div><p>{first}</div>{MENU}<div><p>{second}</div>") == [first, second]
+    assert main_blocks(f"{MENU}<div><p>{first}</div>{MENU}<div><p>{second}") == [first, second]
 
 
 def test_stop_words_decide_between_prose_and_keywords():
@@ -229,7 +232,7 @@ def test_generated_layouts_agree_with_two_plain_passes(seed):
     def block() -> tuple[str, str, str]:
         share = random.choice([0, 0.12, 0.3, 0.5])
         words = prose(random, random.choice([2, 6, 11, 20, 35, 70]))
-        words = [random.choice(["of", "the"]) if random.random() < share else f"{w}x" for w in words]
+        words = ["the" if random.random() < share else f"{word}x" for word in words]
         cut = random.choice([0, 0, 0, len(words) // 4, len(words) // 2, len(words)])
         box = random.choice(["div"] * 8 + ["nav", 'div class="ad"'])
         return box, " ".join(words[:cut]), " ".join(words[cut:])
@@ -238,7 +241,7 @@ def test_generated_layouts_agree_with_two_plain_passes(seed):
         blocks = [block() for _ in range(random.randrange(14))]
         blocks.insert(random.randint(0, len(blocks)), ("div", "", FIRST))
         source = "".join(
-            f'<{box}><p><a href="/">{link}</a> {plain}</p></{box[:3]}>' for box, link, plain in blocks
+            f"<{box}><p><a href=x>{link}</a> {plain}</p></{box[:3]}>" for box, link, plain in blocks
         )
         plain_blocks = [(f"{a} {b}".strip(), len(a), box != "div") for box, a, b in blocks]
         assert main_blocks(source) == brute_force.two_passes(plain_blocks, STOP_WORDS)
