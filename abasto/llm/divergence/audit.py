@@ -32,8 +32,8 @@ _PAIR_SCHEMA = "lang string, source string, item string, value bigint"
 class TermProfiles(NamedTuple):
     """Stored counts of the kept terms.
 
-    ``counts`` has ``n`` for each lang, source and term that occurs there, and the term's ``lang_n``.
-    ``groups`` has every lang and source with its smoothed ``total``, and the language's
+    ``counts`` has ``n`` for each lang, source and term that occurs there, and the term's
+    ``lang_n``. ``groups`` has every lang and source with its smoothed ``total``, and the language's
     ``lang_total``, ``n_terms`` and ``n_sources``.
     """
 

@@ -40,7 +40,7 @@ def filled(docs: DataFrame, *columns: str) -> DataFrame:
 
 
 def _counted(docs: pa.RecordBatch) -> pa.Table:
-    """One sort puts the occurrences in order of term, group and document; the rest is run lengths."""
+    """Sorted by term, group and document, the occurrences fall into runs to be counted."""
     docs = docs.sort_by([(name, "ascending") for name in GROUP])
     words = folded_words(docs["text"], string.ascii_letters)
     codes = (docs[name].dictionary_encode().indices.to_numpy() for name in GROUP)

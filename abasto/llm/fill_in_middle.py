@@ -72,14 +72,14 @@ def fill_in_middle(
     and all rows without an id share one draw. Bytes that are not UTF-8 become U+FFFD.
     """
     text, draws = spare_name(), spare_name()
-    counted = docs.withColumns({text: F.coalesce(valid_text("text"), F.lit("")), draws: _draws(seed)})
+    drawn = docs.withColumns({text: F.coalesce(valid_text("text"), F.lit("")), draws: _draws(seed)})
     whole, draw = F.col(text), F.col(draws)
 
     stays_plain = (whole == "") | (draw[2] % 100 >= percent)
     for part in PARTS:
         stays_plain |= whole.contains(sentinels.of(part))
     form = F.when(stays_plain, PLAIN).when(draw[3] % 100 < spm_percent, "spm").otherwise("psm")
-    counted = counted.withColumns(
+    counted = drawn.withColumns(
         {"n_units": F.regexp_count(whole, F.lit(unit)).cast("long"), "form": form}
     )
 

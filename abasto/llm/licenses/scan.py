@@ -85,7 +85,7 @@ class TemplateIndex:
         self.holders = dict(holders)
 
     def matches(self, text: str) -> list[LicenseMatch]:
-        """The passages that state a license. Of overlapping ones, that with most agreement stays."""
+        """The passages that state a license. Of overlapping ones the best fit stays."""
         if not (candidates := self._candidates(text)):
             return []
         passages, fits = _Passages(text), []
@@ -118,7 +118,7 @@ class _Passages:
             self.places[bigram].append(place)
 
     def fits(self, own: Wording, threshold: float) -> Iterator[tuple[int, LicenseMatch]]:
-        """Each run of sentences that fits, after the bigrams on which it differs less the shared."""
+        """Each run of sentences that fits, after its differing bigrams less the shared ones."""
         hits, spent_at = self._hits(own)
         ratio = threshold / (2 - threshold)
         shortest, longest = self.lows + ratio * own.size, self.lows + own.size / ratio

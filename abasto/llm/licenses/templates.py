@@ -86,7 +86,8 @@ This program is free software: you can redistribute it and/or modify it under th
 {name} as published by the Free Software Foundation, either version {version} of the License, or
 (at your option) any later version.
 """
-_GNU_WARRANTY = """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+_GNU_WARRANTY = """
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU
 {name} for more details.
 You should have received a copy of the GNU {name} along with this program.

@@ -23,9 +23,10 @@ _SPELLINGS = {
     "share-alike": "sharealike",
     "&": " and ",
 }
+_LICENSED = "available distributed offered provided published released".split()
 _SYNONYMS = {
     **dict.fromkeys("a an the of terms v version".split(), ""),
-    **dict.fromkeys("available distributed offered provided published released".split(), "licensed"),
+    **dict.fromkeys(_LICENSED, "licensed"),
     **{f"{name}v": name for name in ("agpl", "gpl", "lgpl", "mpl")},
     "https": "http",
     "noderivs": "noderivatives",
@@ -40,7 +41,8 @@ _NAME = re.compile(
     r"|\b(library(?=\W+general\b)|general(?=\W+public\b)|[0-9](?=\W?clause\b))"
 )
 _SAYS_VERSION = rf"[\s,*#(_-]*(?:(?:version|v\.?)[\s*#]*)?({_NUMBER})(?![0-9]|\W?clause)"
-_VERSION = re.compile(rf"\b(?:{'|'.join(reversed(_NAMES))}|license|version|v\.?)(?!0){_SAYS_VERSION}")
+_HAS_VERSIONS = rf"\b(?!cc0\b)(?:{'|'.join(_NAMES)}|license|version|v\.?)|\bcc0\b"
+_VERSION = re.compile(f"(?:{_HAS_VERSIONS}){_SAYS_VERSION}")
 _NEXT_VERSION = re.compile(_SAYS_VERSION.replace(r"\s", " "), re.IGNORECASE)
 
 _DENIAL = r"(?:\b(?:not|never|neither|nor|cannot|no\s+longer|formerly|previously)|n['’]t)\b"

@@ -66,7 +66,7 @@ def plan_mix(
     in words unless another column, such as a token count, is given. Among documents of one source
     and length class, the chance of the sampled copy is in proportion to ``importance``. Where that
     would pass 1 the copy is certain, and the others' odds rise alike to fill the sample. Rows also
-    have their key, ``source``, ``size``, ``source_size``, ``target`` and that chance, ``inclusion``.
+    have their key, ``source``, ``size``, ``source_size``, ``target`` and the chance ``inclusion``.
 
     The draw depends only on ``seed`` and the rows' keys, which also break ties. A null source is a
     source like any other. A null or blank text has size 0 and gets no copies, and a text of any
@@ -127,7 +127,7 @@ def source_targets(
 
 
 def mixed_corpus(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents, each as often as the ``plan`` of :func:`plan_mix` says, with ``copy`` from 1."""
+    """The documents, each as often as :func:`plan_mix` has planned, with ``copy`` from 1."""
     planned = spare_name()
     chosen = plan.where("copies > 0").select(*_UNIT, "copies").distinct()
     same_row = F.expr(
@@ -189,7 +189,8 @@ def _sample_sizes(strata: DataFrame, targets: DataFrame) -> DataFrame:
     start = F.expr("named_struct('owed', 0D, 'drawn', CAST(array() AS array<bigint>))")
     return (
         lookup_join(classes, targets, "source", null_safe=True)
-        .selectExpr("*", "zeroifnull(try_divide(target, source_size)) AS rate", "int(rate) AS whole")
+        .selectExpr("*", "zeroifnull(try_divide(target, source_size)) AS rate")
+        .selectExpr("*", "int(rate) AS whole")
         .withColumn("drawn", F.aggregate("classes", start, allot)["drawn"])
         .selectExpr("*", "posexplode(classes) AS (place, stratum)")
         .selectExpr(
@@ -208,9 +209,10 @@ def _sample_sizes(strata: DataFrame, targets: DataFrame) -> DataFrame:
 def _pareto_draw(units: DataFrame, seed: int) -> DataFrame:
     """Add ``copies``: the whole ones, and one for each stratum's ``n_drawn`` lowest ratios."""
     steps = f"pmod(xxhash64({int(seed)}L, doc_id, text_hash), {_RANDOM_STEPS})"
+    in_proportion = "n_drawn * importance / class_importance"
     ratios = units.selectExpr(
         "*",
-        "IF(n_drawn = n_units, 1D, least(n_drawn * importance / class_importance, 1D)) AS inclusion",
+        f"IF(n_drawn = n_units, 1D, least({in_proportion}, 1D)) AS inclusion",
         f"({steps} + 0.5D) / {_RANDOM_STEPS} AS random",
         "try_divide(random * (1 - inclusion), (1 - random) * inclusion) AS odds_ratio",
     )

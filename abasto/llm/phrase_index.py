@@ -230,7 +230,8 @@ class _Segment:
         for found in matches:
             found = found.append_column("is_exact", pc.equal(found["n_gaps"], 0))
             exact = found.filter(found["is_exact"])
-            np.maximum.at(reach, exact["start"].to_numpy(), exact["end"].to_numpy().astype(np.int32))
+            starts, ends = (exact[edge].to_numpy().astype(np.int32) for edge in ("start", "end"))
+            np.maximum.at(reach, starts, ends)
             distinct = found.group_by(["is_exact", "owner", "label"], use_threads=False)
             for is_exact, owner, label in zip(*distinct.aggregate([]).to_pydict().values()):
                 labels[is_exact][owner].add(label)

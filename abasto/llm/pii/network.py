@@ -47,7 +47,7 @@ def character_classes(windows: list[str], length: int) -> np.ndarray:
 
 
 def _mark_shapes(classes: np.ndarray) -> None:
-    """Class each number by length and leading zero, and each mix of digits and letters by length."""
+    """Class numbers by length and leading zero, and mixes of digits and letters by length."""
     edges = np.flatnonzero(np.diff(_IS_ALPHANUMERIC.take(classes), prepend=False))
     digits = np.flatnonzero((classes >= ord("0")) & (classes <= ord("9")))
     closing, n_digits = np.unique(np.searchsorted(edges, digits, "right"), return_counts=True)

@@ -64,7 +64,8 @@ def test_the_matches_of_repeated_rows_never_meet(spark, benchmark_items):
 def test_a_preamble_that_all_items_share_is_searched_once(spark):
     size, preamble = 5_000, " ".join(f"rule{n}" for n in range(32))
     items = [(n, f"{preamble} question{n}") for n in range(size)]
-    rows = [(n, f"page{n} {preamble} {'answer' if n % 1_000 else 'question'}{n}") for n in range(size)]
+    endings = (f"answer{n}" if n % 1_000 else f"question{n}" for n in range(size))
+    rows = [(n, f"page{n} {preamble} {ending}") for n, ending in enumerate(endings)]
     benchmark = frame(spark, "item_id bigint, text string", items)
     index = build_index(corpus(spark, rows))
     leaving = index.coverage(benchmark_windows(benchmark).phrases)

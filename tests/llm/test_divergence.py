@@ -36,7 +36,8 @@ def mixed_rows() -> list[tuple]:
         terms = random.choices(own, [1 / rank for rank in range(1, 61)], k=random.randrange(60))
         rows.append((random.choice(["en", "en", None, ""]), source, "1, ".join(terms)))
     rows += [("en", twin, " ".join(vocabulary)) for twin in ("twin a", "twin b")]
-    rows += [("en", "silent", None), ("en", "digits", "12 34"), ("xx", "a", "rare"), ("xx", "b", "")]
+    rows += [("en", "silent", None), ("en", "digits", "12 34")]
+    rows += [("xx", "a", "rare"), ("xx", "b", "")]
     rows += [("solo", "only", "same words")] * 12 + [("solo", "only", "other")]
     return rows + [("en", "odd", text) for _, text in ODD_ROWS]
 
@@ -64,7 +65,7 @@ def test_one_product_holds_the_joint_table_of_every_pair():
     found = levels.levels_of(counts)
     tables = levels.joint_tables(found, found)
     names = list(zip(found.sources, found.counts))
-    cells = {(names[row], names[column]): tables[row, column] for row, column in np.argwhere(tables)}
+    cells = {(names[a], names[b]): tables[a, b] for a, b in np.argwhere(tables)}
     assert cells == Counter(pair for term in counts for pair in product(enumerate(term), repeat=2))
 
 

@@ -104,7 +104,7 @@ def test_a_full_text_is_named_when_it_is_damaged_and_lacks_its_appendix(name):
         ("The code is distributed under the GNU GPL v3, see COPYING.", "GPL-3.0"),
         ("Released under GPLv2", "GPL-2.0"),
         ("It is licensed under version 2.1 of the GNU Lesser General Public License.", "LGPL-2.1"),
-        ("Use of this file is governed by the 3-clause BSD license that comes with it.", "BSD-3-Clause"),
+        ("Its use is governed by the 3-clause BSD license that comes with it.", "BSD-3-Clause"),
         ("License: Apache-2.0", "Apache-2.0"),
         ("Text is available under CC BY-NC-SA 1.0.", "CC-BY-NC-SA-1.0"),
         ("Licensed under the GPL.", "LicenseRef-GPL"),
@@ -117,7 +117,7 @@ def test_a_full_text_is_named_when_it_is_damaged_and_lacks_its_appendix(name):
         ("No part of this work is licensed under CC BY 4.0.", None),
         ("This work is licensed under the GNU General Public License, version 4.", None),
         ("This work is licensed under the Eclipse Public License 2.0.", None),
-        ("Licensed under a Creative Commons Attribution-ShareAlike 5.0 International License.", None),
+        ("Licensed under a Creative Commons Attribution 5.0 International License.", None),
         ("Licensed under CC BY-NC-SA 2.1.", None),
         ("SPDX-License-Identifier: BSD-3-Clause-Clear", None),
     ],

@@ -134,7 +134,7 @@ def test_windows_agree_with_decoding_each_text_whole(tagger, sample, record_prop
 
 
 def test_short_spans_stay_and_tied_evidence_goes_to_the_span_that_ends_first():
-    tied = [Candidate("phone", 4, 12, 3.0), Candidate("ip", 2, 9, 3.0), Candidate("card", 0, 9, 3.0)]
+    tied = [Candidate(*span, 3.0) for span in (("phone", 4, 12), ("ip", 2, 9), ("card", 0, 9))]
     for candidates in permutations([*tied, Candidate("secret", 14, 17, 0.5)]):
         assert reconcile("word " * 4, candidates, []) == [("card", 0, 9), ("secret", 14, 17)]
 
