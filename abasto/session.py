@@ -159,7 +159,8 @@ def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side, so that small ones do not leave cores idle."""
     with ThreadPoolExecutor(max_workers=max(1, len(actions))) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        in_session = map(inheritable_thread_target(spark), actions)
+        running = [pool.submit(copy_context().run, action) for action in in_session]
         return [future.result() for future in running]
 
 

@@ -14,6 +14,18 @@ from abasto.operators.lookups import union_all
 from abasto.sources import store
 from abasto.sources.store import PART, VersionedFolder
 
+# Numbers that differ only in this many last digits are stored together.
+_BLOCK_DIGITS = 4
+_MAX_PARTS = 1024
+
+_PART_FOLDERS = "_parts.json"
+
+
+def number_block(number: str) -> Column:
+    """A partition for neighbouring numbers given as text. Rows without one have partition -1."""
+    leading = f"left({number}, length({number}) - {_BLOCK_DIGITS})"
+    return F.expr(f"IF({number} IS NULL, -1, pmod(hash({leading}), {_MAX_PARTS}))")
+
 
 class KeyedTable:
     """A table with one row per ``key``, stored as a snapshot and the rows changed since.
@@ -22,7 +34,7 @@ class KeyedTable:
     snapshot instead, so that reading does not get slower without end.
 
     ``part``, an integer that is always the same for a key, partitions the table. Readers can then
-    name the ``parts`` that they need.
+    name the ``parts`` that they need, and a new snapshot rewrites only those that have changed.
     """
 
     def __init__(
@@ -55,11 +67,13 @@ class KeyedTable:
         paths = self._paths(before)
         if not paths:
             raise FileNotFoundError(f"Nothing has been written to {self.root}")
-        return self._merged(*(self._load(path, parts) for path in paths.values()))
+        snapshot, *changes = paths.values()
+        layers = (self._load(path, parts) for path in changes)
+        return self._merged(self._load_snapshot(snapshot, parts), *layers)
 
     def snapshot(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The last snapshot alone: cheaper to read, and right for columns that never change."""
-        return self._load(self._snapshots.current(), parts)
+        return self._load_snapshot(self._snapshots.current(), parts)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace ``rows``, which must be unique by key.
@@ -73,8 +87,9 @@ class KeyedTable:
         if version <= last:
             return
         folder = self._changes if 0 < len(paths) <= self.max_changes else self._snapshots
-        if paths and folder is self._snapshots:
-            rows = self._merged(*map(self._load, paths.values()), rows)
+        earlier = list(paths.values()) if folder is self._snapshots else []
+        if earlier:
+            rows = self._merged(self.read(parts=self._changed_parts(earlier[1:], rows)), rows)
         with folder.new_version(version) as path:
             if self.part is None:
                 rows.write.parquet(path)
@@ -83,8 +98,38 @@ class KeyedTable:
                     # Without rows a partitioned write leaves no file to take the columns from.
                     store.publish_dataset(rows.where("false"), f"{self.root}/layout", "columns")
                 store.write_parts(rows, path, self.part)
+                if earlier:
+                    holders = self._part_holders(earlier[0]) | self._part_holders(path)
+                    store.write_json(self.spark, f"{path}/{_PART_FOLDERS}", holders)
         self._schema = rows.schema
 
+    def _changed_parts(self, changes: Sequence[str], rows: DataFrame) -> list[int] | None:
+        if self.part is None:
+            return None
+        stored = (part for path in changes for part in store.parts_under(self.spark, path))
+        return sorted({*stored, *self.parts_of(rows)})
+
+    def _part_holders(self, snapshot: str) -> dict[int, str]:
+        """For each partition of a snapshot, the name of the snapshot that last wrote it."""
+        listed = store.read_json(self.spark, f"{snapshot}/{_PART_FOLDERS}")
+        if listed is None:
+            own = store.parts_under(self.spark, snapshot)
+            return dict.fromkeys(own, snapshot.rpartition("/")[2])
+        return {int(part): name for part, name in listed.items()}
+
+    def _load_snapshot(self, path: str, parts: Sequence[int] | None) -> DataFrame:
+        if self.part is None:
+            return self._load(path)
+        holders = self._part_holders(path)
+        wanted = holders if parts is None else holders.keys() & parts
+        folders = [f"{self._snapshots.root}/{holders[part]}/{PART}={part}" for part in wanted]
+        return self.spark.read.schema(self._columns()).parquet(*folders)
+
+    def _columns(self) -> StructType:
+        if self._schema is None:
+            self._schema = store.read_published(self.spark, f"{self.root}/layout", "columns").schema
+        return self._schema
+
     def _paths(self, before: float = math.inf) -> dict[int, str]:
         """The last snapshot, followed by the changes since."""
         snapshots = {n: path for n, path in self._snapshots.versions().items() if n < before}
@@ -99,9 +144,8 @@ class KeyedTable:
             rows = self.spark.read.load(path, "parquet", self._schema)
             self._schema = rows.schema
             return rows
-        if self._schema is None:
-            self._schema = store.read_published(self.spark, f"{self.root}/layout", "columns").schema
-        rows = self.spark.read.load(path, "parquet", StructType([*self._schema]).add(PART, "long"))
+        schema = StructType([*self._columns()]).add(PART, "long")
+        rows = self.spark.read.load(path, "parquet", schema)
         return (rows if parts is None else rows.where(F.col(PART).isin(parts))).drop(PART)
 
     def _merged(self, *layers: DataFrame) -> DataFrame:

@@ -101,6 +101,13 @@ def parts_of(rows: DataFrame, part: Column) -> list[int]:
     return [number for (number,) in rows.select(part).distinct().collect()]
 
 
+def parts_under(spark: SparkSession, path: str) -> list[int]:
+    """The partitions that :func:`write_parts` has written to ``path``."""
+    file_system, folder = hadoop_path(spark, path)
+    names = (status.getPath().getName() for status in file_system.listStatus(folder))
+    return [int(name.partition("=")[2]) for name in names if name.startswith(f"{PART}=")]
+
+
 def write_datasets(
     spark: SparkSession, datasets: Mapping[str, DataFrame], folder: str
 ) -> dict[str, DataFrame]:
@@ -117,3 +124,15 @@ def write_json(spark: SparkSession, path: str, content: Mapping[str, Any]) -> No
         stream.write(json.dumps(content, indent=2, ensure_ascii=False).encode())
     finally:
         stream.close()
+
+
+def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
+    """What :func:`write_json` wrote, or None if there is no such file."""
+    file_system, source = hadoop_path(spark, path)
+    if not file_system.exists(source):
+        return None
+    stream = file_system.open(source)
+    try:
+        return json.loads(stream.readAllBytes())
+    finally:
+        stream.close()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,14 +12,10 @@ from abasto.operators.lookups import lookup_join, union_all
 from abasto.plans import lines, postings, prepare, report
 from abasto.plans.report import Extracts, ReportSettings
 from abasto.session import materialize, run_together
-from abasto.sources.keyed_table import KeyedTable
+from abasto.sources.keyed_table import KeyedTable, number_block
 from abasto.sources.tables import SCHEMAS
 from abasto.streaming import runner
 
-# Numbers that differ only in this many last digits are stored together.
-_BLOCK_DIGITS = 4
-_MAX_PARTS = 1024
-
 
 class LiveReport:
     """Starts as the report without any postings, and rewrites only the lines a batch can affect.
@@ -43,7 +39,8 @@ class LiveReport:
         self.requester_master = requester_master
         self.settings = settings
         self.output = output
-        by_order, by_job = _block("substring_index(order_ref, '/', 1)"), _block("work_order")
+        by_order = number_block("substring_index(order_ref, '/', 1)")
+        by_job = number_block("work_order")
         self._report = KeyedTable(spark, f"{output}/report", "req_key", part=by_order)
         self._documents = KeyedTable(spark, f"{output}/documents", "order_ref", part=by_order)
         self._links = KeyedTable(spark, f"{output}/links", "link", part=by_order)
@@ -124,12 +121,6 @@ class LiveReport:
         self._report.upsert(rows.selectExpr("order_ref", *report.REPORT_HEADERS), version)
 
 
-def _block(number: str) -> Column:
-    """The partition for a number given as text. Rows without one have partition -1."""
-    leading = f"left({number}, length({number}) - {_BLOCK_DIGITS})"
-    return F.expr(f"IF({number} IS NULL, -1, pmod(hash({leading}), {_MAX_PARTS}))")
-
-
 def _with_stored_rivals(rows: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:
     """The batch's rows, and what the table held for the same keys before this batch."""
     if batch_no == 0:

@@ -1,6 +1,7 @@
 """Versioned output and upserts."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from abasto.sources.keyed_table import KeyedTable
 from abasto.sources.store import VersionedFolder, publish_dataset, read_published
@@ -49,6 +50,21 @@ def test_upserts_replace_whole_rows_across_snapshots(spark, tmp_path):
     assert dict(opened().read(before=3).collect()) == states[2]
 
 
+def test_a_snapshot_rewrites_only_the_partitions_that_changed(spark, tmp_path):
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "key", max_changes=1, part=F.expr("key div 10"))
+
+    expected = {}
+    for rows in [{1: 0, 2: 0, 11: 0, 21: 0}, {1: 1}, {31: 2}, {}, {11: 4}]:
+        opened().upsert(frame(spark, "key int, value int", rows.items()))
+        assert dict(opened().read().collect()) == (expected := {**expected, **rows})
+    snapshots = sorted(tmp_path.glob("snapshots/v*"))
+    written = [sorted(part.name[-1] for part in path.glob("part=*")) for path in snapshots]
+    assert written == [["0", "1", "2"], ["0", "3"], ["1"]]
+    assert rows_of(opened().snapshot([0, 2, 7])) == [(1, 1), (2, 0), (21, 0)]
+    assert rows_of(opened().read(before=3, parts=[1])) == [(11, 0)]
+
+
 def test_a_repeated_version_is_ignored(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "key")
     for version, value in [(0, 1), (1, 2), (1, 3), (0, 4)]:
