@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from abasto.extracts import EXTRACTS, Layout
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.session import materialize
 from abasto.sources import csv_files, sheets
 from abasto.sources.store import VersionedFolder, write_datasets
 
@@ -25,10 +24,9 @@ def land_csv_folders(
     Rows carry ``file_id`` and ``record_no``, which counts a file's records after its header.
     ``files`` says which file has which id. ``rejected_files`` names the headers that a file lacks,
     and ``rejected_records`` holds the records that have more or fewer fields than their header.
+    Files whose names start with ``_`` or ``.`` are no data, and appear nowhere.
     """
-    files, records = csv_files.read_folders(spark, paths)
-    records = materialize(records, "csv-records", "kind")
-    headers = records.where("record_no = 1")
+    files, headers, records = csv_files.read_folders(spark, paths)
     widths = headers.selectExpr("file_id", "size(fields) AS n_headers")
     counted = lookup_join(records, widths, "file_id").selectExpr("*", "size(fields) AS n_fields")
     as_sheet = (*sheets.SHEET, "record_no AS sheet_row", "fields AS cells")

@@ -28,9 +28,10 @@ _DIALECT = {"header": True, "quote": '"', "escape": '"', "lineSep": "\n", "encod
 
 
 class CsvFiles(NamedTuple):
-    """A listing of files, and their records as text and as ``fields``."""
+    """A listing of files, the ``fields`` of their first records, and all records also as text."""
 
     files: DataFrame
+    headers: DataFrame
     records: DataFrame
 
 
@@ -59,6 +60,9 @@ def read_folders(spark: SparkSession, paths: Mapping[str, str], names: str = "*"
 
     Spark's reader streams through each file, so it may be of any size. Blank lines are no records
     and are not counted. ``file_id`` follows the order of ``paths``, then the path of the file.
+
+    As everywhere in Spark, a file or folder whose name starts with ``_`` or ``.`` is taken for a
+    marker or for work in progress. It is neither read nor listed.
     """
     if not paths or not set(paths) <= set(EXTRACT_NAMES):
         raise ValueError(f"Expected paths for some of {EXTRACT_NAMES}, got {tuple(paths)}")
@@ -70,13 +74,17 @@ def read_folders(spark: SparkSession, paths: Mapping[str, str], names: str = "*"
     )
     lines = union_all(scan.withColumn("kind", F.lit(kind)) for kind, scan in scans.items())
     # One task reads a whole file, so its records get consecutive places.
-    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "csv-lines")
-    starts = lines.groupBy("kind", "file_name").agg(F.expr("min(place) - 1 AS start"))
+    placed = lines.withColumn("place", F.monotonically_increasing_id())
+    lines = materialize(placed, "csv-lines", "kind")
+    starts = lines.groupBy("kind", "file_name").agg(
+        F.expr("min(place) - 1 AS start"), F.expr("min_by(record, place) AS header")
+    )
     starts = materialize(starts.join(files, ["kind", "file_name"]), "csv-files")
+    headers = starts.selectExpr(*files.columns, "1L AS record_no", "header AS record")
     records = lookup_join(spread_if_small(lines, "place"), starts, "kind", "file_name").selectExpr(
         *files.columns, "place - start AS record_no", "record"
     )
-    return CsvFiles(files, _with_fields(records))
+    return CsvFiles(files, _with_fields(headers), _with_fields(records))
 
 
 def typed_records(records: DataFrame, extract: Extract) -> DataFrame:

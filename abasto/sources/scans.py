@@ -29,7 +29,10 @@ def scan_files(
 ) -> Scan:
     """Read all ``xlsx`` uploads as raw sheet rows, or the ``csv`` uploads of ``extract``, typed."""
     if file_format == "csv":
-        return _scan_records(csv_files.split_records(uploads, extract), extract, quarantine)
+        # Records are split once and stored; only the broken ones keep their text.
+        text_if_broken = F.when(F.size("fields") != len(extract.fields), F.col("record"))
+        records = csv_files.split_records(uploads, extract).withColumn("record", text_if_broken)
+        return _scan_records(materialize(records, "csv-records"), extract, quarantine)
     if file_format != "xlsx":
         raise ValueError(f"Unknown file format {file_format!r}; use 'xlsx' or 'csv'")
     decoded = materialize(workbooks.decode_workbooks(uploads), "sheet-rows")
@@ -48,10 +51,7 @@ def scan_folder(
     return _scan_records(records.where("record_no > 1").drop("kind"), extract, quarantine)
 
 
-def _scan_records(records: DataFrame, extract: Extract, quarantine: str) -> Scan:
-    """Records are split once and stored; only the broken ones keep their text."""
-    text_if_broken = F.when(F.size("fields") != len(extract.fields), F.col("record"))
-    stored = materialize(records.withColumn("record", text_if_broken), "csv-records")
+def _scan_records(stored: DataFrame, extract: Extract, quarantine: str) -> Scan:
     broken = csv_files.broken_records(stored.where("record IS NOT NULL"), extract)
     rejected = _set_aside(broken, "CSV records", quarantine)
     return Scan(csv_files.typed_records(stored, extract), rejected)

@@ -106,6 +106,7 @@ def test_csv_files_land_by_their_own_headers(spark, tmp_path):
         "stock/a.csv": 'Valor libre util.,x,Material,Libre utilización\n1.5,," 7,\n8",2\nfew\n,,9,',
         "stock/b.csv": "Material,Libre utilización\n1,2\n",
         "stock/c.csv": "",
+        "stock/_unfinished.csv": "Material,Libre utilización,Valor libre util.\n1,2,3\n",
         "critical_parts/d e.csv": '\N{BYTE ORDER MARK}"Código SAP."\r\n007\r\n\r\n"a""b"\r\n \r\n',
     }
     for name, text in files.items():
@@ -113,6 +114,7 @@ def test_csv_files_land_by_their_own_headers(spark, tmp_path):
         (tmp_path / name).write_bytes(text.encode())
     paths = {kind: tmp_path / kind for kind in ("stock", "critical_parts")}
     landed = land_csv_folders(spark, paths, f"{tmp_path}/out")
+    assert landed["files"].count() == len(files) - 1
     assert rows_of(landed["stock"]) == [(1, 1, " 7,\n8", 2, 1.5), (1, 3, "9", None, None)]
     assert rows_of(landed["critical_parts"]) == [(4, 1, "007"), (4, 2, 'a"b'), (4, 3, " ")]
     lacking = rows_of(landed["rejected_files"], "file_id", "missing")
