@@ -11,6 +11,7 @@ from abasto.queries import DEFAULT_AS_OF
 from abasto.session import scratch_folder
 from abasto.sources.tables import read_extracts, read_table, read_tables
 from abasto.streaming.alerts import RequisitionAlerts
+from abasto.streaming.approvals import DAYS_ALLOWED, OverdueApprovals
 from abasto.streaming.landing import WorkbookIntake
 from abasto.streaming.postings import DailyPostings, PostingStatus
 from abasto.streaming.receipts import OrderReceipts
@@ -65,3 +66,16 @@ def stream_order_receipts(spark: SparkSession, folder: str, output: str | None =
     """Orders matched with the receipts that follow within 60 days, whichever arrives first."""
     job = OrderReceipts(spark, output or scratch_folder(spark, "order-receipts"))
     return backfill(spark, job, folder, "po_lines", "postings")
+
+
+def stream_overdue_approvals(
+    spark: SparkSession,
+    folder: str,
+    as_of: date = DEFAULT_AS_OF,
+    days_allowed: int = DAYS_ALLOWED,
+    output: str | None = None,
+) -> DataFrame:
+    """Alerts for orders not approved within 14 days, raised when due and closed on approval."""
+    output = output or scratch_folder(spark, "overdue-approvals")
+    job = OverdueApprovals(spark, output, as_of, days_allowed)
+    return backfill(spark, job, folder, "po_lines", "postings")

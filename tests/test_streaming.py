@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date, timedelta
 from functools import partial
 from pathlib import Path
 
@@ -15,6 +16,7 @@ from abasto.queries import backfills
 from abasto.session import run_together
 from abasto.sources.tables import read_extracts, read_table, read_tables
 from abasto.streaming.alerts import RequisitionAlerts
+from abasto.streaming.approvals import OverdueApprovals
 from abasto.streaming.landing import WorkbookIntake
 from abasto.streaming.postings import DailyPostings, PostingStatus
 from abasto.streaming.receipts import OrderReceipts
@@ -43,7 +45,7 @@ def rough_run(spark, tmp_path):
     Spark's note of that is withheld, so it is delivered twice.
     """
 
-    def run(new_job, *names, stop_at=None):
+    def run(new_job, *names, stop_at=None, tables=None):
         output = tmp_path / "output"
 
         def catch_up():
@@ -54,7 +56,7 @@ def rough_run(spark, tmp_path):
 
         for part in range(3):
             for name in names:
-                rows = awkward_tables()[name]
+                rows = (tables or awkward_tables())[name]
                 if name != "uploads":
                     rows = [{"src_row": n, **row} for n, row in enumerate(rows, 1)]
                 shuffled = random.Random(name).sample(rows, len(rows))
@@ -89,6 +91,67 @@ def test_live_report(spark, awkward, rough_run):
     assert_matches_sql(job.read(), awkward, "procurement_report")
 
 
+def test_overdue_approvals(spark, tmp_path, rough_run):
+    pick = random.Random(1).choice
+    dates = [None, *(AS_OF + timedelta(days) for days in range(-50, 10))]
+    columns = {
+        "po_lines": {
+            "po_no": [None, *range(0, 90_000, 600)],
+            "material": ["7", "007", None],
+            "po_date": dates,
+            "release_strategy": [0, 1, 2, 3, None],
+            "po_deletion_flag": ["L", "S", None, None],
+        },
+        "postings": {"po_no": [None, *range(0, 180_000, 600)], "approval_date": dates},
+    }
+    tables = {
+        name: [{column: pick(values) for column, values in own.items()} for _ in range(500)]
+        for name, own in columns.items()
+    }
+    days = (AS_OF - timedelta(days) for days in (30, 12, 12))
+
+    def new_job(output):
+        return OverdueApprovals(spark, output, next(days, AS_OF))
+
+    job = rough_run(new_job, *tables, stop_at="alerts", tables=tables)
+    as_batch = write_folder(tmp_path / "all", tables)
+    assert_matches_sql(job.read(), as_batch, "stream_overdue_approvals")
+    assert job.alerts().select("status").distinct().count() == 3
+
+
+def test_alerts_are_raised_by_the_calendar_alone_then_closed_or_withdrawn(spark, tmp_path):
+    names = ("po_lines", "postings")
+    line = {"po_date": "2023-05-01", "release_strategy": 1}
+    orders = [{**line, "src_row": 10 + n, "po_no": n} for n in range(1, 6)]
+    write_table(tmp_path / "po_lines/0.parquet", "po_lines", orders)
+    post_dated = {"po_no": 5, "approval_date": "2023-06-01"}
+    write_table(tmp_path / "postings/0.parquet", "postings", [post_dated])
+    job = OverdueApprovals(spark, str(tmp_path / "output"), date(2023, 5, 11), days_allowed=10)
+    query = job.start(*(read_stream(spark, tmp_path / n, n) for n in names), every="1 second")
+
+    def standing_on(day):
+        job.advance_to(day)
+        query.processAllAvailable()
+        return rows_of(job.read(), "po_no", "status", "days_overdue")
+
+    def deliver(name, *rows):
+        write_table(tmp_path / f"{name}.parquet", name, rows)
+        (tmp_path / f"{name}.parquet").rename(tmp_path / name / "1.parquet")
+
+    try:
+        assert standing_on(date(2023, 5, 11)) == []
+        assert standing_on(date(2023, 5, 12)) == [(n, "waiting", 1) for n in range(1, 6)]
+        deliver("postings", *({"po_no": n, "approval_date": f"2023-05-1{n}"} for n in (1, 2)))
+        deliver("po_lines", {**line, "po_no": 3, "po_deletion_flag": "L"})
+        late = [(2, "approved_late", 1), (4, "waiting", 22), (5, "approved_late", 21)]
+        assert standing_on(date(2023, 6, 2)) == late
+    finally:
+        query.stop()
+    assert rows_of(job.alerts().where("status = 'withdrawn'"), "po_no") == [(1,), (3,)]
+    with pytest.raises(InputError, match="already past"):
+        job.advance_to(date(2023, 6, 1))
+
+
 @pytest.mark.parametrize(("next_order", "expected"), [(2, [None, "41", None]), (None, [None] * 3)])
 def test_a_line_loses_its_work_order_to_a_later_posting(spark, tmp_path, next_order, expected):
     tables = extracts(spark, requisitions=[{"req_no": n, "po_no": n} for n in (1, 2, 3)])
@@ -180,6 +243,7 @@ def test_every_backfill_follows_a_table_that_grows_file_by_file(spark, awkward,
         "stream_procurement_report": ["postings"],
         "stream_requisition_alerts": ["requisitions"],
         "stream_order_receipts": ["po_lines", "postings"],
+        "stream_overdue_approvals": ["po_lines", "postings"],
         "stream_land_workbooks": ["uploads"],
     }
 
