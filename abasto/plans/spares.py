@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 from abasto.functions import codes, write_down
 from abasto.functions.measures import total
 from abasto.functions.sqltext import literal
+from abasto.operators.itemsets import closed_itemset_rules
 from abasto.operators.lookups import combine_lookups, lookup_join, union_all
 from abasto.plans import prepare
 from abasto.plans.postings import milestones
 from abasto.plans.stock import critical_materials, free_stock, material_facts
-from abasto.session import materialize
+from abasto.session import materialize, materialize_steps
 
 # Standard normal quantiles for not running out in 95% and in 99% of lead times.
 SAFETY_FACTOR = 1.65
 CRITICAL_SAFETY_FACTOR = 2.33
 
+MIN_WORK_ORDERS = 3
+
 
 def replenishment_plan(
     requisitions: DataFrame,
@@ -80,18 +83,7 @@ def equipment_spares(
 
     A part is ``at_risk`` if it is critical and has no free stock.
     """
-    charged = (
-        prepare.normalized(postings.where(codes.is_numeric_code("work_order")))
-        .groupBy("work_order", "material")
-        .agg(F.expr("max(receipt_date) AS last_receipt"))
-    )
-    machines = prepare.first_per_code(work_orders, "work_order").select("work_order", "equipment")
-    links = (
-        lookup_join(charged, machines, "work_order")
-        .dropna(subset=["equipment", "material"])
-        .groupBy("equipment", "material")
-        .agg(F.expr("count(*) AS n_work_orders"), F.expr("max(last_receipt) AS last_receipt"))
-    )
+    links = machine_parts(postings, work_orders)
     facts = material_facts(idle_stock, critical_parts, as_of, free_stock(stock))
     spares = lookup_join(links, facts, "material").select(
         *links.columns,
@@ -108,6 +100,39 @@ def equipment_spares(
     return counted.select(*links.columns, "n_equipment", *stock_columns, "n_at_risk")
 
 
+def machine_parts(postings: DataFrame, work_orders: DataFrame) -> DataFrame:
+    """Per machine and material, the work orders that it was posted to and its last receipt."""
+    charged = _charged(postings).groupBy("work_order", "material")
+    charged = charged.agg(F.expr("max(receipt_date) AS last_receipt"))
+    machines = prepare.first_per_code(work_orders, "work_order").select("work_order", "equipment")
+    return (
+        lookup_join(charged, machines, "work_order")
+        .dropna(subset=["equipment", "material"])
+        .groupBy("equipment", "material")
+        .agg(F.expr("count(*) AS n_work_orders"), F.expr("max(last_receipt) AS last_receipt"))
+    )
+
+
+def spare_kits(postings: DataFrame, min_work_orders: int = MIN_WORK_ORDERS) -> DataFrame:
+    """The sets of materials that ``min_work_orders`` jobs needed together, a row per material.
+
+    A kit is as large as it can be without losing a job. ``confidence`` says how often the material
+    was needed once the rest of the kit was, and ``lift`` how many times more often than usual.
+    """
+
+    def kits() -> DataFrame:
+        contents = _charged(postings).selectExpr("work_order AS basket", "material AS item")
+        return closed_itemset_rules(contents, min_work_orders).selectExpr(
+            "items AS kit", "item AS material", "n_baskets AS n_work_orders", "confidence", "lift"
+        )
+
+    return materialize_steps(postings.sparkSession, "kits", kits)
+
+
+def _charged(postings: DataFrame) -> DataFrame:
+    return prepare.normalized(postings.where(codes.is_numeric_code("work_order")))
+
+
 def _daily_demand(requisitions: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """The mean and standard deviation of each material's daily demand, with quiet days as 0."""
     if first_day > last_day:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from abasto.plans import inventory, spares, stock
 from abasto.queries import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
-from abasto.sources.tables import read_tables
+from abasto.sources.tables import read_table, read_tables
 
 
 def write_down_rollup(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -80,6 +80,13 @@ def equipment_spares(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_
     return spares.equipment_spares(**read_tables(spark, folder, *names), as_of=as_of)
 
 
+def spare_kits(
+    spark: SparkSession, folder: str, min_work_orders: int = spares.MIN_WORK_ORDERS
+) -> DataFrame:
+    """The sets of spares that work orders need together, and how surely each part goes along."""
+    return spares.spare_kits(read_table(spark, folder, "postings"), min_work_orders)
+
+
 def _idle_report(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     tables = read_tables(spark, folder, "idle_stock", "critical_parts")
     return stock.idle_stock_report(**tables, as_of=as_of)

@@ -193,3 +193,38 @@ def test_the_reorder_point_counts_quiet_days_and_borrows_a_lead_time(tables):
     )
     plan = spares.replenishment_plan(*given.values(), date(2023, 1, 1), date(2023, 1, 2), 1, 2)
     assert rows_of(plan) == [("a", 3, 3, 4, True, 24, 4, 20), ("b", 1, 1, 4, False, 6, 50, 0)]
+
+
+def test_a_machine_s_spares_and_which_of_them_are_at_risk(tables):
+    inputs = tables(
+        postings=records(
+            "work_order material receipt_date",
+            ("41", "7", "2023-01-05"),
+            ("041", "007", "2023-02-05"),
+            ("42", "7.0", None),
+            ("42", "8", None),
+            ("42", None, "2023-03-01"),
+            ("43", "7", "2023-01-01"),
+            ("43", "9", None),
+            ("44", "7", None),
+            ("S/O", "8", None),
+        ),
+        work_orders=records(
+            "work_order equipment",
+            ("41.0", "pump"),
+            ("42", "pump"),
+            ("42", "a later row"),
+            ("43", "mill"),
+            ("44", None),
+            ("S/O", "mill"),
+        ),
+        stock=records("material free_qty", ("7", 2), ("07", -2), ("8", 5)),
+        idle_stock=records("material last_movement", ("9", "2020-01-01")),
+        critical_parts=records("material", ("7",), ("0007",), ("8",)),
+    )
+    assert rows_of(spares.equipment_spares(**inputs, as_of=AS_OF)) == [
+        ("mill", "7", 1, date(2023, 1, 1), 2, 0, None, "Critico", True, 1),
+        ("mill", "9", 1, None, 1, None, "inmovilizado", "", False, 1),
+        ("pump", "7", 2, date(2023, 2, 5), 2, 0, None, "Critico", True, 1),
+        ("pump", "8", 1, None, 1, 5, None, "Critico", False, 1),
+    ]
