@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from abasto.extracts import KEYED_EXTRACTS
-from abasto.plans import master_data, postings, quality, sketches
+from abasto.plans import master_data, orphans, postings, profiling, quality, sketches
+from abasto.session import scratch_folder
 from abasto.sources.tables import read_table, read_tables
 
 _KEYED = tuple(extract.name for extract in KEYED_EXTRACTS)
@@ -79,3 +80,28 @@ def unknown_requester_clusters(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown requester spellings in clusters, as proposals for the requester list."""
     tables = read_tables(spark, folder, "requisitions", "requester_master")
     return master_data.unknown_requester_clusters(**tables)
+
+
+def orphan_posting_matches(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """The likeliest order line of every posting, with the orphans written out for review."""
+    tables = read_tables(spark, folder, "postings", "po_lines")
+    output = output or scratch_folder(spark, "posting-matches")
+    return orphans.match_postings(**tables, output=output).matches
+
+
+def near_dependencies(
+    spark: SparkSession, folder: str, max_share: float = profiling.MAX_SHARE
+) -> DataFrame:
+    """The keys and dependencies between columns that hold for nearly all rows of an extract."""
+    tables = read_tables(spark, folder, *profiling.PROFILED_COLUMNS)
+    return profiling.extract_dependencies(tables, max_share)
+
+
+def dependency_exceptions(
+    spark: SparkSession, folder: str, max_share: float = profiling.MAX_SHARE
+) -> DataFrame:
+    """The rows that break a dependency which nearly holds, with the value expected of them."""
+    tables = read_tables(spark, folder, *profiling.PROFILED_COLUMNS)
+    return profiling.dependency_exceptions(tables, max_share)
