@@ -62,3 +62,12 @@ def order_values(po_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
             "open_usd": measures.in_dollars_and_cents("open_value"),
         }
     )
+
+
+def priced_lines(po_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
+    """The dated goods among :func:`order_values` that have a positive ``unit_price_usd``."""
+    return (
+        order_values(po_lines, fx_rates)
+        .where("material IS NOT NULL AND po_date IS NOT NULL AND spend_usd > 0 AND ordered_qty > 0")
+        .withColumn("unit_price_usd", measures.quotient("spend_usd", "ordered_qty"))
+    )

@@ -14,7 +14,7 @@ from abasto.operators.lookups import lookup_join, union_all
 from abasto.operators.ordering import exact_median, scan_in_order
 from abasto.plans import prepare
 from abasto.plans.postings import charges, documents, latest_charge, milestones
-from abasto.plans.pricing import order_values
+from abasto.plans.pricing import order_values, priced_lines
 from abasto.plans.stock import with_criticality
 from abasto.session import checkpoint
 
@@ -112,12 +112,8 @@ def received_not_invoiced(
 
 def unit_price_history(po_lines: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """Each order's dollar unit price next to its material's previous and median price."""
-    prices = (
-        order_values(po_lines, fx_rates)
-        .where("material IS NOT NULL AND po_date IS NOT NULL AND spend_usd > 0 AND ordered_qty > 0")
-        .withColumn("unit_price_usd", quotient("spend_usd", "ordered_qty"))
-        .select(*prepare.ORDER_KEY, "po_date", "unit_price_usd")
-    )
+    prices = priced_lines(po_lines, fx_rates)
+    prices = prices.select(*prepare.ORDER_KEY, "po_date", "unit_price_usd")
     history = scan_in_order(
         prices,
         ["material"],

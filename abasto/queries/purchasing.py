@@ -6,7 +6,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from abasto.plans import closing, order_changes, pricing, spend, workflow
+from abasto.plans import closing, order_changes, pricing, sourcing, spend, waiting, workflow
 from abasto.plans.prepare import ORDER_KEY
 from abasto.queries import DEFAULT_AS_OF, DEFAULT_FIRST_DAY, DEFAULT_LAST_DAY
 from abasto.session import scratch_folder
@@ -144,3 +144,40 @@ def report_status_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The requested items whose status the follow-up order sheets change."""
     names = ("requisitions", "po_lines", "postings", "stock", "sheet_rows")
     return order_changes.status_changes(**read_tables(spark, folder, *names))
+
+
+def waiting_time_curves(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How long items take to be ordered and approved, counting those that still wait."""
+    tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
+    return waiting.waiting_time_curves(waiting.line_waits(**tables, as_of=as_of)).drop("std_error")
+
+
+def open_wait_outlook(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, horizon_days: int = 30
+) -> DataFrame:
+    """Each item that waits for its order or approval, and its chance of that within 30 days."""
+    tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
+    return waiting.open_wait_outlook(waiting.line_waits(**tables, as_of=as_of), horizon_days)
+
+
+def price_level_shifts(
+    spark: SparkSession,
+    folder: str,
+    cost_per_cut: float = sourcing.COST_PER_CUT,
+    shortest_period: int = sourcing.SHORTEST_PERIOD,
+) -> DataFrame:
+    """Each material's periods of steady price, which tell lasting changes from one-off slips."""
+    tables = read_tables(spark, folder, "po_lines", "fx_rates").values()
+    return sourcing.price_level_shifts(*tables, cost_per_cut, shortest_period)
+
+
+def sourcing_shortlist(spark: SparkSession, folder: str) -> DataFrame:
+    """Per material, the suppliers that no other beats, and who should replace the rest."""
+    tables = read_tables(spark, folder, "po_lines", "postings", "fx_rates")
+    return sourcing.sourcing_shortlist(**tables)
+
+
+def supply_risk(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The risk of late delivery, carried from suppliers through materials to machines."""
+    tables = read_tables(spark, folder, "po_lines", "postings", "work_orders")
+    return sourcing.supply_risk(**tables, as_of=as_of)
