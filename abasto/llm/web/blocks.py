@@ -9,6 +9,8 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
+HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+
 _BLOCK_TAGS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol
@@ -16,7 +18,7 @@ _BLOCK_TAGS = frozenset(
 )
 # These structure a text from within, and do not lay out a page.
 _INNER_TAGS = frozenset(
-    "blockquote dd dl figure hgroup li ol table tbody tfoot thead tr ul".split()
+    "blockquote dd dl figure header hgroup li ol table tbody tfoot thead tr ul".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas object select svg template video".split())

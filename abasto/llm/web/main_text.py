@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 
 from abasto.llm.batches import annotate_texts
 from abasto.llm.stop_words import STOP_WORDS
-from abasto.llm.web.blocks import Block, read_page
-from abasto.llm.web.marks import HEADINGS, PageMarks
+from abasto.llm.web.blocks import HEADINGS, Block, read_page
+from abasto.llm.web.marks import PageMarks
 from abasto.llm.web.names import stands_apart
 
 GOOD, NEAR_GOOD, SHORT, BAD = "good", "near good", "short", "bad"

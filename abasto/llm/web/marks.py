@@ -9,9 +9,7 @@ from itertools import accumulate
 from operator import or_
 
 from abasto.llm.web import names
-from abasto.llm.web.blocks import Element, Page
-
-HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+from abasto.llm.web.blocks import HEADINGS, Element, Page
 
 _ADVERT_LABEL = re.compile(
     r"\W*(?:advertisement|sponsored(?: content)?|anzeige|werbung|publicité|publicidad)\W*",
@@ -130,14 +128,16 @@ class PageMarks:
         blocks, lengths = self._page.blocks, self._plain_lengths(left_out)
         in_discussion = self._covered(discussions)
         found: set[int] = set()
+        total = sum(length for length, aside in zip(lengths, in_discussion) if not aside)
         for elements in filter(None, self._article_marks()):
             covered = enumerate(self._covered(elements))
             inside = {at for at, within in covered if within and not left_out[at]}
             has_title = any(blocks[at].holder.tag == "h1" for at in inside)
+            added = {at for at in inside - found if not in_discussion[at]}
+            n_added = sum(lengths[at] for at in added)
             if found:
-                added = {at for at in inside - found if not in_discussion[at]}
-                found |= added if sum(lengths[at] for at in added) >= self._paragraph else set()
-            elif has_title or 4 * sum(lengths[at] for at in inside) > sum(lengths):
+                found |= added if n_added >= self._paragraph else set()
+            elif has_title or 4 * n_added > total:
                 found, above = inside, min(inside) - 1
                 if above >= 0 and blocks[above].holder.tag == "h1" and not has_title:
                     in_header = self._covered(self._headers)[above]

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 
-from abasto.llm.web.blocks import Element
+from abasto.llm.web.blocks import HEADINGS, Element
 
 SURE_TAGS = frozenset("aside dialog footer menu nav".split())
 
@@ -49,14 +49,14 @@ def spelled_out(name: str) -> str:
 
 
 def names_of(element: Element, heading: str = "") -> list[str]:
-    """Its classes, label, custom tag and id. An id that repeats its ``heading`` is no name."""
+    """Its classes, label and custom tag, and its id unless that only anchors its ``heading``."""
     given = element.attributes
     if not given and "-" not in element.tag:
         return []
     names = [*given.get("class", "").split(), given.get("aria-label", "")]
     if "-" in element.tag:
         names.append(element.tag)
-    if "id" in given and spelled_out(given["id"]) != spelled_out(heading):
+    if "id" in given and not _is_anchor(spelled_out(given["id"]), spelled_out(heading)):
         names.append(given["id"])
     return [spelled_out(name) for name in names if name]
 
@@ -94,4 +94,9 @@ def stands_apart(element: Element) -> bool:
     Other names say nothing here: a ``<span class="comment">`` is most often part of a code listing.
     """
     name = _SURE_NAME if "-" in element.tag else _ADVERT_NAME
-    return any(map(name.fullmatch, names_of(element)))
+    return element.parent.tag not in HEADINGS and any(map(name.fullmatch, names_of(element)))
+
+
+def _is_anchor(name: str, heading: str) -> bool:
+    """An id is often its heading or its start. "Comments on this story" are still comments."""
+    return heading == name or (heading.startswith(f"{name} ") and "comment" not in name)

@@ -83,6 +83,8 @@ LAYOUTS_WITHOUT_H1 = {
     "widget": f'<div id="header"><h3>Site</h3></div><div class="widget Blog">{STORY}</div>',
     "layout named after its sidebar": f"""<div class="right-sidebar"><article>{STORY}</article>
         <div class="c-sidebar"><p>{OTHER}</div></div>""",
+    "long discussion": f"""<main><article>{STORY}</article>
+        <div class="discussion">{f'<p>{OTHER}' * 9}</div></main>""",
     "nested in a wrapper": f"<article><article>{STORY}</article></article>",
     "named replies": f'<main>{STORY}<article id="comment-12"><p>{OTHER * 2}</article></main>',
 }
@@ -104,6 +106,8 @@ def test_the_story_is_found_under_a_lesser_heading(layout):
         ('<pre>x = 1 <span class="comment"># one</span></pre>', "x = 1 # one"),
         ("<p>Since <relative-time>May</relative-time>.</p>", "Since May."),
         ('<p id="7ad3">A generated id.</p>', "A generated id."),
+        ('<h2><span id="Advertising">Advertising</span></h2>', "Advertising"),
+        ('<section id="related"><h2>Related work</h2></section>', "Related work"),
         ("<h2>3 thoughts on gardening</h2>", "3 thoughts on gardening"),
         ('<section aria-label="How to share">Advertisement pays.</section>', "Advertisement pays."),
     ],
@@ -188,8 +192,9 @@ def test_a_section_stays_whatever_it_is_about(subject):
 
 
 @pytest.mark.parametrize("lead", [OTHER, TEASER], ids=["long", "medium"])
-def test_a_lead_stays_in_the_articles_own_header(lead):
-    source = f"<article><header><h1>Title</h1><p>{lead}<p>By us</header><p>{FIRST}</article>"
+@pytest.mark.parametrize("box", ["article", "div"])
+def test_a_lead_stays_in_the_articles_own_header(box, lead):
+    source = f"{MENU}<{box}><header><h1>Title</h1><p>{lead}<p>By us</header><p>{FIRST}</{box}>"
     assert main_blocks(source) == ["Title", lead, FIRST]
 
 
