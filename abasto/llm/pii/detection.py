@@ -73,6 +73,8 @@ def propose_spans(
     A window has little context at its edges. So a span whose middle lies in the outer half of an
     overlap is left to the neighbouring window, which sees all of it.
     """
+    # Texts follow a line break, as in training. Else a first word could be the tail of a cut span.
+    texts = [f"\n{text}" for text in texts]
     windows = (
         (row, offset)
         for row, text in enumerate(texts)
@@ -89,7 +91,8 @@ def propose_spans(
             for kind, start, end in _tagged_spans(own_tags[: len(pieces[index])]):
                 if 2 * low <= start + end <= 2 * high:
                     weight = max(float(own_evidence[start:end].sum()), _LEAST_EVIDENCE)
-                    candidates[row].append(Candidate(kind, offset + start, offset + end, weight))
+                    first, last = max(offset + start - 1, 0), offset + end - 1
+                    candidates[row] += [Candidate(kind, first, last, weight)] if last else []
     return candidates
 
 
