@@ -78,7 +78,9 @@ def main_blocks(html: str, rules: BlockRules = BlockRules()) -> list[str]:
     blocks = page.blocks
     classes = [rules.judge(block) for block in blocks]
 
-    marks = PageMarks(page, [own in (GOOD, NEAR_GOOD) for own in classes], rules.long_length)
+    is_long = (len(block.text) - block.link_chars >= rules.long_length for block in blocks)
+    may_be_prose = [own in (GOOD, NEAR_GOOD) or long for own, long in zip(classes, is_long)]
+    marks = PageMarks(page, may_be_prose, rules.long_length)
     classes = [BAD if out else own for own, out in zip(classes, marks.surrounding)]
     classes = _with_hints(blocks, _with_anchor(blocks, classes, marks, rules), marks, rules)
 

@@ -27,7 +27,7 @@ _COMMENTS_HEADING = re.compile(
 
 
 class PageMarks:
-    """The marks of one page, given which of its blocks read as prose.
+    """The marks of one page, given which of its blocks may be prose.
 
     ``surrounding`` blocks are surely no part of the article. Those ``in_article`` lie in an element
     that is marked as one, and those ``in_teaser`` in a short article beside the real story. Only

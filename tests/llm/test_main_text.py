@@ -220,6 +220,7 @@ def test_without_prose_the_first_of_the_longest_blocks_is_the_anchor():
 def test_a_language_without_known_stop_words_is_judged_by_length_and_links():
     first, second = "они пошли в сад " * 20 + "утром", "漢字" * 150
     assert main_blocks(f"{MENU}<div><p>{first}</div>{MENU}<div><p>{second}") == [first, second]
+    assert main_blocks(f"{MENU}<form><p>{first}<p>{second}</form>") == [first, second]
 
 
 def test_stop_words_decide_between_prose_and_keywords():
