@@ -69,7 +69,8 @@ def fill_in_middle(
 
     A null text counts as empty. An empty text, or one that holds a sentinel, stays plain, and a
     plain row has no lengths. Cuts that tie leave the middle empty. Repeated rows get equal results,
-    and all rows without an id share one draw. Bytes that are not UTF-8 become U+FFFD.
+    and all rows without an id share one draw. Bytes that are not UTF-8 become U+FFFD. A text of any
+    length is cut whole, an empty table stays empty, and a column named like a result is replaced.
     """
     text, draws = spare_name(), spare_name()
     drawn = docs.withColumns({text: F.coalesce(valid_text("text"), F.lit("")), draws: _draws(seed)})

@@ -71,7 +71,8 @@ def plan_mix(
     The draw depends only on ``seed`` and the rows' keys, which also break ties. A null source is a
     source like any other. A null or blank text has size 0 and gets no copies, and a text of any
     length is taken whole or not at all. An importance that is null, not a number or not positive
-    ranks last. Repeated rows are drawn together, and an empty table gives an empty plan.
+    ranks last. Repeated rows are drawn together, and an empty table gives an empty plan. Other
+    columns are not read, whatever they are called.
     """
     if share < 0 or max_copies < 1 or max_copies != int(max_copies):
         raise ValueError("share must not be negative, and max_copies must be a whole number from 1")
