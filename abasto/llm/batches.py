@@ -6,8 +6,11 @@ longest single text if that is larger, and never the size of a partition.
 
 from __future__ import annotations
 
+import ctypes
+import sys
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +51,23 @@ def slices(values: pa.Array, max_size: int, max_rows: int = SLICE_ROWS) -> Itera
         start = end
 
 
+def releasing_memory(task: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """Make a function over a task's batches hand the memory that it has freed back at its end.
+
+    Spark keeps more Python workers than an executor has cores. Their allocators would otherwise
+    hold on to what the largest slice once took, about 100 MB each, while they sit idle.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator) -> Iterator:
+        yield from task(batches)
+        pa.default_memory_pool().release_unused()
+        if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)
+
+    return run
+
+
 def annotate(
     rows: DataFrame,
     values: Column,
@@ -73,6 +93,7 @@ def annotate_in_parts(
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
+    @releasing_memory
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for part in slices(batch, slice_size, slice_rows):

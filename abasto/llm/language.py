@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abasto.llm.arrays import offsets_of, run_sums, strings, window_hashes
-from abasto.llm.batches import annotate, slices, spare_name, valid_text
+from abasto.llm.batches import annotate, releasing_memory, slices, spare_name, valid_text
 
 UNDETERMINED = "und"
 
@@ -111,6 +111,7 @@ def fit_languages(
     More than ``max_languages`` labels are an error, since the model travels to every task.
     """
 
+    @releasing_memory
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = defaultdict(lambda: np.zeros(space.dimensions))
         for batch in batches:

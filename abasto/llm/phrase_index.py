@@ -31,7 +31,7 @@ from abasto.llm.arrays import (
     ranges,
     run_sums,
 )
-from abasto.llm.batches import annotate, slices, valid_text
+from abasto.llm.batches import annotate, releasing_memory, slices, valid_text
 from abasto.llm.corpus import ROW_KEY, keyed_texts
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.operators.tiles import tiled_join
@@ -98,6 +98,7 @@ class PhraseIndex:
         """Stream each segment's phrases past its lists, and their matches through ``report``."""
         arrow_schema = to_arrow_schema(schema)
 
+        @releasing_memory
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for segment, probes in _segments(batches):
                 matches = (found for batch in probes for found in segment.search(batch, slop))
@@ -142,6 +143,7 @@ def build_index(
     """
     schema = to_arrow_schema(StructType.fromDDL(_INDEX_SCHEMA))
 
+    @releasing_memory
     def invert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         segments = count(TaskContext.get().partitionId() << 32)
         for batch in batches:
