@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import accumulate
-from operator import or_
+from itertools import accumulate, pairwise
+from operator import and_, or_
 
 from abasto.llm.web import names
 from abasto.llm.web.blocks import HEADINGS, Element, Page
@@ -41,8 +41,9 @@ class PageMarks:
         self._names = {e: names.names_of(e, self._heading_of(e)) for e in self._elements}
         self._articles = [e for e in self._elements if e.tag == "article"]
         self._mains = [e for e in self._elements if "main" in (e.tag, e.attributes.get("role"))]
-        self._headers = [e for e, own in self._names.items() if names.is_header(e, own)]
         self._titles = _Totals(block.holder.tag == "h1" for block in page.blocks)
+        self._title_banners = self._banners_of_story()
+        self._headers = self._header_elements()
 
         comments, discussions = _comment_sections(page)
         discussions += [e for e, own in self._names.items() if names.is_discussion(own)]
@@ -65,7 +66,7 @@ class PageMarks:
             if own and not (element.tag == "section" and in_article.within(element))
         }
         harmless = set().union(*(own for element, own in words.items() if solid.within(element)))
-        named = [element for element, own in words.items() if own - harmless]
+        named = [e for e, own in words.items() if own - harmless and e not in self._title_banners]
         named += [header for header in self._headers if not self._is_own(header)]
 
         is_heading = [block.holder.tag in HEADINGS for block in self._page.blocks]
@@ -74,9 +75,33 @@ class PageMarks:
         reasons = zip(self._covered(named), bylines, is_solid, self.in_teaser)
         return [((box or byline) and not solid) or teaser for box, byline, solid, teaser in reasons]
 
+    def _header_elements(self) -> list[Element]:
+        """The headers and titled banners, but for any that was left open around the story."""
+        stories = filter(self._titles.within, self._articles + self._mains)
+        story = max(stories, key=lambda element: element.end - element.first, default=None)
+        around = set(story.lineage() if story else ())
+        headers = (element for element, own in self._names.items() if names.is_header(element, own))
+        return [element for element in (*headers, *self._title_banners) if element not in around]
+
+    def _banners_of_story(self) -> set[Element]:
+        """The banners that show the title of an article or of the main part."""
+        in_story = _Totals(self._covered(self._articles + self._mains))
+        titled = filter(in_story.within, filter(self._titles.within, self._elements))
+        return {e for e in titled if names.is_called_banner(e, self._names[e])}
+
     def _sure_elements(self, is_prose: Sequence[bool]) -> list[Element]:
-        """The marked surroundings and forms, but for any that is wrapped around the story."""
-        marked = [e for e, own in self._names.items() if names.is_surrounding(e, own)]
+        """The marked surroundings and forms, but for any that is wrapped around the story.
+
+        A name is no mark where the content belies it: an article's section of prose is no menu.
+        """
+        told = _Totals(map(and_, is_prose, self._covered(self._articles)))
+        marked = [
+            e
+            for e, own in self._names.items()
+            if names.is_surrounding(e, own)
+            and e not in self._title_banners
+            and not (e.tag == "section" and told.within(e) and names.is_called_link_list(e, own))
+        ]
         forms = [element for element in self._elements if element.tag == "form"]
         wrappers = self._wrappers(marked, forms, is_prose)
         return [element for element in marked + forms if element not in wrappers]
@@ -86,26 +111,33 @@ class PageMarks:
     ) -> set[Element]:
         """The elements around the main part or the titled article.
 
-        Without those, a form or a titled box wraps the story if it holds most of the prose. If all
-        prose is in other marked boxes, the story is the longest unmarked article.
+        Without those, a box wraps the story if it holds most of the prose and is a form, has the
+        title, or is a layout named after a part within it. If all prose is in other marked boxes,
+        the story is the longest article that is unmarked or also named as one.
         """
-        by_tag = [element for element in marked if element.tag in names.SURE_TAGS]
+        left_open = {e for e in marked if e.tag == "nav" and self._titles.within(e)}
+        by_tag = [e for e in marked if e.tag in names.SURE_TAGS and e not in left_open]
         lengths = _Totals(self._plain_lengths(self._covered(by_tag)))
         articles = list(filter(lengths.within, self._articles))
         kinds = self._mains, list(filter(self._titles.within, articles))
         if not any(kinds):
-            boxed = self._covered(by_tag + [e for e in marked if not self._titles.within(e)])
+            nesting = (outer for outer, inner in pairwise(marked) if inner.first < outer.end)
+            may_wrap = {e for e in nesting if names.is_called_frame(e, self._names[e])}
+            may_wrap.update(filter(self._titles.within, marked))
+            boxed = self._covered(by_tag + [e for e in marked if e not in may_wrap])
             prose = _Totals(self._plain_lengths([b or not p for b, p in zip(boxed, is_prose)]))
             if prose.all:
                 return {e for e in marked + forms if 2 * prose.within(e) > prose.all}
-            kinds = ([e for e in articles if not names.is_surrounding(e, self._names[e])],)
+            ruled_out = {e for e in marked if not names.is_article(self._names[e])}
+            kinds = ([e for e in articles if e not in ruled_out],)
         cores = (max(kind, key=lengths.within) for kind in kinds if kind)
         return {ancestor for core in cores for ancestor in core.lineage()}
 
     def _beside_article(self, discussions: list[Element]) -> list[bool]:
-        """The blocks of headers and discussions that lie outside a marked article."""
+        """The blocks of headers, discussions and plug-ins that lie outside a marked article."""
         in_article = _Totals(self.in_article)
-        outside = [element for element in discussions if not in_article.within(element)]
+        plug_ins = [element for element, own in self._names.items() if names.is_plug_in(own)]
+        outside = [element for element in discussions + plug_ins if not in_article.within(element)]
         outside += [header for header in self._headers if not self._is_own(header)]
         return self._covered(outside if in_article.all else ())
 

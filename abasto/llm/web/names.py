@@ -17,18 +17,22 @@ _SURE_ROLES = frozenset(
 )
 # The words by which web pages commonly name their parts.
 _ADVERTS = "ad ads adsbygoogle adsense advert advertisement advertising adverts sponsored"
-_SURROUNDINGS = f"""{_ADVERTS} banner breadcrumb breadcrumbs comment commentlist comments consent
-    cookie cookies disqus footer gdpr masthead menu menubar modal nav navbar navigation newsletter
-    notice pagination popup promo related replies reply respond share sidebar signup social sponsor
-    subscribe topbar"""
+_LINK_LISTS = "breadcrumb breadcrumbs menu menubar nav navbar navigation pagination share social"
+_FRAMES = f"{_LINK_LISTS} banner footer masthead sidebar topbar"
+_SURROUNDINGS = f"""{_ADVERTS} {_FRAMES} comment commentlist comments consent cookie cookies disqus
+    gdpr modal newsletter notice popup promo related replies reply respond signup sponsor
+    subscribe"""
 _DISCUSSIONS = "discussion discussions feedback reactions responses"
 _PLACES = """amp article blog bottom entry global google inline js left main mobile page post
     primary reader right secondary section site sticky top user"""
 _SHAPES = """area articles bar block body box button buttons container content form icons inner item
-    items links list panel posts section slot stories text thread unit widget wrap wrapper"""
+    items links list panel posts section slot stories text thread unit widget widgets wrap
+    wrapper"""
 
 _SUSPICIOUS_WORDS = frozenset(f"{_SURROUNDINGS} {_DISCUSSIONS} widget".split())
 _ARTICLE_NAME = re.compile("(?:article|entry|main|post|story)(?: ?(?:body|content|text))?|content")
+# Plug-ins put words of their own around these, while "has-comments" only describes a story.
+_PLUG_IN_NAME = re.compile(r"(?!(?:category|has|no|tag|with) ).*?\b(?:comments|consent|cookie)\b")
 _SEPARATOR = re.compile(r"[\W_]+")
 
 
@@ -40,6 +44,8 @@ def _whole_name(heads: str) -> re.Pattern:
 
 _ADVERT_NAME, _SURE_NAME = _whole_name(_ADVERTS), _whole_name(_SURROUNDINGS)
 _DISCUSSION_NAME, _HEADER_NAME = _whole_name(_DISCUSSIONS), _whole_name("header")
+_LINK_LIST_NAME, _FRAME_NAME = _whole_name(_LINK_LISTS), _whole_name(_FRAMES)
+_BANNER_NAME = _whole_name("banner")
 
 
 def spelled_out(name: str) -> str:
@@ -49,11 +55,11 @@ def spelled_out(name: str) -> str:
 
 
 def names_of(element: Element, heading: str = "") -> list[str]:
-    """Its classes, label and custom tag, and its id unless that only anchors its ``heading``."""
+    """Its classes, labels and custom tag, and its id unless that only anchors its ``heading``."""
     given = element.attributes
     if not given and "-" not in element.tag:
         return []
-    names = [*given.get("class", "").split(), given.get("aria-label", "")]
+    names = [*given.get("class", "").split(), given.get("aria-label"), given.get("itemprop")]
     if "-" in element.tag:
         names.append(element.tag)
     if "id" in given and not _is_anchor(spelled_out(given["id"]), spelled_out(heading)):
@@ -63,8 +69,22 @@ def names_of(element: Element, heading: str = "") -> list[str]:
 
 def is_surrounding(element: Element, names: list[str]) -> bool:
     """Whether the element is beyond doubt a menu, sidebar, advert, notice or reader comment."""
-    is_declared = element.tag in SURE_TAGS or element.attributes.get("role") in _SURE_ROLES
-    return is_declared or any(map(_SURE_NAME.fullmatch, names))
+    return _is_declared(element) or any(map(_SURE_NAME.fullmatch, names))
+
+
+def is_called_frame(element: Element, names: list[str]) -> bool:
+    """Whether its only mark is a name that layouts are also called by, like ``right-sidebar``."""
+    return _is_only_called(_FRAME_NAME, element, names)
+
+
+def is_called_link_list(element: Element, names: list[str]) -> bool:
+    """Whether its only mark is a name for a list of links, like ``menu`` or ``social``."""
+    return _is_only_called(_LINK_LIST_NAME, element, names)
+
+
+def is_called_banner(element: Element, names: list[str]) -> bool:
+    """Whether its only mark is the name ``banner``: an advert, or else the box of the title."""
+    return _is_only_called(_BANNER_NAME, element, names)
 
 
 def is_header(element: Element, names: list[str]) -> bool:
@@ -78,6 +98,11 @@ def is_discussion(names: list[str]) -> bool:
     return any(map(_DISCUSSION_NAME.fullmatch, names))
 
 
+def is_plug_in(names: list[str]) -> bool:
+    """Whether it is named like a third party's box for comments or consent to cookies."""
+    return any(map(_PLUG_IN_NAME.match, names))
+
+
 def is_article(names: list[str]) -> bool:
     """Whether it is named like the body of an article."""
     return any(map(_ARTICLE_NAME.fullmatch, names))
@@ -97,6 +122,16 @@ def stands_apart(element: Element) -> bool:
     return element.parent.tag not in HEADINGS and any(map(name.fullmatch, names_of(element)))
 
 
+def _is_declared(element: Element) -> bool:
+    return element.tag in SURE_TAGS or element.attributes.get("role") in _SURE_ROLES
+
+
+def _is_only_called(kind: re.Pattern, element: Element, names: list[str]) -> bool:
+    if not any(map(kind.fullmatch, names)) or _is_declared(element):
+        return False
+    return all(map(kind.fullmatch, filter(_SURE_NAME.fullmatch, names)))
+
+
 def _is_anchor(name: str, heading: str) -> bool:
     """An id is often its heading or its start. "Comments on this story" are still comments."""
     return heading == name or (heading.startswith(f"{name} ") and "comment" not in name)

@@ -71,6 +71,15 @@ LAYOUTS = {
         <ol class="commentlist"><li>{OTHER * 5}</ol>""",
     "wrapper and long comments": f"""<div class="content-sidebar-wrap"><article>{STORY}</article>
         </div><div id="disqus_thread"><p>{OTHER * 5}</p></div>""",
+    "menu left open": f'<nav>{MENU}<div class="post">{STORY}</div>',
+    "header left open": f"<header>{MENU}<article>{STORY}</article>",
+    "site title in the menu": f"<nav><h1>Site</h1>{MENU}</nav><div>{STORY}</div>",
+    "title in a banner": '<main><div class="banner">' + STORY.replace("</h1>", "</h1></div>"),
+    "site banner": f'<div class="banner"><h1>Site</h1><p>{OTHER}</div><article>{STORY}</article>',
+    "comments as microdata": f'<div>{STORY}</div><div itemprop="comment"><p>{OTHER}</div>',
+    "plug-ins": f"""<div id="acme-consent-sdk"><p>{OTHER}</div><article>{STORY}</article>
+        <div class="Comments_root__x1"><p>{OTHER}</div><div id="cookie-law-bar"><p>{OTHER}</div>""",
+    "about cookies": f'<div class="cookie-recipe comments-open"><article>{STORY}</article></div>',
     "invitation to reply": f"<main>{STORY}<h3>Leave a Reply</h3><p>{OTHER}</p></main>",
     "counted thoughts": f"<main>{STORY}<h2>3 thoughts on &ldquo;Title&rdquo;</h2><p>{OTHER}</main>",
 }
@@ -83,6 +92,13 @@ LAYOUTS_WITHOUT_H1 = {
     "widget": f'<div id="header"><h3>Site</h3></div><div class="widget Blog">{STORY}</div>',
     "layout named after its sidebar": f"""<div class="right-sidebar"><article>{STORY}</article>
         <div class="c-sidebar"><p>{OTHER}</div></div>""",
+    "plain story in such a layout": f"""<div class="wrap sidebar-right"><div>{STORY}</div>
+        <div class="sidebar"><p>{OTHER * 3}</div></div>""",
+    "layout named after its footer": f"""<div class="sticky-footer-wrapper">{MENU}<div>{STORY}</div>
+        <footer>{OTHER}</footer></div>""",
+    "sidebar with parts": f"""<div>{STORY}</div><div class="sidebar"><p>{OTHER}</p>
+        <div class="sidebar-widget">{OTHER * 3}</div></div>""",
+    "sponsored post": f'{MENU}<article class="post sponsored">{STORY}</article>',
     "long discussion": f"""<main><article>{STORY}</article>
         <div class="discussion">{f'<p>{OTHER}' * 9}</div></main>""",
     "nested in a wrapper": f"<article><article>{STORY}</article></article>",
@@ -184,6 +200,13 @@ def test_parts_of_an_article_stay_whatever_they_are_called(part, text):
     assert main_blocks(source) == [*STORY_BLOCKS, "More", text]
 
 
+@pytest.mark.parametrize("name", ['id="menu"', 'class="social"'])
+def test_a_section_of_prose_is_no_list_of_links(name):
+    source = f"<article>{STORY}<section {name}><h2>More</h2><p>{{}}</section></article>"
+    assert main_blocks(source.format(OTHER)) == [*STORY_BLOCKS, "More", OTHER]
+    assert main_blocks(source.format("Follow us")) == STORY_BLOCKS
+
+
 @pytest.mark.parametrize("subject", ["Responses", "Discussion", "Comments", "Cookies", "Menu"])
 def test_a_section_stays_whatever_it_is_about(subject):
     sections = f'<h2 id="{subject}">{subject}</h2><p>{OTHER}<h2>Outlook</h2><p>Fine.'
