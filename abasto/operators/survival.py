@@ -11,6 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from abasto.operators.lookups import lookup_join
+from abasto.session import materialize
+
 # A product that is exactly one half may come out a few bits above it.
 _ROUNDING = 1e-9
 
@@ -53,3 +56,59 @@ def chance_to_finish(within: int, keys: Sequence[str], length: str) -> Column:
     """On a curve, the chance that a wait of this length so far ends ``within`` so much more."""
     ahead = Window.partitionBy(*keys).orderBy(length).rangeBetween(Window.currentRow, within)
     return 1 - F.try_divide(F.min("share_waiting").over(ahead), "share_waiting")
+
+
+def log_rank(
+    waits: DataFrame, groups: Sequence[str], strata: Sequence[str], length: str, finished: str
+) -> DataFrame:
+    """Hold each of any number of ``groups`` against the other waits of its ``strata``.
+
+    Every day's ends are shared out evenly among the stratum's waits that lasted so long, which
+    gives a group its ``n_expected`` (Mantel, 1966). ``z_score`` is by how many standard deviations
+    ``n_finished`` exceeds that, so a slow group's is negative. It is null where there is nothing to
+    compare with. Groups are not joined to all days: a wait looks up running sums at its own length.
+    """
+    keys = list(dict.fromkeys([*groups, *strata]))
+    cells = (
+        waits.where(F.col(length) >= 0)
+        .groupBy(*keys, length)
+        .agg(F.count("*").alias("n"), F.count_if(finished).alias("n_ends"))
+    )
+    cells = materialize(cells, "wait-cells")
+
+    def as_long(*columns: str) -> Window:
+        return Window.partitionBy(*columns).orderBy(F.desc(length))
+
+    scatter = "ends * double(at_risk - ends) / greatest(at_risk - 1, 1)"
+    steps = {
+        "hazard": "ends / at_risk",
+        "per_wait": f"{scatter} / at_risk",
+        "per_pair": f"{scatter} / at_risk / at_risk",
+    }
+    up_to = Window.partitionBy(*strata).orderBy(length)
+    running = (F.sum(F.expr(step)).over(up_to).alias(name) for name, step in steps.items())
+    at_risk = F.sum(F.sum("n")).over(as_long(*strata))
+    days = (
+        cells.groupBy(*strata, length)
+        .agg(F.sum("n_ends").alias("ends"), at_risk.alias("at_risk"))
+        .select(*strata, length, *running)
+    )
+    # A day's variance falls with the square of the group's waits then at risk. Each ordered pair
+    # of them is counted at the length of its shorter one.
+    own = cells.withColumn("n_as_long", F.sum("n").over(as_long(*keys)))
+    return (
+        lookup_join(own, days, *strata, length, null_safe=True)
+        .groupBy(*groups)
+        .agg(
+            F.expr("sum(n) AS n_waits"),
+            F.expr("sum(n_ends) AS n_finished"),
+            F.expr("sum(n * hazard) AS n_expected"),
+            F.expr("sum(n * per_wait) AS singly"),
+            F.expr("sum(n * (per_wait - per_pair * (2 * n_as_long - n))) AS variance"),
+        )
+        .selectExpr(
+            "* EXCEPT (singly, variance)",
+            f"""IF(variance > {_ROUNDING} * singly,
+                (n_finished - n_expected) / sqrt(variance), NULL) AS z_score""",
+        )
+    )

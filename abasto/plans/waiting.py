@@ -10,14 +10,22 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from abasto.functions.rules import APPROVAL_CHAINS
 from abasto.functions.sqltext import literal
+from abasto.operators.hazards import hazard_ratios
 from abasto.operators.lookups import lookup_join
-from abasto.operators.survival import chance_to_finish, kaplan_meier, length_until
+from abasto.operators.survival import chance_to_finish, kaplan_meier, length_until, log_rank
 from abasto.plans import lines, prepare
 from abasto.plans.postings import document_state, documents
 from abasto.session import materialize
 
+FACTORS = ("line_type", "chain", "weekday", "quarter")
+
+# The normal quantile for a confidence of 95%.
+_MARGIN = 1.959964
+
 
 def line_waits(
     requisitions: DataFrame, po_lines: DataFrame, postings: DataFrame, as_of: date
@@ -78,3 +86,43 @@ def open_wait_outlook(
     waiting = waits.where("NOT is_finished").drop("is_finished")
     outlook = lookup_join(waiting, chances, *keys, "wait_days", null_safe=True)
     return outlook.withColumnRenamed("n_at_risk", "n_as_long")
+
+
+def wait_factors(waits: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
+    """Per stage, how each ``level`` of a ``factor`` changes the daily chance that a wait ends.
+
+    A ``ratio`` of 0.5 is half the chance of the factor's commonest level, with the other factors
+    equal. ``ratio_low`` and ``ratio_high`` enclose it with 95% confidence. Factors are columns of
+    the waits, the approval ``chain``, or the ``weekday`` and ``quarter`` in which a wait began.
+    """
+    described = _with_chain(waits).withColumns(
+        {"weekday": F.dayname("since"), "quarter": F.quarter("since")}
+    )
+    ratios = hazard_ratios(described, ["stage"], factors, "wait_days", "is_finished")
+    return ratios.where("stage = 'approval' OR factor <> 'chain'").selectExpr(
+        "* EXCEPT (std_error)",
+        f"ratio / exp({_MARGIN} * std_error) AS ratio_low",
+        f"ratio * exp({_MARGIN} * std_error) AS ratio_high",
+    )
+
+
+def wait_bottlenecks(waits: DataFrame) -> DataFrame:
+    """Which materials are slow to be ordered, and which suppliers' orders slow to be approved.
+
+    Each ``name`` is held against waits of the same line type and approval chain, so a supplier is
+    not blamed for orders that need more signatures. Lines without a name are one more group.
+    """
+    named = _with_chain(waits).selectExpr(
+        "*",
+        "IF(stage = 'order', 'material', 'supplier') AS kind",
+        "IF(stage = 'order', material, supplier) AS name",
+    )
+    alike = ["stage", "line_type", "chain"]
+    return log_rank(named, ["stage", "kind", "name"], alike, "wait_days", "is_finished")
+
+
+def _with_chain(waits: DataFrame) -> DataFrame:
+    """A chain is set with the order. To explain the wait for that order by it would be circular."""
+    strategy = F.col("release_strategy")
+    chain = F.when(strategy.isin(*APPROVAL_CHAINS), strategy.cast("string")).otherwise("other")
+    return waits.withColumn("chain", F.when(F.col("stage") == "approval", chain))

@@ -160,6 +160,18 @@ def open_wait_outlook(
     return waiting.open_wait_outlook(waiting.line_waits(**tables, as_of=as_of), horizon_days)
 
 
+def wait_factors(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """How line type, approval chain, weekday and quarter each speed up or slow down a wait."""
+    tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
+    return waiting.wait_factors(waiting.line_waits(**tables, as_of=as_of))
+
+
+def wait_bottlenecks(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Which materials wait longer for orders, and which suppliers for approvals, than the like."""
+    tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
+    return waiting.wait_bottlenecks(waiting.line_waits(**tables, as_of=as_of))
+
+
 def price_level_shifts(
     spark: SparkSession,
     folder: str,
