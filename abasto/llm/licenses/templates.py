@@ -126,7 +126,22 @@ _COMMONS_VERSIONS = {
 }
 
 # A one-line notice is a lead-in and a name.
-_LEAD_INS = ("Licensed under", "This work is licensed under", "Governed by", "License:")
+_LEAD_INS = ("Licensed under", "This work is licensed under", "License:")
+
+# These also occur in ordinary prose, so they count only before a name that is surely a license's.
+_LOOSE_LEAD_INS = ("Under", "Governed by", "Subject to", "Uses")
+_AMBIGUOUS_NAMES = ("MIT", "ISC", "Apache 2.0")
+
+# Other names by which licenses are commonly known.
+_ALIASES = {
+    "Apache-2.0": ("version 2.0 of the Apache License", "the Apache Software License 2.0"),
+    "BSD-2-Clause": ("the Simplified BSD License",),
+    "BSD-3-Clause": ("the New BSD License", "the Modified BSD License", "the Revised BSD License"),
+    "GFDL-1.2": ("the GNU Free Documentation License, Version 1.2",),
+    "GFDL-1.3": ("the GNU Free Documentation License, Version 1.3",),
+    "MIT": ("the Expat License",),
+    "Unlicense": ("the Unlicense",),
+}
 
 
 def _names() -> Iterator[tuple[str, str]]:
@@ -147,16 +162,33 @@ def _names() -> Iterator[tuple[str, str]]:
     for short, terms in _COMMONS_TERMS.items():
         for number, reach in _COMMONS_VERSIONS.items():
             spelled = f"a Creative Commons {terms} {number}"
-            for name in (f"CC {short} {number}", spelled, f"{spelled} {reach} License"):
+            in_full = f"{spelled} {reach} License", f"a Creative Commons {terms} License {number}"
+            for name in (f"CC {short} {number}", spelled, *in_full):
                 yield f"CC-{short}-{number}", name
+    yield from ((spdx, name) for spdx, aliases in _ALIASES.items() for name in aliases)
 
 
 def _names_without_version() -> Iterator[tuple[str, str]]:
-    yield from (("Apache", "the Apache License"), ("BSD", "a BSD License"))
+    yield "Apache", "the Apache License"
+    yield from (("BSD", name) for name in ("a BSD License", "a BSD-style License"))
     for spdx in ("GPL-3.0", "LGPL-3.0", "AGPL-3.0"):
         short = spdx.partition("-")[0]
         yield from ((short, f"the {short}"), (short, f"the GNU {_GNU_LICENSES[spdx][0]}"))
-    yield from ((f"CC-{short}", f"CC {short}") for short in _COMMONS_TERMS)
+    for short, terms in _COMMONS_TERMS.items():
+        for name in (f"CC {short}", f"a Creative Commons {terms} License"):
+            yield f"CC-{short}", name
+
+
+def _notices() -> Iterator[Template]:
+    """The one-line notices: each name after each lead-in, and short names before "licensed"."""
+    unversioned = [(f"LicenseRef-{short}", name) for short, name in _names_without_version()]
+    for spdx, name in (*_names(), *unversioned):
+        lead_ins = _LEAD_INS[:1] if (spdx, name) in unversioned else _LEAD_INS
+        if name not in _AMBIGUOUS_NAMES:
+            lead_ins += _LOOSE_LEAD_INS
+        yield from (Template(spdx, f"{lead_in} {name}.") for lead_in in lead_ins)
+        if name.replace(" ", "-") == spdx:
+            yield Template(spdx, f"Is {name} licensed.")
 
 
 def _full_texts() -> Iterator[Template]:
@@ -192,11 +224,8 @@ TEMPLATES = (
     ),
     Template("Unlicense", _UNLICENSE),
     Template("LicenseRef-All-Rights-Reserved", "All rights reserved."),
-    *(Template(spdx, f"{lead_in} {name}.") for spdx, name in _names() for lead_in in _LEAD_INS),
-    *(
-        Template(f"LicenseRef-{short}", f"Licensed under {name}.")
-        for short, name in _names_without_version()
-    ),
+    Template("LicenseRef-All-Rights-Reserved", "All rights are reserved."),
+    *_notices(),
     *(
         Template(spdx, f"SPDX-License-Identifier: {spdx}{choice}")
         for spdx in dict(_names())

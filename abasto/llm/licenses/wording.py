@@ -23,11 +23,12 @@ _SPELLINGS = {
     "share-alike": "sharealike",
     "&": " and ",
 }
-_LICENSED = "available distributed offered provided published released".split()
+_LICENSED = "available distributed offered provided published released shared".split()
 _SYNONYMS = {
-    **dict.fromkeys("a an the of terms v version".split(), ""),
+    **dict.fromkeys("a an and conditions either of permissive terms the v version".split(), ""),
     **dict.fromkeys(_LICENSED, "licensed"),
     **{f"{name}v": name for name in ("agpl", "gpl", "lgpl", "mpl")},
+    "covered": "governed",
     "https": "http",
     "noderivs": "noderivatives",
     **{f"{number}.0": f"{number}" for number in range(10)},
@@ -48,8 +49,10 @@ _NEXT_VERSION = re.compile(_SAYS_VERSION.replace(r"\s", " "), re.IGNORECASE)
 _DENIAL = r"(?:\b(?:not|never|neither|nor|cannot|no\s+longer|formerly|previously)|n['’]t)\b"
 _NO_SUBJECT = r"\b(?:no\s+part|nothing|none)\b"
 _DENIALS = re.compile(f"{_DENIAL}|{_NO_SUBJECT}")
+_REST_OF_CLAUSE = r"(?:(?!\b(?:and|but|so)\b)[^.,;:!?|(\n])*"
 _DENIAL_BEFORE = re.compile(
-    rf"{_DENIAL}(?:\s+(?:be|been|being|yet|now|made|[a-z]+ly))*[\s*#/]*\Z"
+    rf"{_DENIAL}(?:[\s*#/]+(?:available|be|been|being|yet|now|made|[a-z]+(?:ed|ly)))*[\s*#/]*\Z"
+    rf"|{_DENIAL}{_REST_OF_CLAUSE}\Z"
     rf"|{_NO_SUBJECT}[^.!?|\n]*\Z",
     re.IGNORECASE,
 )
@@ -90,7 +93,7 @@ def name_compounds(text: str) -> set[str]:
 
 
 def is_denied(text: str, start: int) -> bool:
-    """Whether the words just before ``start`` deny what follows."""
+    """Whether the clause that leads up to ``start`` denies what follows."""
     return bool(_DENIAL_BEFORE.search(text[max(start - _CONTEXT_CHARS, 0) : start]))
 
 

@@ -111,6 +111,26 @@ def test_a_full_text_is_named_when_it_is_damaged_and_lacks_its_appendix(name):
         ("SPDX-License-Identifier: MIT-0", "MIT-0"),
         ("// SPDX-License-Identifier: GPL-2.0-or-later", "GPL-2.0"),
         ("Do not remove this line\nLicensed under the MIT License, not the GPL.", "MIT"),
+        ("This code is MIT licensed.", "MIT"),
+        ("Distributed under the terms and conditions of the permissive MIT license.", "MIT"),
+        ("You may use this software under the terms of the MIT License.", "MIT"),
+        ("It is not finished but already under the MIT License.", "MIT"),
+        ("This package uses the ISC License.", "ISC"),
+        ("Its use is governed by a BSD-style license in the LICENSE file.", "LicenseRef-BSD"),
+        ("Licensed under the new BSD license.", "BSD-3-Clause"),
+        ("This library is covered by the GNU GPL v3.", "GPL-3.0"),
+        ("We license this file to you under the Apache License, Version 2.0.", "Apache-2.0"),
+        ("Open-sourced under version 2.0 of the Apache License.", "Apache-2.0"),
+        ("This software is subject to the Mozilla Public License 2.0.", "MPL-2.0"),
+        ("Shared under the Creative Commons Attribution-ShareAlike License 4.0.", "CC-BY-SA-4.0"),
+        ("Licensed under a Creative Commons Attribution License.", "LicenseRef-CC-BY"),
+        ("Released under the Unlicense.", "Unlicense"),
+        ("You may not use this under the MIT License.", None),
+        ("Not covered by the MIT License.", None),
+        ("# This file is not\n# released under the MIT License.", None),
+        ("The lab is governed by MIT and was covered by MIT News.", None),
+        ("The server uses Apache 2 and runs under Apache 2.0.", None),
+        ("Offered to you under the Creative Commons Attribution License 5.0.", None),
         ("Not licensed under the MIT License.", None),
         ("This work is not licensed under the Apache License, Version 2.0.", None),
         ("This file is no longer\nreleased under the MIT License.", None),
