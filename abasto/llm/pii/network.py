@@ -25,6 +25,7 @@ N_TAGS = 1 + 2 * len(KINDS)
 # count, and so a character in a number or a code stands for that run's shape instead.
 _BEYOND_ASCII = 128
 _LONGEST_NUMBER = 20
+_LONGEST_WORD = 64
 _CODE_LENGTHS = (8, 16, 24)
 _NUMBERS = _BEYOND_ASCII + 1
 _CODES = _NUMBERS + 2 * _LONGEST_NUMBER
@@ -47,11 +48,17 @@ def character_classes(windows: list[str], length: int) -> np.ndarray:
 
 
 def _mark_shapes(classes: np.ndarray) -> None:
-    """Class numbers by length and leading zero, and mixes of digits and letters by length."""
+    """Class numbers by length and leading zero, and mixes of digits and letters by length.
+
+    More letters than any word has are a code too. Training never shows so many in a row, so read
+    one by one they could be taken for anything.
+    """
     edges = np.flatnonzero(np.diff(_IS_ALPHANUMERIC.take(classes), prepend=False))
     digits = np.flatnonzero((classes >= ord("0")) & (classes <= ord("9")))
-    closing, n_digits = np.unique(np.searchsorted(edges, digits, "right"), return_counts=True)
-    starts, lengths = edges[closing - 1], edges[closing] - edges[closing - 1]
+    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    n_digits = np.bincount(np.searchsorted(starts, digits, "right") - 1, minlength=len(starts))
+    is_shaped = (n_digits > 0) | (lengths > _LONGEST_WORD)
+    starts, lengths, n_digits = starts[is_shaped], lengths[is_shaped], n_digits[is_shaped]
     numbers = 2 * (np.minimum(lengths, _LONGEST_NUMBER) - 1) + (classes[starts] == ord("0"))
     codes = np.searchsorted(_CODE_LENGTHS, lengths, "right")
     shapes = np.where(n_digits == lengths, _NUMBERS + numbers, _CODES + codes)
