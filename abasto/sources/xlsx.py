@@ -6,6 +6,7 @@ import io
 import posixpath
 import re
 import zipfile
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from xml.etree.ElementTree import Element, fromstring, iterparse
@@ -14,13 +15,36 @@ from xml.etree.ElementTree import Element, fromstring, iterparse
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _MAX_COLUMNS = 16_384
 
+# A tab of up to this many cells, some 30 MB, is kept from the first reading.
+HELD_CELLS = 500_000
+
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _DATE_LETTERS = re.compile(r"[dmyhs]", re.IGNORECASE)
 _ESCAPED_CHARACTER = re.compile(r"_x(?![Dd][89A-Fa-f])([0-9A-Fa-f]{4})_")
 
+SheetRow = tuple[int, list[str | None]]
+
+
+def first_tab_rows(payload: bytes, held_cells: int = HELD_CELLS) -> Iterable[SheetRow]:
+    """(row number, cells from column A) for each row with a value; of two alike numbered, the last.
+
+    A damaged file raises before any row is given. So the tab is first read to its end, and one of
+    more than ``held_cells`` cells is then read again, row by row.
+    """
+    held, restated, n_cells, highest = {}, {}, 0, 0
+    for place, (number, cells) in enumerate(_stored_rows(payload)):
+        if number <= highest:
+            restated[number] = place
+        highest, n_cells = max(highest, number), n_cells + len(cells)
+        if n_cells <= held_cells:
+            held[number] = cells
+    if n_cells <= held_cells:
+        return list(held.items())
+    again = enumerate(_stored_rows(payload))
+    return (row for place, row in again if restated.get(row[0], place) == place)
+
 
-def first_tab_rows(payload: bytes) -> list[tuple[int, list[str | None]]]:
-    """(row number, cells from column A) for each row with a value. Raises on a damaged file."""
+def _stored_rows(payload: bytes) -> Iterator[SheetRow]:
     with zipfile.ZipFile(io.BytesIO(payload)) as archive:
         workbook_part = _related_parts(archive, "").get("officeDocument", "xl/workbook.xml")
         workbook = fromstring(archive.read(workbook_part))
@@ -29,14 +53,13 @@ def first_tab_rows(payload: bytes) -> list[tuple[int, list[str | None]]]:
         tab = workbook.find("{*}sheets/{*}sheet")
         (tab_id,) = (value for name, value in tab.items() if name.endswith("}id"))
 
-        rows, number, row_tag = {}, 0, reader.namespace + "row"
+        number, row_tag = 0, reader.namespace + "row"
         for _, element in iterparse(archive.open(parts[tab_id])):
             if element.tag == row_tag:
                 number = int(element.get("r", number + 1))
                 if cells := reader.row(element):
-                    rows[number] = cells
+                    yield number, cells
                 element.clear()
-        return list(rows.items())
 
 
 @dataclass

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import tracemalloc
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -55,6 +56,33 @@ def test_rows_and_cells_keep_their_place():
     assert first_tab_rows(package(data)) == [(5, [None] * 27 + ["1"])]
 
 
+@given(st.lists(st.integers(1, 9), max_size=12), st.integers(0, 12))
+@settings(deadline=None)
+def test_a_tab_that_is_read_twice_gives_the_last_row_of_each_number(numbers, held_cells):
+    data = "".join(f'<row r="{n}"><c><v>{place}</v></c></row>' for place, n in enumerate(numbers))
+    expected = {number: [str(place)] for place, number in enumerate(numbers)}
+    assert sorted(first_tab_rows(package(data), held_cells)) == sorted(expected.items())
+
+
+def test_damage_at_the_end_of_a_large_tab_is_raised_before_its_first_row():
+    # Made up for the test: the last cell refers to shared text that does not exist.
+    payload = package("<row><c><v>1</v></c></row>" * 50 + '<row><c t="s"><v>7</v></c></row>')
+    with pytest.raises(IndexError):
+        first_tab_rows(payload, held_cells=10)
+
+
+def test_a_large_tab_is_not_held_in_memory():
+    n_rows, width = 4_000, 5_000
+    payload = package(f'<row><c t="str"><v>{"x" * width}</v></c></row>' * n_rows)
+    tracemalloc.start()
+    try:
+        n_characters = sum(len(cells[0]) for _, cells in first_tab_rows(payload, held_cells=10))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert n_characters == n_rows * width > 10 * peak
+
+
 def test_dates_of_a_workbook_that_counts_from_1904():
     payload = package('<row><c s="1"><v>1</v></c></row>', settings='<workbookPr date1904="1"/>')
     assert first_tab_rows(payload) == [(1, ["1904-01-02"])]
