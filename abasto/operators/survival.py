@@ -18,14 +18,18 @@ from abasto.session import materialize
 _ROUNDING = 1e-9
 
 
-def kaplan_meier(waits: DataFrame, keys: Sequence[str], length: str, finished: str) -> DataFrame:
+def kaplan_meier(
+    waits: DataFrame, keys: Sequence[str], length: str, finished: str, weight: str | None = None
+) -> DataFrame:
     """One row per group and ``length`` that occurs, with the estimated ``share_waiting`` beyond it.
 
     ``n_finished`` and ``n_unfinished`` count the waits of just that length, and ``n_at_risk`` all
     that are at least as long. An unfinished wait counts only for as long as it has been watched.
     ``std_error`` is Greenwood's. Waits of null or negative length are left out, and a null in
-    ``finished`` is false.
+    ``finished`` is false. A row stands for ``weight`` waits, if that column is named.
     """
+    each = F.col(weight) if weight else F.lit(1)
+    n_waits, n_ends = F.sum(each), F.sum(F.when(F.col(finished), each).otherwise(0))
     group = Window.partitionBy(*keys)
     up_to, from_here = group.orderBy(length), group.orderBy(F.desc(length))
     left_waiting = F.col("n_at_risk") - F.col("n_finished")
@@ -34,9 +38,9 @@ def kaplan_meier(waits: DataFrame, keys: Sequence[str], length: str, finished: s
         waits.where(F.col(length) >= 0)
         .groupBy(*keys, length)
         .agg(
-            F.sum(F.count("*")).over(from_here).alias("n_at_risk"),
-            F.count_if(finished).alias("n_finished"),
-            (F.count("*") - F.count_if(finished)).alias("n_unfinished"),
+            F.sum(n_waits).over(from_here).alias("n_at_risk"),
+            n_ends.alias("n_finished"),
+            (n_waits - n_ends).alias("n_unfinished"),
         )
         .withColumn("share_waiting", F.product(left_waiting / F.col("n_at_risk")).over(up_to))
         .withColumn(
@@ -58,6 +62,81 @@ def chance_to_finish(within: int, keys: Sequence[str], length: str) -> Column:
     return 1 - F.try_divide(F.min("share_waiting").over(ahead), "share_waiting")
 
 
+def expected_ends(
+    curve: DataFrame, keys: Sequence[str], length: str, horizons: Sequence[int]
+) -> DataFrame:
+    """Per group of a curve and each of the ``horizons`` as ``within``, how many open waits end.
+
+    ``expected_done`` adds up the chances of the ``n_open`` waits. ``std_dev`` is the scatter of
+    that number if they end independently and the curve is right. Beyond the longest wait seen, none
+    is expected to end. A group without open waits has no rows.
+    """
+    if not horizons or min(horizons) < 0:
+        raise ValueError("Expected at least one horizon, and no negative one")
+    chances = {f"_chance_{n}": chance_to_finish(n, keys, length) for n in horizons}
+    pairs = ", ".join(f"{n}, _chance_{n}" for n in dict.fromkeys(horizons))
+    return (
+        curve.withColumns(chances)
+        .where("n_unfinished > 0")
+        .selectExpr("*", f"stack({len(chances)}, {pairs}) AS (within, _chance)")
+        .groupBy(*keys, "within")
+        .agg(*_forecast("n_unfinished", "_chance"))
+    )
+
+
+def backtest(
+    waits: DataFrame,
+    keys: Sequence[str],
+    length: str,
+    finished: str,
+    age: Column,
+    within: int,
+    n_origins: int,
+) -> DataFrame:
+    """Forecast as from ``n_origins`` earlier times, ``within`` apart, and compare with what came.
+
+    A wait began ``age`` ago. For each time ``ago`` the waits are cut back to what was known then,
+    so no forecast sees its own outcome. Besides the figures of :func:`expected_ends`, a group gets
+    the ``n_done`` waits that did end, and the mean squared error of their chances as
+    ``brier_score``. ``skill`` is the share of error saved against the best single chance for the
+    whole group, and null if all its waits fared alike.
+    """
+    if within < 1 or n_origins < 1:
+        raise ValueError("within and n_origins must be at least 1")
+    groups = [*keys, "ago"]
+    # Equal waits are counted before they are repeated for each origin.
+    replayed = (
+        waits.where(F.col(length) >= 0)
+        .groupBy(*keys, length, F.col(finished).eqNullSafe(True), age)
+        .count()
+        .toDF(*keys, "_length", "_ended", "_age", "_n")
+        .selectExpr("*", f"explode(sequence({within}, {within * n_origins}, {within})) AS ago")
+        .where("_age >= ago")
+        .groupBy(
+            *groups,
+            F.expr("least(_length, _age - ago) AS _then"),
+            F.expr("_ended AND _length <= _age - ago AS _was_over"),
+            F.expr(f"int(_ended AND _length <= _age - ago + {within}) AS _outcome"),
+        )
+        .agg(F.expr("sum(_n) AS _n"))
+    )
+    replayed = materialize(replayed, "replayed-waits")
+    chances = kaplan_meier(replayed, groups, "_then", "_was_over", "_n").select(
+        *groups, "_then", chance_to_finish(within, groups, "_then").alias("_chance")
+    )
+    flat_error = "n_done / n_open * (1 - n_done / n_open)"
+    return (
+        lookup_join(replayed.where("NOT _was_over"), chances, *groups, "_then", null_safe=True)
+        .groupBy(*groups)
+        .agg(
+            *_forecast("_n", "_chance"),
+            F.expr("sum(_n * _outcome) AS n_done"),
+            F.expr("sum(_n * pow(_outcome - _chance, 2)) / sum(_n) AS brier_score"),
+        )
+        .selectExpr("*", f"1 - try_divide(brier_score, {flat_error}) AS skill")
+    )
+
+
 def log_rank(
     waits: DataFrame, groups: Sequence[str], strata: Sequence[str], length: str, finished: str
 ) -> DataFrame:
@@ -112,3 +191,11 @@ def log_rank(
                 (n_finished - n_expected) / sqrt(variance), NULL) AS z_score""",
         )
     )
+
+
+def _forecast(n_waits: str, chance: str) -> list[Column]:
+    return [
+        F.expr(f"sum({n_waits}) AS n_open"),
+        F.expr(f"sum({n_waits} * {chance}) AS expected_done"),
+        F.expr(f"sqrt(sum({n_waits} * {chance} * (1 - {chance}))) AS std_dev"),
+    ]

@@ -16,7 +16,14 @@ from abasto.functions.rules import APPROVAL_CHAINS
 from abasto.functions.sqltext import literal
 from abasto.operators.hazards import hazard_ratios
 from abasto.operators.lookups import lookup_join
-from abasto.operators.survival import chance_to_finish, kaplan_meier, length_until, log_rank
+from abasto.operators.survival import (
+    backtest,
+    chance_to_finish,
+    expected_ends,
+    kaplan_meier,
+    length_until,
+    log_rank,
+)
 from abasto.plans import lines, prepare
 from abasto.plans.postings import document_state, documents
 from abasto.session import materialize
@@ -88,6 +95,40 @@ def open_wait_outlook(
     return outlook.withColumnRenamed("n_at_risk", "n_as_long")
 
 
+def backlog_forecast(
+    waits: DataFrame, as_of: date, n_weeks: int = 13, by: Sequence[str] = ("line_type",)
+) -> DataFrame:
+    """How many of the waits open on ``as_of`` will have ended by each week's ``until_date``.
+
+    Each wait counts with the chance that its own age leaves it, so a backlog of old lines clears
+    more slowly than a fresh one. Requests that come in later are not part of it.
+    """
+    keys = ["stage", *by]
+    curves = kaplan_meier(waits, keys, "wait_days", "is_finished")
+    ends = expected_ends(curves, keys, "wait_days", range(7, 7 * n_weeks + 1, 7))
+    dated = ends.withColumn("within", F.date_add(F.lit(as_of), "within"))
+    return dated.withColumnRenamed("within", "until_date")
+
+
+def wait_outlook_backtest(
+    waits: DataFrame,
+    as_of: date,
+    horizon_days: int = 30,
+    n_origins: int = 12,
+    by: Sequence[str] = ("line_type",),
+) -> DataFrame:
+    """How well :func:`open_wait_outlook` would have done, had it been ``made_on`` earlier days.
+
+    The days lie ``horizon_days`` apart, and the last outlook ends on ``as_of``. The extracts do not
+    say when a line was deleted or a date keyed in, so they are replayed as they stand now.
+    """
+    age = F.datediff(F.lit(as_of), "since")
+    keys = ["stage", *by]
+    scores = backtest(waits, keys, "wait_days", "is_finished", age, horizon_days, n_origins)
+    dated = scores.withColumn("ago", F.date_sub(F.lit(as_of), "ago"))
+    return dated.withColumnRenamed("ago", "made_on")
+
+
 def wait_factors(waits: DataFrame, factors: Sequence[str] = FACTORS) -> DataFrame:
     """Per stage, how each ``level`` of a ``factor`` changes the daily chance that a wait ends.
 

@@ -160,6 +160,23 @@ def open_wait_outlook(
     return waiting.open_wait_outlook(waiting.line_waits(**tables, as_of=as_of), horizon_days)
 
 
+def backlog_forecast(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, n_weeks: int = 13
+) -> DataFrame:
+    """How much of today's backlog will be ordered and approved by each of the next 13 weeks."""
+    tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
+    return waiting.backlog_forecast(waiting.line_waits(**tables, as_of=as_of), as_of, n_weeks)
+
+
+def wait_outlook_backtest(
+    spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF, horizon_days: int = 30
+) -> DataFrame:
+    """The 30-day outlook as it would have been on twelve earlier days, against what happened."""
+    tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
+    waits = waiting.line_waits(**tables, as_of=as_of)
+    return waiting.wait_outlook_backtest(waits, as_of, horizon_days)
+
+
 def wait_factors(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """How line type, approval chain, weekday and quarter each speed up or slow down a wait."""
     tables = read_tables(spark, folder, "requisitions", "po_lines", "postings")
