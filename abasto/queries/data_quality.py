@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from abasto.extracts import KEYED_EXTRACTS
-from abasto.plans import master_data, orphans, postings, profiling, quality, sketches
-from abasto.session import scratch_folder
+from abasto.plans import master_data, orphans, postings, profiling, quality, recovery, sketches
+from abasto.session import materialize_steps, scratch_folder
 from abasto.sources.tables import read_table, read_tables
 
 _KEYED = tuple(extract.name for extract in KEYED_EXTRACTS)
@@ -91,6 +91,20 @@ def orphan_posting_matches(
     return orphans.match_postings(**tables, output=output).matches
 
 
+def recovered_statuses(
+    spark: SparkSession, folder: str, min_score: float = recovery.BOOKING_SCORE
+) -> DataFrame:
+    """The statuses in the report that change once lost postings are booked on their lines."""
+    tables = read_tables(spark, folder, "postings", "requisitions", "po_lines")
+
+    def changes() -> DataFrame:
+        matches = orphan_posting_matches(spark, folder)
+        mended = recovery.mended_postings(**tables, matches=matches, min_score=min_score)
+        return recovery.recovered_statuses(tables["requisitions"], mended)
+
+    return materialize_steps(spark, "recovered-statuses", changes)
+
+
 def near_dependencies(
     spark: SparkSession, folder: str, max_share: float = profiling.MAX_SHARE
 ) -> DataFrame:
