@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from abasto.functions import codes, write_down
 from abasto.functions.measures import total
 from abasto.functions.sqltext import literal
+from abasto.operators.containment import missing_items
 from abasto.operators.itemsets import closed_itemset_rules
 from abasto.operators.lookups import combine_lookups, lookup_join, union_all
 from abasto.plans import prepare
@@ -22,6 +23,7 @@ SAFETY_FACTOR = 1.65
 CRITICAL_SAFETY_FACTOR = 2.33
 
 MIN_WORK_ORDERS = 3
+MIN_CONFIDENCE = 0.6
 
 
 def replenishment_plan(
@@ -121,14 +123,41 @@ def spare_kits(postings: DataFrame, min_work_orders: int = MIN_WORK_ORDERS) -> D
     """
 
     def kits() -> DataFrame:
-        contents = _charged(postings).selectExpr("work_order AS basket", "material AS item")
-        return closed_itemset_rules(contents, min_work_orders).selectExpr(
+        return closed_itemset_rules(_baskets(postings), min_work_orders).selectExpr(
             "items AS kit", "item AS material", "n_baskets AS n_work_orders", "confidence", "lift"
         )
 
     return materialize_steps(postings.sparkSession, "kits", kits)
 
 
+def missing_kit_parts(
+    postings: DataFrame,
+    stock: DataFrame,
+    min_confidence: float = MIN_CONFIDENCE,
+    min_work_orders: int = MIN_WORK_ORDERS,
+) -> DataFrame:
+    """Each material that a work order lacks although it has the rest of a kit, with its stock.
+
+    The material went with that rest in at least ``min_confidence`` of all jobs, so it may have been
+    forgotten or charged elsewhere. Of several such kits, the row shows the most confident.
+    """
+
+    def gaps() -> DataFrame:
+        contents = materialize(_baskets(postings).distinct(), "baskets")
+        # A rule without exceptions in these very baskets cannot find one.
+        rules = closed_itemset_rules(contents, min_work_orders).where("confidence < 1")
+        lacking = missing_items(contents, rules, min_confidence).toDF(
+            "work_order", "material", "kit", "n_work_orders", "confidence", "lift"
+        )
+        return lookup_join(lacking, free_stock(stock), "material")
+
+    return materialize_steps(postings.sparkSession, "missing-parts", gaps)
+
+
+def _baskets(postings: DataFrame) -> DataFrame:
+    return _charged(postings).selectExpr("work_order AS basket", "material AS item")
+
+
 def _charged(postings: DataFrame) -> DataFrame:
     return prepare.normalized(postings.where(codes.is_numeric_code("work_order")))
 

@@ -87,6 +87,14 @@ def spare_kits(
     return spares.spare_kits(read_table(spark, folder, "postings"), min_work_orders)
 
 
+def missing_kit_parts(
+    spark: SparkSession, folder: str, min_confidence: float = spares.MIN_CONFIDENCE
+) -> DataFrame:
+    """The spares that work orders lack although they have the rest of a kit, with their stock."""
+    tables = read_tables(spark, folder, "postings", "stock")
+    return spares.missing_kit_parts(**tables, min_confidence=min_confidence)
+
+
 def _idle_report(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     tables = read_tables(spark, folder, "idle_stock", "critical_parts")
     return stock.idle_stock_report(**tables, as_of=as_of)
