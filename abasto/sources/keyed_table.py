@@ -64,12 +64,11 @@ class KeyedTable:
 
     def read(self, before: float = math.inf, parts: Sequence[int] | None = None) -> DataFrame:
         """The current rows, or those from just before the upsert numbered ``before``."""
-        paths = self._paths(before)
-        if not paths:
-            raise FileNotFoundError(f"Nothing has been written to {self.root}")
-        snapshot, *changes = paths.values()
-        layers = (self._load(path, parts) for path in changes)
-        return self._merged(self._load_snapshot(snapshot, parts), *layers)
+        return self._merged(*self._layers(before, parts))
+
+    def unmerged(self, parts: Sequence[int] | None = None) -> DataFrame:
+        """The current rows along with some that they replaced, which takes no shuffle to read."""
+        return union_all(self._layers(math.inf, parts))
 
     def snapshot(self, parts: Sequence[int] | None = None) -> DataFrame:
         """The last snapshot alone: cheaper to read, and right for columns that never change."""
@@ -103,6 +102,13 @@ class KeyedTable:
                     store.write_json(self.spark, f"{path}/{_PART_FOLDERS}", holders)
         self._schema = rows.schema
 
+    def _layers(self, before: float, parts: Sequence[int] | None) -> list[DataFrame]:
+        paths = self._paths(before)
+        if not paths:
+            raise FileNotFoundError(f"Nothing has been written to {self.root}")
+        snapshot, *changes = paths.values()
+        return [self._load_snapshot(snapshot, parts), *(self._load(c, parts) for c in changes)]
+
     def _changed_parts(self, changes: Sequence[str], rows: DataFrame) -> list[int] | None:
         if self.part is None:
             return None

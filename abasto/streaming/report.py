@@ -13,17 +13,37 @@ from abasto.plans import lines, postings, prepare, report
 from abasto.plans.report import Extracts, ReportSettings
 from abasto.session import materialize, run_together
 from abasto.sources.keyed_table import KeyedTable, number_block
+from abasto.sources.store import VersionedFolder, publish_dataset, read_published
 from abasto.sources.tables import SCHEMAS
 from abasto.streaming import runner
 
+# A batch of up to this many rows is broadcast, to pick the stored rows that it concerns.
+MAX_BROADCAST_ROWS = 100_000
+
+# The columns that a posting can change: those that it brings, and those that rules work out.
+_POSTED = (*postings.DOCUMENT_FACTS, *WORK_ORDERS.columns)
+_STATUSES = (
+    *("invoice_status", "receipt_status", "accounting_status"),
+    *("commitment", "po_creation_days", "approval_days"),
+)
+# What names a line, and what those rules need to know of it.
+_LINE = ("line_no", "req_no", "order_ref")
+_RULE_INPUTS = (
+    *("line_type", "req_deleted", "po_deleted", "delivery_status", "release_strategy"),
+    *("release_state", "open_qty", "free_qty", "po_no", "req_date", "po_date"),
+)
+
 
 class LiveReport:
     """Starts as the report without any postings, and rewrites only the lines a batch can affect.
 
+    The starting report is written once. Of a changed line, only the columns that postings can
+    change are upserted, and reading lays those over the starting report.
+
     Earlier postings are never read again. What still matters of them is kept in tables: the latest
-    documents per order line, the latest charge per work order, and the same charges by order line.
-    All tables are partitioned by blocks of order or work-order numbers. A batch is mostly about
-    recent numbers, and reads only the partitions that it touches.
+    documents with each changed line, the latest charge per work order, and the same charges by
+    order line. These tables are partitioned by blocks of order or work-order numbers. A batch is
+    mostly about recent numbers, and reads only the partitions that it touches.
 
     ``extracts`` holds the other eight extracts. They and the settings are taken to stand still;
     when they change, start again with a new ``output``.
@@ -41,8 +61,9 @@ class LiveReport:
         self.output = output
         by_order = number_block("substring_index(order_ref, '/', 1)")
         by_job = number_block("work_order")
-        self._report = KeyedTable(spark, f"{output}/report", "req_key", part=by_order)
-        self._documents = KeyedTable(spark, f"{output}/documents", "order_ref", part=by_order)
+        self._starting = VersionedFolder(spark, f"{output}/starting")
+        self._rule_inputs = KeyedTable(spark, f"{output}/rule-inputs", "line_no", part=by_order)
+        self._report = KeyedTable(spark, f"{output}/report", "line_no", part=by_order)
         self._links = KeyedTable(spark, f"{output}/links", "link", part=by_order)
         self._charges = KeyedTable(spark, f"{output}/charges", "work_order", part=by_job)
         self._equipment = KeyedTable(spark, f"{output}/equipment", "work_order", part=by_job)
@@ -52,34 +73,37 @@ class LiveReport:
         report.validate_inputs({**self.extracts, "postings": posting_stream}, self.requester_master)
         if self._report.version() < 0:
             work_orders = prepare.first_per_code(self.extracts["work_orders"], "work_order")
-            parts, _ = run_together(
+            run_together(
                 self.spark,
-                lambda: report.parts_from_extracts(
-                    self.extracts, self.requester_master, self.settings
-                ),
+                self._store_starting_report,
                 lambda: self._equipment.upsert(work_orders.select(*WORK_ORDERS.columns), 0),
             )
-            self._store(report.enriched_lines(parts, self.settings), version=0)
         return runner.start(runner.for_each_batch(posting_stream, self._apply), self.output, every)
 
     def read(self) -> DataFrame:
         """The report over all postings so far."""
-        return report.report_columns(self._report.read())
+        starting = read_published(self.spark, self._starting.root, "lines").drop(*_POSTED)
+        renamed = (f"{status} AS new_{status}" for status in _STATUSES)
+        changes = self._report.read().selectExpr("line_no", *_POSTED, *renamed, "true AS changed")
+        joined = lookup_join(starting, changes, "line_no", null_safe=True)
+        current = joined.withColumns({c: F.expr(f"IF(changed, new_{c}, {c})") for c in _STATUSES})
+        return report.report_columns(prepare.with_published_keys(current))
+
+    def _store_starting_report(self) -> None:
+        # Line numbers differ from one write to the next, so a resumed job keeps those it has.
+        if not self._starting.versions():
+            parts = report.parts_from_extracts(self.extracts, self.requester_master, self.settings)
+            rows = report.enriched_lines(parts, self.settings).drop("req_key", "po_key")
+            numbered = rows.withColumn("line_no", F.monotonically_increasing_id())
+            publish_dataset(numbered, self._starting.root, "lines")
+        starting = read_published(self.spark, self._starting.root, "lines")
+        ordered = starting.where("order_ref IS NOT NULL")
+        self._rule_inputs.upsert(ordered.select(*_RULE_INPUTS, *_LINE), 0)
+        self._store(starting.selectExpr("*", "bigint(NULL) AS posting_row").where("false"), 0)
 
     def _apply(self, batch: DataFrame, batch_no: int) -> None:
-        affected = run_together(
-            self.spark,
-            lambda: self._update_documents(batch, batch_no),
-            lambda: self._update_charges(batch, batch_no),
-        )
-        order_refs = union_all(rows.select("order_ref").dropna() for rows in affected).distinct()
-        self._refresh(materialize(order_refs, "affected-lines"), version=batch_no + 1)
-
-    def _update_documents(self, batch: DataFrame, batch_no: int) -> DataFrame:
-        arrived = postings.documents(batch)
-        rivals = _with_stored_rivals(arrived, self._documents, batch_no)
-        self._documents.upsert(postings.document_state(rivals), batch_no)
-        return arrived
+        recharged = self._update_charges(batch, batch_no).select("order_ref").dropna()
+        self._refresh(union_all([postings.documents(batch), recharged]), version=batch_no + 1)
 
     def _update_charges(self, batch: DataFrame, batch_no: int) -> DataFrame:
         """The result also has the order lines that have just lost their work order."""
@@ -101,24 +125,31 @@ class LiveReport:
         )
         return pairs
 
-    def _refresh(self, order_refs: DataFrame, version: int) -> None:
-        parts = self._report.parts_of(order_refs)
-        stale_lines, state, charges = (
-            rows.join(order_refs, "order_ref", "left_semi")
-            for rows in (
-                self._report.snapshot(parts),
-                self._documents.read(parts=parts),
-                self._links.read(parts=parts).where("order_ref = winner"),
-            )
+    def _refresh(self, arrived: DataFrame, version: int) -> None:
+        """Upsert the lines of the order lines in ``arrived``, which holds their new documents."""
+        parts = self._report.parts_of(arrived)
+        stored = (
+            self._rule_inputs.snapshot(parts),
+            # A document that was once replaced loses again, so it need not be taken out first.
+            self._report.unmerged(parts).withColumnRenamed("posting_row", "src_row"),
+            self._links.read(parts=parts).where("order_ref = winner"),
         )
+        if arrived.count() <= MAX_BROADCAST_ROWS:
+            order_refs = F.broadcast(arrived.select("order_ref"))
+            stored = (rows.join(order_refs, "order_ref", "left_semi") for rows in stored)
+        rule_inputs, earlier, charges = stored
+
+        rivals = [earlier.select(*arrived.columns), arrived.withColumn("is_new", F.lit(True))]
+        state = postings.document_state(union_all(rivals), F.expr("bool_or(is_new) AS is_affected"))
+        affected = state.where("is_affected").withColumnRenamed("src_row", "posting_row")
         links = postings.latest_charge(charges, "order_ref")
-        posted = lines.posted_facts(state, links.select("order_ref", *WORK_ORDERS.columns))
-        outdated = [column for column in posted.columns if column != "order_ref"]
-        joined = lookup_join(stale_lines.drop(*outdated), posted, "order_ref")
+        posted = lines.posted_facts(affected, links.select("order_ref", *WORK_ORDERS.columns))
+        joined = lookup_join(rule_inputs, posted, "order_ref").where("has_posting")
         self._store(report.with_statuses(joined, self.settings.as_of), version)
 
     def _store(self, rows: DataFrame, version: int) -> None:
-        self._report.upsert(rows.selectExpr("order_ref", *report.REPORT_HEADERS), version)
+        kept = rows.select(*_STATUSES, *_POSTED, "last_receipt", "posting_row", *_LINE)
+        self._report.upsert(kept, version)
 
 
 def _with_stored_rivals(rows: DataFrame, table: KeyedTable, batch_no: int) -> DataFrame:

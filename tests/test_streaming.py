@@ -91,6 +91,19 @@ def test_live_report(spark, awkward, rough_run):
     assert_matches_sql(job.read(), awkward, "procurement_report")
 
 
+def test_large_batches_rewrite_only_the_columns_that_postings_change(
+    spark, awkward, rough_run, monkeypatch
+):
+    monkeypatch.setattr("abasto.streaming.report.MAX_BROADCAST_ROWS", -1)
+    known = read_table(spark, awkward, "requester_master")
+    inputs = read_extracts(spark, awkward), known, ReportSettings(AS_OF)
+    job = rough_run(lambda output: LiveReport(*inputs, output), "postings", stop_at="report")
+    assert_matches_sql(job.read(), awkward, "procurement_report")
+    rewritten = spark.read.parquet(f"{job.output}/report/changes", recursiveFileLookup=True)
+    assert "invoice_status" in rewritten.columns
+    assert not {"req_key", "po_key", "description", "supplier"} & set(rewritten.columns)
+
+
 def test_overdue_approvals(spark, tmp_path, rough_run):
     pick = random.Random(1).choice
     dates = [None, *(AS_OF + timedelta(days) for days in range(-50, 10))]
