@@ -49,6 +49,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Spark does not cut files finer than this, by default.
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_PACKED_TASK_BYTES = 32 << 20
 
 _steps_folder: ContextVar[str | None] = ContextVar("steps_folder", default=None)
 
@@ -147,8 +148,14 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
 def is_small(scan: DataFrame) -> bool:
     """Whether the files behind ``scan`` are too small to give each core a split."""
-    n_bytes = scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return n_bytes < scan.sparkSession.sparkContext.defaultParallelism * _SMALLEST_SPLIT_BYTES
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return _size_of(scan) < n_cores * _SMALLEST_SPLIT_BYTES
+
+
+def packed(scan: DataFrame) -> DataFrame:
+    """A scan whose number of tasks follows its bytes, however many small files hold them."""
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.coalesce(max(n_cores, _size_of(scan) // _PACKED_TASK_BYTES))
 
 
 def spread_if_small(scan: DataFrame, *keys: str) -> DataFrame:
@@ -176,5 +183,9 @@ def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+def _size_of(scan: DataFrame) -> int:
+    return scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"

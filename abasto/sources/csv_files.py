@@ -13,7 +13,7 @@ from abasto.extracts import EXTRACT_NAMES, Extract
 from abasto.functions.sqltext import literal
 from abasto.operators.casting import cast_columns
 from abasto.operators.lookups import lookup_join, union_all
-from abasto.session import materialize, spread, spread_if_small
+from abasto.session import materialize, packed, spread, spread_if_small
 
 IS_CSV = r"file_name RLIKE r'(?i)\.csv\z'"
 
@@ -67,12 +67,13 @@ def read_folders(spark: SparkSession, paths: Mapping[str, str], names: str = "*"
     if not paths or not set(paths) <= set(EXTRACT_NAMES):
         raise ValueError(f"Expected paths for some of {EXTRACT_NAMES}, got {tuple(paths)}")
     scans = {kind: _raw_records(spark, str(path), names) for kind, path in paths.items()}
-    listing = [(kind, name) for kind, scan in scans.items() for name in sorted(scan.inputFiles())]
+    listing = [(kind, name) for kind, scan in scans.items() for name in _file_names(scan)]
     files = spark.createDataFrame(
         [(number, *file) for number, file in enumerate(listing, 1)],
         "file_id bigint, kind string, file_name string",
     )
-    lines = union_all(scan.withColumn("kind", F.lit(kind)) for kind, scan in scans.items())
+    files = materialize(files, "csv-listing")
+    lines = union_all(packed(scan).withColumn("kind", F.lit(kind)) for kind, scan in scans.items())
     # One task reads a whole file, so its records get consecutive places.
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     lines = materialize(placed, "csv-lines", "kind")
@@ -149,6 +150,13 @@ def _raw_records(spark: SparkSession, path: str, names: str) -> DataFrame:
     )
 
 
+def _file_names(scan: DataFrame) -> list[str]:
+    """The sorted URIs of a scan's files, in one call where ``inputFiles`` makes one per file."""
+    strings = scan.sparkSession._jvm.org.apache.hadoop.util.StringUtils
+    names = strings.join("\n", scan._jdf.inputFiles())
+    return sorted(names.split("\n")) if names else []
+
+
 def _with_fields(records: DataFrame) -> DataFrame:
     fields = f"regexp_extract_all(concat(record, ','), {literal(f'({_FIELD}),')})"
     unquoted = """IF(field LIKE '"%"',
