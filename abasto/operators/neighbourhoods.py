@@ -1,22 +1,27 @@
 """Candidate pairs for record linkage, by sorted neighbourhoods (Hernández and Stolfo, 1995).
 
 Records meet targets that share a block, such as an amount and a material. A plain join would make
-all pairs of a crowded block. Here both sides are sorted together across the cluster, and a record
-meets the targets of its block that lie next to it. The work is linear however large a block is,
-and a block with few targets is still met in full.
+all pairs of a crowded block. Here both sides are sorted together, a crowded block across the whole
+cluster, and a record meets the targets of its block that lie next to it. The work is linear however
+large a block is, and a block with few targets is still met in full.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from abasto.operators.lookups import lookup_join, union_all
 from abasto.operators.ordering import scan_in_order
 from abasto.session import materialize
 
+# A block of about this many rows is not left to one task. The pairs are the same either way.
+CROWDED_ROWS = 1 << 16
+# Block sizes are estimated from one row in this many.
+_SIZING_STEP = 256
+
 
 def neighbouring_pairs(
     records: DataFrame, targets: DataFrame, blocks: Sequence[Sequence[str]], order: str, reach: int
@@ -35,8 +40,35 @@ def neighbouring_pairs(
     )
     both = union_all(side.drop("id") for side in sides)
     in_turn = [order, F.desc("is_target"), "target_id", "record_id"]
+    sizes = both.where(f"pmod(xxhash64(record_id, target_id), {_SIZING_STEP}) = 0").groupBy("block")
+    crowded = sizes.count().where(F.col("count") * _SIZING_STEP >= CROWDED_ROWS).select("block")
+    # There is at most one for every CROWDED_ROWS rows.
+    crowded = materialize(crowded, "crowded-blocks")
+    if crowded.isEmpty():
+        return _pairs_within_tasks(both, in_turn, reach)
+    small, large = (both.join(F.broadcast(crowded), "block", how) for how in ("anti", "semi"))
+    pairs = _pairs_within_tasks(small, in_turn, reach)
+    return pairs.union(_pairs_across_tasks(large, in_turn, reach))
+
+
+def _pairs_within_tasks(both: DataFrame, in_turn: Sequence[Column | str], reach: int) -> DataFrame:
+    """The pairs of blocks that fit into a task, for a single shuffle."""
+    block = Window.partitionBy("block")
+    so_far = block.orderBy(*in_turn).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nearby = block.orderBy("place").rangeBetween(1 - int(reach), int(reach))
+    return (
+        both.withColumn("place", F.sum("is_target").over(so_far))
+        .withColumn("targets", F.collect_list("target_id").over(nearby))
+        .where("is_target = 0")
+        .selectExpr("record_id", "explode(targets) AS target_id")
+    )
+
+
+def _pairs_across_tasks(both: DataFrame, in_turn: Sequence[Column | str], reach: int) -> DataFrame:
+    """The pairs of blocks of any size."""
     placed = scan_in_order(both, ["block"], in_turn, running={"place": "is_target"})
-    placed = materialize(placed.drop(order), "neighbourhoods", "is_target")
+    placed = placed.select("block", "record_id", "target_id", "place", "is_target")
+    placed = materialize(placed, "neighbourhoods", "is_target")
 
     # Targets are looked up by pages, of which a neighbourhood touches two at most.
     page_size = 2 * int(reach)

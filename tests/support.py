@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -72,6 +73,14 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def shuffles_of(rows: DataFrame) -> list[tuple[str, list[str]]]:
+    """How each planned shuffle partitions its rows, and the columns that it carries."""
+    explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
+    plan = explain(rows._jdf.queryExecution(), "formatted")
+    found = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)\nArguments: (.*)", plan)
+    return [(keys, re.findall(r"(\w+)#\d+", columns)) for columns, keys in found]
+
+
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:
     def sortable(value):
         if isinstance(value, (list, tuple)):
