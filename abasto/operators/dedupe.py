@@ -15,18 +15,27 @@ from abasto.functions.sqltext import quoted
 
 
 def first_per_key(
-    rows: DataFrame, keys: Sequence[str], *aggregates: Column, order: str = "src_row"
+    rows: DataFrame,
+    keys: Sequence[str],
+    *aggregates: Column,
+    order: str = "src_row",
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """The row with the smallest ``order``, which must be unique and never null.
 
-    Columns are picked one by one, so those that nobody reads later are pruned from the scan.
-    ``aggregates`` are computed over all rows of the key.
+    Columns are picked one by one, so those that nobody reads later are pruned from the scan. Each
+    takes a copy of ``order`` through the shuffle; those named ``together`` share one, and are all
+    read. ``aggregates`` are computed over all rows of the key.
     """
-    picks = [
-        F.expr(f"min_by({quoted(column)}, {quoted(order)}) AS {quoted(column)}")
-        for column in rows.columns
-        if column not in keys
-    ]
+    content = [column for column in rows.columns if column not in keys]
+    shared = ", ".join(quoted(column) for column in content if column in together)
+
+    def pick(column: str) -> str:
+        if column in together:
+            return f"min_by(struct({shared}), {quoted(order)}).{quoted(column)}"
+        return f"min_by({quoted(column)}, {quoted(order)})"
+
+    picks = [F.expr(f"{pick(column)} AS {quoted(column)}") for column in content]
     return rows.groupBy(*keys).agg(*picks, *aggregates)
 
 

@@ -110,14 +110,20 @@ def link_records(
     chance that the link is right; equally likely targets share it, and the smallest id is named.
     """
     n_targets = max(targets.count(), 1)
+    whole_records, whole_targets = _whole(records, "record"), _whole(targets, "target")
+    # A record meets all its candidates as one list, so pairs are not shuffled to find it.
+    listed = pairs.groupBy("record_id").agg(F.expr("collect_set(target_id) AS target_ids"))
+    described = listed.join(whole_records, "record_id", "left").selectExpr(
+        "record_id", "record", "explode(target_ids) AS target_id"
+    )
     candidates = (
-        _compared(pairs.distinct(), records, targets, comparisons)
+        _compared(lookup_join(described, whole_targets, "target_id"), comparisons)
         .groupBy("record_id", "stratum")
         .agg(F.expr("sort_array(collect_list(struct(pattern, target_id))) AS own"))
         .selectExpr("record_id", "stratum", "own.pattern", "own.target_id")
         .withColumnsRenamed({"pattern": "patterns", "target_id": "target_ids"})
     )
-    at_random = _compared(_random_pairs(records, targets, n_targets), records, targets, comparisons)
+    at_random = _compared(_random_pairs(whole_records, whole_targets, n_targets), comparisons)
     candidates, by_chance = run_together(
         records.sparkSession,
         lambda: materialize(candidates, "candidates"),
@@ -167,25 +173,24 @@ def _fitted(model: LinkModel, cases: DataFrame, max_iterations: int, tolerance:
     return model
 
 
-def _compared(
-    pairs: DataFrame, records: DataFrame, targets: DataFrame, comparisons: Sequence[Comparison]
-) -> DataFrame:
+def _whole(rows: DataFrame, side: str) -> DataFrame:
+    return rows.selectExpr(f"id AS {side}_id", f"struct(*) AS {side}")
+
+
+def _compared(pairs: DataFrame, comparisons: Sequence[Comparison]) -> DataFrame:
     """Add each pair's ``stratum`` and ``pattern``: all its levels as the digits of one number."""
     pattern = "0"
     for comparison, base in zip(comparisons, _bases(comparisons)):
         pattern = f"({pattern}) * {base} + coalesce({comparison.level}, {base - 1})"
-    for side, rows in (("record", records), ("target", targets)):
-        whole = rows.selectExpr(f"id AS {side}_id", f"struct(*) AS {side}")
-        pairs = lookup_join(pairs, whole, f"{side}_id")
-    return pairs.selectExpr("record_id", "target_id", "record.stratum", f"{pattern} AS pattern")
+    return pairs.selectExpr("*", "record.stratum", f"{pattern} AS pattern")
 
 
 def _random_pairs(records: DataFrame, targets: DataFrame, n_targets: int) -> DataFrame:
     """Most records, each with one target that a hash picks."""
-    by_lot = targets.groupBy(F.expr(f"pmod(xxhash64(0, id), {n_targets}) AS lot")).agg(
-        F.expr("min_by(id, xxhash64(1, id)) AS target_id")
+    by_lot = targets.groupBy(F.expr(f"pmod(xxhash64(0, target_id), {n_targets}) AS lot")).agg(
+        F.expr("min_by(target, xxhash64(1, target_id)) AS target")
     )
-    drawing = records.selectExpr("id AS record_id", f"pmod(xxhash64(2, id), {n_targets}) AS lot")
+    drawing = records.selectExpr("record", f"pmod(xxhash64(2, record_id), {n_targets}) AS lot")
     return drawing.join(by_lot, "lot").drop("lot")
 
 

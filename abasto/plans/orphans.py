@@ -13,6 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from abasto.functions.sqltext import quoted
 from abasto.operators.linkage import Comparison, LinkModel, banded, equality, link_records
 from abasto.operators.lookups import lookup_join
 from abasto.operators.neighbourhoods import neighbouring_pairs
@@ -42,6 +43,8 @@ COMPARISONS = (
 # A service has no material, and that is as telling as having one. A reversal has the value negated.
 _SHARED_EVIDENCE = ("coalesce(material, '') AS article", "po_item", "trim(requester) AS requester")
 
+_SHOWN = (*prepare.ORDER_KEY, "requester", "supplier", "po_date", "net_price")
+
 
 class PostingMatches(NamedTuple):
     """The stored results of :func:`match_postings`."""
@@ -64,7 +67,8 @@ def match_postings(
 
     ``quality`` has the shares of intact postings that got their own line, another, or none.
     """
-    lines = materialize(prepare.order_lines(po_lines), "order-lines")
+    lines = prepare.order_lines(po_lines, ("src_row", "po_deletion_flag", *_SHOWN))
+    lines = materialize(lines.select("order_ref", "src_row", "po_deleted", *_SHOWN), "order-lines")
     described = materialize(_described(postings, lines), "posting-evidence")
     records = materialize(described.selectExpr("record_id AS id", "record.*").distinct(), "records")
     targets = lines.selectExpr(
@@ -78,7 +82,8 @@ def match_postings(
     pairs = neighbouring_pairs(records, targets, BLOCKS, "day", reach)
     links, model = link_records(records, targets, pairs, COMPARISONS, n_strata=2)
     credible = links.where(F.col("score") > min_score).withColumnRenamed("target_id", "order_row")
-    matches = lookup_join(described, materialize(credible, "links"), "record_id").selectExpr(
+    credible = materialize(credible, "links")
+    matches = lookup_join(described, credible, "record_id").selectExpr(
         "src_row", "own_row IS NULL AS is_orphan", "order_row", "score", "own_row"
     )
 
@@ -87,7 +92,7 @@ def match_postings(
         matches = write_dataset(matches, f"{path}/matches")
         review, quality = run_together(
             spark,
-            lambda: write_dataset(_for_review(matches, postings, lines), f"{path}/review"),
+            lambda: write_dataset(_for_review(described, credible, lines), f"{path}/review"),
             lambda: _quality(matches),
         )
         write_json(spark, f"{path}/quality.json", {**quality, "weights_in_bits": model.weights()})
@@ -100,6 +105,7 @@ def _described(postings: DataFrame, lines: DataFrame) -> DataFrame:
 
     Many postings share a record, so a blanket order is compared once and has one vote in the fit.
     An order number that leads nowhere is a stratum of its own: most often its line is just gone.
+    An ``orphan`` is also kept as it was extracted, so that the review need not search for it.
     """
     own_rows = lines.selectExpr("order_ref", "src_row AS own_row")
     first_document = "coalesce(receipt_date, date(entered_at), posting_date, invoice_date)"
@@ -111,20 +117,24 @@ def _described(postings: DataFrame, lines: DataFrame) -> DataFrame:
         "approval_date IS NOT NULL AS is_approved",
         "int(own_row IS NULL AND po_no IS NOT NULL) AS stratum",
     )
-    return lookup_join(prepare.keyed(postings), own_rows, "order_ref").selectExpr(
+    respelled = {c: f"extracted_{c}" for c in (*prepare.CODE_COLUMNS, "requester")}
+    originals = {respelled[c]: F.col(c) for c in postings.columns if c in respelled}
+    extracted = ", ".join(f"{quoted(respelled.get(c, c))} AS {quoted(c)}" for c in postings.columns)
+    keyed = prepare.keyed(postings.withColumns(originals))
+    return lookup_join(keyed, own_rows, "order_ref").selectExpr(
         "src_row",
         "own_row",
+        f"IF(own_row IS NULL, struct({extracted}), NULL) AS orphan",
         f"struct({', '.join(evidence)}) AS record",
         "unhex(md5(to_json(record))) AS record_id",
     )
 
 
-def _for_review(matches: DataFrame, postings: DataFrame, lines: DataFrame) -> DataFrame:
+def _for_review(described: DataFrame, links: DataFrame, lines: DataFrame) -> DataFrame:
     """Each orphan as it was extracted, next to the line proposed for it, if any."""
-    shown = (*prepare.ORDER_KEY, "requester", "supplier", "po_date", "net_price")
-    proposed = lines.selectExpr("src_row AS order_row", *(f"{c} AS line_{c}" for c in shown))
-    orphans = matches.where("is_orphan").select("src_row", "order_row", "score")
-    return lookup_join(postings.join(orphans, "src_row"), proposed, "order_row")
+    proposed = lines.selectExpr("src_row AS order_row", *(f"{c} AS line_{c}" for c in _SHOWN))
+    orphans = lookup_join(described.where("own_row IS NULL"), links, "record_id")
+    return lookup_join(orphans.select("orphan.*", "order_row", "score"), proposed, "order_row")
 
 
 def _quality(matches: DataFrame) -> dict[str, float | None]:

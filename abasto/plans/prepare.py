@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,15 +34,21 @@ def with_published_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**keys, "po_key": codes.po_key(_order_item(rows))})
 
 
-def requisition_lines(requisitions: DataFrame) -> DataFrame:
+def requisition_lines(requisitions: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
     """The first row of each requested item, labelled, with the number of rows it had.
 
-    This is the grain of the report. Deleted lines stay.
+    This is the grain of the report. Deleted lines stay. Naming the columns that are sure to be
+    ``needed`` makes the shuffle smaller, and does not change the result.
     """
-    lines = first_per_key(normalized(requisitions), REQUISITIONS.key, F.expr("count(*) AS n_rows"))
+    n_rows = F.expr("count(*) AS n_rows")
+    lines = first_per_key(normalized(requisitions), REQUISITIONS.key, n_rows, together=needed)
+    return with_line_labels(lines.withColumn("requester", F.upper("requester")))
+
+
+def with_line_labels(lines: DataFrame) -> DataFrame:
+    """Add ``line_type``, ``req_deleted`` and ``order_ref`` to normalized requisition rows."""
     return lines.withColumns(
         {
-            "requester": F.upper("requester"),
             "line_type": rules.line_type(),
             "req_deleted": rules.req_deleted(),
             "order_ref": codes.order_ref("req_po_item"),
@@ -48,10 +56,13 @@ def requisition_lines(requisitions: DataFrame) -> DataFrame:
     )
 
 
-def order_lines(po_lines: DataFrame) -> DataFrame:
-    """The first row of each order line, labelled. Rows without an order number are left out."""
-    first = first_per_key(keyed(po_lines.where("po_no IS NOT NULL")), ["order_ref"])
-    return with_order_labels(first)
+def order_lines(po_lines: DataFrame, needed: Sequence[str] = ()) -> DataFrame:
+    """The first row of each order line, labelled. Rows without an order number are left out.
+
+    ``needed`` is as in :func:`requisition_lines`.
+    """
+    numbered = keyed(po_lines.where("po_no IS NOT NULL"))
+    return with_order_labels(first_per_key(numbered, ["order_ref"], together=needed))
 
 
 def live_order_lines(po_lines: DataFrame) -> DataFrame:
