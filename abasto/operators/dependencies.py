@@ -99,24 +99,33 @@ def exceptions_to(rows: DataFrame, dependencies: Sequence[Dependency], row_id: s
     def as_text(names: Sequence[str]) -> Column:
         return F.array(*(F.col(quoted(name)).cast("string") for name in names))
 
+    # Rows carry only a rule's number through the shuffles.
+    rules = [(given, dependent) for given, dependent, *_ in dependencies if dependent is not None]
     statements = (
-        F.struct(F.lit(given), F.lit(dependent), as_text(given), as_text([dependent])[0])
-        for given, dependent, *_ in dependencies
-        if dependent is not None
+        F.struct(F.lit(number), as_text(given), as_text([dependent])[0])
+        for number, (given, dependent) in enumerate(rules)
     )
-    fields = "determinant array<string>, dependent string, given array<string>, found string"
+    fields = "rule int, given array<string>, found string"
     stated = rows.select(row_id, F.inline(F.array(*statements).cast(f"array<struct<{fields}>>")))
-    group = ("determinant", "dependent", "given")
     commonest = "min(struct(-n, found IS NULL, found)).found"
     usual = (
-        stated.groupBy(*group, "found")
+        stated.groupBy("rule", "given", "found")
         .agg(F.expr("count(*) AS n"))
-        .groupBy(*group)
+        .groupBy("rule", "given")
         .agg(F.expr(f"{commonest} AS usual"), F.expr("count(*) AS n"))
         .where("n > 1")
     )
-    compared = lookup_join(stated, usual, *group)
-    return compared.where("n IS NOT NULL AND NOT found <=> usual").drop("given", "n")
+    # Few groups disagree. Stored, they are known to be few, and rows need not move to meet them.
+    compared = lookup_join(stated, materialize(usual, "usual-values"), "rule", "given")
+    determinants = F.lit([list(given) for given, _ in rules]).cast("array<array<string>>")
+    dependents = F.lit([dependent for _, dependent in rules]).cast("array<string>")
+    return compared.where("n IS NOT NULL AND NOT found <=> usual").select(
+        row_id,
+        F.get(determinants, "rule").alias("determinant"),
+        F.get(dependents, "rule").alias("dependent"),
+        "found",
+        "usual",
+    )
 
 
 def _candidates(n_columns: int, size: int, holding: Collection[_Candidate]) -> list[_Candidate]:

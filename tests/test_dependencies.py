@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from abasto.operators.dependencies import Dependency, exceptions_to, near_dependencies
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, rows_of, shuffles_of
 
 COLUMNS = ["site", "po", "item", "seller", "a.b", "total", "noise"]
 SCHEMA = ", ".join(f"`{name}` int" for name in COLUMNS)
@@ -67,3 +67,10 @@ def test_exceptions_name_the_usual_value(spark):
         (10, "c", None),
     ]
     assert exceptions_to(rows, [], "id").isEmpty()
+
+
+def test_rows_are_not_shuffled_to_meet_the_few_groups_that_disagree(spark):
+    rows = spark.range(3000).selectExpr("id", "id div 3 AS po", "IF(id = 7, 'y', 'x') AS seller")
+    found = exceptions_to(rows, [Dependency(["po"], "seller", 3000, 2000, 1)], "id")
+    assert shuffles_of(found) == []
+    assert rows_of(found) == [(7, ["po"], "seller", "y", "x")]
