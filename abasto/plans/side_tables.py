@@ -64,11 +64,12 @@ def side_tables(
         corrected = requesters.with_corrected_requester(spelled, matches)
         return prepare.with_published_keys(corrected.select("row.*", "requester_corrected"))
 
+    requisitions, po_lines = extracts["requisitions"], extracts["po_lines"]
     return {
-        "ME5A": purchasing(prepare.requisition_lines(extracts["requisitions"])),
+        "ME5A": purchasing(prepare.requisition_lines(requisitions, requisitions.columns)),
         "ZMM621_fechaAprobacion": purchasing(prepare.normalized(extracts["postings"])),
         "IW38": prepare.normalized(extracts["work_orders"]),
-        "ME2N_OC": purchasing(prepare.order_lines(extracts["po_lines"])),
+        "ME2N_OC": purchasing(prepare.order_lines(po_lines, po_lines.columns)),
         "ZMB52": stock.stock_by_material(extracts["stock"]),
         "MCBE": prepare.normalized(extracts["movements"]),
         IDLE_REPORT: stock.idle_stock_report(
@@ -84,11 +85,12 @@ def side_tables(
 def reduced_from(written: Mapping[str, DataFrame]) -> Reduced:
     """What the report needs of the three large extracts, without reading them again."""
     added = ("requester_corrected", "req_key", "po_key")
-    latest = union_all([written["ZMM621_OCompras"], written["ZMM621_HES_HEM"]])
+    latest = postings.documents(written["ZMM621_OCompras"]).drop("last_receipt")
+    receipts = postings.documents(written["ZMM621_HES_HEM"]).select("order_ref", "last_receipt")
     return Reduced(
         prepare.keyed(written["ME5A"].drop(*added)),
         prepare.keyed(written["ME2N_OC"]),
-        postings.document_state(postings.documents(latest)),
+        latest.join(receipts, "order_ref", "left"),
         postings.charges(written["ZMM621_OMant"]),
     )
 

@@ -15,7 +15,7 @@ from contextlib import contextmanager
 from functools import partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from abasto.session import hadoop_path, run_together
@@ -23,6 +23,7 @@ from abasto.session import hadoop_path, run_together
 PART = "part"
 
 _MARKER = "_COMPLETE"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 class VersionedFolder:
@@ -87,13 +88,13 @@ def publish_dataset(rows: DataFrame, output: str, dataset: str) -> DataFrame:
 
 def write_dataset(rows: DataFrame, path: str) -> DataFrame:
     """Write Parquet to a path that does not exist yet, and return it as read back."""
-    rows.write.parquet(path)
+    _writer(rows).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_parts(rows: DataFrame, path: str, part: Column) -> None:
     """Write Parquet partitioned by an integer with few values; a large part gets several files."""
-    rows.withColumn(PART, part).hint("rebalance", PART).write.partitionBy(PART).parquet(path)
+    _writer(rows.withColumn(PART, part).hint("rebalance", PART)).partitionBy(PART).parquet(path)
 
 
 def parts_of(rows: DataFrame, part: Column) -> list[int]:
@@ -136,3 +137,8 @@ def read_json(spark: SparkSession, path: str) -> dict[str, Any] | None:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def _writer(rows: DataFrame) -> DataFrameWriter:
+    """Zstandard, unless the session names a codec: Snappy leaves hashed keys at their full size."""
+    return rows.write.option("compression", rows.sparkSession.conf.get(_CODEC, None) or "zstd")
