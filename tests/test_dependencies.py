@@ -6,6 +6,7 @@ from random import Random
 
 import pytest
 
+from abasto.operators import dependencies
 from abasto.operators.dependencies import Dependency, exceptions_to, near_dependencies
 from tests.support import frame, in_order, rows_of, shuffles_of
 
@@ -54,6 +55,22 @@ def test_matches_trying_every_dependency(spark, max_share):
         assert all(rule in [own[:2] for own in found] for rule in planted)
 
 
+@pytest.mark.parametrize("n_tasks", [1, 8])
+def test_tasks_refute_most_candidates_before_any_shuffle(spark, monkeypatch, n_tasks):
+    shuffled, count = set(), dependencies._count_exceptions
+
+    def recording_count(hashed, n_columns, candidates, *others):
+        shuffled.update(candidates)
+        return count(hashed, n_columns, candidates, *others)
+
+    monkeypatch.setattr(dependencies, "_count_exceptions", recording_count)
+    monkeypatch.setattr(dependencies, "CROWDED_ROWS", 20)
+    rows = frame(spark, SCHEMA, planted_rows()).repartition(n_tasks)
+    found = near_dependencies(rows, COLUMNS, 0.03)
+    assert in_order(found) == in_order(plain_dependencies(planted_rows(), 0.03))
+    assert len(shuffled) <= 3 * len(found)
+
+
 def test_exceptions_name_the_usual_value(spark):
     sellers = {1: ["x", "x", "y", None], None: ["z", None], 2: ["b", "a"], 3: [None, None, "c"]}
     pairs = [(po, seller) for po, own in sellers.items() for seller in own]
