@@ -27,10 +27,15 @@ def numeric_code(column: str) -> Column:
     return F.when(is_numeric_code(column), F.expr(_unpadded(quoted(column))))
 
 
-def hash_key(*columns: str) -> Column:
-    """SHA-256 of the values as a JSON array, so (12, 310) and (123, 10) get different keys."""
+def key_text(*columns: str) -> Column:
+    """The values as a JSON array, so (12, 310) and (123, 10) get different texts."""
     parts = ", ".join(f"CAST({quoted(column)} AS string)" for column in columns)
-    return F.expr(f"sha2(to_json(array({parts})), 256)")
+    return F.expr(f"to_json(array({parts}))")
+
+
+def hash_key(*columns: str) -> Column:
+    """SHA-256 of :func:`key_text`."""
+    return F.sha2(key_text(*columns), 256)
 
 
 def req_key() -> Column:

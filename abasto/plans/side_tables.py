@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from abasto import extracts as erp
+from abasto.functions import codes
 from abasto.functions.sqltext import literal
 from abasto.operators.lookups import union_all
 from abasto.plans import postings, prepare, requesters, stock
@@ -112,30 +113,51 @@ def export_side_tables_csv(tables: Mapping[str, DataFrame], output: str) -> dict
 
 
 def control_totals(exported: Mapping[str, DataFrame]) -> DataFrame:
-    """Per table and header: records, filled fields, distinct values, and the sum of an amount."""
+    """Per table and header: records, filled fields, distinct values, and the sum of an amount.
+
+    Each distinct value is shuffled with just its column's number and its count. Names and amounts
+    are worked out afterwards.
+    """
+    fields = [(name, *field) for name, rows in exported.items() for field in rows.dtypes]
 
     def cells(name: str, rows: DataFrame) -> DataFrame:
-        triples = ", ".join(
-            f"{literal(SIDE_TABLE_HEADERS[name][column])}, string({column}), "
-            f"CAST({column if kind.startswith('decimal') else 'NULL'} AS decimal(38,3))"
-            for column, kind in rows.dtypes
-        )
+        pairs = [f"{n}, string({field[1]})" for n, field in enumerate(fields) if field[0] == name]
+        counted = rows.withColumns({**_short_keys(rows), "n": F.lit(1)})
         even_if_empty = rows.sparkSession.sql("SELECT 0 AS n")
-        return union_all([rows.withColumn("n", F.lit(1)), even_if_empty]).selectExpr(
-            f"{literal(name)} AS dataset",
-            f"stack({len(rows.columns)}, {triples}) AS (header, value, amount)",
-            "n",
+        return union_all([counted, even_if_empty]).selectExpr(
+            f"stack({len(pairs)}, {', '.join(pairs)}) AS (field, value)", "n"
         )
 
+    datasets = literal([name for name, _, _ in fields])
+    headers = literal([SIDE_TABLE_HEADERS[name][column] for name, column, _ in fields])
+    is_amount = literal([kind.startswith("decimal") for _, _, kind in fields])
     return (
         union_all(cells(name, rows) for name, rows in exported.items())
-        .groupBy("dataset", "header", "value")
-        .agg(F.expr("sum(n) AS n"), F.expr("sum(amount) AS amount"))
-        .groupBy("dataset", "header")
+        .groupBy("field", "value")
+        .agg(F.expr("sum(n) AS n"))
+        .groupBy("field")
         .agg(
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(IF(value IS NULL, 0, n)) AS n_filled"),
             F.expr("count(value) AS n_distinct"),
-            F.expr("sum(amount) AS total"),
+            F.expr(f"sum(n * CAST(IF({is_amount}[field], value, NULL) AS decimal(38,3))) AS total"),
         )
+        .selectExpr(f"{datasets}[field] AS dataset", f"{headers}[field] AS header", "*")
+        .drop("field")
     )
+
+
+def _short_keys(rows: DataFrame) -> dict[str, Column]:
+    """Short texts that are equal exactly where the hashed keys are.
+
+    A key that is the hash of its row's fields gives way to those. Any other stays, with a mark.
+    """
+    item = "req_po_item" if "req_po_item" in rows.columns else "po_item"
+    sources = {"req_key": ("req_no", "material", "req_item"), "po_key": ("po_no", "material", item)}
+    return {
+        key: F.when(F.col(key) == codes.hash_key(*columns), codes.key_text(*columns)).otherwise(
+            F.concat(F.lit("#"), key)
+        )
+        for key, columns in sources.items()
+        if {key, *columns} <= set(rows.columns)
+    }
