@@ -27,6 +27,7 @@ ORDER_FACTS = (
     "net_price",
     "currency",
 )
+ORDER_COLUMNS = ("po_deletion_flag", *ORDER_FACTS)
 STOCK_FACTS = (
     "free_qty",
     "last_issue",

@@ -10,7 +10,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from abasto.extracts import EXTRACTS
+from abasto.extracts import EXTRACTS, REQUISITIONS
 from abasto.functions import rules
 from abasto.functions.write_down import STANDARD_POLICY, WriteDownPolicy
 from abasto.operators import checks
@@ -89,6 +89,7 @@ FIRST_STAGE = "before_unit_prices"
 JOINED_STAGE = "before_rules"
 
 _JOIN_KEYS = {*prepare.ORDER_KEY, *prepare.CODE_COLUMNS, "req_po_item"}
+_LINE_COLUMNS = ("src_row", *REQUISITIONS.columns)
 
 Extracts = Mapping[str, DataFrame]
 Hook = Callable[[DataFrame, str], DataFrame]
@@ -161,8 +162,8 @@ def parts_from_extracts(
 ) -> ReportParts:
     """Reduce the extracts and store the report's parts. Each extract is deduplicated once."""
     reduced = Reduced(
-        prepare.requisition_lines(extracts["requisitions"]),
-        prepare.order_lines(extracts["po_lines"]),
+        prepare.requisition_lines(extracts["requisitions"], _LINE_COLUMNS),
+        prepare.order_lines(extracts["po_lines"], lines.ORDER_COLUMNS),
         postings.document_state(postings.documents(extracts["postings"])),
         postings.latest_charge(postings.charges(extracts["postings"]), "work_order"),
     )

@@ -15,7 +15,7 @@ from abasto.queries import cleaning, line_facts
 from abasto.sources.tables import read_extracts, read_table
 from abasto.streaming.receipts import OrderReceipts
 from abasto.streaming.runner import read_stream
-from tests.support import AS_OF, assert_same_rows, plan_of, settings, table, write_table
+from tests.support import AS_OF, assert_same_rows, plan_of, settings, shuffles_of, table, write_table
 
 # Spark's size limits scaled down to the sample, at its default skew factor. As on a cluster, there
 # are enough partitions for a hot one to stand out even though its rows compress well.
@@ -114,6 +114,20 @@ def test_rows_are_reduced_before_the_only_shuffle(spark, sample, query):
     assert "partial_min" in before_shuffle and "Window" not in after_shuffle
 
 
+def test_the_report_shuffles_a_row_s_position_once_and_not_once_per_column(spark, awkward):
+    shuffles = []
+
+    def plan_only(rows, label):
+        shuffles.extend(shuffles_of(rows))
+        return rows
+
+    known = read_table(spark, awkward, "requester_master")
+    inputs = read_extracts(spark, awkward), known, report.ReportSettings(AS_OF)
+    report.parts_from_extracts(*inputs, store=plan_only)
+    large = [own for keys, own in shuffles if "req_no" in keys or "order_ref" in keys]
+    assert max(own.count("extremumOrdering") for own in large) == 1
+
+
 def test_scans_read_only_the_columns_and_rows_that_are_needed(spark, sample):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(line_facts.pending_approver(spark, sample))
