@@ -22,7 +22,7 @@ _JOIN_KEYS = {
     "po_month": "po_date",
     "description": "description",
 }
-_KEY_COLUMNS = {"src_row", "order_ref", "requester", "material", "po_date", "description"}
+_KEY_COLUMNS = {"src_row", "order_ref", "req_po_item", "requester", *_JOIN_KEYS.values()}
 
 
 class ReportAudit:

@@ -48,17 +48,14 @@ def with_order_facts(
 
     ``posted``, a second lookup by ``order_ref``, rides along in the same join.
     """
-    return with_order_lines(lines, prepare.order_lines(po_lines), posted)
+    facts = order_facts(prepare.order_lines(po_lines), posted)
+    return prepare.with_order_labels(lookup_join(lines, facts, "order_ref"))
 
 
-def with_order_lines(
-    lines: DataFrame, order_lines: DataFrame, posted: DataFrame | None = None
-) -> DataFrame:
-    """As :func:`with_order_facts`, from order lines that are already one row per key."""
-    facts = order_lines.selectExpr("order_ref", "po_deletion_flag", *ORDER_FACTS)
-    if posted is not None:
-        facts = facts.join(posted, "order_ref", "full")
-    return prepare.with_order_labels(lookup_join(lines, facts, "order_ref"))
+def order_facts(order_lines: DataFrame, posted: DataFrame | None = None) -> DataFrame:
+    """One lookup by ``order_ref``, from order lines and, optionally, :func:`posted_facts`."""
+    facts = order_lines.selectExpr("order_ref", *ORDER_COLUMNS)
+    return facts if posted is None else facts.join(posted, "order_ref", "full")
 
 
 def ordered_lines(requisitions: DataFrame, po_lines: DataFrame) -> DataFrame:

@@ -114,12 +114,12 @@ class Reduced(NamedTuple):
 
 
 class ReportParts(NamedTuple):
-    """The lines with their order facts, and the lookups by requester, material, order and month."""
+    """The bare requisition lines, and the lookups by requester, material, order line and month."""
 
-    ordered: DataFrame
+    requested: DataFrame
     matches: DataFrame
     materials: DataFrame
-    posted: DataFrame
+    orders: DataFrame
     fx_rates: DataFrame
 
 
@@ -185,17 +185,17 @@ def stored_parts(
 ) -> ReportParts:
     """Work out and store the parts side by side.
 
-    The ordered lines are needed twice. The lookups are stored so that their true size is known
+    Lines and orders are needed twice. The other lookups are stored so that their true size is known
     when the joins are planned, and no line is shuffled to meet a lookup that turns out small.
     """
 
-    def ordered() -> DataFrame:
-        base = observe(reduced.requisition_lines, FIRST_STAGE)
-        return lines.with_order_lines(base, reduced.order_lines)
+    def requested() -> DataFrame:
+        return observe(reduced.requisition_lines.select(*_LINE_COLUMNS), FIRST_STAGE)
 
-    def posted() -> DataFrame:
+    def orders() -> DataFrame:
         links = postings.work_order_links(reduced.latest_charges, extracts["work_orders"])
-        return lines.posted_facts(reduced.document_state, links)
+        posted = lines.posted_facts(reduced.document_state, links)
+        return lines.order_facts(reduced.order_lines, posted)
 
     def materials() -> DataFrame:
         lists = extracts["idle_stock"], extracts["critical_parts"]
@@ -206,7 +206,7 @@ def stored_parts(
         return store(part(), "report-part")
 
     fx_rates = extracts["fx_rates"]
-    steps = (partial(stored, part) for part in (ordered, matches, materials, posted))
+    steps = (partial(stored, part) for part in (requested, matches, materials, orders))
     return ReportParts(*run_together(fx_rates.sparkSession, *steps), fx_rates)
 
 
@@ -215,18 +215,24 @@ def enriched_lines(
 ) -> DataFrame:
     """Requisition lines with all facts and rules, before the report picks its columns.
 
-    The lookups that widen the lines most come last. ``observe`` sees the lines at named stages.
+    Every lookup that is too large to broadcast shuffles the lines. So they stay narrow for as long
+    as they can: labels, orders and postings come last. ``observe`` sees the lines at named stages.
     """
-    unit_prices = pricing.latest_unit_prices(parts.ordered, parts.fx_rates)
+
+    def with_orders(rows: DataFrame) -> DataFrame:
+        return lookup_join(prepare.with_line_labels(rows), parts.orders, "order_ref")
+
+    unit_prices = pricing.latest_unit_prices(with_orders(parts.requested), parts.fx_rates)
     return (
-        parts.ordered.transform(requesters.with_corrected_requester, parts.matches)
+        parts.requested.transform(requesters.with_corrected_requester, parts.matches)
         .transform(lines.with_unit_price, unit_prices)
         .transform(observe, "after_unit_prices")
         .transform(lines.with_material_facts, parts.materials)
+        .transform(with_orders)
         .transform(observe, "before_rates")
         .transform(pricing.with_dollar_price, parts.fx_rates)
         .transform(observe, "after_rates")
-        .transform(lookup_join, parts.posted, "order_ref")
+        .transform(prepare.with_order_labels)
         .transform(observe, JOINED_STAGE)
         .transform(with_statuses, settings.as_of)
         .withColumn("pickup_cost", rules.pickup_cost())

@@ -73,6 +73,16 @@ def test_every_lookup_of_the_report_splits_a_hot_key(spark, sample):
     assert split_keys >= {"order_ref", "material", "po_year", "requester", "description"}
 
 
+def test_lines_are_narrow_while_they_are_shuffled_to_their_lookups(spark, awkward):
+    known = read_table(spark, awkward, "requester_master")
+    inputs = read_extracts(spark, awkward), known, report.ReportSettings(AS_OF)
+    with settings(spark, NO_BROADCASTS):
+        shuffles = shuffles_of(report.procurement_report(*inputs))
+    # The monthly rates are few at any size, and shuffled only here, where nothing is broadcast.
+    of_lines = [set(own) for keys, own in shuffles if "req_no" in own and "po_year" not in keys]
+    assert of_lines and not any({"supplier", "payment_terms"} & own for own in of_lines)
+
+
 def test_a_blanket_order_s_history_is_split(spark, sample):
     hot = with_hot_values(
         read_table(spark, sample, "postings"), po_no=4400000017, material="700017", po_item=10
